@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tickloom.config import NEW_YORK, TradingSession
 from tickloom.functions.numeric import ColumnOrName, as_column
 
+_DAY = 24 * 60 * 60
+
 
 def moment(text: str) -> Column:
     """An ISO date or time as a `timestamp_ntz` constant."""
@@ -19,6 +21,21 @@ def minutes(count: int) -> Column:
     return F.expr(f"INTERVAL {count:d} MINUTES")
 
 
+def epoch_seconds(time: ColumnOrName) -> Column:
+    """Whole seconds since 1970 on the same clock. Integers are far cheaper than calendar fields."""
+    return (as_column(time) - moment("1970-01-01")).cast("long")
+
+
+def wall_clock(utc_time: ColumnOrName, zone: str) -> Column:
+    """The local time in `zone`, with daylight saving.
+
+    `convert_timezone` gives the same result, but parses both zone names again for every row.
+    """
+    seconds = epoch_seconds(utc_time)
+    offset = F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(seconds), zone)) - seconds
+    return as_column(utc_time) + offset.cast("interval second")
+
+
 def midnight(day: ColumnOrName) -> Column:
     """The start of a date, or of the date of a timestamp."""
     return F.to_date(day).cast("timestamp_ntz")
@@ -35,13 +52,13 @@ def session_close(day: ColumnOrName, session: TradingSession = NEW_YORK) -> Colu
 
 
 def minute_of_session(local_time: ColumnOrName, session: TradingSession = NEW_YORK) -> Column:
-    """Minutes since the opening; negative before it."""
-    return F.hour(local_time) * 60 + F.minute(local_time) - session.first_minute
+    """Whole minutes since the latest opening time."""
+    return F.floor(F.pmod(epoch_seconds(local_time) - 60 * session.first_minute, _DAY) / 60)
 
 
 def is_session_minute(local_time: ColumnOrName, session: TradingSession = NEW_YORK) -> Column:
     """True on the whole minutes from the opening to the close, both included."""
-    within_hours = minute_of_session(local_time, session).between(0, session.n_minutes - 1)
+    within_hours = minute_of_session(local_time, session) < session.n_minutes
     return within_hours & (F.date_part(F.lit("SECOND"), local_time) == 0)
 
 

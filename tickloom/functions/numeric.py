@@ -1,5 +1,9 @@
 """Arithmetic in which null is the only marker of a missing value."""
 
+from collections.abc import Iterable
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,6 +37,11 @@ def is_positive(value: ColumnOrName) -> Column:
     return (value > 0) & (value < _INFINITY)
 
 
+def any_null(values: Iterable[ColumnOrName]) -> Column:
+    """True if at least one of the values is missing."""
+    return reduce(or_, map(F.isnull, values))
+
+
 def relative_change(value: ColumnOrName, base: ColumnOrName) -> Column:
     """`value / base - 1`, null where `base` is 0."""
     return F.try_divide(value, base) - 1

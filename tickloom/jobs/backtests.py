@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.config import TRADING_DAYS_PER_YEAR
-from tickloom.jobs.reports import write_report
+from tickloom.jobs.reports import write_reports
 from tickloom.operators.performance import performance_stats
 from tickloom.operators.portfolio import (
     ACCEPTED,
@@ -56,5 +56,5 @@ def report_backtests(
     write_table_csv(curves.drop("step"), f"{output}/equity_curves", ["run_id", "date"])
     stats = performance_stats(curves, RUN_STEPS, periods_per_year, risk_free)
     report = landing.table("backtests").select("run_id", "exp_name").join(stats, "run_id")
-    write_report(report, output, "performance")
+    write_reports(output, performance=report)
     return report

@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.numeric import MONEY
 from tickloom.operators.bar_cuts import assign_bar_ids, bar_threshold, basket_dollar_volume
-from tickloom.operators.bars import BAR, TICKER_BAR, attach_bar_ids, bar_ohlcv, candle_aggregates
+from tickloom.operators.bars import (
+    BAR,
+    TICKER_BAR,
+    attach_bar_ids,
+    bar_ohlcv,
+    bar_spans,
+    candle_aggregates,
+)
 from tickloom.sources.store import Store, Table
 from tickloom.workspace import materialize
 
@@ -39,13 +46,12 @@ def append_bars(store: Store, panel: DataFrame, targets: DataFrame | None = None
         frozen = newcomers.where("usable").select("basket_id", "threshold")
         states = states.unionByName(frozen, allowMissingColumns=True)
     is_new = F.col("last_minute").isNull() | (F.col("timestamp") > F.col("last_minute"))
-    bar_ids = materialize(
-        assign_bar_ids(values.join(states, "basket_id").where(is_new), carried="carried")
-    )
+    bar_ids = materialize(assign_bar_ids(values.join(states, "basket_id").where(is_new)))
 
     reopened = progress.join(bar_ids.select(*BAR).distinct(), list(BAR), "left_semi")
     earlier_parts = store.read(BARS).join(reopened, list(BAR), "left_semi")
-    later_parts = bar_ohlcv(attach_bar_ids(panel, bar_ids)).select(*earlier_parts.columns)
+    cells = attach_bar_ids(panel, bar_spans(bar_ids))
+    later_parts = bar_ohlcv(cells).select(*earlier_parts.columns)
     store.retire(BARS, reopened)
     store.append(BARS, _merge_parts(earlier_parts.union(later_parts)))
     store.upsert(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tickloom.config import SHARE_LIMIT
-from tickloom.jobs.reports import write_report
+from tickloom.jobs.reports import write_reports
 from tickloom.operators.candidates import DEFAULT_RULE, SwitchRule, usable_steps
 from tickloom.operators.orders import route_actions
 from tickloom.operators.switching import selection_counts, switch_schedule
@@ -19,5 +19,5 @@ def write_switching_orders(
     schedule = materialize(switch_schedule(usable_steps(curves), rule).drop("anchors"))
     actions, holdings = landing.table("agent_actions"), landing.table("ensemble_holdings")
     orders = route_actions(schedule, actions, holdings, rule.warmup, share_limit)
-    write_report(selection_counts(schedule, curves), output, "selections")
+    write_reports(output, selections=selection_counts(schedule, curves))
     return save(orders, f"{output}/orders")

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.jobs.reports import write_report
+from tickloom.jobs.reports import write_reports
 from tickloom.operators import run_results, training_logs
 from tickloom.operators.performance import run_summary, with_curve_metrics
 from tickloom.operators.run_results import FILE_STEPS, explicit_labels, require_files, with_root
@@ -25,7 +25,7 @@ _NAMED_IN_WARNING = 20
 def find_results(files: DataFrame, output: str) -> DataFrame:
     """The result files, of which there must be one. Those without values are reported."""
     results = require_files(run_results.result_files(files), "result file")
-    write_report(run_results.files_without_values(results), output, "skipped_files")
+    write_reports(output, skipped_files=run_results.files_without_values(results))
     return results
 
 
@@ -45,7 +45,7 @@ def compare_runs(
         f"{output}/run_curves",
     )
     summary = run_summary(curves, ("path", "label"))
-    write_report(summary.select(*SUMMARY_COLUMNS), output, "run_summary")
+    write_reports(output, run_summary=summary.select(*SUMMARY_COLUMNS))
     return curves
 
 

@@ -1,12 +1,26 @@
-"""Reports are CSV tables beside a job's data, since they grow with the number of baskets or runs."""
+"""Reports are CSV tables beside a job's data, as they grow with the number of baskets or runs."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.sources.csv_files import write_csv
+from tickloom.filesystem import Folder
+from tickloom.sources.csv_files import READ_OPTIONS, write_csv
 
 REPORTS = "reports"
 
 
-def write_report(report: DataFrame, output: str, name: str) -> None:
-    """Write `<output>/reports/<name>`."""
-    write_csv(report, f"{output}/{REPORTS}/{name}")
+def write_reports(output: str, **reports: DataFrame) -> None:
+    """Write each table to `<output>/reports/<name>`."""
+    for name, report in reports.items():
+        write_csv(report, f"{output}/{REPORTS}/{name}")
+
+
+def read_report(spark: SparkSession, output: str, name: str) -> DataFrame:
+    """A written report, with every column as text."""
+    return spark.read.options(**READ_OPTIONS).csv(f"{output}/{REPORTS}/{name}")
+
+
+def show_reports(spark: SparkSession, output: str) -> None:
+    """Print the beginning of each of a job's reports."""
+    for name in Folder(spark, f"{output}/{REPORTS}").names():
+        print(f"{output}/{REPORTS}/{name}")
+        read_report(spark, output, name).show(truncate=60)

@@ -4,13 +4,13 @@ Each function saves its models under `<output>/models`, reports their errors, an
 scored rows. Models see only what was known before `test_from`.
 """
 
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.numeric import finite, is_positive
-from tickloom.jobs.reports import write_report
+from tickloom.jobs.reports import write_reports
 from tickloom.models.linear import (
     TEST_FROM,
     TRAIN,
@@ -25,6 +25,7 @@ from tickloom.operators.bar_studies import with_next_bar_return
 from tickloom.operators.bars import EMBEDDINGS, TICKER_BAR, TICKER_BARS
 from tickloom.operators.daily import DAILY_KEY, TICKER_DAYS
 from tickloom.operators.indicators import add_indicators
+from tickloom.session import concurrently
 from tickloom.workspace import materialize
 
 # Rough sizes of a relative price move, which set the scale of the inputs.
@@ -48,14 +49,15 @@ def next_bar_return_model(dataset: DataFrame, output: str, test_from: str = TEST
         squashed("agg_imbalance"),
         *map(squashed, EMBEDDINGS),
     ]
-    predictions = (
-        predict_value(rows, inputs, "target", f"{output}/models/{name}").select(
+
+    def fit(name: str, inputs: list[Column]) -> DataFrame:
+        return predict_value(rows, inputs, "target", f"{output}/models/{name}").select(
             *TICKER_BAR, F.lit(name).alias("feature_set"), "split", "target", "prediction"
         )
-        for name, inputs in {"baseline": baseline, "full": baseline + bar_inputs}.items()
-    )
-    scored = reduce(DataFrame.union, predictions)
-    write_report(squared_errors(scored, ["feature_set"], "target"), output, "errors")
+
+    fits = partial(fit, "baseline", baseline), partial(fit, "full", baseline + bar_inputs)
+    scored = reduce(DataFrame.union, concurrently(rows.sparkSession, *fits))
+    write_reports(output, errors=squared_errors(scored, ["feature_set"], "target"))
     return scored
 
 
@@ -71,7 +73,7 @@ def next_day_direction_model(daily: DataFrame, output: str, test_from: str = TES
     rows = materialize(add_indicators(days, TICKER_DAYS).dropna(subset=["split", "went_up"]))
     inputs = [*indicator_inputs(DAY_MOVE), squashed("ret", DAY_MOVE)]
     scored = predict_probability(rows, inputs, "went_up", f"{output}/models/direction")
-    write_report(squared_errors(scored, [], "went_up", "probability"), output, "errors")
+    write_reports(output, errors=squared_errors(scored, [], "went_up", "probability"))
     return scored.select("date", "tic", "split", "went_up", "probability")
 
 
@@ -94,21 +96,17 @@ def action_surrogate_model(
 
     inputs = [squashed(f"ret_{days}", 2 * DAY_MOVE * days**0.5) for days in RETURN_HORIZONS]
     kinds = rows.where(F.col("split") == TRAIN).agg(F.collect_set("strategy")).first()[0]
-    # Agents follow their inputs closely, so a light penalty is enough.
-    predictions = (
-        predict_value(
-            rows.where(F.col("strategy") == kind),
-            inputs,
-            "action",
-            f"{output}/models/strategy_{kind}",
-            prior_rows=5,
-        )
-        for kind in sorted(kinds)
-    )
+
+    def fit(kind: int) -> DataFrame:
+        own, path = rows.where(F.col("strategy") == kind), f"{output}/models/strategy_{kind}"
+        # Agents follow their inputs closely, so a light penalty is enough.
+        return predict_value(own, inputs, "action", path, prior_rows=5)
+
+    predictions = concurrently(rows.sparkSession, *(partial(fit, kind) for kind in kinds))
     untrained = rows.where(~F.col("strategy").isin(kinds)).withColumn("prediction", F.lit(0.0))
     within_limits = F.greatest(F.least("prediction", F.lit(1.0)), F.lit(-1.0))
     scored = reduce(DataFrame.unionByName, predictions, untrained).select(
         *step, "tic", "date", "split", "action", within_limits.alias("prediction")
     )
-    write_report(squared_errors(scored, ["strategy"], "action"), output, "errors")
+    write_reports(output, errors=squared_errors(scored, ["strategy"], "action"))
     return scored

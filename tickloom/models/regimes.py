@@ -1,5 +1,7 @@
 """Group value bars into market regimes with k-means."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -7,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.numeric import or_zero
 from tickloom.operators.bars import BAR, MICROSTRUCTURE
+from tickloom.session import concurrently
 from tickloom.workspace import materialize, save
 
 N_REGIMES = 4
@@ -46,14 +49,21 @@ def bar_regimes(dataset: DataFrame, output: str, n_regimes: int = N_REGIMES) ->
         )
         for name in COORDINATES
     }
-    points = bars.withColumns(standardised).withColumn(
-        "features", array_to_vector(F.array(*COORDINATES))
-    )
-    attempts = (KMeans(k=n_regimes, seed=seed, maxIter=100, tol=0.01).fit(points) for seed in _SEEDS)
-    clustered = min(attempts, key=lambda model: model.summary.trainingCost).transform(points)
+    clustered = _cluster(bars.withColumns(standardised), n_regimes)
 
     means = clustered.groupBy("prediction").agg(*(F.avg(name).alias(name) for name in COORDINATES))
     by_length = [row.prediction for row in means.orderBy("log_duration", "prediction").collect()]
     regime = (F.array_position(F.lit(by_length), F.col("prediction")) - 1).cast("int")
     save(means.select(regime.alias("regime"), *COORDINATES), f"{output}/models/regime_means")
     return clustered.select(*BAR, "duration", regime.alias("regime"))
+
+
+def _cluster(points: DataFrame, most_groups: int) -> DataFrame:
+    """Add each point's group as `prediction`. MLlib needs as many distinct points as groups."""
+    n_groups = len(points.select(*COORDINATES).distinct().take(most_groups))
+    if n_groups == 1:
+        return points.withColumn("prediction", F.lit(0))
+    vectors = points.withColumn("features", array_to_vector(F.array(*COORDINATES)))
+    starts = (KMeans(k=n_groups, seed=seed, maxIter=100, tol=0.01) for seed in _SEEDS)
+    attempts = concurrently(points.sparkSession, *(partial(start.fit, vectors) for start in starts))
+    return min(attempts, key=lambda model: model.summary.trainingCost).transform(vectors)

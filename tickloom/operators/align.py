@@ -12,14 +12,16 @@ from pyspark.sql import functions as F
 from tickloom.config import MINUTE_FIELDS, NEW_YORK, PRICE_FIELDS, SIZE_FIELDS, TradingSession
 from tickloom.functions.market_time import minutes, session_close, session_open
 from tickloom.functions.series import Series
+from tickloom.operators.skew import lookup_join
+from tickloom.workspace import freeze
 
 BASKET = ("basket_id",)
 
 
 def session_dates(df: DataFrame, keys: Sequence[str] = BASKET) -> DataFrame:
     """Per group, the sorted array `dates` of the days on which it has a row."""
-    dates = F.sort_array(F.collect_set(F.to_date("timestamp")))
-    return df.groupBy(*keys).agg(dates.alias("dates"))
+    days = df.select(*keys, F.to_date("timestamp").alias("date")).distinct()
+    return days.groupBy(*keys).agg(F.sort_array(F.collect_list("date")).alias("dates"))
 
 
 def session_grid(
@@ -36,50 +38,59 @@ def fill_gaps(df: DataFrame, series: Series, columns: Sequence[str]) -> DataFram
     return df.withColumns({column: series.filled(column) for column in columns})
 
 
-def align_to_grid(
-    df: DataFrame,
-    series: Series,
-    when_idle: Mapping[str, Column],
-    session: TradingSession = NEW_YORK,
-) -> DataFrame:
-    """Repeat each row for the minutes up to the next row of its series, or to the close.
+def with_spans(df: DataFrame, series: Series, session: TradingSession = NEW_YORK) -> DataFrame:
+    """Add `until`, the last minute before the series' next row, or else the session's close."""
+    before_next = series.following("timestamp") - minutes(1)
+    return df.withColumn("until", F.least(before_next, session_close("timestamp", session)))
 
-    Every session must start with a row at its opening. Repeats take the values of `when_idle`.
-    Of two rows with the same `timestamp`, the one that comes second is kept.
+
+def align_to_grid(spans: DataFrame, when_idle: Mapping[str, Column]) -> DataFrame:
+    """Repeat each row for every minute of its span. Repeats take the values of `when_idle`.
+
+    That yields the whole grid if every session starts with a row at its opening.
     """
-    before_next = series.following("timestamp") - minutes(1)
-    spans = df.withColumn("_until", F.least(before_next, session_close("timestamp", session)))
-    cells = spans.where(F.col("_until") >= F.col("timestamp")).withColumn(
-        "_minute", F.explode(F.sequence("timestamp", "_until", minutes(1)))
-    )
+    cells = spans.withColumn("_minute", F.explode(F.sequence("timestamp", "until", minutes(1))))
     is_repeat = F.col("_minute") > F.col("timestamp")
     values = {c: F.when(is_repeat, idle).otherwise(F.col(c)) for c, idle in when_idle.items()}
-    return cells.withColumns({**values, "timestamp": F.col("_minute")}).select(*df.columns)
+    return cells.withColumns({**values, "timestamp": F.col("_minute")}).drop("until", "_minute")
 
 
 def synchronize_minutes(
-    bars: DataFrame, keys: Sequence[str] = BASKET, session: TradingSession = NEW_YORK
+    bars: DataFrame,
+    keys: Sequence[str] = BASKET,
+    session: TradingSession = NEW_YORK,
+    reused: bool = False,
 ) -> DataFrame:
     """Give every ticker of a group a cell for every minute of the group's sessions.
 
     An idle minute repeats the previous candle with no volume and `observed` false. Fills cross
-    nights but never groups, so `keys` sets their scope: a basket, or one chunk of it.
+    nights but never groups, so `keys` sets their scope: a basket, or one chunk of it. For a panel
+    that is `reused`, the filled rows are checkpointed while they are still sparse.
     """
     observed = bars.select(*keys, "timestamp", "tic", *MINUTE_FIELDS, F.lit(True).alias("observed"))
-    sparse = observed.unionByName(_openings(bars, keys, session), allowMissingColumns=True)
-    series = Series((*keys, "tic"), "timestamp", "observed")
-    filled = fill_gaps(sparse, series, PRICE_FIELDS).fillna(0, list(SIZE_FIELDS))
+    sparse = observed.unionByName(_missing_openings(bars, keys, session), allowMissingColumns=True)
+    series = Series((*keys, "tic"), "timestamp")
+    spans = with_spans(fill_gaps(sparse, series, PRICE_FIELDS), series, session)
+    spans = spans.fillna(0, list(SIZE_FIELDS))
     when_idle = {**dict.fromkeys(SIZE_FIELDS, F.lit(0)), "observed": F.lit(False)}
-    return align_to_grid(filled, series, when_idle, session)
-
-
-def _openings(bars: DataFrame, keys: Sequence[str], session: TradingSession) -> DataFrame:
-    """An empty row for every ticker at the opening of each of its group's sessions."""
-    tickers = bars.select(*keys, "tic").distinct()
-    spread = tickers.join(session_dates(bars, keys), list(keys)).repartition(*keys, "tic")
-    return spread.withColumn("date", F.explode("dates")).select(
-        *keys,
-        session_open("date", session).alias("timestamp"),
-        "tic",
-        F.lit(False).alias("observed"),
+    return align_to_grid(freeze(spans) if reused else spans, when_idle)
+
+
+def _missing_openings(bars: DataFrame, keys: Sequence[str], session: TradingSession) -> DataFrame:
+    """An empty row wherever a ticker has none at the opening of one of its group's sessions."""
+    # Both aggregates below read all of these columns, so they share one scan and one shuffle.
+    first_rows = (
+        bars.groupBy(*keys, "tic", F.to_date("timestamp"))
+        .agg(F.min("timestamp").alias("first"))
+        .repartition(*keys, "tic")
+    )
+    tickers = first_rows.groupBy(*keys, "tic").agg(F.collect_list("first").alias("present"))
+    openings = first_rows.groupBy(*keys).agg(
+        F.collect_set(session_open("first", session)).alias("openings")
+    )
+    return (
+        lookup_join(tickers, openings, keys)
+        .repartition(*keys, "tic")
+        .withColumn("timestamp", F.explode(F.array_except("openings", "present")))
+        .select(*keys, "timestamp", "tic", F.lit(False).alias("observed"))
     )

@@ -13,7 +13,7 @@ from tickloom.config import BARS_PER_DAY, NEW_YORK, TradingSession
 from tickloom.functions.market_time import minute_of_session
 from tickloom.functions.numeric import or_zero, traded_value
 from tickloom.functions.series import Series
-from tickloom.operators.align import BASKET, align_to_grid
+from tickloom.operators.align import BASKET, align_to_grid, with_spans
 
 
 def basket_dollar_volume(panel: DataFrame, keys: Sequence[str] = BASKET) -> DataFrame:
@@ -24,18 +24,12 @@ def basket_dollar_volume(panel: DataFrame, keys: Sequence[str] = BASKET) -> Data
 def active_minute_values(panel: DataFrame, session: TradingSession = NEW_YORK) -> DataFrame:
     """`basket_dollar_volume` of an aligned panel, for openings and minutes with volume only.
 
-    Idle cells add nothing and need not be shuffled. The openings keep every session visible, so
-    that `restore_idle_minutes` can put the rest back.
+    Idle cells add nothing and need not be shuffled. The openings keep every session visible.
     """
     is_active = (F.col("volume") > 0) | (minute_of_session("timestamp", session) == 0)
     return basket_dollar_volume(panel.where(is_active))
 
 
-def restore_idle_minutes(values: DataFrame, session: TradingSession = NEW_YORK) -> DataFrame:
-    """Extend `active_minute_values`, and any columns added since, to the whole grid."""
-    return align_to_grid(values, Series(BASKET, "timestamp"), {"traded_value": F.lit(0)}, session)
-
-
 def bar_threshold(values: DataFrame, targets: DataFrame) -> DataFrame:
     """The value per bar that gives a basket its `bars_per_day` on an average day.
 
@@ -47,49 +41,40 @@ def bar_threshold(values: DataFrame, targets: DataFrame) -> DataFrame:
     )
     return (
         totals.join(targets, "basket_id")
-        .withColumn("threshold", _threshold("total_value", "n_days", F.col("bars_per_day")))
+        .withColumn("threshold", _threshold())
         .withColumn("usable", F.col("threshold") >= 1)
     )
 
 
-def with_thresholds(
-    values: DataFrame, targets: DataFrame, session: TradingSession = NEW_YORK
-) -> DataFrame:
-    """Add the `bar_threshold` to every minute, and drop the baskets for which it is not usable.
-
-    The totals are windows, which share their shuffle and sort with the running sum that follows.
-    """
-    whole = Series(BASKET, "timestamp").whole
-    total = F.sum("traded_value").over(whole)
-    n_days = F.count_if(minute_of_session("timestamp", session) == 0).over(whole)
-    return (
-        values.withColumns({"_total": total, "_n_days": n_days})
-        .join(targets, "basket_id")
-        .withColumn("threshold", _threshold("_total", "_n_days", F.col("bars_per_day")))
-        .where(F.col("threshold") >= 1)
-        .drop("_total", "_n_days")
-    )
-
-
-def assign_bar_ids(
-    values: DataFrame, keys: Sequence[str] = BASKET, carried: str | None = None
-) -> DataFrame:
+def assign_bar_ids(values: DataFrame, keys: Sequence[str] = BASKET) -> DataFrame:
     """Add `running_value` and `bar_id` to minutes that have a `traded_value` and a `threshold`.
 
     The minute that reaches a multiple of the threshold opens the next bar. The excess carries
-    over, so a spike skips ids. Column `carried` holds what was traded before these minutes.
+    over, so a spike skips ids. An optional column `carried` holds what was traded earlier.
     """
     running = F.sum("traded_value").over(Series(keys, "timestamp").running)
-    if carried:
-        running += or_zero(carried)
-    bar_id = F.expr("running_value div threshold")
-    return values.withColumn("running_value", running).withColumn("bar_id", bar_id)
+    if "carried" in values.columns:
+        running += or_zero("carried")
+    return _with_bar_id(values.withColumn("running_value", running))
 
 
 def cut_bars(panel: DataFrame, targets: DataFrame, session: TradingSession = NEW_YORK) -> DataFrame:
-    """The bar of every grid minute of an aligned panel, under each basket's own threshold."""
-    values = with_thresholds(active_minute_values(panel, session), targets, session)
-    return restore_idle_minutes(assign_bar_ids(values), session)
+    """`bar_threshold` and `assign_bar_ids` for every grid minute of an aligned panel.
+
+    The totals are windows here, which share one shuffle and sort with the running sum. A basket
+    with several `targets` rows is cut once for each.
+    """
+    minutes = Series(BASKET, "timestamp")
+    is_opening = minute_of_session("timestamp", session) == 0
+    totals = with_spans(active_minute_values(panel, session), minutes, session).withColumns(
+        {
+            "running_value": F.sum("traded_value").over(minutes.running),
+            "total_value": F.sum("traded_value").over(minutes.whole),
+            "n_days": F.count_if(is_opening).over(minutes.whole),
+        }
+    )
+    cut = _with_bar_id(totals.join(targets, "basket_id").withColumn("threshold", _threshold()))
+    return align_to_grid(cut.drop("total_value", "n_days"), {"traded_value": F.lit(0)})
 
 
 def cut_market_bars(bars: DataFrame, bars_per_day: int = BARS_PER_DAY) -> DataFrame:
@@ -106,36 +91,30 @@ def cut_market_bars(bars: DataFrame, bars_per_day: int = BARS_PER_DAY) -> DataFr
         .select(
             "date",
             F.sum("value").over(calendar.earlier).alias("carried"),
-            F.sum("value").over(calendar.whole).alias("total"),
+            F.sum("value").over(calendar.whole).alias("total_value"),
             F.count("*").over(calendar.whole).alias("n_days"),
+            F.lit(bars_per_day).alias("bars_per_day"),
         )
-        .withColumn("threshold", _threshold("total", "n_days", F.lit(bars_per_day)))
-        .where(F.col("threshold") >= 1)
+        .select("date", "carried", _threshold().alias("threshold"))
     )
-    return assign_bar_ids(values.join(days, "date"), ("date",), "carried")
+    return assign_bar_ids(values.join(F.broadcast(days), "date"), ("date",))
 
 
 def sweep_bars_per_day(
-    panel: DataFrame, candidates: Sequence[int], session: TradingSession = NEW_YORK
+    panel: DataFrame,
+    baskets: DataFrame,
+    candidates: Sequence[int],
+    session: TradingSession = NEW_YORK,
 ) -> DataFrame:
     """Describe the bars that each candidate number of bars a day would give each basket."""
     if not candidates or min(candidates) < 1:
         raise ValueError("every candidate must ask for at least one bar a day")
-    values = active_minute_values(panel, session)
-    targets = (
-        values.select("basket_id")
-        .distinct()
-        .withColumn("bars_per_day", F.explode(F.lit(sorted(set(candidates)))))
-    )
-    minutes = with_thresholds(restore_idle_minutes(values, session), targets, session)
+    each_candidate = F.explode(F.lit(sorted(set(candidates)))).alias("bars_per_day")
+    minutes = cut_bars(panel, baskets.select("basket_id", each_candidate), session)
     trial = ("basket_id", "bars_per_day", "threshold")
-    bars = (
-        assign_bar_ids(minutes, trial)
-        .groupBy(*trial, "bar_id")
-        .agg(
-            F.count("*").alias("duration"),
-            (F.to_date(F.min("timestamp")) < F.to_date(F.max("timestamp"))).alias("overnight"),
-        )
+    bars = minutes.groupBy(*trial, "bar_id").agg(
+        F.count("*").alias("duration"),
+        (F.to_date(F.min("timestamp")) < F.to_date(F.max("timestamp"))).alias("overnight"),
     )
     return bars.groupBy(*trial).agg(
         F.count("*").alias("n_bars"),
@@ -146,5 +125,11 @@ def sweep_bars_per_day(
     )
 
 
-def _threshold(total: str, n_days: str, bars_per_day: Column) -> Column:
-    return F.call_function("div", F.col(total), F.col(n_days).cast("long") * bars_per_day)
+# Both divisors below are whole numbers, so dropping the fraction first changes no quotient.
+def _threshold() -> Column:
+    return F.expr("cast(total_value AS bigint) div (n_days * bars_per_day)")
+
+
+def _with_bar_id(values: DataFrame) -> DataFrame:
+    bar_id = F.expr("cast(running_value AS bigint) div nullif(threshold, 0)")
+    return values.where(F.col("threshold") >= 1).withColumn("bar_id", bar_id)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.config import BARS_PER_DAY, INDICATORS, NEW_YORK, SIZE_FIELDS, TradingSession
-from tickloom.functions.market_time import cyclic, iso_text
+from tickloom.functions.market_time import cyclic, epoch_seconds, iso_text
 from tickloom.functions.numeric import or_zero, relative_change, traded_value
 from tickloom.functions.series import Series
 from tickloom.operators.align import BASKET, fill_gaps
@@ -69,28 +69,32 @@ def time_aggregates() -> list[Column]:
     ]
 
 
-def bar_times(bar_ids: DataFrame, keys: Sequence[str] = BASKET) -> DataFrame:
-    """One row per bar with its `start_time`, `end_time` and `duration` in minutes."""
-    return bar_ids.groupBy(*keys, "bar_id").agg(*time_aggregates())
+def bar_spans(bar_ids: DataFrame, keys: Sequence[str] = BASKET) -> DataFrame:
+    """Condense a bar id per minute to one row per bar and clock `hour`, with that part's times."""
+    return bar_ids.groupBy(*keys, "bar_id", _hour().alias("hour")).agg(*time_aggregates())
 
 
-def attach_bar_ids(cells: DataFrame, bar_ids: DataFrame, keys: Sequence[str] = BASKET) -> DataFrame:
-    """Give each cell the `bar_id` of its minute, and drop cells whose minute has none.
+def bar_times(spans: DataFrame, keys: Sequence[str] = BASKET) -> DataFrame:
+    """From `bar_spans`, each bar's `start_time`, `end_time` and `duration` in minutes."""
+    return spans.groupBy(*keys, "bar_id").agg(
+        F.min("start_time").alias("start_time"),
+        F.max("end_time").alias("end_time"),
+        F.sum("duration").alias("duration"),
+    )
+
+
+def attach_bar_ids(cells: DataFrame, spans: DataFrame, keys: Sequence[str] = BASKET) -> DataFrame:
+    """Give each cell the `bar_id` of its minute from `bar_spans`, and drop cells without one.
 
     This is a range join within clock hours. Compared with a join on the minute, the lookup side
     is some twenty times smaller, and neighbouring minutes stay together for the aggregation that
-    follows, while a broad basket is still spread over all hours of its history.
+    follows, while a broad basket is still spread over all hours of its history. Materialize the
+    spans first: Spark then knows their size, and leaves the cells in place if it can.
     """
-    hour = {"_date": F.to_date("timestamp"), "_hour": F.hour("timestamp")}
-    spans = (
-        bar_ids.withColumns(hour)
-        .groupBy(*keys, *hour, "bar_id")
-        .agg(F.min("timestamp").alias("_from"), F.max("timestamp").alias("_until"))
-    )
     return (
-        cells.withColumns(hour)
-        .join(spans, [*keys, *hour])
-        .where(F.col("timestamp").between(F.col("_from"), F.col("_until")))
+        cells.withColumn("hour", _hour())
+        .join(spans, [*keys, "hour"])
+        .where(F.col("timestamp").between(F.col("start_time"), F.col("end_time")))
         .select(*cells.columns, "bar_id")
     )
 
@@ -140,7 +144,7 @@ def bar_microstructure(ticker_bars: DataFrame) -> DataFrame:
 def participation_rate(cells: DataFrame) -> DataFrame:
     """Add each cell's share of the value, by closing prices, that was traded in its bar."""
     measured = minute_measures(cells)
-    totals = measured.groupBy(*BAR).agg(F.sum("dollar_vol").alias("_total"))
+    totals = materialize(measured.groupBy(*BAR).agg(F.sum("dollar_vol").alias("_total")))
     rate = F.try_divide("dollar_vol", "_total").alias("participation_rate")
     return measured.join(totals, list(BAR)).select(*cells.columns, "dollar_vol", rate)
 
@@ -177,11 +181,9 @@ def bar_dataset(
     A ticker may be absent for whole sessions. It still gets a row in every bar, without volume,
     and like all other gaps its prices and features are filled from its neighbouring bars.
     """
-    bar_ids = cut_bars(panel, targets, session)
-    ticker_bars = materialize(bar_ohlcv(attach_bar_ids(panel, bar_ids)).drop(*TIMES))
-    shared = with_time_embeddings(bar_times(bar_ids)).join(
-        bar_microstructure(ticker_bars), list(BAR)
-    )
+    spans = materialize(bar_spans(cut_bars(panel, targets, session)))
+    ticker_bars = materialize(bar_ohlcv(attach_bar_ids(panel, spans)).drop(*TIMES))
+    shared = with_time_embeddings(bar_times(spans)).join(bar_microstructure(ticker_bars), list(BAR))
     tickers = ticker_bars.select("basket_id", "tic").distinct()
     dense = (
         fan_out_join(tickers, shared, BASKET)
@@ -204,14 +206,14 @@ def bar_dataset(
     )
 
 
-def sparse_bars(bars: DataFrame, bar_ids: DataFrame, keys: Sequence[str] = BASKET) -> DataFrame:
+def sparse_bars(bars: DataFrame, spans: DataFrame, keys: Sequence[str] = BASKET) -> DataFrame:
     """Value bars of unaligned minutes: a ticker appears only in the bars in which it has a row."""
     candles = (
-        attach_bar_ids(bars, bar_ids, keys)
+        attach_bar_ids(bars, spans, keys)
         .groupBy(*keys, "bar_id", "tic")
         .agg(*candle_aggregates(), F.sum(traded_value()).alias("traded_value"))
     )
-    return candles.join(bar_times(bar_ids, keys), [*keys, "bar_id"]).select(
+    return candles.join(bar_times(spans, keys), [*keys, "bar_id"]).select(
         *keys, "bar_id", "tic", "start_time", "end_time", *CANDLE, "volume", "traded_value"
     )
 
@@ -225,4 +227,9 @@ def market_wide_bars(bars: DataFrame, bars_per_day: int = BARS_PER_DAY) -> DataF
         .agg(first_download.alias("first"))
         .select("timestamp", "tic", *(F.col("first")[field].alias(field) for field in fields))
     )
-    return sparse_bars(market, cut_market_bars(market, bars_per_day), keys=())
+    spans = materialize(bar_spans(cut_market_bars(market, bars_per_day), keys=()))
+    return sparse_bars(market, spans, keys=())
+
+
+def _hour() -> Column:
+    return F.floor(epoch_seconds("timestamp") / 3600)

@@ -7,7 +7,7 @@ from tickloom.config import INITIAL_CASH, TRADE_PERIOD, Period
 from tickloom.functions.numeric import is_positive
 from tickloom.operators.daily import attach_latest_close, basket_calendar
 from tickloom.operators.observations import date_split
-from tickloom.operators.skew import fan_out_join
+from tickloom.operators.skew import fan_out_join, lookup_join
 
 
 def buy_and_hold(
@@ -21,7 +21,7 @@ def buy_and_hold(
     calendar = basket_calendar(members, closes)
     first_dates = calendar.groupBy("basket_id").agg(F.min("date").alias("date"))
     bought = (
-        members.join(first_dates, "basket_id")
+        lookup_join(members, first_dates, ["basket_id"])
         .join(closes, ["tic", "date"])
         .select("basket_id", "tic", F.col("close").alias("cost"))
     )

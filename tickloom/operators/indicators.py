@@ -6,17 +6,18 @@ an undefined value is null. No value depends on a later row.
 
 import re
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.config import INDICATORS
-from tickloom.functions.numeric import or_zero
+from tickloom.functions.numeric import any_null, or_zero
 from tickloom.functions.series import Series
 from tickloom.operators.smoothing import Decayed, with_decayed_sums
 
+_NAME = re.compile(r"macd|boll_[ul]b|(rsi|cci|dx)_[1-9][0-9]*|close_[1-9][0-9]*_sma")
 _POSITION = "_position"
 _PRICED = "_priced"
 
@@ -80,14 +81,16 @@ def dx(series: Series, length: int, noise_floor: float = 0.0) -> Indicator:
 def cci(series: Series, length: int) -> Indicator:
     """Lambert's commodity channel index: how far the typical price is from its moving average."""
     typical = (F.col("high") + F.col("low") + F.col("close")) / 3
-    lags = {f"_typical_{back}": series.previous(typical, back) for back in range(length)}
-    mean = f"_typical_mean_{length}"
+    frame, recent, mean = series.trailing(length), f"_typicals_{length}", f"_typical_{length}"
+    windows = {recent: F.collect_list(typical).over(frame), mean: F.avg(typical).over(frame)}
     # The deviation is measured from the current mean, so no window aggregate expresses it.
-    distances = " + ".join(f"coalesce(abs({lag} - {mean}), 0)" for lag in lags)
-    deviation = F.expr(distances) / F.least(F.col(_POSITION) + 1, F.lit(length))
+    distance = F.aggregate(
+        recent, F.lit(0.0), lambda total, price: total + F.abs(price - F.col(mean))
+    )
+    deviation = distance / F.size(recent)
     # A smaller deviation is rounding noise on flat prices.
     value = F.when(deviation > 1e-12 * typical, (typical - F.col(mean)) / (0.015 * deviation))
-    return Indicator(value, {**lags, mean: F.avg(typical).over(series.trailing(length))})
+    return Indicator(value, windows)
 
 
 def add_indicators(
@@ -100,7 +103,8 @@ def add_indicators(
     are null where their mean movement is 0 or below `noise_floor`.
     """
     priced = Series((*series.keys, _PRICED), *series.order)
-    indicators = {name: _parse(name, priced, noise_floor) for name in names}
+    check_indicator_names(names)
+    indicators = {name: _build(name, priced, noise_floor) for name in names}
 
     windows = {_POSITION: priced.position()}
     sums_by_decay: dict[float, dict[str, Decayed]] = defaultdict(dict)
@@ -118,23 +122,29 @@ def add_indicators(
 
 def has_prices() -> Column:
     """True for the rows that belong to an indicator series."""
-    return F.col("high").isNotNull() & F.col("low").isNotNull() & F.col("close").isNotNull()
-
-
-def _parse(name: str, series: Series, noise_floor: float) -> Indicator:
-    builders: dict[str, Callable[..., Indicator]] = {
-        "macd": lambda: macd(series),
-        "boll_ub": lambda: bollinger(series, 2),
-        "boll_lb": lambda: bollinger(series, -2),
-        "rsi_<n>": lambda length: rsi(series, length, noise_floor),
-        "cci_<n>": lambda length: cci(series, length),
-        "dx_<n>": lambda length: dx(series, length, noise_floor),
-        "close_<n>_sma": lambda length: sma(series, length),
-    }
-    for template, build in builders.items():
-        if match := re.fullmatch(template.replace("<n>", r"([1-9][0-9]*)"), name):
-            return build(*map(int, match.groups()))
-    raise ValueError(f"unknown indicator {name!r}; choose from {', '.join(builders)}")
+    return ~any_null(("high", "low", "close"))
+
+
+def check_indicator_names(names: Sequence[str]) -> None:
+    """Fail on a name that `add_indicators` does not know."""
+    if unknown := [name for name in names if not _NAME.fullmatch(name)]:
+        raise ValueError(f"unknown indicators {unknown}; names must match {_NAME.pattern}")
+
+
+def _build(name: str, series: Series, noise_floor: float) -> Indicator:
+    match name.split("_"):
+        case ["boll", band]:
+            return bollinger(series, 2 if band == "ub" else -2)
+        case ["rsi", length]:
+            return rsi(series, int(length), noise_floor)
+        case ["cci", length]:
+            return cci(series, int(length))
+        case ["dx", length]:
+            return dx(series, int(length), noise_floor)
+        case ["close", length, "sma"]:
+            return sma(series, int(length))
+        case _:
+            return macd(series)
 
 
 def _total_weight(decay: float) -> Column:

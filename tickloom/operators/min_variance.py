@@ -140,10 +140,13 @@ def nearest_in_hull(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     while True:
         portfolio = weights @ points[held]
         variance, covariances = portfolio @ portfolio, points @ portfolio
-        if variance >= previous or covariances.min() >= variance * (1 - RELATIVE_MARGIN / 1000):
+        entering = covariances.argmin()
+        improves = covariances[entering] < variance * (1 - RELATIVE_MARGIN / 2) - ABSOLUTE_MARGIN / 2
+        # The last two conditions arise only once rounding noise is all that is left to improve.
+        if not improves or entering in held or variance >= previous:
             return held, weights / weights.sum()
         previous = variance
-        held, weights = np.append(held, covariances.argmin()), np.append(weights, 0.0)
+        held, weights = np.append(held, entering), np.append(weights, 0.0)
         while (target := _nearest_in_plane(points[held])).min() < 0:
             # Walk towards the target until the first weight runs out, and let that ticker go.
             short = np.flatnonzero(target < 0)

@@ -4,15 +4,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.config import MINUTE_FIELDS, NEW_YORK, TradingSession
-from tickloom.functions.market_time import is_session_minute, midnight
+from tickloom.functions.market_time import is_session_minute, midnight, wall_clock
 from tickloom.functions.numeric import non_negative
 from tickloom.operators.dedupe import keep_earliest
 
 MINUTE_KEY = ("basket_id", "timestamp", "tic")
 
 
-def merge_downloads(raw: DataFrame) -> DataFrame:
-    """Keep the earliest fetch of every minute, with impossible measures set to null."""
+def select_requested(
+    raw: DataFrame, requests: DataFrame, start: str = "start_date", end: str = "end_date"
+) -> DataFrame:
+    """The landed rows that a request asks for, with impossible measures set to null.
+
+    `requests` has `basket_id`, `tic` and UTC date ranges that do not overlap for one ticker. Its
+    columns are added to the rows.
+    """
     cleaned = raw.select(
         "basket_id",
         "timestamp",
@@ -20,39 +26,34 @@ def merge_downloads(raw: DataFrame) -> DataFrame:
         *(non_negative(field).alias(field) for field in MINUTE_FIELDS),
         "fetched_at",
     )
-    return keep_earliest(cleaned, MINUTE_KEY)
-
-
-def select_requested(
-    minutes: DataFrame, requests: DataFrame, start: str = "start_date", end: str = "end_date"
-) -> DataFrame:
-    """Keep the UTC minutes that a request asks for, and add that request's columns.
-
-    `requests` has `basket_id`, `tic` and date ranges that do not overlap for one ticker.
-    """
-    in_range = (F.col("timestamp") >= midnight(start)) & (F.col("timestamp") < midnight(end))
-    added = [c for c in requests.columns if c not in minutes.columns]
-    joined = minutes.join(requests, ["basket_id", "tic"])
-    return joined.where(in_range).select(*minutes.columns, *added)
+    bounded = requests.withColumns({"_from": midnight(start), "_until": midnight(end)})
+    return (
+        cleaned.join(bounded, ["basket_id", "tic"])
+        .where((F.col("timestamp") >= F.col("_from")) & (F.col("timestamp") < F.col("_until")))
+        .select(*cleaned.columns, *(c for c in requests.columns if c not in cleaned.columns))
+    )
 
 
-def requested_minutes(raw: DataFrame, baskets: DataFrame, members: DataFrame) -> DataFrame:
-    """The merged UTC minutes of each basket's members within its date range."""
-    requests = members.join(baskets.select("basket_id", "start_date", "end_date"), "basket_id")
-    return select_requested(merge_downloads(raw), requests).drop("start_date", "end_date")
+def merge_downloads(df: DataFrame) -> DataFrame:
+    """Keep the earliest fetch of every minute. Columns other than the measures count as its key."""
+    return keep_earliest(df, [c for c in df.columns if c not in (*MINUTE_FIELDS, "fetched_at")])
 
 
 def to_exchange_time(df: DataFrame, session: TradingSession = NEW_YORK) -> DataFrame:
     """Turn `timestamp` from UTC into the exchange's wall clock, with daylight saving."""
-    local_time = F.convert_timezone(F.lit("UTC"), F.lit(session.zone), "timestamp")
-    return df.withColumn("timestamp", local_time)
+    return df.withColumn("timestamp", wall_clock("timestamp", session.zone))
 
 
 def filter_session(df: DataFrame, session: TradingSession = NEW_YORK) -> DataFrame:
     """Keep the whole local minutes within regular hours. No holiday calendar applies."""
-    return df.where(is_session_minute("timestamp", session))
+    # A plain filter would be pushed below the zone conversion and repeat it for every comparison.
+    if_in_session = F.when(is_session_minute("timestamp", session), F.array("timestamp"))
+    return df.withColumn("timestamp", F.explode(if_in_session))
 
 
 def session_minutes(df: DataFrame, session: TradingSession = NEW_YORK) -> DataFrame:
-    """The regular-hours rows of a UTC table, on exchange time."""
-    return filter_session(to_exchange_time(df, session), session)
+    """The merged regular-hours rows of `select_requested`, on exchange time.
+
+    Merging comes last, so that the optimizer can skip it for readers that ignore repeats.
+    """
+    return merge_downloads(filter_session(to_exchange_time(df, session), session))

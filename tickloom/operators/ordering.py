@@ -10,6 +10,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.operators.skew import lookup_join
 from tickloom.workspace import freeze
 
 # `monotonically_increasing_id` puts the partition above this many bits of row offset.
@@ -19,7 +20,7 @@ _OFFSET_BITS = 33
 def with_row_index(
     df: DataFrame, order: Sequence[Column | str], name: str = "row_index"
 ) -> DataFrame:
-    """Sort `df` and number its rows from 0 without gaps. The result is in that order.
+    """Sort `df` and number its rows from 0, without gaps, in a new first column.
 
     The sorted rows are checkpointed, since a repeated sort would choose other partition bounds.
     Only one count per partition leaves the executors.
@@ -29,7 +30,8 @@ def with_row_index(
     counts = dict(ordered.groupBy(partition).count().collect())
     sizes = (counts.get(number, 0) for number in range(max(counts, default=0)))
     starts = F.from_json(F.lit(str(list(accumulate(sizes, initial=0)))), "array<bigint>")
-    return ordered.withColumn(name, F.get(starts, partition) + F.col(name) % (1 << _OFFSET_BITS))
+    index = F.get(starts, partition) + F.col(name) % (1 << _OFFSET_BITS)
+    return ordered.select(index.alias(name), *df.columns)
 
 
 def with_rank(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -43,11 +45,8 @@ def with_rank(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
         F.min("_index").alias("_group_start"), F.count("*").alias("group_size")
     )
     rank = F.col("_tie_start") - F.col("_group_start") + 1
-    return (
-        indexed.join(groups, "_group")
-        .join(ties, ["_group", value], "left")
-        .select(*df.columns, "group_size", rank.alias("rank"))
-    )
+    placed = lookup_join(lookup_join(indexed, groups, ["_group"]), ties, ["_group", value], "left")
+    return placed.select(*df.columns, "group_size", rank.alias("rank"))
 
 
 def summarize_with_median(
@@ -59,7 +58,7 @@ def summarize_with_median(
     ends = indexed.groupBy("_group").agg((F.min(counted) + F.max(counted)).alias("_ends"))
     in_middle = F.abs(2 * F.col("_index") - F.col("_ends")) <= 1
     median = F.avg(F.when(in_middle, F.col(value)))
-    return indexed.join(ends, "_group").groupBy(*keys).agg(*aggregates(median))
+    return lookup_join(indexed, ends, ["_group"]).groupBy(*keys).agg(*aggregates(median))
 
 
 def first_rows(

@@ -19,6 +19,7 @@ from tickloom.operators.daily import (
 from tickloom.operators.indicators import add_indicators
 from tickloom.operators.observations import state_vector
 from tickloom.operators.reshape import in_slots
+from tickloom.operators.skew import lookup_join
 
 ACCEPTED = "ok"
 RUN_STEPS = Series(("run_id",), "step")
@@ -61,14 +62,14 @@ def screen_trades(
 
 def run_calendars(backtests: DataFrame, members: DataFrame, daily: DataFrame) -> DataFrame:
     """Per run, the sorted array `dates` of its basket's trading days within its bounds."""
-    tested = members.join(backtests.select("basket_id").distinct(), "basket_id", "left_semi")
+    tested = members.join(backtests, "basket_id", "left_semi")
     calendars = (
         basket_calendar(tested, daily)
         .groupBy("basket_id")
         .agg(F.sort_array(F.collect_list("date")).alias("dates"))
     )
     dates = F.filter("dates", lambda date: in_text_range(date, "start_date", "end_date"))
-    return backtests.join(calendars, "basket_id").select(
+    return lookup_join(backtests, calendars, ["basket_id"]).select(
         "run_id", "basket_id", dates.alias("dates")
     )
 

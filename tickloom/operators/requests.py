@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tickloom.config import BARS_PER_DAY, CHUNK_MONTHS
 from tickloom.functions.numeric import at_least_one_or
 from tickloom.functions.series import Series
+from tickloom.operators.skew import lookup_join
 
 
 def distinct_members(basket_members: DataFrame) -> DataFrame:
@@ -36,7 +37,7 @@ def ticker_universes(basket_members: DataFrame) -> DataFrame:
     """`universe_keys` with the number of baskets that share each key."""
     universes = universe_keys(basket_members)
     sharing = universes.groupBy("universe_key").agg(F.count("*").alias("n_sharing"))
-    return universes.join(sharing, "universe_key").select(*universes.columns, "n_sharing")
+    return lookup_join(universes, sharing, ["universe_key"]).select(*universes.columns, "n_sharing")
 
 
 def month_chunks(baskets: DataFrame, default_months: int = CHUNK_MONTHS) -> DataFrame:

@@ -13,6 +13,7 @@ from tickloom.errors import DataError
 from tickloom.functions import text
 from tickloom.functions.series import Series
 from tickloom.operators.ordering import with_row_index
+from tickloom.operators.skew import lookup_join
 
 # How result files are named, and the columns that they hold.
 PREFERRED_SUFFIX = "/results/results.csv"
@@ -38,7 +39,7 @@ def result_files(files: DataFrame) -> DataFrame:
     preferred = F.col("path").endswith(PREFERRED_SUFFIX)
     found = with_root(files).where(F.col("path").endswith(RESULT_SUFFIX) | is_named_directly())
     tidy_roots = found.where(preferred).select("root").distinct()
-    fallbacks = found.where(~preferred).join(tidy_roots, "root", "left_anti")
+    fallbacks = lookup_join(found.where(~preferred), tidy_roots, ["root"], "left_anti")
     return found.where(preferred).unionByName(fallbacks)
 
 

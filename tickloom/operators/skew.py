@@ -1,4 +1,4 @@
-"""A join for keys that repeat on both sides, where one key may produce most of the output."""
+"""Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
 
@@ -10,6 +10,32 @@ from pyspark.sql import functions as F
 MAX_SLICED_KEYS = 1000
 MAX_SLICES = 4096
 
+# About 50 MB as a hash table of short rows.
+MAX_BROADCAST_ROWS = 500_000
+
+_ANY_NUMBER_OF_PARTITIONS = 1 << 24
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """Broadcast a narrow table that is known to have at most `max_rows`, if that is few enough.
+
+    Spark takes the result of any join to be huge, and would shuffle the other side before it
+    finds out otherwise. A larger table is left to the shuffle join.
+    """
+    return F.broadcast(df) if max_rows <= MAX_BROADCAST_ROWS else df
+
+
+def lookup_join(
+    df: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows to an aggregate of their key, in a way that lets Spark split a hot key.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and an
+    aggregate on the join key would be used in place. Coalescing to no fewer partitions moves no
+    data, but makes Spark forget that layout.
+    """
+    return df.join(lookup.coalesce(_ANY_NUMBER_OF_PARTITIONS), list(on), how)
+
 
 def fan_out_join(
     many: DataFrame, shared: DataFrame, on: Sequence[str], slice_rows: int = 256

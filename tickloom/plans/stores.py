@@ -13,11 +13,10 @@ from tickloom.config import TRADE_PERIOD, TRAIN_PERIOD
 from tickloom.functions.market_time import moment
 from tickloom.jobs import daily_upsert
 from tickloom.jobs.bar_append import append_bars, read_bars
-from tickloom.jobs.bar_dataset import ingest_minutes
-from tickloom.jobs.minute_ingest import MinuteIngest, plan_chunks
+from tickloom.jobs.minute_ingest import MinuteIngest, ingest_minutes
 from tickloom.sources.store import Store
 from tickloom.sources.tables import Landing
-from tickloom.workspace import materialize, scratch_folder
+from tickloom.workspace import scratch_folder
 
 
 def ingest_minute_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +30,7 @@ def resume_minute_ingest(
 ) -> DataFrame:
     """The log of an ingest that finds the chunks starting before `stopped_at` already done."""
     landing, store = Landing(spark, data_dir), scratch_folder(spark, "chunks")
-    early_chunks = plan_chunks(landing).where(F.col("chunk_start") < stopped_at)
+    early_chunks = landing.chunks().where(F.col("chunk_start") < stopped_at)
     MinuteIngest(landing, store, early_chunks).run()
     return MinuteIngest(landing, store).run().log.drop("universe_key")
 
@@ -50,7 +49,7 @@ def append_value_bars(
 ) -> DataFrame:
     """A bar table whose thresholds were frozen at `frozen_at`, after all later sessions."""
     landing, store = Landing(spark, data_dir), Store(spark, scratch_folder(spark, "bars"))
-    panel, cut_off = materialize(landing.minute_panel()), moment(frozen_at)
+    panel, cut_off = landing.minute_panel(reused=True), moment(frozen_at)
     append_bars(store, panel.where(F.col("timestamp") < cut_off), landing.bar_targets())
     append_bars(store, panel.where(F.col("timestamp") >= cut_off))
     status = (

@@ -12,6 +12,7 @@ from tickloom.operators.bars import BAR, CANDLE, EMBEDDINGS, TICKER_BAR, TICKER_
 from tickloom.operators.indicators import add_indicators
 from tickloom.operators.minutes import MINUTE_KEY
 from tickloom.sources.tables import Landing
+from tickloom.workspace import materialize
 
 # From one bar a day to one every five minutes.
 SWEPT_BARS_PER_DAY = (1, 5, 10, 30, 78)
@@ -53,7 +54,7 @@ def bar_microstructure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bar_time_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bar's step, text date, and place in the session and the week."""
-    times = bars.bar_times(_bar_ids(Landing(spark, data_dir)))
+    times = bars.bar_times(bars.bar_spans(_bar_ids(Landing(spark, data_dir))))
     return bars.with_time_embeddings(times).select(*BAR, "step", "date", *EMBEDDINGS)
 
 
@@ -74,7 +75,8 @@ def bars_per_day_sweep(
     spark: SparkSession, data_dir: str, candidates: Sequence[int] = SWEPT_BARS_PER_DAY
 ) -> DataFrame:
     """How many bars, and how long, each basket would get at several frequencies."""
-    return bar_cuts.sweep_bars_per_day(Landing(spark, data_dir).minute_panel(), candidates)
+    landing = Landing(spark, data_dir)
+    return bar_cuts.sweep_bars_per_day(landing.minute_panel(), landing.table("baskets"), candidates)
 
 
 def resetting_value_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,8 +94,9 @@ def _bar_ids(landing: Landing) -> DataFrame:
 
 
 def _cells(landing: Landing) -> DataFrame:
-    panel = landing.minute_panel()
-    return bars.attach_bar_ids(panel, bar_cuts.cut_bars(panel, landing.bar_targets()))
+    panel = landing.minute_panel(reused=True)
+    spans = bars.bar_spans(bar_cuts.cut_bars(panel, landing.bar_targets()))
+    return bars.attach_bar_ids(panel, materialize(spans))
 
 
 def _ticker_bars(landing: Landing) -> DataFrame:

@@ -1,15 +1,22 @@
 """A Spark session with the settings that the jobs are tuned for."""
 
 import sys
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
-from pyspark import cloudpickle
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Sparse rows fan out into grids and indicators, so even a small partition is worth a task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     # One dataset job compiles more classes than the default cache of 100 holds.
@@ -31,6 +38,13 @@ def build_session(
     return builder.getOrCreate()
 
 
+def concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Run independent Spark actions side by side, so that each fills the slots the others leave."""
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [future.result() for future in running]
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions with the tasks that call them, so executors need no install."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

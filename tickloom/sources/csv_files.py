@@ -3,25 +3,28 @@
 import csv
 from collections.abc import Sequence
 from functools import reduce
+from operator import and_
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
+from tickloom.config import SOLE_BASKET
 from tickloom.errors import DataError
 from tickloom.operators.ordering import with_row_index
 
 ROW_INDEX = "row_index"
+PANEL_ORDER = ("basket_id", "date", "tic")
 
-_WRITE_OPTIONS = {
+WRITE_OPTIONS = {
     "header": True,
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
 }
-_READ_OPTIONS = {
+READ_OPTIONS = {
     "header": True,
     "escape": '"',
     "multiLine": True,
@@ -37,7 +40,7 @@ _READ_OPTIONS = {
 def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write rows as they lie to a new folder. A column `row_index` is left without a name."""
     unnamed = df.withColumnRenamed(ROW_INDEX, "")
-    unnamed.write.options(**_WRITE_OPTIONS).partitionBy(*partition_by).csv(path)
+    unnamed.write.options(**WRITE_OPTIONS).partitionBy(*partition_by).csv(path)
 
 
 def write_table_csv(df: DataFrame, path: str, order: Sequence[str], index: bool = False) -> None:
@@ -45,22 +48,22 @@ def write_table_csv(df: DataFrame, path: str, order: Sequence[str], index: bool
 
     With `index`, an unnamed first column numbers the rows from 0 across all files.
     """
-    if index:
-        write_csv(with_row_index(df, order, ROW_INDEX).select(ROW_INDEX, *df.columns), path)
-    else:
-        write_csv(df.orderBy(*order), path)
+    write_csv(with_row_index(df, order, ROW_INDEX) if index else df.orderBy(*order), path)
 
 
-def read_panel_csv(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+def read_panel_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read the columns of `schema` from CSV files, binding each file by its own header.
 
     Other columns are ignored. An unnamed first column goes by the name `row_index`, which is null
-    for files without one. Any other missing column, or a malformed value, is an error.
+    for files without one, and a file without `basket_id` holds a single basket. Any other missing
+    column, or a malformed value, is an error.
     """
-    wanted = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    layouts = _files_by_header(spark, path, [name for name in wanted.names if name != ROW_INDEX])
-    scans = [_scan(spark, files, header, wanted) for header, files in layouts.items()]
-    return reduce(DataFrame.union, scans, spark.createDataFrame([], wanted).limit(0))
+    wanted = StructType.fromDDL(schema).toNullable()
+    required = [name for name in wanted.names if name not in (ROW_INDEX, "basket_id")]
+    layouts = _files_by_header(spark, path, required)
+    scans = (_scan(spark, files, header, wanted) for header, files in layouts.items())
+    rows = reduce(DataFrame.union, scans, spark.createDataFrame([], wanted).limit(0))
+    return rows.fillna(SOLE_BASKET, ["basket_id"]) if "basket_id" in wanted.names else rows
 
 
 def _files_by_header(
@@ -70,7 +73,7 @@ def _files_by_header(
     lines = spark.read.text(path)
     headers = (
         lines.where(F.col("_metadata.file_block_start") == 0)
-        .where(reduce(lambda found, name: found & F.col("value").contains(name), required, True))
+        .where(reduce(and_, map(F.col("value").contains, required)))
         .groupBy(F.col("_metadata.file_path"))
         .agg(F.first("value"))
         .collect()
@@ -88,11 +91,12 @@ def _files_by_header(
 def _scan(
     spark: SparkSession, files: list[str], header: Sequence[str], wanted: StructType
 ) -> DataFrame:
+    # pandas writes a column of small integers as floats once it has had a gap.
+    types = {f.name: DoubleType() if f.dataType == IntegerType() else f.dataType for f in wanted}
     columns = [
-        StructField(name, wanted[name].dataType)
-        if name in wanted.names and header.index(name) == place
+        StructField(name, types[name])
+        if name in types and header.index(name) == place
         else StructField(f"_ignored_{place}", StringType())
         for place, name in enumerate(header)
     ]
-    rows = spark.read.schema(StructType(columns)).options(**_READ_OPTIONS).csv(files)
-    return rows.to(wanted.toNullable())
+    return spark.read.schema(StructType(columns)).options(**READ_OPTIONS).csv(files).to(wanted)

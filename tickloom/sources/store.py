@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom.filesystem import Folder
+from tickloom.operators.skew import lookup_join
 
 
 class Table(NamedTuple):
@@ -34,7 +35,7 @@ class Store:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self._manifests = Folder(spark, f"{self.root}/_manifests")
-        self._state = {"version": 0, "sequence": 0, "rows": {}, "retired": {}, "notes": {}}
+        self._state = {"version": 0, "sequence": 0, "tables": {}, "notes": {}}
         if published := [name for name in self._manifests.names() if name.endswith(".json")]:
             self._state = json.loads(self._manifests.read_text(published[-1]))
 
@@ -45,50 +46,54 @@ class Store:
 
     def has(self, table: Table) -> bool:
         """Whether the table has ever been written."""
-        return table.name in self._state["rows"]
+        return bool(self._parts(table, "rows"))
 
     def read(self, table: Table) -> DataFrame:
         """The table as it is now. Later changes do not affect the result."""
-        rows = self._scan(table, self._state["rows"].get(table.name, []))
-        if parts := self._state["retired"].get(table.name):
+        rows = self._scan(table, self._parts(table, "rows"))
+        if parts := self._parts(table, "retired"):
             retired = self._scan(table, parts).groupBy(*table.key).agg(F.max("part").alias("since"))
             current = F.col("since").isNull() | (F.col("part") >= F.col("since"))
-            rows = rows.join(retired, list(table.key), "left").where(current).select(*rows.columns)
+            rows = lookup_join(rows, retired, table.key, "left").where(current).select(rows.columns)
         return rows.drop("part")
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows, and return them as stored."""
         part = self._write(table, rows.to(StructType.fromDDL(table.schema)))
-        self._state["rows"].setdefault(table.name, []).append(part)
+        self._parts(table, "rows").append(part)
         return self._scan(table, [part]).drop("part")
 
     def retire(self, table: Table, keys: DataFrame) -> None:
         """Hide all rows written so far that have one of these keys."""
         if self.has(table):
             part = self._write(table, keys.select(*table.key).distinct())
-            self._state["retired"].setdefault(table.name, []).append(part)
+            self._parts(table, "retired").append(part)
 
     def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows in place of all older rows with their keys, and return them as stored."""
-        replaces = self.has(table)
         stored = self.append(table, rows)
-        if replaces:
-            part = self._state["rows"][table.name][-1]
-            self._state["retired"].setdefault(table.name, []).append(part)
+        *older, newest = self._parts(table, "rows")
+        if older:
+            self._parts(table, "retired").append(newest)
         return stored
 
-    def compact(self, table: Table) -> None:
-        """Rewrite the table as one folder, so that reading it needs no join."""
-        rows = self.read(table)
-        for kind in ("rows", "retired"):
-            self._state[kind].pop(table.name, None)
-        self.append(table, rows)
+    def compact(self) -> None:
+        """Rewrite every table that has been updated as one folder, so that reads need no join."""
+        for name, entry in self._state["tables"].items():
+            if len(entry["rows"]) + len(entry["retired"]) > 1:
+                table = Table(name, tuple(entry["key"]), entry["schema"])
+                entry.update(rows=[self._write(table, self.read(table))], retired=[])
 
     def commit(self) -> None:
         """Publish all changes together. Fails if another writer has committed in the meantime."""
-        self._state["version"] += 1
-        name, draft = f"{self._state['version']:012d}.json", f"{uuid.uuid4().hex}.draft"
-        self._manifests.publish_text(name, draft, json.dumps(self._state))
+        state = {**self._state, "version": self._state["version"] + 1}
+        name, draft = f"{state['version']:012d}.json", f"{uuid.uuid4().hex}.draft"
+        self._manifests.publish_text(name, draft, json.dumps(state))
+        self._state = state
+
+    def _parts(self, table: Table, kind: str) -> list[str]:
+        unwritten = {"key": table.key, "schema": table.schema, "rows": [], "retired": []}
+        return self._state["tables"].setdefault(table.name, unwritten)[kind]
 
     def _write(self, table: Table, rows: DataFrame) -> str:
         self._state["sequence"] += 1

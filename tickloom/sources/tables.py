@@ -2,16 +2,22 @@
 
 import re
 from collections.abc import Sequence
+from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tickloom.config import NEW_YORK, Period, TradingSession
+from tickloom.config import DOW_30, NEW_YORK, SOLE_BASKET, Period, TradingSession
+from tickloom.functions.market_time import moment
 from tickloom.operators.align import synchronize_minutes
+from tickloom.operators.chunks import plan_chunks
 from tickloom.operators.daily import correct_daily_bars
-from tickloom.operators.minutes import requested_minutes, session_minutes
+from tickloom.operators.minutes import merge_downloads, select_requested, session_minutes
 from tickloom.operators.observations import date_split
 from tickloom.operators.requests import bar_targets, distinct_members
+from tickloom.operators.skew import broadcast_if_small
 
 # Timestamps hold UTC.
 SCHEMAS = {
@@ -68,17 +74,28 @@ class Landing:
         """Each basket's wanted number of bars a day."""
         return bar_targets(self.table("baskets"))
 
+    def chunks(self) -> DataFrame:
+        """The chunks in which each basket's minutes are stored."""
+        return plan_chunks(self.table("baskets"), self.table("basket_members"))
+
+    def requests(self) -> DataFrame:
+        """Each basket's tickers with its date range."""
+        ranges = self.table("baskets").select("basket_id", "start_date", "end_date")
+        requests = self.members().join(ranges, "basket_id")
+        return broadcast_if_small(requests, self.table("basket_members").count())
+
     def minute_bars(self) -> DataFrame:
         """The requested minutes in UTC, with overlapping downloads merged."""
-        return requested_minutes(self.table("minute_bars"), self.table("baskets"), self.members())
+        return merge_downloads(self._requested(self.table("minute_bars")))
 
-    def session_minutes(self) -> DataFrame:
-        """The requested minutes within regular hours, on exchange time."""
-        return session_minutes(self.minute_bars(), self.session)
+    def session_minutes(self, raw: DataFrame | None = None) -> DataFrame:
+        """The requested minutes within regular hours, from `raw` or else from all landed rows."""
+        raw = self.table("minute_bars") if raw is None else raw
+        return session_minutes(self._requested(raw), self.session)
 
-    def minute_panel(self) -> DataFrame:
+    def minute_panel(self, reused: bool = False) -> DataFrame:
         """Each basket's minutes on its dense grid, filled over its whole period."""
-        return synchronize_minutes(self.session_minutes(), session=self.session)
+        return synchronize_minutes(self.session_minutes(), session=self.session, reused=reused)
 
     def daily_bars(
         self, tickers: Sequence[str] | None = None, period: Period | None = None
@@ -90,3 +107,44 @@ class Landing:
         if period is not None:
             raw = date_split(raw, period)
         return correct_daily_bars(raw)
+
+    def _requested(self, raw: DataFrame) -> DataFrame:
+        return select_requested(raw, self.requests()).drop("start_date", "end_date")
+
+
+class Request(NamedTuple):
+    """A dataset request that is given as arguments instead of being landed; the end is excluded."""
+
+    start_date: date
+    end_date: date
+    tickers: Sequence[str] = DOW_30
+    bars_per_day: int | None = None
+    chunk_months: int | None = None
+
+
+class AdHocLanding(Landing):
+    """Landed prices seen through one `Request`, whichever basket they were downloaded for."""
+
+    def __init__(
+        self, spark: SparkSession, folder: str, request: Request, session: TradingSession = NEW_YORK
+    ):
+        super().__init__(spark, folder, session)
+        self.request = request
+
+    def table(self, name: str) -> DataFrame:
+        """A table as it would have landed for this request alone."""
+        settings = self.request._asdict()
+        tickers = list(settings.pop("tickers"))
+        basket_id = F.lit(SOLE_BASKET).cast("long")
+        basket = self.spark.range(1).select(basket_id.alias("basket_id"))
+        if name == "baskets":
+            row = basket.withColumns({column: F.lit(value) for column, value in settings.items()})
+            return row.to(StructType.fromDDL(SCHEMAS[name]))
+        if name == "basket_members":
+            return basket.withColumn("symbol", F.explode(F.lit(tickers)))
+        if name == "minute_bars":
+            start, end = (moment(day.isoformat()) for day in self.request[:2])
+            in_range = (F.col("timestamp") >= start) & (F.col("timestamp") < end)
+            wanted = super().table(name).where(F.col("symbol").isin(tickers) & in_range)
+            return wanted.withColumn("basket_id", basket_id)
+        return super().table(name)

@@ -12,7 +12,7 @@ from tickloom.sources.tables import Landing
 class TableStream(ABC):
     """Reads the landed table `source` as a stream and maintains the stored table `result`.
 
-    `folder` holds the tables and the stream's checkpoint. Pass the same one again to resume.
+    `folder` is a `Store` that also holds the checkpoint. Pass the same one again to resume.
     """
 
     source: str
@@ -36,8 +36,8 @@ class TableStream(ABC):
         stream = self.prepare(self.landing.stream(self.source, self.files_per_batch))
         return (
             stream.writeStream.outputMode("update")
-            .foreachBatch(self._commit_batch)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .foreachBatch(self.commit_batch)
+            .option("checkpointLocation", f"{self.folder}/_checkpoint")
             .trigger(**trigger)
             .start()
         )
@@ -53,9 +53,10 @@ class TableStream(ABC):
 
     def store(self) -> Store:
         """The job's tables as last committed."""
-        return Store(self.landing.spark, f"{self.folder}/tables")
+        return Store(self.landing.spark, self.folder)
 
-    def _commit_batch(self, batch: DataFrame, batch_id: int) -> None:
+    def commit_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Apply a batch exactly once, by committing its number along with its changes."""
         store = self.store()
         if store.notes.get("batch_id") == batch_id:
             # Committed just before a stop. Spark still has to run it to rebuild its own state.

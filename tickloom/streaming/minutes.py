@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tickloom.functions.market_time import minute_of_session, minutes, moment, session_open
 from tickloom.functions.numeric import MONEY, traded_value
 from tickloom.operators.bar_cuts import assign_bar_ids, basket_dollar_volume
-from tickloom.operators.bars import BAR, sparse_bars
-from tickloom.operators.minutes import MINUTE_KEY, requested_minutes, session_minutes
+from tickloom.operators.bars import BAR, bar_spans, sparse_bars
+from tickloom.operators.minutes import MINUTE_KEY, filter_session, to_exchange_time
 from tickloom.sources.store import Store, Table
 from tickloom.sources.tables import Landing
 from tickloom.streaming.base import TableStream
@@ -43,8 +43,7 @@ class SessionMinuteStream(TableStream):
 
     def merge_minutes(self, store: Store, batch: DataFrame) -> DataFrame:
         """Stage the minutes that are new or displace a later fetch, and return them."""
-        requested = requested_minutes(batch, self.landing.table("baskets"), self.landing.members())
-        arrived = session_minutes(requested, self.landing.session)
+        arrived = self.landing.session_minutes(batch)
         if not store.has(SESSION_MINUTES):
             return store.append(SESSION_MINUTES, arrived)
 
@@ -123,17 +122,15 @@ class ValueBarStream(SessionMinuteStream):
             .join(restarts, "basket_id")
             .where(F.col("timestamp") >= F.col("restart_time"))
         )
-        values = basket_dollar_volume(tail).join(restarts.select("basket_id", "carried"), "basket_id")
-        bar_ids = materialize(
-            assign_bar_ids(values.withColumn("threshold", F.lit(self.threshold)), carried="carried")
-        )
+        offsets = restarts.select("basket_id", "carried", F.lit(self.threshold).alias("threshold"))
+        bar_ids = materialize(assign_bar_ids(basket_dollar_volume(tail).join(offsets, "basket_id")))
 
         moved = starts.join(restarts.select("basket_id", "restart_time"), "basket_id").where(
             F.col("start_time") >= F.col("restart_time")
         )
         store.retire(self.result, moved)
         store.retire(BAR_STARTS, moved)
-        store.append(self.result, sparse_bars(tail, bar_ids))
+        store.append(self.result, sparse_bars(tail, bar_spans(bar_ids)))
         store.append(
             BAR_STARTS,
             bar_ids.groupBy(*BAR).agg(
@@ -178,9 +175,10 @@ class FeedGapStream(TableStream):
         self.shortest_gap = shortest_gap
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        minute = minute_of_session("timestamp", self.landing.session).cast("short")
+        session = self.landing.session
+        minute = minute_of_session("timestamp", session).cast("short")
         return (
-            session_minutes(stream, self.landing.session)
+            filter_session(to_exchange_time(stream, session), session)
             .groupBy("basket_id", "symbol", F.to_date("timestamp").alias("date"))
             .agg(F.sort_array(F.collect_set(minute)).alias("seen"))
         )
