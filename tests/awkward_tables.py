@@ -176,10 +176,9 @@ def _ensembles(random: Random) -> dict[str, list[tuple]]:
                 value = INF if (ensemble, strategy, step) == (4, 1, 21) else wealth[strategy]
                 if (ensemble, strategy, step) != (1, 3, 50):
                     curves.append((ensemble, strategy, step, day, value))
-                actions += [
-                    (ensemble, strategy, step, tic, _spoiled(random, random.randint(-2, 1) / 2, 0.2))
-                    for tic in random.sample(TICKERS, 0 if ensemble == 3 else 3)
-                ]
+                for tic in random.sample(TICKERS, 0 if ensemble == 3 else 3):
+                    action = _spoiled(random, random.randint(-2, 1) / 2, 0.2)
+                    actions.append((ensemble, strategy, step, tic, action))
     return {"candidate_curves": curves, "agent_actions": actions, "ensemble_holdings": holdings}
 
 
@@ -192,8 +191,10 @@ def _files() -> list[tuple]:
         "q/exp/Base/results/results.csv": "account_value,account_value\n0,1\n5\n-5,2\n4\n4\n5\n",
         "q/exp/e0/results.csv": curve,
         "exp/base/results.csv": ",account_value,date\n0,,2026-02-30\n1,1e2,2026-01-02 09:30:00,x\n",
-        "exp/ré glage/results.csv": "\n\ndate,account_value\n2026-1-2,+.5\n,5.\n \n2026-01-02T00, 7\n"
-        "2026-01-02 25:00:00,1e999\nx,nan\nx,0x10\nx,1d\nx,1_0\nx,١\n2026-01-09,3\r",
+        "exp/ré glage/results.csv": (
+            "\n\ndate,account_value\n2026-1-2,+.5\n,5.\n \n2026-01-02T00, 7\n"
+            "2026-01-02 25:00:00,1e999\nx,nan\nx,0x10\nx,1d\nx,1_0\nx,١\n2026-01-09,3\r"
+        ),
         "results/results.csv": curve,
         "results.csv": curve,
         "r/results/results/results.csv": "date, account_value\n2026-01-02,1\n",
@@ -205,8 +206,10 @@ def _files() -> list[tuple]:
         "p/exp/base/results/ppo/progress.csv": log,
         "p/exp/base/results/ppo_ema/progress.csv": log.replace("time/total", "total"),
         "q/exp/base/results/ppo/progress.csv": log.replace("8", "inf"),
-        "q/other/results/ppo/progress.csv": "train/value_loss,,train/value_loss,time/total_timesteps\n"
-        "1,2,3,10\n-2E-1,2,3,1e3\n3,2,3,1234567890123456789\n4\n5,2,3,007,9\n",
+        "q/other/results/ppo/progress.csv": (
+            "train/value_loss,,train/value_loss,time/total_timesteps\n"
+            "1,2,3,10\n-2E-1,2,3,1e3\n3,2,3,1234567890123456789\n4\n5,2,3,007,9\n"
+        ),
         "q/none/results/ppo/progress.csv": None,
         "results/ppo/progress.csv": log,
         "ppo/progress.csv": log,

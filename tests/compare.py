@@ -26,7 +26,7 @@ def run_sql(name: str, data_dir: str | Path) -> pa.Table:
 def assert_same_rows(
     actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-9
 ) -> None:
-    """Names, types, nulls and values must agree; doubles within `tolerance` or 1e-9 of their size."""
+    """Names, types, nulls and values must agree; doubles to `tolerance` plus a relative 1e-9."""
     actual, expected = _sorted(actual), _sorted(expected)
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows

@@ -46,7 +46,8 @@ def test_undefined_statistics_are_null(spark):
     )
     assert (single.cumulative_return, single.annual_return, single.sharpe) == (0, None, None)
     assert (flat.annual_volatility, flat.sharpe) == (0, None)
-    assert (ruined.annual_return, ruined.annual_volatility, ruined.max_drawdown) == (None, None, -1.5)
+    assert (ruined.annual_return, ruined.annual_volatility) == (None, None)
+    assert ruined.max_drawdown == -1.5
 
 
 def test_equalling_the_peak_ends_an_episode(spark):

@@ -9,9 +9,10 @@ from pytest import approx
 
 from tests.builders import column, frame, tuples
 from tickloom.config import TradingSession
+from tickloom.functions.numeric import MONEY
 from tickloom.operators.align import synchronize_minutes
 from tickloom.operators.bar_cuts import assign_bar_ids, cut_bars
-from tickloom.operators.bars import bar_dataset, with_time_embeddings
+from tickloom.operators.bars import CANDLE, MICROSTRUCTURE, bar_dataset, with_time_embeddings
 from tickloom.operators.resetting_bars import resetting_value_bars
 
 OPENING = datetime(2026, 1, 5, 9, 30)
@@ -36,7 +37,7 @@ def panel(spark):
 
 
 def minute_values(spark, values, threshold):
-    schema = "basket_id bigint, timestamp timestamp_ntz, traded_value decimal(38,4), threshold bigint"
+    schema = f"basket_id bigint, timestamp timestamp_ntz, traded_value {MONEY}, threshold bigint"
     rows = [
         (1, OPENING + timedelta(minutes=minute), Decimal(str(value)), threshold)
         for minute, value in enumerate(values)
@@ -60,7 +61,7 @@ def test_a_threshold_below_one_gives_no_bars(spark, panel):
 
 def test_a_dataset_worked_out_by_hand(spark, panel):
     dataset = bar_dataset(panel, frame(spark, TARGETS, [(1, 2)]), session=FOUR_MINUTES)
-    names = "duration open high low close volume avg_tick_size vwap hhi cs_vol agg_imbalance".split()
+    names = ("duration", *CANDLE, "volume", "avg_tick_size", "vwap", *MICROSTRUCTURE)
     expected = [
         (2, 10, 12, 10, 10, 20, 3.5, 10.5, 0.381287, 0.095455, 0.651158),
         (2, 20, 22, 20, 22, 10, 10, 21, 0.381287, 0.095455, 0.651158),

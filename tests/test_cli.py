@@ -3,7 +3,7 @@
 import pandas as pd
 import pytest
 
-from tests.builders import column, tuples
+from tests.builders import column
 from tickloom.cli import main
 from tickloom.jobs.reports import read_report
 
@@ -22,7 +22,7 @@ def run(spark, awkward_dir, tmp_path):
 def test_from_minutes_to_observations(spark, run, tmp_path, capsys):
     assert run("bar-dataset --data DATA --store TMP/store --output TMP/a --indicators rsi_14") == 0
     assert "rejected_chunk" in capsys.readouterr().out
-    failures = dict(tuples(read_report(spark, tmp_path / "a", "failed_baskets"), "basket_id", "reason"))
+    failures = dict(read_report(spark, tmp_path / "a", "failed_baskets").collect())
     assert [failures[basket_id] for basket_id in "4567"] == [
         "rejected_chunk",
         "threshold_below_one",

@@ -75,7 +75,8 @@ def market(spark):
         for (day, tic), close in np.ndenumerate(closes)
         if tic % 9 != 3 or random.random() > 0.05
     ]
-    lists = [(1, f"T{tic:02d}") for tic in range(39)] + [(2, f"T{tic:02d}") for tic in (0, 1, 3, 39)]
+    lists = [(1, f"T{tic:02d}") for tic in range(39)]
+    lists += [(2, f"T{tic:02d}") for tic in (0, 1, 3, 39)]
     members = frame(spark, "basket_id bigint, tic string", lists)
     prices = frame(spark, "tic string, date date, close double", rows)
     return members, prices, members.join(prices, "tic").toPandas()

@@ -67,7 +67,8 @@ def test_download_profile(spark, request, tables):
         own = periods[row.period]
         assert row.n_rows == len(own)
         assert row.n_incomplete == own[list(MINUTE_FIELDS)].isna().any(axis=1).sum()
-        exact = [own.groupby(key).ngroups for key in ("basket_id", "symbol", ["symbol", "timestamp"])]
+        keys = ("basket_id", "symbol", ["symbol", "timestamp"])
+        exact = [own.groupby(key).ngroups for key in keys]
         assert [row.n_baskets, row.n_symbols, row.n_symbol_minutes] == approx(exact, rel=0.05)
 
 

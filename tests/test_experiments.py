@@ -12,6 +12,7 @@ from tickloom.sources.experiments import scan_experiment_folders, under_roots
 from tickloom.sources.tables import Landing
 
 CURVE = "date,account_value\n2026-01-02,100\nsoon,110\n"
+LOG = "train/loss,time/total_timesteps\n,1\n2,2\n,3\n4,4\n9,5\n"
 FILES = {
     "p/exp/base/results/results.csv": CURVE,
     "p/exp/loose/results.csv": CURVE,
@@ -19,7 +20,7 @@ FILES = {
     "q/exp/é 1+1%/results/results.csv": "date,value\n2026-01-02,1\n",
     "flat/old/results.csv": CURVE,
     "flat/export.csv": CURVE,
-    "p/exp/base/results/ppo/progress.csv": "train/loss,time/total_timesteps\n,1\n2,2\n,3\n4,4\n9,5\n",
+    "p/exp/base/results/ppo/progress.csv": LOG,
 }
 
 

@@ -28,7 +28,8 @@ def test_exponential_indicators_stay_exact_over_many_blocks(spark):
     closes = random_walk(40_000)
     result = add_indicators(candles(spark, closes), SERIES, ["macd", "rsi_30", "rsi_2"])
     result = result.orderBy("step").toPandas()
-    assert_allclose(result.macd, closes.ewm(span=12).mean() - closes.ewm(span=26).mean(), atol=1e-10)
+    fast, slow = (closes.ewm(span=span).mean() for span in (12, 26))
+    assert_allclose(result.macd, fast - slow, atol=1e-10)
     change = closes.diff().fillna(0)
     for length in (30, 2):
         gain, move = (x.ewm(alpha=1 / length).mean() for x in (change.clip(lower=0), change.abs()))
@@ -46,12 +47,13 @@ def test_the_recursive_average_matches_pandas(spark, beta):
 def test_flat_prices_have_no_momentum_and_no_deviation(spark):
     first, *rest = add_indicators(candles(spark, [10.1] * 70), SERIES).orderBy("step").collect()
     assert (first.macd, first.boll_ub, first.close_60_sma) == (0, None, 10.1)
-    assert {(row.macd, row.rsi_30, row.cci_30, row.dx_30) for row in rest} == {(0, None, None, None)}
+    assert {row.macd for row in rest} == {0}
+    assert {(row.rsi_30, row.cci_30, row.dx_30) for row in rest} == {(None, None, None)}
     assert [row.boll_lb for row in rest] == approx([10.1] * 69)
 
 
 def test_rising_prices_reach_the_top_of_the_range_and_no_further(spark):
-    result = add_indicators(candles(spark, [1.1**n for n in range(80)]), SERIES, ["rsi_30", "dx_30"])
+    result = add_indicators(candles(spark, [1.1**n for n in range(80)]), SERIES)
     assert {(row.rsi_30, row.dx_30) for row in result.where("step > 0").collect()} == {(100, 100)}
 
 

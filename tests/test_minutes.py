@@ -39,14 +39,14 @@ _days = st.dates(date(2019, 1, 1), date(2026, 12, 31))
 
 @settings(max_examples=5, deadline=None, database=None)
 @given(st.lists(st.tuples(_days, _days, st.integers(1, 30)), min_size=40, max_size=60))
-def test_chunks_equal_repeated_addition_of_months(spark, requests):
+def test_chunks_equal_repeated_addition_of_months(spark, asked):
     expected = []
-    for basket_id, (start, end, months) in enumerate(requests):
+    for basket_id, (start, end, months) in enumerate(asked):
         while start < end:
             stop = min((start + pd.DateOffset(months=months)).date(), end)
             expected.append((basket_id, start, stop))
             start = stop
-    rows = [(number, None, *request[:2], None, request[2]) for number, request in enumerate(requests)]
+    rows = [(number, None, *dates, None, months) for number, (*dates, months) in enumerate(asked)]
     chunks = month_chunks(frame(spark, SCHEMAS["baskets"], rows))
     assert tuples(chunks, "basket_id", "chunk_start", "chunk_end") == expected
 
@@ -60,7 +60,8 @@ def test_the_universe_key_ignores_order_but_not_repeats(spark):
     lists = [(1, "B"), (1, "A"), (2, "A"), (2, "B"), (3, "A"), (3, "B"), (3, "A")]
     universes = ticker_universes(frame(spark, SCHEMAS["basket_members"], lists))
     assert column(universes, "n_sharing", "basket_id") == [2, 2, 1]
-    assert column(universes, "universe_key", "basket_id")[2] == hashlib.md5(b"A,A,B").hexdigest()[:8]
+    keys = column(universes, "universe_key", "basket_id")
+    assert keys[2] == hashlib.md5(b"A,A,B").hexdigest()[:8]
 
 
 @pytest.mark.parametrize("zone", ["America/New_York", "Asia/Kathmandu", "Europe/London"])
@@ -83,7 +84,7 @@ def test_the_session_includes_both_ends_on_either_side_of_daylight_saving(landed
 def test_the_earliest_fetch_wins_even_with_nulls(landed):
     landing = landed(
         minute_bar("A", "2026-01-05 10:00", 20.0, fetched_at=datetime(2026, 1, 9)),
-        minute_bar("A", "2026-01-05 10:00", fetched_at=datetime(2026, 1, 6), close=NAN, volume=-1.0),
+        minute_bar("A", "2026-01-05 10:00", fetched_at=datetime(2026, 1, 6), close=NAN, volume=-1),
     )
     assert tuples(landing.minute_bars(), "open", "close", "volume") == [(10.0, None, None)]
 

@@ -36,7 +36,10 @@ def landing(spark, tmp_path):
         tmp_path / "data",
         baskets=[basket(1, "2026-01-01", "2026-04-01", bars_per_day=1)],
         basket_members=[(1, "A")],
-        minute_bars=[minute_bar("A", "2026-01-05 10:00"), minute_bar("A", "2026-02-02 10:00", 20.0)],
+        minute_bars=[
+            minute_bar("A", "2026-01-05 10:00", 10.0),
+            minute_bar("A", "2026-02-02 10:00", 20.0),
+        ],
     )
     return Landing(spark, folder)
 

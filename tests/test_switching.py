@@ -47,7 +47,8 @@ def test_ties_go_to_the_lowest_strategy_and_the_first_listed_window(spark):
 
 
 def test_one_gap_ends_the_steps_of_the_whole_ensemble(spark):
-    schedule = switch_schedule(usable_steps(curves(spark, STEADY, [*STEADY[:9], NAN, *STEADY[10:]])))
+    broken = [*STEADY[:9], NAN, *STEADY[10:]]
+    schedule = switch_schedule(usable_steps(curves(spark, STEADY, broken)))
     assert tuples(schedule, "step", "rebalance") == [(step, False) for step in range(9)]
 
 

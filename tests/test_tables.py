@@ -78,7 +78,8 @@ def test_row_numbers_run_across_partitions(skewed):
 def test_ranks_equal_those_of_a_window(skewed):
     group = Window.partitionBy("kind")
     rank = F.when(F.col("value").isNotNull(), F.rank().over(group.orderBy(F.desc("value"))))
-    expected = skewed.withColumns({"group_size": F.count("*").over(group), "rank": rank.cast("long")})
+    size = F.count("*").over(group)
+    expected = skewed.withColumns({"group_size": size, "rank": rank.cast("long")})
     assert_same_rows(with_rank(skewed, ["kind"], "value"), expected)
 
 

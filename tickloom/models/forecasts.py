@@ -61,7 +61,9 @@ def next_bar_return_model(dataset: DataFrame, output: str, test_from: str = TEST
     return scored
 
 
-def next_day_direction_model(daily: DataFrame, output: str, test_from: str = TEST_FROM) -> DataFrame:
+def next_day_direction_model(
+    daily: DataFrame, output: str, test_from: str = TEST_FROM
+) -> DataFrame:
     """Estimate how likely each ticker is to close higher on its next day."""
     days = daily.where(is_positive("close")).withColumns(
         {
@@ -91,7 +93,8 @@ def action_surrogate_model(
         .distinct()
         .join(curves.select(*step, "date").distinct(), step)
         .join(moves, list(DAILY_KEY))
-        .withColumn("split", split_by_outcome("date", "date", test_from))
+        .withColumn("split", split_by_outcome("date", "date", test_from)),
+        partition_by=["strategy"],
     )
 
     inputs = [squashed(f"ret_{days}", 2 * DAY_MOVE * days**0.5) for days in RETURN_HORIZONS]

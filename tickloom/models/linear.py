@@ -64,16 +64,15 @@ def predict_value(
 def predict_probability(
     rows: DataFrame, inputs: Sequence[Column], label: str, path: str
 ) -> DataFrame:
-    """Add the `probability` of a logistic regression, saved to `path`; 0.5 without training rows."""
+    """Add the `probability` of a logistic model, saved to `path`; 0.5 without training rows."""
     labelled = _with_features(rows, inputs).withColumn("label", F.col(label).cast("double"))
     training = labelled.where(F.col("split") == TRAIN)
     if not (n_rows := training.count()):
         return rows.withColumn("probability", F.lit(0.5))
     # Near even odds, the logistic loss curves a quarter as much as the squared one.
     penalty = PRIOR_ROWS / n_rows / 4
-    model = LogisticRegression(regParam=penalty, standardization=False, family="binomial").fit(
-        training
-    )
+    estimator = LogisticRegression(regParam=penalty, standardization=False, family="binomial")
+    model = estimator.fit(training)
     model.save(path)
     probability = vector_to_array(F.col("probability"))[1]
     return model.transform(labelled).select(*rows.columns, probability.alias("probability"))

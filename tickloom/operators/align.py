@@ -79,10 +79,8 @@ def synchronize_minutes(
 def _missing_openings(bars: DataFrame, keys: Sequence[str], session: TradingSession) -> DataFrame:
     """An empty row wherever a ticker has none at the opening of one of its group's sessions."""
     # Both aggregates below read all of these columns, so they share one scan and one shuffle.
-    first_rows = (
-        bars.groupBy(*keys, "tic", F.to_date("timestamp"))
-        .agg(F.min("timestamp").alias("first"))
-        .repartition(*keys, "tic")
+    first_rows = bars.groupBy(*keys, "tic", F.to_date("timestamp")).agg(
+        F.min("timestamp").alias("first")
     )
     tickers = first_rows.groupBy(*keys, "tic").agg(F.collect_list("first").alias("present"))
     openings = first_rows.groupBy(*keys).agg(

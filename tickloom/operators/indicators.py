@@ -83,14 +83,17 @@ def cci(series: Series, length: int) -> Indicator:
     typical = (F.col("high") + F.col("low") + F.col("close")) / 3
     frame, recent, mean = series.trailing(length), f"_typicals_{length}", f"_typical_{length}"
     windows = {recent: F.collect_list(typical).over(frame), mean: F.avg(typical).over(frame)}
-    # The deviation is measured from the current mean, so no window aggregate expresses it.
-    distance = F.aggregate(
-        recent, F.lit(0.0), lambda total, price: total + F.abs(price - F.col(mean))
-    )
-    deviation = distance / F.size(recent)
-    # A smaller deviation is rounding noise on flat prices.
-    value = F.when(deviation > 1e-12 * typical, (typical - F.col(mean)) / (0.015 * deviation))
-    return Indicator(value, windows)
+
+    def add_distance(total: Column, price: Column) -> Column:
+        return total + F.abs(price - F.col(mean))
+
+    def to_index(total: Column) -> Column:
+        deviation = total / F.size(recent)
+        # A smaller deviation is rounding noise on flat prices.
+        return F.when(deviation > 1e-12 * typical, (typical - F.col(mean)) / (0.015 * deviation))
+
+    # Distances are measured from the current mean, so no window aggregate expresses their sum.
+    return Indicator(F.aggregate(recent, F.lit(0.0), add_distance, to_index), windows)
 
 
 def add_indicators(

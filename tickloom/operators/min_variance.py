@@ -141,7 +141,7 @@ def nearest_in_hull(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         portfolio = weights @ points[held]
         variance, covariances = portfolio @ portfolio, points @ portfolio
         entering = covariances.argmin()
-        improves = covariances[entering] < variance * (1 - RELATIVE_MARGIN / 2) - ABSOLUTE_MARGIN / 2
+        improves = 2 * (variance - covariances.min()) > variance * RELATIVE_MARGIN + ABSOLUTE_MARGIN
         # The last two conditions arise only once rounding noise is all that is left to improve.
         if not improves or entering in held or variance >= previous:
             return held, weights / weights.sum()

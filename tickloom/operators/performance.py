@@ -138,10 +138,10 @@ def leaderboard(stats: DataFrame, backtests: DataFrame) -> DataFrame:
         "score",
     )
     ranked = with_rank(scores, (*TEST_PERIOD, "ranking"), "score")
-    return ranked.groupBy("run_id", *TEST_PERIOD).agg(
-        F.max("group_size").alias("n_runs"),
-        *(F.max(F.when(F.col("ranking") == name, F.col("rank"))).alias(name) for name in _RANKED_BY),
+    ranks = (
+        F.max(F.when(F.col("ranking") == name, F.col("rank"))).alias(name) for name in _RANKED_BY
     )
+    return ranked.groupBy("run_id", *TEST_PERIOD).agg(F.max("group_size").alias("n_runs"), *ranks)
 
 
 def hyperparameter_summary(stats: DataFrame, backtests: DataFrame) -> DataFrame:

@@ -8,7 +8,6 @@ batch, so memory does not grow with the length of a curve.
 from collections.abc import Iterator, Sequence
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -94,6 +93,27 @@ def selection_counts(schedule: DataFrame, curves: DataFrame) -> DataFrame:
     )
 
 
+def _signals(steps: DataFrame, rules: Sequence[SwitchRule]) -> DataFrame:
+    """A row per step and `rule` number, with all that a decision needs but its state."""
+    lengths = {rule.momentum for rule in rules}
+    choices = {rule.windows: f"best_{number}" for number, rule in enumerate(rules)}
+    per_rule = (
+        F.struct(
+            F.lit(number).alias("rule"),
+            F.col(f"gains_{rule.momentum}").alias("momentum"),
+            F.lit(rule.windows[0]).alias("first_window"),
+            F.col(choices[rule.windows]).alias("best_window"),
+        )
+        for number, rule in enumerate(rules)
+    )
+    return (
+        with_window_totals(steps, sorted(set().union(*choices)))
+        .withColumns({f"gains_{length}": gains(length) for length in lengths})
+        .withColumns({name: or_zero(winning_window(windows)) for windows, name in choices.items()})
+        .select(*steps.columns, F.inline(F.array(*per_rule)))
+    )
+
+
 def _replay(
     steps: DataFrame,
     rules: Sequence[SwitchRule],
@@ -101,24 +121,7 @@ def _replay(
     kept: Sequence[str] = (),
 ) -> DataFrame:
     """One decision per step and `rule` number, with the `kept` columns of the steps."""
-    windows = sorted({window for rule in rules for window in rule.windows})
-    lengths = {rule.momentum for rule in rules}
-    per_rule = F.array(
-        *(
-            F.struct(
-                F.lit(number).alias("rule"),
-                F.col(f"gains_{rule.momentum}").alias("momentum"),
-                F.lit(rule.windows[0]).alias("first_window"),
-                or_zero(winning_window(rule.windows)).alias("best_window"),
-            )
-            for number, rule in enumerate(rules)
-        )
-    )
-    signals = (
-        with_window_totals(steps, windows)
-        .withColumns({f"gains_{length}": gains(length) for length in lengths})
-        .select(*steps.columns, F.inline(per_rule))
-    )
+    signals = _signals(steps, rules)
     start = F.struct(
         F.lit(FIRST_STRATEGY).alias("strategy"),
         F.col("first_window").alias("switch_window"),
@@ -160,10 +163,11 @@ def _decide(
             previous, rebalance = strategy, step >= warmup and step % window == 0
             if rebalance:
                 scores = alpha * momentum / length + (1 - alpha) * (wealth - anchors)
-                strategy, window = strategies[np.round(scores, SCORE_DECIMALS).argmax()], best_window
+                strategy, window = strategies[scores.round(SCORE_DECIMALS).argmax()], best_window
                 if strategy != previous:
                     anchors = wealth
-            decisions.append((rebalance, previous, strategy, window, anchors if rebalance else None))
+            reported = anchors if rebalance else None
+            decisions.append((rebalance, previous, strategy, window, reported))
         result = batch.drop_columns(list(_SIGNALS))
         for field, values in zip(_DECISION, zip(*decisions)):
             result = result.append_column(field, pa.array(values, field.type))

@@ -57,7 +57,8 @@ def approx_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def next_bar_return_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecasts of the next bar's return, with and without the bar features."""
-    return forecasts.next_bar_return_model(_dataset(spark, data_dir), scratch_folder(spark, "model"))
+    folder = scratch_folder(spark, "model")
+    return forecasts.next_bar_return_model(_dataset(spark, data_dir), folder)
 
 
 def bar_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,6 +67,4 @@ def bar_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    store = scratch_folder(spark, "chunks")
-    dataset, _ = bar_dataset.compute_bar_dataset(Landing(spark, data_dir), store)
-    return dataset
+    return bar_dataset.compute_bar_dataset(Landing(spark, data_dir))

@@ -105,7 +105,8 @@ def prepare_daily_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training vectors on real and smoothed prices, and trading vectors on real ones."""
     folder = scratch_folder(spark, "daily-observations")
     _write_panels(spark, data_dir, folder)
-    panel, variants = f"{folder}/{daily_dataset.DATASET}", f"{folder}/{daily_dataset.VARIANT_DATASETS}"
+    panel = f"{folder}/{daily_dataset.DATASET}"
+    variants = f"{folder}/{daily_dataset.VARIANT_DATASETS}"
     return observations.prepare_daily_observations(spark, panel, variants, folder)
 
 

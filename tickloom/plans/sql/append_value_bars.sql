@@ -1,7 +1,7 @@
 WITH frozen AS (
     SELECT basket_id,
-           (floor(sum(value))::HUGEINT // (count(DISTINCT timestamp::DATE) * max(bars_per_day)))::BIGINT
-               AS threshold
+           (floor(sum(value))::HUGEINT
+               // (count(DISTINCT timestamp::DATE) * max(bars_per_day)))::BIGINT AS threshold
     FROM minute_values JOIN (SELECT basket_id, bars_per_day FROM bar_threshold) USING (basket_id)
     WHERE timestamp < '2026-05-01'
     GROUP BY basket_id

@@ -10,7 +10,7 @@ WITH stored AS (
     LEFT JOIN stored USING (basket_id, timestamp, tic)
 ), thresholds AS (
     SELECT basket_id, floor(sum(value))::HUGEINT // (
-        count(DISTINCT timestamp::DATE) * max(CASE WHEN bars_per_day >= 1 THEN bars_per_day ELSE 10 END)
+        count(DISTINCT timestamp::DATE) * max(if(bars_per_day >= 1, bars_per_day, 10))
     ) AS threshold
     FROM panel JOIN baskets USING (basket_id)
     GROUP BY basket_id
@@ -23,8 +23,9 @@ WITH stored AS (
     SELECT *, bar_id AS place FROM ($candle_formulas)
 ), unfilled AS (
     SELECT basket_id, bar_id, tic, start_time, end_time, duration, open, high, low, close, volume,
-           trade_count, avg_tick_size, vwap, hhi, cs_vol, agg_imbalance, time_sin, time_cos, day_sin,
-           day_cos, macd, boll_ub, boll_lb, rsi_30, cci_30, dx_30, close_30_sma, close_60_sma, date
+           trade_count, avg_tick_size, vwap, hhi, cs_vol, agg_imbalance, time_sin, time_cos,
+           day_sin, day_cos, macd, boll_ub, boll_lb, rsi_30, cci_30, dx_30, close_30_sma,
+           close_60_sma, date
     FROM candles
     JOIN ($microstructure_formulas) USING (basket_id, bar_id)
     JOIN ($embedding_formulas) USING (basket_id, bar_id)

@@ -1,4 +1,5 @@
-SELECT basket_id, split, row_number() OVER (PARTITION BY basket_id, split ORDER BY date) - 1 AS step,
+SELECT basket_id, split,
+       row_number() OVER (PARTITION BY basket_id, split ORDER BY date) - 1 AS step,
        date, count(*)::INT AS n_tickers,
        flatten([
            [1e6], list(close ORDER BY tic), list(0e0), $indicator_slots,

@@ -3,7 +3,8 @@ WITH sparse AS (
 ), first_run AS (
     SELECT DISTINCT basket_id, chunk_start, true AS was_stored FROM ($complete_chunks)
 ), arrivals AS (
-    SELECT basket_id, chunk_start, chunk_end, count(*) FILTER (fetched_at >= '2026-05-01') AS new_rows
+    SELECT basket_id, chunk_start, chunk_end,
+           count(*) FILTER (fetched_at >= '2026-05-01') AS new_rows
     FROM chunked_minutes
     GROUP BY ALL
 )

@@ -4,7 +4,8 @@ WITH RECURSIVE minutes AS MATERIALIZED (
     FROM minute_values JOIN bar_threshold USING (basket_id)
     WHERE usable
 ), walk AS (
-    SELECT basket_id, n, timestamp, 0::BIGINT AS bar_no, value AS total, value >= threshold AS full_bar
+    SELECT basket_id, n, timestamp, 0::BIGINT AS bar_no, value AS total,
+           value >= threshold AS full_bar
     FROM minutes
     WHERE n = 1
     UNION ALL

@@ -1,6 +1,7 @@
 WITH points AS (
     SELECT *, (account_value / max(account_value) OVER curve - 1) * 100 AS drawdown
-    FROM (SELECT DISTINCT * FROM candidate_curves WHERE isfinite(account_value) AND account_value > 0)
+    FROM (SELECT DISTINCT * FROM candidate_curves)
+    WHERE isfinite(account_value) AND account_value > 0
     WINDOW curve AS (PARTITION BY ensemble_id, strategy ORDER BY step)
 )
 SELECT ensemble_id, strategy, count(*) AS n_points, max(step) AS last_step,

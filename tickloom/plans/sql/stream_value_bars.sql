@@ -1,6 +1,7 @@
 WITH cut AS (
     SELECT *, (floor(
-        sum(coalesce((vwap * volume)::DECIMAL(30, 4), 0)) OVER (PARTITION BY basket_id ORDER BY timestamp)
+        sum(coalesce((vwap * volume)::DECIMAL(30, 4), 0))
+            OVER (PARTITION BY basket_id ORDER BY timestamp)
     )::HUGEINT // 10000000)::BIGINT AS bar_id
     FROM session_minutes
 )

@@ -6,7 +6,7 @@ WITH RECURSIVE steps AS (
     GROUP BY ensemble_id, step
 ), choices AS (
     SELECT ensemble_id, step, windows, unnest(windows) AS w
-    FROM (SELECT ensemble_id, step, unnest((SELECT list(DISTINCT windows) FROM rules)) AS windows FROM steps)
+    FROM (SELECT *, unnest((SELECT list(DISTINCT windows) FROM rules)) AS windows FROM steps)
 ), totals AS (
     SELECT c.ensemble_id, c.step, windows, w, sum(now.account_value - old.account_value) AS total
     FROM choices c

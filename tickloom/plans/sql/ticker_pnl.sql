@@ -1,6 +1,6 @@
 WITH totals AS (
-    SELECT run_id, tic, count(*) AS n_trades, sum(abs(shares) * price) AS turnover, sum(fee) AS fees,
-           sum(shares) AS final_shares, sum(cash_flow) AS net_cash
+    SELECT run_id, tic, count(*) AS n_trades, sum(abs(shares) * price) AS turnover,
+           sum(fee) AS fees, sum(shares) AS final_shares, sum(cash_flow) AS net_cash
     FROM screened_trades
     WHERE status = 'ok'
     GROUP BY ALL

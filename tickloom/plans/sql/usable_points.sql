@@ -1,7 +1,8 @@
 WITH points AS (
     SELECT DISTINCT ensemble_id, strategy, step, account_value FROM candidate_curves
 ), expected AS (
-    SELECT ensemble_id, strategy, unnest(range(max(max(step)) OVER (PARTITION BY ensemble_id) + 2)) AS step
+    SELECT ensemble_id, strategy,
+           unnest(range(max(max(step)) OVER (PARTITION BY ensemble_id) + 2)) AS step
     FROM points
     GROUP BY ensemble_id, strategy
 ), first_gaps AS (

@@ -14,7 +14,8 @@ WITH points AS (
            row_number() OVER (
                PARTITION BY own.ensemble_id ORDER BY round(own.ret, 10) DESC, own.strategy
            ) AS place
-    FROM curves own LEFT JOIN curves base ON base.ensemble_id = own.ensemble_id AND base.strategy = 0
+    FROM curves own
+    LEFT JOIN curves base ON base.ensemble_id = own.ensemble_id AND base.strategy = 0
 )
 SELECT strategy, count(*) AS n_curves, avg(ret) AS mean_return, avg(drawdown) AS mean_drawdown,
        count(*) FILTER (place = 1) AS n_best, count(*) FILTER (beats_real) AS n_beats_real

@@ -49,9 +49,8 @@ class SessionMinuteStream(TableStream):
 
         arrived = materialize(arrived)
         known = store.read(SESSION_MINUTES).where(_within_span_of(arrived))
-        compared = arrived.join(
-            known.select(*MINUTE_KEY, F.col("fetched_at").alias("known_at")), list(MINUTE_KEY), "left"
-        )
+        fetches = known.select(*MINUTE_KEY, F.col("fetched_at").alias("known_at"))
+        compared = arrived.join(fetches, list(MINUTE_KEY), "left")
         is_new, displaces = F.col("known_at").isNull(), F.col("fetched_at") < F.col("known_at")
         winners = materialize(compared.where(is_new | displaces))
         store.retire(SESSION_MINUTES, winners.where(displaces))

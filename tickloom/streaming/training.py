@@ -31,13 +31,14 @@ class TrainingStatusStream(TableStream):
             F.col("path").alias("max_path"),
             F.lit(True).alias("is_new"),
         )
+        mean = F.sum(F.col("n_runs") * F.col("mean_final")) / F.sum("n_runs")
         best = F.min(F.struct((-F.col("max_final")).alias("shortfall"), "max_path"))
         overview = (
             single_runs.unionByName(store.read(self.result), allowMissingColumns=True)
             .groupBy(*self.result.key)
             .agg(
                 F.sum("n_runs").alias("n_runs"),
-                (F.sum(F.col("n_runs") * F.col("mean_final")) / F.sum("n_runs")).alias("mean_final"),
+                mean.alias("mean_final"),
                 F.min("min_final").alias("min_final"),
                 F.max("max_final").alias("max_final"),
                 best["max_path"].alias("max_path"),

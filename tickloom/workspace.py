@@ -35,12 +35,12 @@ def save(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFram
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute `df` once for several readers.
 
     Parquet lets each reader prune columns, and gives the optimizer the table's true size.
     """
-    return save(df, f"{scratch_folder(df.sparkSession, 'table')}/rows")
+    return save(df, f"{scratch_folder(df.sparkSession, 'table')}/rows", partition_by)
 
 
 def freeze(df: DataFrame) -> DataFrame:
