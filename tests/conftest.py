@@ -12,6 +12,9 @@ from tests.awkward_tables import awkward_tables
 from tests.builders import land
 from tickloom.session import build_session
 
+# Jobs this small are over before the JVM's optimising compiler would pay off.
+QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
@@ -20,8 +23,7 @@ def spark() -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Australia/Lord_Howe",
         "spark.driver.memory": "6g",
-        # Jobs this small are over before the JVM's optimising compiler would pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": QUICK_START_JVM,
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

@@ -5,6 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from tests.compare import assert_same_rows, run_sql
 from tickloom.config import Period
 from tickloom.operators.skew import MAX_BROADCAST_ROWS, broadcast_if_small
 from tickloom.plans import daily
@@ -50,6 +51,13 @@ def test_no_step_pairs_all_rows_or_gathers_them_in_one_task(large_scale_plan, na
     assert bool(re.search("Python|InArrow|InPandas", plan)) == (name not in BUILT_IN_ONLY)
 
 
+def test_bars_are_the_same_without_any_broadcast(spark, awkward_dir, configure, monkeypatch):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr("tickloom.operators.skew.MAX_BROADCAST_ROWS", 0)
+    bars = named_queries()["bar_ohlcv"](spark, awkward_dir)
+    assert_same_rows(bars, run_sql("bar_ohlcv", awkward_dir))
+
+
 def test_cutting_bars_reads_no_candles(large_scale_plan):
     schemas = re.findall("ReadSchema: .*", large_scale_plan("assign_bar_ids"))
     assert any("vwap" in schema for schema in schemas)

@@ -69,6 +69,19 @@ def test_compaction_keeps_the_rows_and_the_files_of_older_readers(spark, tmp_pat
     assert_same_rows(after, before)
 
 
+def test_folding_keeps_the_rows_and_the_first_folder(spark, tmp_path, prices):
+    store = Store(spark, tmp_path)
+    bulk = store.append(PRICES, prices(("A", 1.0), ("B", 2.0), ("C", 3.0)))
+    store.upsert(PRICES, prices(("A", 4.0), ("D", 5.0), ("E", 6.0)))
+    store.retire(PRICES, prices(("B", None), ("E", None)))
+    store.upsert(PRICES, prices(("D", 7.0)))
+    store.fold_updates(max_folders=3)
+    files = store.read(PRICES).inputFiles()
+    assert len({file.rsplit("/", 1)[0] for file in files}) == 3
+    assert set(bulk.inputFiles()) <= set(files)
+    assert column(store.read(PRICES), "close") == [3, 4, 7]
+
+
 def test_the_second_of_two_writers_fails(spark, tmp_path):
     first, second = Store(spark, tmp_path), Store(spark, tmp_path)
     first.commit()
@@ -92,6 +105,19 @@ def test_a_half_written_ingest_counts_for_nothing(landing, tmp_path, monkeypatch
     assert column(again.panel(), "close", "timestamp") == [10.0] * 391 + [20.0] * 391
 
 
+def test_a_large_ingest_keeps_the_months_that_it_finished(landing, tmp_path, monkeypatch):
+    land(tmp_path / "data", minute_bars=[minute_bar("A", "2026-03-31 16:00")])
+    store, commit = tmp_path / "store", Store.commit
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Store, "commit", lambda self: stop(commit(self)))
+        MinuteIngest(landing, store).run(rows_per_commit=1)
+
+    ingest = MinuteIngest(landing, store)
+    log = ingest.run(rows_per_commit=1).log
+    assert column(log, "status", "chunk_start") == ["cached", "fetched", "fetched"]
+    assert_same_rows(ingest.panel(), run_sql("ingest_minute_chunks", landing.folder))
+
+
 def test_only_a_rewrite_or_a_new_ticker_list_bypasses_the_cache(landing, tmp_path):
     def volume_after_run(**options):
         ingest = MinuteIngest(landing, tmp_path / "store")
@@ -106,7 +132,7 @@ def test_only_a_rewrite_or_a_new_ticker_list_bypasses_the_cache(landing, tmp_pat
     assert volume_after_run() == (1173, 400)
 
 
-def test_a_refresh_rewrites_removes_and_then_rests(landing, tmp_path):
+def test_a_refresh_rewrites_what_changed_and_then_rests(landing, tmp_path):
     ingest = MinuteIngest(landing, tmp_path / "store")
     ingest.run()
     late = datetime(2026, 5, 2)

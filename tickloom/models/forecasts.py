@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.numeric import finite, is_positive
 from tickloom.jobs.reports import write_reports
 from tickloom.models.linear import (
+    PRIOR_ROWS,
     TEST_FROM,
     TRAIN,
     indicator_inputs,
@@ -51,7 +52,9 @@ def next_bar_return_model(dataset: DataFrame, output: str, test_from: str = TEST
     ]
 
     def fit(name: str, inputs: list[Column]) -> DataFrame:
-        return predict_value(rows, inputs, "target", f"{output}/models/{name}").select(
+        # The tickers of a bar move together, so several rows count as one piece of evidence.
+        path, prior_rows = f"{output}/models/{name}", 5 * PRIOR_ROWS
+        return predict_value(rows, inputs, "target", path, prior_rows).select(
             *TICKER_BAR, F.lit(name).alias("feature_set"), "split", "target", "prediction"
         )
 

@@ -10,6 +10,7 @@ before that leaves the previous state readable. One writer at a time is assumed.
 
 import json
 import uuid
+from collections.abc import Iterator
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,12 +51,7 @@ class Store:
 
     def read(self, table: Table) -> DataFrame:
         """The table as it is now. Later changes do not affect the result."""
-        rows = self._scan(table, self._parts(table, "rows"))
-        if parts := self._parts(table, "retired"):
-            retired = self._scan(table, parts).groupBy(*table.key).agg(F.max("part").alias("since"))
-            current = F.col("since").isNull() | (F.col("part") >= F.col("since"))
-            rows = lookup_join(rows, retired, table.key, "left").where(current).select(rows.columns)
-        return rows.drop("part")
+        return self._live_rows(table, self._parts(table, "rows"))
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows, and return them as stored."""
@@ -79,10 +75,17 @@ class Store:
 
     def compact(self) -> None:
         """Rewrite every table that has been updated as one folder, so that reads need no join."""
-        for name, entry in self._state["tables"].items():
-            if len(entry["rows"]) + len(entry["retired"]) > 1:
-                table = Table(name, tuple(entry["key"]), entry["schema"])
-                entry.update(rows=[self._write(table, self.read(table))], retired=[])
+        for table, entry in self._tables_with_more_folders_than(1):
+            entry.update(rows=[self._write(table, self.read(table))], retired=[])
+
+    def fold_updates(self, max_folders: int) -> None:
+        """Merge the updates of tables that have grown many folders, leaving their bulk in place."""
+        for table, entry in self._tables_with_more_folders_than(max_folders):
+            bulk, *updates = entry["rows"]
+            rows = self._live_rows(table, updates)
+            keys = self._scan(table, entry["retired"]).select(*table.key).distinct()
+            retired = self._write(table, keys)
+            entry.update(rows=[bulk, self._write(table, rows)], retired=[retired])
 
     def commit(self) -> None:
         """Publish all changes together. Fails if another writer has committed in the meantime."""
@@ -95,6 +98,19 @@ class Store:
         unwritten = {"key": table.key, "schema": table.schema, "rows": [], "retired": []}
         return self._state["tables"].setdefault(table.name, unwritten)[kind]
 
+    def _tables_with_more_folders_than(self, count: int) -> Iterator[tuple[Table, dict]]:
+        for name, entry in self._state["tables"].items():
+            if len({*entry["rows"], *entry["retired"]}) > count:
+                yield Table(name, tuple(entry["key"]), entry["schema"]), entry
+
+    def _live_rows(self, table: Table, parts: list[str]) -> DataFrame:
+        rows = self._scan(table, parts)
+        if retiring := self._parts(table, "retired"):
+            keys = self._scan(table, retiring).groupBy(*table.key).agg(F.max("part").alias("since"))
+            is_live = F.col("since").isNull() | (F.col("part") >= F.col("since"))
+            rows = lookup_join(rows, keys, table.key, "left").where(is_live).select(rows.columns)
+        return rows.drop("part")
+
     def _write(self, table: Table, rows: DataFrame) -> str:
         self._state["sequence"] += 1
         part = f"{self._state['sequence']:012d}-{uuid.uuid4().hex[:12]}"

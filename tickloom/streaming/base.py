@@ -17,6 +17,8 @@ class TableStream(ABC):
 
     source: str
     result: Table
+    # Every batch adds folders that all later reads must list, so they are merged now and then.
+    max_folders = 32
 
     def __init__(self, landing: Landing, folder: str, files_per_batch: int | None = None):
         self.landing = landing
@@ -63,5 +65,6 @@ class TableStream(ABC):
             batch.write.format("noop").mode("append").save()
             return
         self.update(store, batch)
+        store.fold_updates(self.max_folders)
         store.notes["batch_id"] = batch_id
         store.commit()
