@@ -79,6 +79,10 @@ def test_commands_print_what_they_found(run, capsys, command):
         ("daily-dataset --data TMP/missing --output TMP", "PATH_NOT_FOUND"),
         ("ingest --data DATA --store TMP --output TMP --tickers AAA", "need --request"),
         ("training-curves --output TMP", "give --roots"),
+        ("bar-dataset --data DATA --store TMP --output TMP --indicators obv", "unknown indicator"),
+        ("daily-observations --panel TMP --variants TMP/typo --output TMP", "no price variants"),
+        ("stream feed_gaps --data TMP --store TMP", "no table minute_bars"),
+        ("compact --store TMP", "no store"),
     ],
 )
 def test_mistakes_end_with_a_message(run, capsys, command, message):

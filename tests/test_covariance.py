@@ -8,7 +8,7 @@ import pytest
 from numpy.testing import assert_allclose
 from pytest import approx
 
-from tests.builders import frame
+from tests.builders import column, frame
 from tests.compare import run_sql
 from tickloom.config import TRAIN_PERIOD, Period
 from tickloom.operators.min_variance import min_variance_weights, nearest_in_hull
@@ -89,6 +89,23 @@ def test_turbulence_of_broad_and_narrow_baskets(market, tiny_batches, slice_tick
     assert_turbulence(result, expected_turbulence(member_days, 12))
 
 
+def test_turbulence_stays_precise_for_nearly_equal_tickers(spark):
+    common, own = np.random.default_rng(2).normal(0, 0.02, (2, 40))
+    # Both baskets span the same two directions, so their distances are equal.
+    returns = {"A": common, "B": own, "NEAR_A": common + 5e-4 * own}
+    rows = [
+        (tic, date(2026, 1, 1) + timedelta(day), close)
+        for tic, moves in returns.items()
+        for day, close in enumerate(np.cumprod(1 + moves))
+    ]
+    lists = [(1, "A"), (1, "B"), (2, "A"), (2, "NEAR_A")]
+    members = frame(spark, "basket_id bigint, tic string", lists)
+    result = turbulence(members, frame(spark, "tic string, date date, close double", rows), 30)
+    apart, near = np.reshape(column(result, "turbulence", "basket_id", "date"), (2, -1))
+    assert apart.max() > 0
+    assert_allclose(near, apart, rtol=2e-10)
+
+
 @pytest.mark.parametrize("tables", ["awkward_dir", "sample_dir"])
 def test_daily_turbulence(spark, request, tables):
     folder = request.getfixturevalue(tables)

@@ -87,6 +87,8 @@ def test_a_late_minute_moves_later_bars_and_leaves_no_stale_one(spark, tmp_path)
     assert tuples(job.catch_up(), "bar_id", "volume") == [(0, 100), (1, 100), (2, 200)]
     land(tmp_path / "data", minute_bars=[minute_bar("A", "2026-01-05 11:30", volume=300.0)])
     assert tuples(job.catch_up(), "bar_id", "volume") == [(0, 100), (1, 100), (3, 300), (4, 200)]
+    with pytest.raises(ValueError, match="with threshold 1500"):
+        ValueBarStream(job.landing, job.folder, threshold=2000).catch_up()
 
 
 def test_a_late_row_splits_and_removes_gaps(spark, tmp_path):

@@ -1,11 +1,10 @@
 """The command line: one subcommand per job."""
 
-import argparse
 import logging
 import sys
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -48,7 +47,7 @@ OPTIONS = {
     "--panel": {"required": True, "help": "CSV file or folder of a written dataset"},
     "--variants": {"required": True, "help": "folder of written price variants"},
     "--no-cache": {"action": "store_true", "help": "write every chunk anew"},
-    "--since": {"required": True, "help": "UTC time of the previous run"},
+    "--since": {"required": True, "type": datetime.fromisoformat, "help": "UTC time of last run"},
     "--request": {
         **_PERIOD,
         "type": date.fromisoformat,
@@ -116,7 +115,7 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
 @command("refresh", f"{_REQUESTS} --store --output --since")
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Rewrite the stored chunks that late minutes have changed."""
-    minute_ingest.refresh_minutes(_landing(spark, args), args.store, args.output, args.since)
+    minute_ingest.refresh_minutes(_landing(spark, args), args.store, args.output, str(args.since))
 
 
 @command("bar-dataset", f"{_REQUESTS} --store --output --no-cache --indicators")
@@ -148,7 +147,7 @@ def _bar_observations(spark: SparkSession, args: Namespace) -> None:
 def _upsert_daily(spark: SparkSession, args: Namespace) -> None:
     """Merge newly landed daily bars into a stored table."""
     raw = Landing(spark, args.data).table("daily_bars")
-    load = raw.where(raw.fetched_at >= moment(args.since))
+    load = raw.where(raw.fetched_at >= moment(str(args.since)))
     daily_upsert.upsert_daily_bars(Store(spark, args.store), load)
 
 
@@ -218,6 +217,8 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Fold the updates of a store's tables together. No other job may be writing to it."""
     store = Store(spark, args.store)
+    if not store.version:
+        raise ValueError(f"there is no store in {args.store}")
     store.compact()
     store.commit()
 
@@ -249,7 +250,7 @@ def build_parser() -> ArgumentParser:
             name,
             help=job.__doc__,
             description=job.__doc__,
-            formatter_class=argparse.ArgumentDefaultsHelpFormatter,
+            formatter_class=ArgumentDefaultsHelpFormatter,
         )
         subparser.set_defaults(job=job)
         for option in options:

@@ -1,6 +1,7 @@
 """Window expressions over ordered series, such as a ticker's bars or a run's account values."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -19,22 +20,22 @@ class Series:
         self.keys = tuple(keys)
         self.order = order
 
-    @property
+    @cached_property
     def ordered(self) -> WindowSpec:
         """The window for ranks, `lag` and `lead`."""
         return Window.partitionBy(*self.keys).orderBy(*self.order)
 
-    @property
+    @cached_property
     def running(self) -> WindowSpec:
         """All rows up to and including the current one."""
         return self.ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-    @property
+    @cached_property
     def earlier(self) -> WindowSpec:
         """All rows before the current one."""
         return self.ordered.rowsBetween(Window.unboundedPreceding, -1)
 
-    @property
+    @cached_property
     def whole(self) -> WindowSpec:
         """The entire series, in order."""
         return self.ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -24,7 +24,7 @@ from tickloom.models.linear import (
 )
 from tickloom.operators.bar_studies import with_next_bar_return
 from tickloom.operators.bars import EMBEDDINGS, TICKER_BAR, TICKER_BARS
-from tickloom.operators.daily import DAILY_KEY, TICKER_DAYS
+from tickloom.operators.daily import DAILY_KEY, TICKER_DAYS, positive_closes
 from tickloom.operators.indicators import add_indicators
 from tickloom.session import concurrently
 from tickloom.workspace import materialize
@@ -87,7 +87,7 @@ def action_surrogate_model(
 ) -> DataFrame:
     """Imitate each kind of agent from its ticker's recent returns, across all ensembles."""
     step = ["ensemble_id", "strategy", "step"]
-    moves = daily.where(is_positive("close")).select(
+    moves = positive_closes(daily).select(
         *DAILY_KEY,
         *(TICKER_DAYS.step_return("close", days).alias(f"ret_{days}") for days in RETURN_HORIZONS),
     )

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.config import INITIAL_CASH, TRADE_PERIOD, Period
-from tickloom.functions.numeric import is_positive
-from tickloom.operators.daily import attach_latest_close, basket_calendar
+from tickloom.operators.daily import attach_latest_close, basket_calendar, positive_closes
 from tickloom.operators.observations import date_split
 from tickloom.operators.skew import fan_out_join, lookup_join
 
@@ -17,7 +16,7 @@ def buy_and_hold(
     initial_cash: float = INITIAL_CASH,
 ) -> DataFrame:
     """Equal-weight and price-weighted curves of the members that trade on a basket's first date."""
-    closes = date_split(daily, period).where(is_positive("close")).select("tic", "date", "close")
+    closes = positive_closes(date_split(daily, period))
     calendar = basket_calendar(members, closes)
     first_dates = calendar.groupBy("basket_id").agg(F.min("date").alias("date"))
     bought = (

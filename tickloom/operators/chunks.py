@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tickloom.config import NEW_YORK, PRICE_FIELDS, TradingSession
 from tickloom.functions.market_time import moment
 from tickloom.functions.numeric import or_zero
+from tickloom.operators.audits import null_audit
 from tickloom.operators.minutes import select_requested, session_minutes
 from tickloom.operators.requests import month_chunks, universe_keys
 from tickloom.workspace import materialize
@@ -54,3 +55,9 @@ def summarize_chunks(
     days = minutes.groupBy(*CHUNK).agg(F.count_distinct(F.to_date("timestamp")).alias("n_days"))
     n_rows = F.col("n_tickers") * F.col("n_days") * session.n_minutes
     return chunks.join(days, CHUNK).withColumn("n_rows", n_rows)
+
+
+def unfillable_fields(minutes: DataFrame, session: TradingSession = NEW_YORK) -> DataFrame:
+    """The tickers and fields that make chunks invalid, with the number of nulls in each."""
+    audit = null_audit(minutes, keys=CHUNK, session=session)
+    return audit.where(F.col("n_null") > 0).select(*CHUNK, "tic", "field", "n_null")

@@ -26,6 +26,11 @@ def correct_daily_bars(raw: DataFrame) -> DataFrame:
     )
 
 
+def positive_closes(daily: DataFrame) -> DataFrame:
+    """The closes that shares can be traded and valued at."""
+    return daily.where(is_positive("close")).select(*DAILY_KEY, "close")
+
+
 def index_closes(index_quotes: DataFrame, index_name: str, column: str) -> DataFrame:
     """One index's close per date. With a row per calendar day at most, it is safe to broadcast."""
     quotes = index_quotes.where(F.col("index_name") == index_name)
@@ -77,11 +82,11 @@ def attach_latest_close(df: DataFrame, daily: DataFrame) -> DataFrame:
 
     Each distinct question is answered once, so a popular ticker's window stays calendar-sized.
     """
-    closes = daily.where(is_positive("close")).select(*DAILY_KEY, "close")
     questions = df.select(*DAILY_KEY).distinct().withColumn("asked", F.lit(True))
     timeline = Series(("tic",), "date", "asked")
     answers = (
-        closes.unionByName(questions, allowMissingColumns=True)
+        positive_closes(daily)
+        .unionByName(questions, allowMissingColumns=True)
         .withColumn("price", F.last("close", ignorenulls=True).over(timeline.running))
         .where("asked")
         .select(*DAILY_KEY, "price")

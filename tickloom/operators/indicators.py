@@ -5,7 +5,6 @@ an undefined value is null. No value depends on a later row.
 """
 
 import re
-from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -30,6 +29,11 @@ class Indicator:
     windows: dict[str, Column] = field(default_factory=dict)
     sums: dict[str, Decayed] = field(default_factory=dict)
 
+    @property
+    def decay(self) -> float:
+        """The fastest decay among the sums, or 0 without any."""
+        return min((term.decay for term in self.sums.values()), default=0.0)
+
 
 def sma(series: Series, length: int) -> Indicator:
     """The mean of the last `length` closes."""
@@ -110,17 +114,19 @@ def add_indicators(
     indicators = {name: _build(name, priced, noise_floor) for name in names}
 
     windows = {_POSITION: priced.position()}
-    sums_by_decay: dict[float, dict[str, Decayed]] = defaultdict(dict)
     for indicator in indicators.values():
         windows |= indicator.windows
-        if indicator.sums:
-            sums_by_decay[min(term.decay for term in indicator.sums.values())] |= indicator.sums
-
-    prepared = df.withColumn(_PRICED, has_prices()).withColumns(windows)
-    for sums in sums_by_decay.values():
-        prepared = with_decayed_sums(prepared, priced.keys, _POSITION, sums)
-    values = [F.when(F.col(_PRICED), each.value).alias(name) for name, each in indicators.items()]
-    return prepared.select(*(c for c in df.columns if c not in indicators), *values)
+    result = df.withColumn(_PRICED, has_prices()).withColumns(windows)
+
+    # Indicators with the same decay share a pass. Each is finished as early as it can be, so that
+    # later passes do not carry its inputs along.
+    for decay in sorted({indicator.decay for indicator in indicators.values()}):
+        group = {name: each for name, each in indicators.items() if each.decay == decay}
+        if sums := {name: term for each in group.values() for name, term in each.sums.items()}:
+            result = with_decayed_sums(result, priced.keys, _POSITION, sums)
+        values = {name: F.when(F.col(_PRICED), each.value) for name, each in group.items()}
+        result = result.withColumns(values)
+    return result.select(*dict.fromkeys([*df.columns, *names]))
 
 
 def has_prices() -> Column:

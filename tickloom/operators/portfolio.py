@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.config import FEE_RATE, INDICATORS, INITIAL_CASH, REWARD_SCALE
 from tickloom.functions.market_time import in_text_range
-from tickloom.functions.numeric import finite, is_positive, or_zero
+from tickloom.functions.numeric import finite, or_zero
 from tickloom.functions.series import Series
 from tickloom.operators.daily import (
     DAILY_KEY,
@@ -15,6 +15,7 @@ from tickloom.operators.daily import (
     attach_latest_close,
     basket_calendar,
     densify_daily,
+    positive_closes,
 )
 from tickloom.operators.indicators import add_indicators
 from tickloom.operators.observations import state_vector
@@ -38,7 +39,6 @@ def screen_trades(
     A trade is booked at its date's close, and the fee applies to buying and selling alike.
     """
     runs = backtests.select("run_id", "basket_id", "start_date", "end_date")
-    closes = daily.where(is_positive("close")).select(*DAILY_KEY, "close")
     status = (
         F.when(F.col("basket_id").isNull(), "unknown_run")
         .when(~in_text_range("date", "start_date", "end_date"), "outside_range")
@@ -51,7 +51,7 @@ def screen_trades(
         trades.distinct()
         .join(runs, "run_id", "left")
         .join(members.withColumn("listed", F.lit(True)), ["basket_id", "tic"], "left")
-        .join(closes, list(DAILY_KEY), "left")
+        .join(positive_closes(daily), list(DAILY_KEY), "left")
         .withColumn("status", status)
         .withColumn("price", F.when(F.col("status") == ACCEPTED, F.col("close")))
         .withColumn("fee", fee_rate * F.abs("shares") * F.col("price"))
@@ -97,12 +97,11 @@ def marked_positions(screened: DataFrame, calendars: DataFrame, daily: DataFrame
     start = F.array_position("dates", F.col("traded_on"))
     end = F.coalesce(F.array_position("dates", F.col("traded_next")), F.size("dates"))
     in_force = F.slice("dates", (start + 1).cast("int"), (end - start).cast("int"))
-    closes = daily.where(is_positive("close")).select(*DAILY_KEY, "close")
     latest_close = F.last("close", ignorenulls=True).over(_POSITION_DAYS.running)
     return (
         balances.join(calendars, "run_id")
         .withColumn("date", F.explode(in_force))
-        .join(closes, list(DAILY_KEY), "left")
+        .join(positive_closes(daily), list(DAILY_KEY), "left")
         .withColumn("price", F.coalesce(latest_close, "trade_price"))
         .select("run_id", "date", "tic", "held", "net_cash", "price")
     )

@@ -8,6 +8,7 @@ from tickloom.jobs.ensembles import write_switching_orders
 from tickloom.models import forecasts
 from tickloom.operators import candidates, orders, switching
 from tickloom.operators.candidates import SwitchRule
+from tickloom.operators.performance import performance_stats
 from tickloom.sources.tables import Landing
 from tickloom.workspace import scratch_folder
 
@@ -20,6 +21,12 @@ def trailing_rewards(spark: SparkSession, data_dir: str) -> DataFrame:
     return candidates.trailing_rewards(_steps(spark, data_dir))
 
 
+def candidate_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return, Sharpe ratio and drawdown of every strategy over its ensemble's usable steps."""
+    curves = candidates.strategy_curves(_steps(spark, data_dir))
+    return performance_stats(curves, candidates.STRATEGY_STEPS)
+
+
 def leading_strategy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The strategy that would lead at each step if the ensemble had never switched."""
     return candidates.leading_strategy(candidates.switch_scores(_steps(spark, data_dir)))

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.config import TRADING_DAYS_PER_YEAR
+from tickloom.functions.numeric import is_positive
 from tickloom.jobs import experiments
 from tickloom.operators import performance, run_results, training_logs
 from tickloom.operators.file_audit import audit_files
@@ -28,6 +30,14 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled.select(*experiments.SUMMARY_COLUMNS)
 
 
+def run_performance(
+    spark: SparkSession, data_dir: str, periods_per_year: float = TRADING_DAYS_PER_YEAR
+) -> DataFrame:
+    """Return, volatility and Sharpe ratio of every result file, over its positive values."""
+    curves = _curves(spark, data_dir).where(is_positive("account_value"))
+    return performance.performance_stats(curves, FILE_STEPS, periods_per_year)
+
+
 def compare_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled return and drawdown curves of all result files, by date and by progress."""
     return experiments.compare_runs(_files(spark, data_dir), scratch_folder(spark, "runs"))

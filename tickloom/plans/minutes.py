@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.config import INDICATORS, MINUTE_FIELDS
 from tickloom.functions.series import Series
-from tickloom.operators import align, audits, bars, requests
+from tickloom.operators import align, audits, bars, chunks, requests
 from tickloom.operators.indicators import add_indicators
 from tickloom.operators.minutes import MINUTE_KEY
 from tickloom.operators.reshape import pivot_panel
@@ -50,6 +50,13 @@ def minute_null_audit(spark: SparkSession, data_dir: str, strict: bool = False)
     return audits.null_audit(landing.session_minutes(), landing.members(), strict=strict)
 
 
+def rejected_minute_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What to download again: the tickers and fields for which an ingest would reject a chunk."""
+    landing = Landing(spark, data_dir)
+    rows = chunks.chunk_minutes(landing.table("minute_bars"), landing.members(), landing.chunks())
+    return chunks.unfillable_fields(rows).drop("universe_key")
+
+
 def minute_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traded value, trade size, return and price pressure of every aligned minute."""
     return bars.minute_measures(synchronize_minutes(spark, data_dir)).drop(

@@ -1,15 +1,3 @@
-WITH points AS (
-    SELECT *, account_value / nullif(lag(account_value) OVER run, 0) - 1 AS ret,
-           account_value / max(account_value) OVER run - 1 AS drawdown
-    FROM portfolio_value
-    WINDOW run AS (PARTITION BY run_id ORDER BY step)
-)
-SELECT run_id, exp_name, count(*) AS n_steps, arg_max(account_value, step) AS final_value,
-       final_value / arg_min(account_value, step) - 1 AS cumulative_return,
-       CASE WHEN cumulative_return >= -1 AND n_steps > 1
-            THEN (1 + cumulative_return) ^ (252 / (n_steps - 1)) - 1 END AS annual_return,
-       sqrt(252) * stddev_samp(ret) AS annual_volatility,
-       sqrt(252) * avg(ret) / nullif(stddev_samp(ret), 0) AS sharpe,
-       min(drawdown) AS max_drawdown
-FROM points JOIN backtests USING (run_id)
-GROUP BY run_id, exp_name
+WITH curves AS (SELECT *, run_id AS curve FROM portfolio_value)
+SELECT run_id, exp_name, scores.* EXCLUDE (curve)
+FROM ($performance_formulas) scores JOIN backtests ON run_id = curve

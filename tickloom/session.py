@@ -1,4 +1,4 @@
-"""A Spark session with the settings that the jobs are tuned for."""
+"""Start a Spark session, and hand work to it."""
 
 import sys
 from collections.abc import Callable, Mapping
@@ -10,34 +10,38 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Sparse rows fan out into grids and indicators, so even a small partition is worth a task.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    "spark.sql.files.openCostInBytes": "1m",
-    "spark.sql.execution.arrow.pyspark.enabled": "true",
-    "spark.sql.session.timeZone": "UTC",
+# These can only be set before the application starts.
+START_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One dataset job compiles more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+# These give way to the cluster's own configuration.
+TUNING = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Sparse rows fan out into grids and indicators, so even a small partition is worth a task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.ui.explainMode": "simple",
+}
 
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or reuse a session. No result depends on `SETTINGS`; any other session works too."""
-    builder = SparkSession.builder.appName("tickloom").config(map={**SETTINGS, **(settings or {})})
+    """Start or reuse a session. No result depends on its tuning; any other session works too."""
+    builder = SparkSession.builder.appName("tickloom").config(map=START_SETTINGS)
     if master:
         builder = builder.master(master)
-    return builder.getOrCreate()
+    spark = builder.config(map=settings or {}).getOrCreate()
+    for name, value in TUNING.items():
+        spark.conf.set(name, spark.conf.get(name, value))
+    return spark
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:

@@ -40,6 +40,11 @@ class Store:
         if published := [name for name in self._manifests.names() if name.endswith(".json")]:
             self._state = json.loads(self._manifests.read_text(published[-1]))
 
+    @property
+    def version(self) -> int:
+        """The number of commits so far."""
+        return self._state["version"]
+
     @property
     def notes(self) -> dict:
         """Small JSON values that are committed along with the tables."""

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom.config import DOW_30, NEW_YORK, SOLE_BASKET, Period, TradingSession
+from tickloom.errors import DataError
+from tickloom.filesystem import Folder
 from tickloom.functions.market_time import moment
 from tickloom.operators.align import synchronize_minutes
 from tickloom.operators.chunks import plan_chunks
@@ -59,6 +61,8 @@ class Landing:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table's files as they arrive."""
+        if f"{name}.parquet" not in Folder(self.spark, self.folder).names():
+            raise DataError(f"there is no table {name} in {self.folder}")
         reader = self.spark.readStream.schema(SCHEMAS[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -25,6 +25,10 @@ class TableStream(ABC):
         self.folder = folder
         self.files_per_batch = files_per_batch
 
+    def describe(self) -> str:
+        """The job and every setting that shapes its result. A folder serves only one of these."""
+        return self.result.name
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Streaming transformations. Of an aggregate, a batch holds the groups that changed."""
         return stream
@@ -35,6 +39,8 @@ class TableStream(ABC):
 
     def start(self, **trigger) -> StreamingQuery:
         """Start the stream with a Spark trigger, such as `processingTime="1 minute"`."""
+        if (owner := self.store().notes.get("job", self.describe())) != self.describe():
+            raise ValueError(f"{self.folder} belongs to the stream of {owner}")
         stream = self.prepare(self.landing.stream(self.source, self.files_per_batch))
         return (
             stream.writeStream.outputMode("update")
@@ -66,5 +72,5 @@ class TableStream(ABC):
             return
         self.update(store, batch)
         store.fold_updates(self.max_folders)
-        store.notes["batch_id"] = batch_id
+        store.notes.update(job=self.describe(), batch_id=batch_id)
         store.commit()

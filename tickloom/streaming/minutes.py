@@ -111,6 +111,9 @@ class ValueBarStream(SessionMinuteStream):
         super().__init__(landing, folder, files_per_batch)
         self.threshold = threshold
 
+    def describe(self) -> str:
+        return f"{self.result.name} with threshold {self.threshold}"
+
     def update(self, store: Store, batch: DataFrame) -> None:
         starts = store.read(BAR_STARTS)
         restarts = materialize(self._restart_points(self.merge_minutes(store, batch), starts))
@@ -173,6 +176,9 @@ class FeedGapStream(TableStream):
         super().__init__(landing, folder, files_per_batch)
         self.shortest_gap = shortest_gap
 
+    def describe(self) -> str:
+        return f"{self.result.name} from {self.shortest_gap} minutes"
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         session = self.landing.session
         minute = minute_of_session("timestamp", session).cast("short")

@@ -78,6 +78,9 @@ class SwitchDecisionStream(TableStream):
         self.roster = roster
         self.rule = rule
 
+    def describe(self) -> str:
+        return f"{self.result.name} under {self.rule}"
+
     def update(self, store: Store, batch: DataFrame) -> None:
         arrived = _append_points(store, batch.where(finite("account_value").isNotNull()))
         roster = self.landing.table(self.source) if self.roster is None else self.roster
