@@ -38,12 +38,14 @@ def land(folder: Path, **tables: Sequence[tuple]) -> str:
 
 
 def column(df: DataFrame, name: str, *order: str) -> list:
-    return [row[name] for row in df.orderBy(*(order or [name])).collect()]
+    """One column, sorted by `order` and then by itself."""
+    return [row[-1] for row in tuples(df, *order, name)]
 
 
 def tuples(df: DataFrame, *names: str) -> list[tuple]:
-    """The named columns, sorted by them."""
-    return [tuple(row) for row in df.select(*names).orderBy(*names).collect()]
+    """The named columns, sorted by them with nulls first."""
+    rows = (tuple(row) for row in df.select(*names).collect())
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
 def utc(local_time: str | datetime) -> datetime:

@@ -7,9 +7,10 @@ import pytest
 
 from tests.compare import assert_same_rows, run_sql
 from tickloom.config import Period
-from tickloom.operators.skew import MAX_BROADCAST_ROWS, broadcast_if_small
+from tickloom.operators.minutes import MAX_BROADCAST_REQUESTS, select_requested
 from tickloom.plans import daily
 from tickloom.plans.catalog import named_queries
+from tickloom.sources.tables import Landing
 from tickloom.workspace import materialize, shared_root
 
 BUILT_IN_ONLY = [
@@ -53,7 +54,7 @@ def test_no_step_pairs_all_rows_or_gathers_them_in_one_task(large_scale_plan, na
 
 def test_bars_are_the_same_without_any_broadcast(spark, awkward_dir, configure, monkeypatch):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    monkeypatch.setattr("tickloom.operators.skew.MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr("tickloom.operators.minutes.MAX_BROADCAST_REQUESTS", 0)
     bars = named_queries()["bar_ohlcv"](spark, awkward_dir)
     assert_same_rows(bars, run_sql("bar_ohlcv", awkward_dir))
 
@@ -79,11 +80,14 @@ def test_ticker_and_date_filters_reach_the_scan(spark, awkward_dir, explain):
     assert "In(tic, [AAA,FLAT])" in pushed and "LessThan(date,2026-05-01)" in pushed
 
 
-@pytest.mark.parametrize("n_rows", [MAX_BROADCAST_ROWS, MAX_BROADCAST_ROWS + 1])
-def test_only_small_tables_are_broadcast(spark, configure, explain, n_rows):
+@pytest.mark.parametrize("too_many", [False, True])
+def test_many_requests_are_joined_after_the_merge(spark, awkward_dir, configure, explain, too_many):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    joined = spark.range(10).join(broadcast_if_small(spark.range(n_rows), n_rows), "id")
-    assert ("BroadcastHashJoin" in explain(joined)) == (n_rows == MAX_BROADCAST_ROWS)
+    landing = Landing(spark, awkward_dir)
+    requests = landing.members().join(landing.table("baskets"), "basket_id")
+    bound = MAX_BROADCAST_REQUESTS + too_many
+    plan = explain(select_requested(landing.table("minute_bars"), requests, bound))
+    assert ("BroadcastHashJoin" in plan, "partial_min_by" in plan) == (not too_many, too_many)
 
 
 def test_intermediate_tables_go_to_the_shared_folder(spark):

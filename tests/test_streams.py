@@ -49,7 +49,9 @@ def outcomes(spark, start_all, awkward_dir, tmp_path_factory):
             options = {"roster": Landing(spark, awkward_dir).table(kind.source)}
 
         def restarted():
-            return kind(landing, str(root / name / "store"), files_per_batch=1, **options)
+            job = kind(landing, str(root / name / "store"), files_per_batch=1, **options)
+            job.max_folders = 3
+            return job
 
         land(data, **{kind.source: rows[0::3]})
         crash_after(restarted(), "commit_batch")

@@ -58,7 +58,7 @@ OPTIONS = {
     "--chunk-months": {"type": int, "help": "with --request: its months per cached chunk"},
     "--indicators": {"nargs": "+", "default": config.INDICATORS, "help": "such as macd or rsi_14"},
     "--features": {"nargs": "+", "help": "the columns to observe; by default all features"},
-    "--period": {**_PERIOD, "help": "dates to read, the end excluded"},
+    "--period": {**_PERIOD, "help": "dates to keep, the end excluded"},
     "--train": {**_PERIOD, "default": config.TRAIN_PERIOD, "help": "the training period"},
     "--trade": {**_PERIOD, "default": config.TRADE_PERIOD, "help": "the trading period"},
     "--window": {"type": int, "default": smoothing.WINDOW, "help": "rows in a rolling window"},
@@ -154,15 +154,14 @@ def _upsert_daily(spark: SparkSession, args: Namespace) -> None:
 @command("daily-dataset", "--data --output --period")
 def _daily_dataset(spark: SparkSession, args: Namespace) -> None:
     """Build the daily panel with indicators, the volatility index and turbulence."""
-    period = Period(*args.period) if args.period else None
-    daily_dataset.build_daily_dataset(Landing(spark, args.data), args.output, period)
+    daily_dataset.build_daily_dataset(Landing(spark, args.data), args.output, _period(args))
 
 
-@command("price-variants", "--panel --output --window --beta --no-lag")
+@command("price-variants", "--panel --output --window --beta --no-lag --period")
 def _price_variants(spark: SparkSession, args: Namespace) -> None:
     """Write the four smoothed copies of a daily panel."""
     daily_dataset.build_price_variants(
-        spark, args.panel, args.output, args.window, args.beta, not args.no_lag
+        spark, args.panel, args.output, args.window, args.beta, not args.no_lag, _period(args)
     )
 
 
@@ -232,6 +231,10 @@ def _landing(spark: SparkSession, args: Namespace) -> Landing:
     return Landing(spark, args.data)
 
 
+def _period(args: Namespace) -> Period | None:
+    return Period(*args.period) if args.period else None
+
+
 def _files(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.landed:
         return under_roots(Landing(spark, args.landed).table("run_files"), args.roots)

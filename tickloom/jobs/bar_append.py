@@ -67,10 +67,8 @@ def append_bars(store: Store, panel: DataFrame, targets: DataFrame | None = None
 
 def read_bars(store: Store) -> DataFrame:
     """The stored bars with their basket's threshold."""
-    bars = store.read(BARS).drop("vol_price")
     thresholds = store.read(PROGRESS).select("basket_id", "threshold")
-    values = [c for c in bars.columns if c not in TICKER_BAR]
-    return bars.join(thresholds, "basket_id").select(*TICKER_BAR, "threshold", *values)
+    return store.read(BARS).drop("vol_price").join(thresholds, "basket_id")
 
 
 def _merge_parts(parts: DataFrame) -> DataFrame:

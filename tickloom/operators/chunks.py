@@ -28,7 +28,8 @@ def chunk_minutes(
 ) -> DataFrame:
     """The session minutes that fall into `chunks`, each with the key of its chunk."""
     requests = materialize(members.join(chunks, "basket_id"))
-    return session_minutes(select_requested(raw, requests, "chunk_start", "chunk_end"), session)
+    requested = select_requested(raw, requests, requests.count(), "chunk_start", "chunk_end")
+    return session_minutes(requested, session)
 
 
 def summarize_chunks(

@@ -10,14 +10,23 @@ from tickloom.operators.dedupe import keep_earliest
 
 MINUTE_KEY = ("basket_id", "timestamp", "tic")
 
+# About 50 MB as a hash table.
+MAX_BROADCAST_REQUESTS = 500_000
+
 
 def select_requested(
-    raw: DataFrame, requests: DataFrame, start: str = "start_date", end: str = "end_date"
+    raw: DataFrame,
+    requests: DataFrame,
+    max_requests: int,
+    start: str = "start_date",
+    end: str = "end_date",
 ) -> DataFrame:
     """The landed rows that a request asks for, with impossible measures set to null.
 
     `requests` has `basket_id`, `tic` and UTC date ranges that do not overlap for one ticker. Its
-    columns are added to the rows.
+    columns are added to the rows. It is broadcast if `max_requests`, a bound on its rows, allows.
+    Otherwise the downloads are merged first, so that no ticker brings more rows to the shuffle
+    join than the calendar has minutes.
     """
     cleaned = raw.select(
         "basket_id",
@@ -27,6 +36,10 @@ def select_requested(
         "fetched_at",
     )
     bounded = requests.withColumns({"_from": midnight(start), "_until": midnight(end)})
+    if max_requests <= MAX_BROADCAST_REQUESTS:
+        bounded = F.broadcast(bounded)
+    else:
+        cleaned = merge_downloads(cleaned)
     return (
         cleaned.join(bounded, ["basket_id", "tic"])
         .where((F.col("timestamp") >= F.col("_from")) & (F.col("timestamp") < F.col("_until")))

@@ -10,21 +10,9 @@ from pyspark.sql import functions as F
 MAX_SLICED_KEYS = 1000
 MAX_SLICES = 4096
 
-# About 50 MB as a hash table of short rows.
-MAX_BROADCAST_ROWS = 500_000
-
 _ANY_NUMBER_OF_PARTITIONS = 1 << 24
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast a narrow table that is known to have at most `max_rows`, if that is few enough.
-
-    Spark takes the result of any join to be huge, and would shuffle the other side before it
-    finds out otherwise. A larger table is left to the shuffle join.
-    """
-    return F.broadcast(df) if max_rows <= MAX_BROADCAST_ROWS else df
-
-
 def lookup_join(
     df: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.config import DAILY_FIELDS, Period
+from tickloom.config import DAILY_FIELDS, TRAIN_PERIOD, Period
 from tickloom.jobs import daily_dataset, observations
 from tickloom.models import forecasts
 from tickloom.operators.daily import TICKER_DAYS, member_rows
@@ -104,7 +104,7 @@ def build_price_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 def prepare_daily_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training vectors on real and smoothed prices, and trading vectors on real ones."""
     folder = scratch_folder(spark, "daily-observations")
-    _write_panels(spark, data_dir, folder)
+    _write_panels(spark, data_dir, folder, TRAIN_PERIOD)
     panel = f"{folder}/{daily_dataset.DATASET}"
     variants = f"{folder}/{daily_dataset.VARIANT_DATASETS}"
     return observations.prepare_daily_observations(spark, panel, variants, folder)
@@ -121,6 +121,9 @@ def _indicators(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
     return add_indicators(priced, TICKER_DAYS, names).select("date", "tic", *names)
 
 
-def _write_panels(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+def _write_panels(
+    spark: SparkSession, data_dir: str, folder: str, variant_period: Period | None = None
+) -> DataFrame:
     daily_dataset.build_daily_dataset(Landing(spark, data_dir), folder)
-    return daily_dataset.build_price_variants(spark, f"{folder}/{daily_dataset.DATASET}", folder)
+    panel = f"{folder}/{daily_dataset.DATASET}"
+    return daily_dataset.build_price_variants(spark, panel, folder, period=variant_period)

@@ -9,11 +9,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.config import TRADE_PERIOD, TRAIN_PERIOD
+from tickloom.config import SIZE_FIELDS, TRADE_PERIOD, TRAIN_PERIOD
 from tickloom.functions.market_time import moment
 from tickloom.jobs import daily_upsert
 from tickloom.jobs.bar_append import append_bars, read_bars
 from tickloom.jobs.minute_ingest import MinuteIngest, ingest_minutes
+from tickloom.operators.bars import CANDLE, TICKER_BAR, TIMES
 from tickloom.sources.store import Store
 from tickloom.sources.tables import Landing
 from tickloom.workspace import scratch_folder
@@ -57,8 +58,8 @@ def append_value_bars(
         .when(F.col("start_time") >= cut_off, "inserted")
         .otherwise("extended")
     )
-    bars = read_bars(store)
-    return bars.select(*bars.columns[:4], status.alias("status"), *bars.columns[4:])
+    values = (*TIMES, *CANDLE, *SIZE_FIELDS, "vwap")
+    return read_bars(store).select(*TICKER_BAR, "threshold", status.alias("status"), *values)
 
 
 def upsert_daily_bars(

@@ -89,12 +89,12 @@ class Store:
             bulk, *updates = entry["rows"]
             rows = self._live_rows(table, updates)
             keys = self._scan(table, entry["retired"]).select(*table.key).distinct()
-            retired = self._write(table, keys)
-            entry.update(rows=[bulk, self._write(table, rows)], retired=[retired])
+            retired = [self._write(table, keys)] if entry["retired"] else []
+            entry.update(rows=[bulk, self._write(table, rows)], retired=retired)
 
     def commit(self) -> None:
         """Publish all changes together. Fails if another writer has committed in the meantime."""
-        state = {**self._state, "version": self._state["version"] + 1}
+        state = {**self._state, "version": self.version + 1}
         name, draft = f"{state['version']:012d}.json", f"{uuid.uuid4().hex}.draft"
         self._manifests.publish_text(name, draft, json.dumps(state))
         self._state = state

@@ -19,7 +19,9 @@ from tickloom.operators.daily import correct_daily_bars
 from tickloom.operators.minutes import merge_downloads, select_requested, session_minutes
 from tickloom.operators.observations import date_split
 from tickloom.operators.requests import bar_targets, distinct_members
-from tickloom.operators.skew import broadcast_if_small
+
+# A backlog is streamed in batches of this size, which is the most work that a stop can cost.
+BYTES_PER_BATCH = 100 * 1024**3
 
 # Timestamps hold UTC.
 SCHEMAS = {
@@ -66,6 +68,8 @@ class Landing:
         reader = self.spark.readStream.schema(SCHEMAS[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        else:
+            reader = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
         # No file is too old to count, and a pattern lets the table be a single file as well.
         folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.folder)
         return reader.option("maxFileAge", "36500d").parquet(f"{folder}/{{{name}.parquet}}")
@@ -82,12 +86,6 @@ class Landing:
         """The chunks in which each basket's minutes are stored."""
         return plan_chunks(self.table("baskets"), self.table("basket_members"))
 
-    def requests(self) -> DataFrame:
-        """Each basket's tickers with its date range."""
-        ranges = self.table("baskets").select("basket_id", "start_date", "end_date")
-        requests = self.members().join(ranges, "basket_id")
-        return broadcast_if_small(requests, self.table("basket_members").count())
-
     def minute_bars(self) -> DataFrame:
         """The requested minutes in UTC, with overlapping downloads merged."""
         return merge_downloads(self._requested(self.table("minute_bars")))
@@ -113,7 +111,10 @@ class Landing:
         return correct_daily_bars(raw)
 
     def _requested(self, raw: DataFrame) -> DataFrame:
-        return select_requested(raw, self.requests()).drop("start_date", "end_date")
+        ranges = self.table("baskets").select("basket_id", "start_date", "end_date")
+        requests = self.members().join(ranges, "basket_id")
+        n_listed = self.table("basket_members").count()
+        return select_requested(raw, requests, n_listed).drop("start_date", "end_date")
 
 
 class Request(NamedTuple):

@@ -1,5 +1,7 @@
 """Streams over the minute feed."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,7 +50,7 @@ class SessionMinuteStream(TableStream):
             return store.append(SESSION_MINUTES, arrived)
 
         arrived = materialize(arrived)
-        known = store.read(SESSION_MINUTES).where(_within_span_of(arrived))
+        known = _stored_minutes_like(store, arrived, MINUTE_KEY)
         fetches = known.select(*MINUTE_KEY, F.col("fetched_at").alias("known_at"))
         compared = arrived.join(fetches, list(MINUTE_KEY), "left")
         is_new, displaces = F.col("known_at").isNull(), F.col("fetched_at") < F.col("known_at")
@@ -68,13 +70,8 @@ class BasketValueStream(SessionMinuteStream):
     )
 
     def update(self, store: Store, batch: DataFrame) -> None:
-        changed, minute = self.merge_minutes(store, batch), list(self.result.key)
-        cells = (
-            store.read(SESSION_MINUTES)
-            .where(_within_span_of(changed))
-            .join(changed.select(*minute).distinct(), minute, "left_semi")
-            .withColumn("value", traded_value())
-        )
+        changed, minute = self.merge_minutes(store, batch), self.result.key
+        cells = _stored_minutes_like(store, changed, minute).withColumn("value", traded_value())
         leader = F.min(F.struct((-F.col("value")).alias("shortfall"), "tic"))["tic"]
         totals = cells.groupBy(*minute).agg(
             F.count("*").alias("n_tickers"),
@@ -211,5 +208,8 @@ def _span(df: DataFrame, column: str) -> tuple[Column, Column]:
     return moment(bounds[0]), moment(bounds[1])
 
 
-def _within_span_of(rows: DataFrame) -> Column:
-    return F.col("timestamp").between(*_span(rows, "timestamp"))
+def _stored_minutes_like(store: Store, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The stored minutes that share a key with one of `rows`. Only their time span is read."""
+    in_span = F.col("timestamp").between(*_span(rows, "timestamp"))
+    nearby = store.read(SESSION_MINUTES).where(in_span)
+    return nearby.join(rows.select(*key).distinct(), list(key), "left_semi")
