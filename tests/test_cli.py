@@ -50,6 +50,13 @@ def test_an_ad_hoc_request_is_ingested_in_its_own_chunks(spark, run, tmp_path):
     assert column(log, "status") == ["fetched", "fetched"]
 
 
+def test_a_daily_panel_for_given_tickers(spark, run, tmp_path):
+    request = "--request 2026-01-05 2026-01-09 --tickers AAA FLAT UNKNOWN"
+    assert run(f"daily-dataset --data DATA {request} --output TMP") == 0
+    sizes = read_report(spark, tmp_path, "panel_sizes")
+    assert (column(sizes, "n_rows"), column(sizes, "n_tickers")) == (["8"], ["2"])
+
+
 def test_switching_settings_reach_the_orders(spark, run, tmp_path):
     assert run("switching-orders --data DATA --output TMP --windows 10 --share-limit 25") == 0
     orders = spark.read.parquet(str(tmp_path / "orders")).where("phase = 'rebalance'")

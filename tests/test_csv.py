@@ -45,6 +45,14 @@ def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
     assert tuples(panel, *panel.columns) == [("A", 1.5, 1, None, 0), ("B", 2.5, 2, 7, 0)]
 
 
+def test_one_large_file_is_split_among_tasks(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", "1k")
+    (tmp_path / "panel.csv").write_text("tic,close\n" + '"A,B",1\n' * 1000)
+    panel = read_panel_csv(spark, str(tmp_path), "tic string, close double")
+    assert panel.select(F.spark_partition_id()).distinct().count() > 1
+    assert tuples(panel, "tic", "close") == [("A,B", 1)] * 1000
+
+
 def test_a_missing_column_is_an_error(spark, tmp_path):
     (tmp_path / "good.csv").write_text("tic,close\nA,1\n")
     (tmp_path / "bad.csv").write_text("tic,close_30_sma\nA,1\n")

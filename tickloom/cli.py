@@ -151,10 +151,10 @@ def _upsert_daily(spark: SparkSession, args: Namespace) -> None:
     daily_upsert.upsert_daily_bars(Store(spark, args.store), load)
 
 
-@command("daily-dataset", "--data --output --period")
+@command("daily-dataset", "--data --request --tickers --output --period")
 def _daily_dataset(spark: SparkSession, args: Namespace) -> None:
     """Build the daily panel with indicators, the volatility index and turbulence."""
-    daily_dataset.build_daily_dataset(Landing(spark, args.data), args.output, _period(args))
+    daily_dataset.build_daily_dataset(_landing(spark, args), args.output, _period(args))
 
 
 @command("price-variants", "--panel --output --window --beta --no-lag --period")
@@ -255,7 +255,7 @@ def build_parser() -> ArgumentParser:
             description=job.__doc__,
             formatter_class=ArgumentDefaultsHelpFormatter,
         )
-        subparser.set_defaults(job=job)
+        subparser.set_defaults(job=job, bars_per_day=None, chunk_months=None)
         for option in options:
             subparser.add_argument(option, **OPTIONS[option])
     return parser

@@ -16,7 +16,7 @@ def write_reports(output: str, **reports: DataFrame) -> None:
 
 def read_report(spark: SparkSession, output: str, name: str) -> DataFrame:
     """A written report, with every column as text."""
-    return spark.read.options(**READ_OPTIONS).csv(f"{output}/{REPORTS}/{name}")
+    return spark.read.options(**READ_OPTIONS).csv(f"{output}/{REPORTS}/{name}", multiLine=True)
 
 
 def show_reports(spark: SparkSession, output: str) -> None:

@@ -37,6 +37,11 @@ def index_closes(index_quotes: DataFrame, index_name: str, column: str) -> DataF
     return F.broadcast(quotes.groupBy("date").agg(F.max(finite("close")).alias(column)))
 
 
+def listed_rows(members: DataFrame, daily: DataFrame) -> DataFrame:
+    """The daily rows of the tickers that some basket lists, each once."""
+    return daily.join(members.select("tic").distinct(), "tic", "left_semi")
+
+
 def member_rows(members: DataFrame, daily: DataFrame) -> DataFrame:
     """Give every basket the daily rows of its members."""
     return fan_out_join(members, daily, ("tic",))

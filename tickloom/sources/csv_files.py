@@ -4,6 +4,7 @@ import csv
 from collections.abc import Sequence
 from functools import reduce
 from operator import and_
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +28,6 @@ WRITE_OPTIONS = {
 READ_OPTIONS = {
     "header": True,
     "escape": '"',
-    "multiLine": True,
     "mode": "FAILFAST",
     # With a marker that never occurs, an empty field is null and a quoted one is empty text.
     "nullValue": "\0",
@@ -60,43 +60,55 @@ def read_panel_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """
     wanted = StructType.fromDDL(schema).toNullable()
     required = [name for name in wanted.names if name not in (ROW_INDEX, "basket_id")]
-    layouts = _files_by_header(spark, path, required)
-    scans = (_scan(spark, files, header, wanted) for header, files in layouts.items())
+    layouts = _files_by_layout(spark, path, required)
+    scans = (_scan(spark, files, layout, wanted) for layout, files in layouts.items())
     rows = reduce(DataFrame.union, scans, spark.createDataFrame([], wanted).limit(0))
     return rows.fillna(SOLE_BASKET, ["basket_id"]) if "basket_id" in wanted.names else rows
 
 
-def _files_by_header(
+class _Layout(NamedTuple):
+    """Spark binds all files of a scan by position, so each header needs a scan of its own.
+
+    Files with a line break inside quotes need one too, as only they cannot be split among tasks.
+    """
+
+    header: tuple[str, ...]
+    multi_line: bool
+
+
+def _files_by_layout(
     spark: SparkSession, path: str, required: Sequence[str]
-) -> dict[tuple[str, ...], list[str]]:
-    """Spark binds all files of a scan by position, so each distinct header needs its own scan."""
-    lines = spark.read.text(path)
-    headers = (
-        lines.where(F.col("_metadata.file_block_start") == 0)
-        .where(reduce(and_, map(F.col("value").contains, required)))
+) -> dict[_Layout, list[str]]:
+    lines, line = spark.read.text(path), F.col("value")
+    is_header = reduce(and_, map(line.contains, required), F.col("_metadata.file_block_start") == 0)
+    has_open_quote = line.contains('"') & (F.regexp_count(line, F.lit('"')) % 2 == 1)
+    files = (
+        lines.where(is_header | has_open_quote)
         .groupBy(F.col("_metadata.file_path"))
-        .agg(F.first("value"))
-        .collect()
+        .agg(
+            F.first(F.when(is_header, line), ignorenulls=True).alias("header_line"),
+            F.bool_or(has_open_quote).alias("multi_line"),
+        )
     )
-    layouts: dict[tuple[str, ...], list[str]] = {}
-    for file, line in headers:
-        first, *rest = next(csv.reader([line]))
+    layouts: dict[_Layout, list[str]] = {}
+    for file, header_line, multi_line in files.dropna().collect():
+        first, *rest = next(csv.reader([header_line]))
         if {first, *rest}.issuperset(required):
-            layouts.setdefault((first or ROW_INDEX, *rest), []).append(unquote(file))
+            layout = _Layout((first or ROW_INDEX, *rest), multi_line)
+            layouts.setdefault(layout, []).append(unquote(file))
     if sum(map(len, layouts.values())) < len(lines.inputFiles()):
         raise DataError(f"some files in {path} lack one of the columns {list(required)}")
     return layouts if len(layouts) > 1 else dict.fromkeys(layouts, [path])
 
 
-def _scan(
-    spark: SparkSession, files: list[str], header: Sequence[str], wanted: StructType
-) -> DataFrame:
+def _scan(spark: SparkSession, files: list[str], layout: _Layout, wanted: StructType) -> DataFrame:
     # pandas writes a column of small integers as floats once it has had a gap.
     types = {f.name: DoubleType() if f.dataType == IntegerType() else f.dataType for f in wanted}
     columns = [
         StructField(name, types[name])
-        if name in types and header.index(name) == place
+        if name in types and layout.header.index(name) == place
         else StructField(f"_ignored_{place}", StringType())
-        for place, name in enumerate(header)
+        for place, name in enumerate(layout.header)
     ]
-    return spark.read.schema(StructType(columns)).options(**READ_OPTIONS).csv(files).to(wanted)
+    reader = spark.read.schema(StructType(columns)).options(**READ_OPTIONS)
+    return reader.csv(files, multiLine=layout.multi_line).to(wanted)

@@ -5,14 +5,13 @@ from collections.abc import Sequence
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom.config import DOW_30, NEW_YORK, SOLE_BASKET, Period, TradingSession
 from tickloom.errors import DataError
 from tickloom.filesystem import Folder
-from tickloom.functions.market_time import moment
 from tickloom.operators.align import synchronize_minutes
 from tickloom.operators.chunks import plan_chunks
 from tickloom.operators.daily import correct_daily_bars
@@ -148,8 +147,12 @@ class AdHocLanding(Landing):
         if name == "basket_members":
             return basket.withColumn("symbol", F.explode(F.lit(tickers)))
         if name == "minute_bars":
-            start, end = (moment(day.isoformat()) for day in self.request[:2])
-            in_range = (F.col("timestamp") >= start) & (F.col("timestamp") < end)
-            wanted = super().table(name).where(F.col("symbol").isin(tickers) & in_range)
-            return wanted.withColumn("basket_id", basket_id)
+            wanted = F.col("symbol").isin(tickers) & self._in_range("timestamp")
+            return super().table(name).where(wanted).withColumn("basket_id", basket_id)
+        if name == "daily_bars":
+            return super().table(name).where(F.col("tic").isin(tickers) & self._in_range("date"))
         return super().table(name)
+
+    def _in_range(self, time: str) -> Column:
+        start, end = str(self.request.start_date), str(self.request.end_date)
+        return (F.col(time) >= start) & (F.col(time) < end)
