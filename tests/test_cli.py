@@ -1,5 +1,7 @@
 """The jobs as they are run from the command line."""
 
+from functools import partial
+
 import pandas as pd
 import pytest
 
@@ -7,16 +9,53 @@ from tests.builders import column
 from tickloom.cli import main
 from tickloom.jobs.reports import read_report
 
+# Commands that build on each other, and a file or folder that the last one leaves behind.
+ROUTINES = {
+    "minute_store": (
+        "ingest --data DATA --store TMP/store --output TMP/a",
+        "refresh --data DATA --store TMP/store --output TMP/b --since 2026-05-01",
+        "compact --store TMP/store",
+        "store/_manifests/000000000003.json",
+    ),
+    "daily_agents": (
+        "daily-dataset --data DATA --output TMP/a --period 2026-03 2026-06",
+        "price-variants --panel TMP/a/daily_dataset --output TMP/b --beta 0.5 --no-lag",
+        "daily-observations --panel TMP/a/daily_dataset --output TMP/c "
+        "--variants TMP/b/price_variants",
+        "c/observations/variant=ema/split=train",
+    ),
+    "bar_table": ("append-bars --data DATA --store TMP", "bars"),
+    "daily_table": ("upsert-daily --data DATA --store TMP --since 2026-01-01", "daily_bars"),
+    "backtests": ("backtest-report --data DATA --output TMP --risk-free 0.04", "equity_curves"),
+    "training": ("training-curves --landed DATA --output TMP --smooth 1", "training_curves"),
+}
+
+
+def run_in(data, folder, command):
+    """Run a command in which `DATA` and `TMP` stand for the tables and a fresh folder."""
+    return main([word.replace("DATA", data).replace("TMP", folder) for word in command.split()])
+
 
 @pytest.fixture
 def run(spark, awkward_dir, tmp_path):
-    """Run a command in which `DATA` and `TMP` stand for the tables and a fresh folder."""
+    return partial(run_in, awkward_dir, str(tmp_path))
+
+
+@pytest.fixture(scope="module")
+def routines(spark, start_all, awkward_dir, tmp_path_factory):
+    root = tmp_path_factory.mktemp("routines")
+
+    def follow(name):
+        *commands, product = ROUTINES[name]
+        statuses = {run_in(awkward_dir, str(root / name), command) for command in commands}
+        return statuses, (root / name / product).exists()
+
+    return start_all(follow)
 
-    def run_command(command):
-        words = command.split()
-        return main([w.replace("DATA", awkward_dir).replace("TMP", str(tmp_path)) for w in words])
 
-    return run_command
+@pytest.mark.parametrize("case", ROUTINES)
+def test_routines_run_to_their_end(routines, case):
+    assert routines[case].result() == ({0}, True)
 
 
 def test_from_minutes_to_observations(spark, run, tmp_path, capsys):

@@ -163,6 +163,16 @@ def test_appending_grows_the_open_bar_once(spark, landing, tmp_path):
         ]
 
 
+def test_a_new_ticker_shares_the_times_of_the_open_bar(spark, landing, tmp_path):
+    store = Store(spark, tmp_path / "store")
+    append_bars(store, landing.minute_panel(reused=True), landing.bar_targets())
+    debut = minute_bar("B", "2026-03-02 10:00", volume=1.0)
+    land(tmp_path / "data", basket_members=[(1, "B")], minute_bars=[debut])
+    append_bars(store, landing.minute_panel(reused=True))
+    open_bar = tuples(read_bars(store).where("bar_id = 2"), "tic", "start_time", "duration")
+    assert open_bar == [(tic, datetime(2026, 2, 2, 10), 361 + 391) for tic in "AB"]
+
+
 def test_daily_loads_may_come_in_any_order_and_twice(spark, awkward_dir, tmp_path):
     raw = Landing(spark, awkward_dir).table("daily_bars")
     recent, old = raw.where("fetched_at >= '2026-03-01'"), raw.where("fetched_at < '2026-03-01'")

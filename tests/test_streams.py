@@ -1,5 +1,7 @@
 """Streams reach their batch result through shuffled arrivals, restarts and crashes."""
 
+from datetime import date, datetime
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -8,6 +10,7 @@ from tests.builders import basket, land, minute_bar, tuples
 from tests.compare import assert_same_rows, run_sql
 from tickloom.sources.tables import Landing
 from tickloom.streaming.catalog import STREAMS
+from tickloom.streaming.daily import SmoothedCloseStream
 from tickloom.streaming.minutes import FeedGapStream, ValueBarStream
 from tickloom.streaming.strategies import SwitchDecisionStream
 
@@ -99,3 +102,11 @@ def test_a_late_row_splits_and_removes_gaps(spark, tmp_path):
     for clocks, gaps in arrivals:
         land(tmp_path / "data", minute_bars=[minute_bar("A", f"2026-01-05 {c}") for c in clocks])
         assert tuples(job.catch_up(), "n_missing") == [(gap,) for gap in gaps]
+
+
+def test_a_ticker_whose_only_close_is_withdrawn_disappears(spark, tmp_path):
+    job = SmoothedCloseStream(Landing(spark, tmp_path / "data"), str(tmp_path / "store"))
+    for day, close, expected in [(6, 10.0, [("A", 10)]), (7, None, [])]:
+        bar = ("A", date(2026, 1, 5), 1.0, 1.0, 1.0, close, 1.0, datetime(2026, 1, day))
+        land(tmp_path / "data", daily_bars=[bar])
+        assert tuples(job.catch_up(), "tic", "close_ema") == expected

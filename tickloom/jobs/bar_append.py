@@ -8,9 +8,11 @@ from tickloom.operators.bar_cuts import assign_bar_ids, bar_threshold, basket_do
 from tickloom.operators.bars import (
     BAR,
     TICKER_BAR,
+    TIMES,
     attach_bar_ids,
     bar_ohlcv,
     bar_spans,
+    bar_times,
     candle_aggregates,
 )
 from tickloom.sources.store import Store, Table
@@ -50,10 +52,13 @@ def append_bars(store: Store, panel: DataFrame, targets: DataFrame | None = None
 
     reopened = progress.join(bar_ids.select(*BAR).distinct(), list(BAR), "left_semi")
     earlier_parts = store.read(BARS).join(reopened, list(BAR), "left_semi")
-    cells = attach_bar_ids(panel, bar_spans(bar_ids))
-    later_parts = bar_ohlcv(cells).select(*earlier_parts.columns)
+    spans = bar_spans(bar_ids)
+    later_parts = bar_ohlcv(attach_bar_ids(panel, spans)).select(*earlier_parts.columns)
+    # Times belong to the bar, also for a ticker that has only one of its two parts.
+    earlier_times = earlier_parts.select(*BAR, *TIMES).distinct()
+    times = bar_times(earlier_times.union(spans.select(*BAR, *TIMES)))
     store.retire(BARS, reopened)
-    store.append(BARS, _merge_parts(earlier_parts.union(later_parts)))
+    store.append(BARS, _merge_parts(earlier_parts.union(later_parts)).join(times, list(BAR)))
     store.upsert(
         PROGRESS,
         bar_ids.groupBy("basket_id", "threshold").agg(
@@ -73,9 +78,7 @@ def read_bars(store: Store) -> DataFrame:
 
 def _merge_parts(parts: DataFrame) -> DataFrame:
     return parts.groupBy(*TICKER_BAR).agg(
-        F.min("start_time").alias("start_time"),
-        F.max("end_time").alias("end_time"),
         *candle_aggregates(order="start_time"),
-        *(F.sum(c).alias(c) for c in ("duration", "trade_count", "vol_price")),
+        *(F.sum(c).alias(c) for c in ("trade_count", "vol_price")),
         F.try_divide(F.sum("vol_price"), F.sum("volume")).alias("vwap"),
     )

@@ -30,7 +30,6 @@ CANDIDATES_PER_PASS = 256
 RELATIVE_MARGIN = 1e-6
 ABSOLUTE_MARGIN = 1e-13
 
-_MAX_PASSES = 200
 _POINT = ("basket_id", "tic", "point")
 
 
@@ -43,18 +42,18 @@ def min_variance_weights(
     """Weights for the members that have a return on each of their basket's dates in `period`."""
     points = materialize(_return_points(members, daily, period))
     entering = first_rows(points, ["basket_id"], ["ticker_variance", "tic"], candidates_per_pass)
-    candidates, finished = entering.select(*_POINT), []
-    for _ in range(_MAX_PASSES):
-        solutions = materialize(_solve(candidates))
-        entering = _improving_tickers(points, solutions, candidates_per_pass)
-        if entering.isEmpty():
-            return _spread_weights(points, reduce(DataFrame.union, [*finished, solutions]))
+    solutions = improvable = materialize(_solve(entering.select(*_POINT)))
+    finished = []
+    while not (entering := _improving_tickers(points, improvable, candidates_per_pass)).isEmpty():
         entering = materialize(entering)
         finished.append(solutions.join(entering, "basket_id", "left_anti"))
         held = _holdings(solutions.join(entering, "basket_id", "left_semi"))
         kept = points.join(held, ["basket_id", "tic"], "left_semi")
-        candidates = entering.union(kept.select(*_POINT))
-    raise RuntimeError(f"minimum-variance weights did not settle in {_MAX_PASSES} passes")
+        before = solutions.select("basket_id", F.col("portfolio_variance").alias("before"))
+        solutions = materialize(_solve(entering.union(kept.select(*_POINT))))
+        # A pass that gains nothing has only rounding noise left, so the loop always ends.
+        improvable = solutions.join(before, "basket_id").where("portfolio_variance < before")
+    return _spread_weights(points, reduce(DataFrame.union, finished, solutions))
 
 
 def _return_points(members: DataFrame, daily: DataFrame, period: Period) -> DataFrame:

@@ -33,4 +33,6 @@ class SmoothedCloseStream(TableStream):
             F.max("date").alias("last_date"),
             *(F.max_by(f"close_{name}", "date").alias(f"close_{name}") for name in VARIANTS),
         )
-        store.upsert(self.result, latest)
+        # A correction can also take away a ticker's only close.
+        store.retire(self.result, touched)
+        store.append(self.result, latest)
