@@ -75,6 +75,14 @@ def test_row_numbers_run_across_partitions(skewed):
     ]
 
 
+def test_row_numbers_survive_the_loss_of_all_shuffle_files(spark, skewed):
+    numbered = with_row_index(skewed, ["kind"])
+    before = numbered.collect()
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert numbered.select("*").collect() == before
+
+
 def test_ranks_equal_those_of_a_window(skewed):
     group = Window.partitionBy("kind")
     rank = F.when(F.col("value").isNotNull(), F.rank().over(group.orderBy(F.desc("value"))))

@@ -11,8 +11,8 @@ from tickloom.functions.numeric import ColumnOrName, as_column
 _DAY = 24 * 60 * 60
 
 
-def moment(text: str) -> Column:
-    """An ISO date or time as a `timestamp_ntz` constant."""
+def moment(text: str | None) -> Column:
+    """An ISO date or time as a `timestamp_ntz` constant; null, which matches nothing, for None."""
     return F.lit(text).cast("timestamp_ntz")
 
 

@@ -1,6 +1,7 @@
 """What all streaming jobs share: one commit per batch, and resuming after a stop."""
 
 from abc import ABC, abstractmethod
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -39,12 +40,13 @@ class TableStream(ABC):
 
     def start(self, **trigger) -> StreamingQuery:
         """Start the stream with a Spark trigger, such as `processingTime="1 minute"`."""
-        if (owner := self.store().notes.get("job", self.describe())) != self.describe():
+        store = self.store()
+        if (owner := store.notes.get("job", self.describe())) != self.describe():
             raise ValueError(f"{self.folder} belongs to the stream of {owner}")
         stream = self.prepare(self.landing.stream(self.source, self.files_per_batch))
         return (
             stream.writeStream.outputMode("update")
-            .foreachBatch(self.commit_batch)
+            .foreachBatch(partial(self.commit_batch, store))
             .option("checkpointLocation", f"{self.folder}/_checkpoint")
             .trigger(**trigger)
             .start()
@@ -63,9 +65,8 @@ class TableStream(ABC):
         """The job's tables as last committed."""
         return Store(self.landing.spark, self.folder)
 
-    def commit_batch(self, batch: DataFrame, batch_id: int) -> None:
+    def commit_batch(self, store: Store, batch: DataFrame, batch_id: int) -> None:
         """Apply a batch exactly once, by committing its number along with its changes."""
-        store = self.store()
         if store.notes.get("batch_id") == batch_id:
             # Committed just before a stop. Spark still has to run it to rebuild its own state.
             batch.write.format("noop").mode("append").save()
