@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import basket, column, files_in, frame, land, minute_bar, tuples
 from tests.compare import assert_same_rows, run_sql
-from tickloom.jobs.bar_append import append_bars, read_bars
+from tickloom.jobs.bar_append import append_bars, append_sessions, read_bars
 from tickloom.jobs.daily_upsert import upsert_daily_bars
 from tickloom.jobs.minute_ingest import MinuteIngest
 from tickloom.sources.store import Store, Table
@@ -82,6 +82,17 @@ def test_folding_keeps_the_rows_and_the_first_folder(spark, tmp_path, prices):
     assert column(store.read(PRICES), "close") == [3, 4, 7]
 
 
+def test_a_lookup_reads_only_the_span_that_it_is_asked_for(spark, tmp_path, prices, capsys):
+    store, table = Store(spark, tmp_path), PRICES._replace(sorted_by="tic")
+    stored = store.append(table, prices(*zip("DBEAC", [4.0, 2.0, 5.0, 1.0, 3.0])).coalesce(1))
+    assert [row.tic for row in stored.collect()] == list("ABCDE")
+    found = store.lookup(table, prices(("B", None), ("D", None), ("D", 0.0)))
+    assert column(found, "close") == [2, 4]
+    found.explain("formatted")
+    assert "GreaterThanOrEqual(tic,B), LessThanOrEqual(tic,D)" in capsys.readouterr().out
+    assert not store.lookup(table, prices()).inputFiles()
+
+
 def test_the_second_of_two_writers_fails(spark, tmp_path):
     first, second = Store(spark, tmp_path), Store(spark, tmp_path)
     first.commit()
@@ -173,6 +184,22 @@ def test_a_new_ticker_shares_the_times_of_the_open_bar(spark, landing, tmp_path)
     assert open_bar == [(tic, datetime(2026, 2, 2, 10), 361 + 391) for tic in "AB"]
 
 
+def test_appended_sessions_repeat_the_last_stored_prices(spark, landing, tmp_path):
+    by_session, whole = Store(spark, tmp_path / "sessions"), Store(spark, tmp_path / "whole")
+    land(tmp_path / "data", basket_members=[(1, "B")])
+    nights = [
+        [minute_bar("B", "2026-02-02 15:00", 7.0, high=9.0, low=6.0)],
+        [minute_bar("A", "2026-03-02 11:00", vwap=None), minute_bar("A", "2026-03-09 09:30")],
+    ]
+    for night in nights:
+        land(tmp_path / "data", minute_bars=night)
+        append_sessions(landing, by_session)
+        append_bars(whole, landing.minute_panel(reused=True), landing.bar_targets())
+    append_sessions(landing, by_session)
+    assert_same_rows(read_bars(by_session), read_bars(whole))
+    assert column(read_bars(by_session).where("tic = 'B'"), "high", "bar_id")[-1] == 9
+
+
 def test_daily_loads_may_come_in_any_order_and_twice(spark, awkward_dir, tmp_path):
     raw = Landing(spark, awkward_dir).table("daily_bars")
     recent, old = raw.where("fetched_at >= '2026-03-01'"), raw.where("fetched_at < '2026-03-01'")

@@ -4,15 +4,17 @@ from datetime import date, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.awkward_tables import awkward_tables
-from tests.builders import basket, land, minute_bar, tuples
+from tests.builders import basket, frame, land, minute_bar, tuples
 from tests.compare import assert_same_rows, run_sql
 from tickloom.sources.tables import Landing
 from tickloom.streaming.catalog import STREAMS
 from tickloom.streaming.daily import SmoothedCloseStream
 from tickloom.streaming.minutes import FeedGapStream, ValueBarStream
-from tickloom.streaming.strategies import SwitchDecisionStream
+from tickloom.streaming.strategies import POINTS, DrawdownStream, SwitchDecisionStream
+from tickloom.streaming.summaries import find_backlog
 
 DEFINITIONS = {
     "session_minutes": "stream_minute_ingest",
@@ -84,6 +86,37 @@ def test_decisions_are_made_as_steps_complete_and_keep_their_state(spark, awkwar
     assert_same_rows(decisions.drop("anchors"), run_sql("stream_switch_decisions", awkward_dir))
 
 
+@pytest.mark.parametrize("name, time_column", [("drawdowns", 2), ("smoothed_closes", 1)])
+def test_rows_in_time_order_extend_the_summaries(spark, awkward_dir, tmp_path, name, time_column):
+    job = STREAMS[name](Landing(spark, tmp_path / "data"), str(tmp_path / "store"))
+    rows = awkward_tables()[job.source]
+    times = sorted({row[time_column] for row in rows})
+    for span in (times[:8], times[8:-2], times[-2:]):
+        land(tmp_path / "data", **{job.source: [row for row in rows if row[time_column] in span]})
+        result = job.catch_up()
+    expected = run_sql(DEFINITIONS[name], awkward_dir)
+    assert_same_rows(result.select(*expected.column_names), expected)
+
+
+def test_only_a_curve_with_a_late_point_is_read_again(spark, tmp_path):
+    curves = [(1, kind, step, date(2026, 1, 5), 9.0) for kind in (0, 1) for step in (0, 2)]
+    landing = Landing(spark, land(tmp_path / "data", candidate_curves=curves))
+    job = DrawdownStream(landing, str(tmp_path / "store"))
+    job.catch_up()
+    store = job.store()
+    arrived = store.append(POINTS, frame(spark, POINTS.schema, [(1, 0, 3, 8.0), (1, 1, 1, 8.0)]))
+    backlog = find_backlog(store, job.result, POINTS, arrived, F.expr("step <= last_step"))
+    assert tuples(backlog.summaries, "strategy", "n_points") == [(0, 2)]
+    assert tuples(backlog.rows, "strategy", "step") == [(0, 3), (1, 0), (1, 1), (1, 2)]
+
+
+def test_an_ensemble_that_is_not_on_the_roster_is_decided_too(spark, awkward_dir, tmp_path):
+    landing = Landing(spark, awkward_dir)
+    nobody = landing.table("candidate_curves").limit(0)
+    decisions = SwitchDecisionStream(landing, str(tmp_path), roster=nobody).catch_up()
+    assert_same_rows(decisions.drop("anchors"), run_sql("stream_switch_decisions", awkward_dir))
+
+
 def test_a_late_minute_moves_later_bars_and_leaves_no_stale_one(spark, tmp_path):
     data = land(tmp_path / "data", baskets=[basket(1)], basket_members=[(1, "A")])
     job = ValueBarStream(Landing(spark, data), str(tmp_path / "store"), threshold=1500)

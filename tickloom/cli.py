@@ -129,9 +129,7 @@ def _bar_dataset(spark: SparkSession, args: Namespace) -> None:
 @command("append-bars", f"{_REQUESTS} --store")
 def _append_bars(spark: SparkSession, args: Namespace) -> None:
     """Add new sessions to a bar table. A basket's first run freezes its threshold."""
-    landing = _landing(spark, args)
-    panel = landing.minute_panel(reused=True)
-    bar_append.append_bars(Store(spark, args.store), panel, landing.bar_targets())
+    bar_append.append_sessions(_landing(spark, args), Store(spark, args.store))
 
 
 @command("bar-observations", "--panel --output --train --trade --features")

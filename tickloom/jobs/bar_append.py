@@ -1,9 +1,10 @@
 """Extend a stored bar table under frozen thresholds, so that old boundaries never move."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.numeric import MONEY
+from tickloom.operators.align import synchronize_minutes
 from tickloom.operators.bar_cuts import assign_bar_ids, bar_threshold, basket_dollar_volume
 from tickloom.operators.bars import (
     BAR,
@@ -16,6 +17,7 @@ from tickloom.operators.bars import (
     candle_aggregates,
 )
 from tickloom.sources.store import Store, Table
+from tickloom.sources.tables import Landing
 from tickloom.workspace import materialize
 
 BARS = Table(
@@ -32,6 +34,27 @@ PROGRESS = Table(
     f"""basket_id bigint, threshold bigint, running_value {MONEY}, bar_id bigint,
     last_minute timestamp_ntz""",
 )
+# Each ticker's filled prices in that last minute, which its next idle minutes repeat.
+LAST_PRICES = Table(
+    "last_prices",
+    ("basket_id",),
+    """basket_id bigint, tic string, timestamp timestamp_ntz, open double, high double, low double,
+    close double, vwap double""",
+)
+
+
+def append_sessions(landing: Landing, store: Store) -> None:
+    """Align and append the landed sessions that come after each basket's last stored one.
+
+    Older minutes are dropped as they are read; the stored last prices stand in for them.
+    """
+    resumed = landing.table("baskets").join(store.read(PROGRESS), "basket_id", "left")
+    start = F.greatest("start_date", F.to_date("last_minute")).alias("start_date")
+    ranges = resumed.select("basket_id", start, "end_date", "last_minute")
+    fresh = landing.session_minutes(ranges=ranges).where(_is_new())
+    seeded = fresh.unionByName(store.read(LAST_PRICES), allowMissingColumns=True)
+    panel = synchronize_minutes(seeded, session=landing.session, reused=True)
+    append_bars(store, panel, landing.bar_targets())
 
 
 def append_bars(store: Store, panel: DataFrame, targets: DataFrame | None = None) -> None:
@@ -47,8 +70,7 @@ def append_bars(store: Store, panel: DataFrame, targets: DataFrame | None = None
         newcomers = bar_threshold(values, targets.join(progress, "basket_id", "left_anti"))
         frozen = newcomers.where("usable").select("basket_id", "threshold")
         states = states.unionByName(frozen, allowMissingColumns=True)
-    is_new = F.col("last_minute").isNull() | (F.col("timestamp") > F.col("last_minute"))
-    bar_ids = materialize(assign_bar_ids(values.join(states, "basket_id").where(is_new)))
+    bar_ids = materialize(assign_bar_ids(values.join(states, "basket_id").where(_is_new())))
 
     reopened = progress.join(bar_ids.select(*BAR).distinct(), list(BAR), "left_semi")
     earlier_parts = store.read(BARS).join(reopened, list(BAR), "left_semi")
@@ -59,7 +81,7 @@ def append_bars(store: Store, panel: DataFrame, targets: DataFrame | None = None
     times = bar_times(earlier_times.union(spans.select(*BAR, *TIMES)))
     store.retire(BARS, reopened)
     store.append(BARS, _merge_parts(earlier_parts.union(later_parts)).join(times, list(BAR)))
-    store.upsert(
+    advanced = store.upsert(
         PROGRESS,
         bar_ids.groupBy("basket_id", "threshold").agg(
             F.max("running_value").alias("running_value"),
@@ -67,6 +89,8 @@ def append_bars(store: Store, panel: DataFrame, targets: DataFrame | None = None
             F.max("timestamp").alias("last_minute"),
         ),
     )
+    ends = advanced.select("basket_id", F.col("last_minute").alias("timestamp"))
+    store.upsert(LAST_PRICES, panel.join(ends, ends.columns, "left_semi"))
     store.commit()
 
 
@@ -76,6 +100,10 @@ def read_bars(store: Store) -> DataFrame:
     return store.read(BARS).drop("vol_price").join(thresholds, "basket_id")
 
 
+def _is_new() -> Column:
+    return F.col("last_minute").isNull() | (F.col("timestamp") > F.col("last_minute"))
+
+
 def _merge_parts(parts: DataFrame) -> DataFrame:
     return parts.groupBy(*TICKER_BAR).agg(
         *candle_aggregates(order="start_time"),

@@ -12,6 +12,7 @@ DAILY_BARS = Table(
     DAILY_KEY,
     """tic string, date date, open double, high double, low double, close double, volume double,
     fetched_at timestamp_ntz, first_fetched_at timestamp_ntz""",
+    sorted_by="date",
 )
 
 
@@ -21,8 +22,7 @@ def merge_daily_load(store: Store, load: DataFrame) -> DataFrame:
     Neither the order of the loads nor merging one twice changes the table.
     """
     incoming = clean_measures(load).withColumn("first_fetched_at", F.col("fetched_at"))
-    keys = load.select(*DAILY_KEY).distinct()
-    known = store.read(DAILY_BARS).join(keys, list(DAILY_KEY), "left_semi")
+    known = store.lookup(DAILY_BARS, load)
     merged = known.unionByName(incoming).groupBy(*DAILY_KEY).agg(
         *(F.max_by(field, "fetched_at").alias(field) for field in DAILY_FIELDS),
         F.max("fetched_at").alias("fetched_at"),

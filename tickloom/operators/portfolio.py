@@ -47,11 +47,11 @@ def screen_trades(
         .when(F.col("close").isNull(), "no_price")
         .otherwise(ACCEPTED)
     )
+    of_runs = trades.distinct().join(runs, "run_id", "left")
+    listed = members.withColumn("listed", F.lit(True))
+    of_members = lookup_join(of_runs, listed, ["basket_id", "tic"], "left")
     return (
-        trades.distinct()
-        .join(runs, "run_id", "left")
-        .join(members.withColumn("listed", F.lit(True)), ["basket_id", "tic"], "left")
-        .join(positive_closes(daily), list(DAILY_KEY), "left")
+        lookup_join(of_members, positive_closes(daily), DAILY_KEY, "left")
         .withColumn("status", status)
         .withColumn("price", F.when(F.col("status") == ACCEPTED, F.col("close")))
         .withColumn("fee", fee_rate * F.abs("shares") * F.col("price"))
@@ -180,10 +180,7 @@ def ticker_pnl(screened: DataFrame, calendars: DataFrame, daily: DataFrame) -> D
 
 
 def open_positions(trades: DataFrame, backtests: DataFrame) -> DataFrame:
-    """Per run and ticker, the totals of its distinct trades with finite shares and a valid date.
-
-    `trades` may be a stream.
-    """
+    """Per run and ticker, the totals of its distinct trades with finite shares and a valid date."""
     counted = (
         trades.where(finite("shares").isNotNull())
         .distinct()

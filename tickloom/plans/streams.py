@@ -38,12 +38,12 @@ def stream_feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_smoothed_closes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's four smoothed prices for its next trading day."""
-    return _catch_up(SmoothedCloseStream, spark, data_dir)
+    return _catch_up(SmoothedCloseStream, spark, data_dir).drop("recent_closes")
 
 
 def stream_drawdown_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current return and drawdown of every running strategy."""
-    return _catch_up(DrawdownStream, spark, data_dir)
+    return _catch_up(DrawdownStream, spark, data_dir).drop("first_value", "last_value", "peak")
 
 
 def stream_switch_decisions(spark: SparkSession, data_dir: str) -> DataFrame:

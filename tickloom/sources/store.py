@@ -10,10 +10,10 @@ before that leaves the previous state readable. One writer at a time is assumed.
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,11 +22,23 @@ from tickloom.operators.skew import lookup_join
 
 
 class Table(NamedTuple):
-    """A stored table. Rows that are equal in `key`, which is never null, are replaced together."""
+    """A stored table. Rows that are equal in `key`, which is never null, are replaced together.
+
+    Each file is sorted by the key column `sorted_by`, so that a scan for some of its values skips
+    the other row groups and pages.
+    """
 
     name: str
     key: tuple[str, ...]
     schema: str
+    sorted_by: str | None = None
+
+
+def value_span(df: DataFrame, column: str) -> tuple[Column, Column]:
+    """A column's least and greatest value as constants that a scan can use; null without rows."""
+    least, greatest = df.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
+    data_type = df.schema[column].dataType
+    return F.lit(least).cast(data_type), F.lit(greatest).cast(data_type)
 
 
 class Store:
@@ -58,6 +70,22 @@ class Store:
         """The table as it is now. Later changes do not affect the result."""
         return self._live_rows(table, self._parts(table, "rows"))
 
+    def lookup(self, table: Table, rows: DataFrame, on: Sequence[str] = ()) -> DataFrame:
+        """The stored rows that agree with one of `rows` in the columns `on`, by default the key.
+
+        If the table is sorted by one of those, only the span that `rows` cover is read.
+        """
+        stored, on = self.read(table), list(on or table.key)
+        if not self.has(table):
+            return stored
+        if table.sorted_by in on:
+            least, greatest = value_span(rows, table.sorted_by)
+            stored = stored.where(F.col(table.sorted_by).between(least, greatest))
+        elif rows.isEmpty():
+            return stored.limit(0)
+        wanted = rows.select(*on).distinct()
+        return lookup_join(stored, wanted, on, "left_semi").select(*stored.columns)
+
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows, and return them as stored."""
         part = self._write(table, rows.to(StructType.fromDDL(table.schema)))
@@ -100,13 +128,14 @@ class Store:
         self._state = state
 
     def _parts(self, table: Table, kind: str) -> list[str]:
-        unwritten = {"key": table.key, "schema": table.schema, "rows": [], "retired": []}
+        unwritten = {**table._asdict(), "rows": [], "retired": []}
         return self._state["tables"].setdefault(table.name, unwritten)[kind]
 
     def _tables_with_more_folders_than(self, count: int) -> Iterator[tuple[Table, dict]]:
         for name, entry in self._state["tables"].items():
             if len({*entry["rows"], *entry["retired"]}) > count:
-                yield Table(name, tuple(entry["key"]), entry["schema"]), entry
+                key, sorted_by = tuple(entry["key"]), entry.get("sorted_by")
+                yield Table(name, key, entry["schema"], sorted_by), entry
 
     def _live_rows(self, table: Table, parts: list[str]) -> DataFrame:
         rows = self._scan(table, parts)
@@ -119,6 +148,8 @@ class Store:
     def _write(self, table: Table, rows: DataFrame) -> str:
         self._state["sequence"] += 1
         part = f"{self._state['sequence']:012d}-{uuid.uuid4().hex[:12]}"
+        if table.sorted_by:
+            rows = rows.sortWithinPartitions(table.sorted_by)
         rows.write.parquet(f"{self.root}/{table.name}/part={part}")
         return part
 

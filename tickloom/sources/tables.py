@@ -89,10 +89,15 @@ class Landing:
         """The requested minutes in UTC, with overlapping downloads merged."""
         return merge_downloads(self._requested(self.table("minute_bars")))
 
-    def session_minutes(self, raw: DataFrame | None = None) -> DataFrame:
-        """The requested minutes within regular hours, from `raw` or else from all landed rows."""
+    def session_minutes(
+        self, raw: DataFrame | None = None, ranges: DataFrame | None = None
+    ) -> DataFrame:
+        """The requested minutes within regular hours, from `raw` or else from all landed rows.
+
+        `ranges` replaces each basket's `start_date` and `end_date`; its other columns are kept.
+        """
         raw = self.table("minute_bars") if raw is None else raw
-        return session_minutes(self._requested(raw), self.session)
+        return session_minutes(self._requested(raw, ranges), self.session)
 
     def minute_panel(self, reused: bool = False) -> DataFrame:
         """Each basket's minutes on its dense grid, filled over its whole period."""
@@ -109,8 +114,9 @@ class Landing:
             raw = date_split(raw, period)
         return correct_daily_bars(raw)
 
-    def _requested(self, raw: DataFrame) -> DataFrame:
-        ranges = self.table("baskets").select("basket_id", "start_date", "end_date")
+    def _requested(self, raw: DataFrame, ranges: DataFrame | None = None) -> DataFrame:
+        if ranges is None:
+            ranges = self.table("baskets").select("basket_id", "start_date", "end_date")
         requests = self.members().join(ranges, "basket_id")
         n_listed = self.table("basket_members").count()
         return select_requested(raw, requests, n_listed).drop("start_date", "end_date")

@@ -4,17 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.jobs.daily_upsert import DAILY_BARS, merge_daily_load
-from tickloom.operators.daily import TICKER_DAYS
-from tickloom.operators.smoothing import VARIANTS, smooth_closes
 from tickloom.sources.store import Store, Table
 from tickloom.streaming.base import TableStream
+from tickloom.streaming.summaries import find_backlog, fold_smoothed_closes
 
 
 class SmoothedCloseStream(TableStream):
     """Each ticker's four smoothed prices for the next trading day.
 
-    A correction can reach any old date, so the tickers in a batch are smoothed again from their
-    stored history.
+    New days extend the stored values. A correction can reach any old date, so its ticker is
+    smoothed again from the stored bars.
     """
 
     source = "daily_bars"
@@ -22,17 +21,12 @@ class SmoothedCloseStream(TableStream):
         "smoothed_closes",
         ("tic",),
         """tic string, n_days bigint, last_date date, close_min double, close_max double,
-        close_mean double, close_ema double""",
+        close_mean double, close_ema double, recent_closes array<double>""",
     )
 
     def update(self, store: Store, batch: DataFrame) -> None:
-        touched = merge_daily_load(store, batch).select("tic").distinct()
-        histories = store.read(DAILY_BARS).join(touched, "tic", "left_semi")
-        latest = smooth_closes(histories, TICKER_DAYS).groupBy("tic").agg(
-            F.count("*").alias("n_days"),
-            F.max("date").alias("last_date"),
-            *(F.max_by(f"close_{name}", "date").alias(f"close_{name}") for name in VARIANTS),
-        )
+        merged, is_late = merge_daily_load(store, batch), F.col("date") <= F.col("last_date")
+        backlog = find_backlog(store, self.result, DAILY_BARS, merged, is_late)
         # A correction can also take away a ticker's only close.
-        store.retire(self.result, touched)
-        store.append(self.result, latest)
+        store.retire(self.result, merged)
+        store.append(self.result, fold_smoothed_closes(backlog))

@@ -1,16 +1,14 @@
 """Streams over the minute feed."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.market_time import minute_of_session, minutes, moment, session_open
+from tickloom.functions.market_time import minute_of_session, minutes, session_open
 from tickloom.functions.numeric import MONEY, traded_value
 from tickloom.operators.bar_cuts import assign_bar_ids, basket_dollar_volume
 from tickloom.operators.bars import BAR, bar_spans, sparse_bars
 from tickloom.operators.minutes import MINUTE_KEY, filter_session, to_exchange_time
-from tickloom.sources.store import Store, Table
+from tickloom.sources.store import Store, Table, value_span
 from tickloom.sources.tables import Landing
 from tickloom.streaming.base import TableStream
 from tickloom.workspace import materialize
@@ -23,6 +21,7 @@ SESSION_MINUTES = Table(
     MINUTE_KEY,
     """basket_id bigint, timestamp timestamp_ntz, tic string, open double, high double, low double,
     close double, volume double, trade_count bigint, vwap double, fetched_at timestamp_ntz""",
+    sorted_by="timestamp",
 )
 # Where each live bar starts, and what its basket had traded until then.
 BAR_STARTS = Table(
@@ -50,7 +49,7 @@ class SessionMinuteStream(TableStream):
             return store.append(SESSION_MINUTES, arrived)
 
         arrived = materialize(arrived)
-        known = _stored_minutes_like(store, arrived, MINUTE_KEY)
+        known = store.lookup(SESSION_MINUTES, arrived)
         fetches = known.select(*MINUTE_KEY, F.col("fetched_at").alias("known_at"))
         compared = arrived.join(fetches, list(MINUTE_KEY), "left")
         is_new, displaces = F.col("known_at").isNull(), F.col("fetched_at") < F.col("known_at")
@@ -71,7 +70,7 @@ class BasketValueStream(SessionMinuteStream):
 
     def update(self, store: Store, batch: DataFrame) -> None:
         changed, minute = self.merge_minutes(store, batch), self.result.key
-        cells = _stored_minutes_like(store, changed, minute).withColumn("value", traded_value())
+        cells = store.lookup(SESSION_MINUTES, changed, minute).withColumn("value", traded_value())
         leader = F.min(F.struct((-F.col("value")).alias("shortfall"), "tic"))["tic"]
         totals = cells.groupBy(*minute).agg(
             F.count("*").alias("n_tickers"),
@@ -114,7 +113,7 @@ class ValueBarStream(SessionMinuteStream):
     def update(self, store: Store, batch: DataFrame) -> None:
         starts = store.read(BAR_STARTS)
         restarts = materialize(self._restart_points(self.merge_minutes(store, batch), starts))
-        earliest, _ = _span(restarts, "restart_time")
+        earliest, _ = value_span(restarts, "restart_time")
         tail = (
             store.read(SESSION_MINUTES)
             .where(F.col("timestamp") >= earliest)
@@ -200,16 +199,3 @@ class FeedGapStream(TableStream):
         )
         store.retire(self.result, sessions)
         store.append(self.result, gaps)
-
-
-def _span(df: DataFrame, column: str) -> tuple[Column, Column]:
-    """A column's least and greatest time as constants, with which scans can skip row groups."""
-    bounds = df.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
-    return moment(bounds[0]), moment(bounds[1])
-
-
-def _stored_minutes_like(store: Store, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The stored minutes that share a key with one of `rows`. Only their time span is read."""
-    in_span = F.col("timestamp").between(*_span(rows, "timestamp"))
-    nearby = store.read(SESSION_MINUTES).where(in_span)
-    return nearby.join(rows.select(*key).distinct(), list(key), "left_semi")

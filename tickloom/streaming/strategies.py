@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.numeric import finite, is_positive
+from tickloom.functions.numeric import is_positive
 from tickloom.operators.candidates import (
     DEFAULT_RULE,
     STRATEGY_STEPS,
@@ -12,18 +12,26 @@ from tickloom.operators.candidates import (
     usable_steps,
 )
 from tickloom.operators.dedupe import keep_latest
-from tickloom.operators.performance import run_summary, with_curve_metrics
 from tickloom.operators.portfolio import open_positions
 from tickloom.operators.switching import switch_schedule
 from tickloom.sources.store import Store, Table
 from tickloom.sources.tables import Landing
 from tickloom.streaming.base import TableStream
+from tickloom.streaming.summaries import find_backlog, fold_drawdowns
+from tickloom.workspace import materialize
 
 # Append-only. A point that arrives in two batches is stored twice, and readers count it once.
 POINTS = Table(
     "points",
     ("ensemble_id", "strategy", "step"),
     "ensemble_id bigint, strategy int, step bigint, account_value double",
+    sorted_by="ensemble_id",
+)
+TRADES = Table(
+    "trades",
+    ("trade_id",),
+    "trade_id bigint, run_id bigint, date date, tic string, shares double",
+    sorted_by="trade_id",
 )
 
 
@@ -39,23 +47,23 @@ class DrawdownStream(TableStream):
         "drawdowns",
         STRATEGY_STEPS.keys,
         """ensemble_id bigint, strategy int, n_points bigint, last_step bigint, return_pct double,
-        drawdown_pct double, max_drawdown_pct double""",
+        drawdown_pct double, max_drawdown_pct double, first_value double, last_value double,
+        peak double""",
     )
 
     def update(self, store: Store, batch: DataFrame) -> None:
-        key = list(self.result.key)
         arrived = _append_points(store, batch.where(is_positive("account_value")))
-        curves = store.read(POINTS).join(arrived.select(*key).distinct(), key, "left_semi")
-        summary = run_summary(with_curve_metrics(curves.distinct(), STRATEGY_STEPS), key)
-        names = {"final_return_pct": "return_pct", "final_drawdown_pct": "drawdown_pct"}
-        store.upsert(self.result, summary.withColumnsRenamed(names))
+        is_late = F.col("step") <= F.col("last_step")
+        backlog = find_backlog(store, self.result, POINTS, arrived, is_late)
+        store.upsert(self.result, fold_drawdowns(backlog, self.result.key))
 
 
 class SwitchDecisionStream(TableStream):
     """Rebalancing decisions, each written once, as soon as all strategies have reported its step.
 
     An ensemble's last decision holds its selection, window and anchors, and the rule goes on from
-    there. `roster` lists each ensemble's strategies; by default, those that have landed any row.
+    there. `roster` lists each ensemble's strategies; by default, those that have landed any row
+    when the stream starts. A strategy that first reports later joins its ensemble then.
     """
 
     source = "candidate_curves"
@@ -77,30 +85,39 @@ class SwitchDecisionStream(TableStream):
         super().__init__(landing, folder, files_per_batch)
         self.roster = roster
         self.rule = rule
+        self._listed: DataFrame | None = None
 
     def describe(self) -> str:
         return f"{self.result.name} under {self.rule}"
 
-    def update(self, store: Store, batch: DataFrame) -> None:
-        arrived = _append_points(store, batch.where(finite("account_value").isNotNull()))
+    def prepare(self, stream: DataFrame) -> DataFrame:
         roster = self.landing.table(self.source) if self.roster is None else self.roster
-        touched = arrived.select("ensemble_id").distinct()
-        decided = store.read(self.result).join(touched, "ensemble_id", "left_semi")
+        self._listed = materialize(roster.select(*STRATEGY_STEPS.keys).distinct())
+        return stream
+
+    def update(self, store: Store, batch: DataFrame) -> None:
+        arrived = _append_points(store, batch)
+        points = store.lookup(POINTS, arrived, ["ensemble_id"])
+        decided = store.lookup(self.result, arrived, ["ensemble_id"])
         last = keep_latest(decided, ["ensemble_id"], "step")
 
         first_needed = F.greatest(F.col("step") + 1 - self.rule.lookback, F.lit(0))
         pending = (
-            touched.join(ensemble_sizes(roster), "ensemble_id")
+            ensemble_sizes(self._listed.union(points.select(*STRATEGY_STEPS.keys)))
             .join(last, "ensemble_id", "left")
             .select("ensemble_id", "n_strategies", first_needed.alias("first_step"))
         )
-        recent = store.read(POINTS).join(pending, "ensemble_id").where("step >= first_step")
+        recent = points.join(pending, "ensemble_id").where("step >= first_step")
         schedule = switch_schedule(usable_steps(recent, pending), self.rule, resume=last)
         store.append(self.result, schedule.where("rebalance"))
 
 
 class PositionStream(TableStream):
-    """Every run's positions. Spark's state store drops repeated trades and keeps the totals."""
+    """Every run's positions. Trades that are not stored yet are added to the stored totals.
+
+    A streaming `dropDuplicates` would keep every trade in its state for ever, and send all copies
+    of a trade to one task.
+    """
 
     source = "executed_trades"
     result = Table(
@@ -108,10 +125,16 @@ class PositionStream(TableStream):
         ("run_id", "tic"),
         """run_id bigint, tic string, n_trades bigint, held double, traded_shares double,
         last_date date""",
+        sorted_by="run_id",
     )
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return open_positions(stream, self.landing.table("backtests"))
-
     def update(self, store: Store, batch: DataFrame) -> None:
-        store.upsert(self.result, batch)
+        unseen = batch.distinct().join(store.lookup(TRADES, batch), "trade_id", "left_anti")
+        booked = store.append(TRADES, unseen)
+        changes = open_positions(booked, self.landing.table("backtests"))
+        parts = store.lookup(self.result, booked).unionByName(changes)
+        totals = parts.groupBy(*self.result.key).agg(
+            *(F.sum(name).alias(name) for name in ("n_trades", "held", "traded_shares")),
+            F.max("last_date").alias("last_date"),
+        )
+        store.upsert(self.result, totals)
