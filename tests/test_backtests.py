@@ -7,10 +7,11 @@ from datetime import date
 import pandas as pd
 from pytest import approx
 
-from tests.builders import FETCHED, frame, land, tuples
+from tests.builders import FETCHED, NAN, frame, land, tuples
 from tickloom.jobs.backtests import read_ledger, report_backtests
 from tickloom.operators import performance
 from tickloom.operators.portfolio import RUN_STEPS, ticker_pnl
+from tickloom.plans.backtests import min_variance_baselines
 from tickloom.sources.tables import Landing
 
 
@@ -76,3 +77,23 @@ def test_a_report_values_each_step_before_its_trades(spark, tmp_path):
     assert list(read_csv_folder(tmp_path / "rejected_trades").reason) == ["no_price"]
     assert tuples(report, "exp_name", "n_steps", "final_value") == [("trial", 4, 1e6 - 101)]
     assert tuples(ticker_pnl(*read_ledger(landing)), "fees", "pnl") == [approx((1.9, -101.9))]
+
+
+def test_a_minimum_variance_baseline_holds_its_training_weights(spark, tmp_path):
+    days = [date(2025, 12, 31), *(date(2026, month, day) for month in (1, 5) for day in (4, 5, 6))]
+    # In training, B and C move against A by as much, so each pair is held half and half.
+    closes = {
+        "A": [100, 110, 99, 108.9, 10, 12, NAN],
+        "B": [100, 90, 99, 89.1, 20, 20, 30],
+        "C": [100, 90, 99, 89.1, None, 50, 60],
+    }
+    bars = [
+        (tic, day, None, None, None, close, 1.0, FETCHED)
+        for tic, series in closes.items()
+        for day, close in zip(days, series, strict=True)
+    ]
+    members = [(1, "A"), (1, "B"), (1, "B"), (2, "A"), (2, "C"), (3, "UNKNOWN")]
+    data = land(tmp_path, daily_bars=bars + bars[:9], basket_members=members)
+    curves = tuples(min_variance_baselines(spark, data), "basket_id", "date", "account_value")
+    assert [point[:2] for point in curves] == [(key, day) for key in (1, 2) for day in days[-3:]]
+    assert [point[2] / 1e6 for point in curves] == approx([1, 1.1, 1.35, 1, 1.1, 1.1])

@@ -36,6 +36,19 @@ def test_exponential_indicators_stay_exact_over_many_blocks(spark):
         assert_allclose(result[f"rsi_{length}"], 100 * gain / move, atol=1e-9)
 
 
+@pytest.mark.parametrize("length", [7, 14, 30, 33, 200])
+def test_frames_of_any_length_match_pandas_even_after_an_outlier(spark, length):
+    closes = random_walk(500)
+    closes[40] = 1e15
+    names = [f"close_{length}_sma", f"cci_{length}"]
+    result = add_indicators(candles(spark, closes), SERIES, names).orderBy("step").toPandas()
+    frames = closes.rolling(length, min_periods=1)
+    mean = frames.apply(np.mean, raw=True)
+    deviation = frames.apply(lambda x: np.abs(x - x.mean()).mean(), raw=True)
+    assert_allclose(result[names[0]], mean, rtol=1e-13)
+    assert_allclose(result[names[1]], (closes - mean) / (0.015 * deviation), atol=1e-8)
+
+
 @pytest.mark.parametrize("beta", [2 / 7, 0.001, 0.999, 1.0])
 def test_the_recursive_average_matches_pandas(spark, beta):
     closes = random_walk(4_000)

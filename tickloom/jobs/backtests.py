@@ -15,6 +15,8 @@ from tickloom.operators.portfolio import (
     run_calendars,
     screen_trades,
 )
+from tickloom.operators.risk import risk_profile
+from tickloom.session import concurrently
 from tickloom.sources.csv_files import write_csv, write_table_csv
 from tickloom.sources.tables import Landing
 from tickloom.workspace import materialize
@@ -53,8 +55,12 @@ def report_backtests(
     ledger = read_ledger(landing)
     ledger = ledger._replace(screened=set_rejected_aside(ledger.screened, output))
     curves = materialize(portfolio_value(*ledger).select("run_id", "step", "date", "account_value"))
-    write_table_csv(curves.drop("step"), f"{output}/equity_curves", ["run_id", "date"])
     stats = performance_stats(curves, RUN_STEPS, periods_per_year, risk_free)
     report = landing.table("backtests").select("run_id", "exp_name").join(stats, "run_id")
-    write_reports(output, performance=report)
+    risks = risk_profile(curves, RUN_STEPS, periods_per_year)
+    concurrently(
+        landing.spark,
+        lambda: write_table_csv(curves.drop("step"), f"{output}/equity_curves", ["run_id", "date"]),
+        lambda: write_reports(output, performance=report, risk=risks),
+    )
     return report

@@ -7,6 +7,7 @@ from tickloom.jobs.reports import write_reports
 from tickloom.operators.candidates import DEFAULT_RULE, SwitchRule, usable_steps
 from tickloom.operators.orders import route_actions
 from tickloom.operators.switching import selection_counts, switch_schedule
+from tickloom.session import concurrently
 from tickloom.sources.tables import Landing
 from tickloom.workspace import materialize, save
 
@@ -19,5 +20,9 @@ def write_switching_orders(
     schedule = materialize(switch_schedule(usable_steps(curves), rule).drop("anchors"))
     actions, holdings = landing.table("agent_actions"), landing.table("ensemble_holdings")
     orders = route_actions(schedule, actions, holdings, rule.warmup, share_limit)
-    write_reports(output, selections=selection_counts(schedule, curves))
-    return save(orders, f"{output}/orders")
+    written, _ = concurrently(
+        landing.spark,
+        lambda: save(orders, f"{output}/orders"),
+        lambda: write_reports(output, selections=selection_counts(schedule, curves)),
+    )
+    return written

@@ -1,17 +1,20 @@
 """Reports are CSV tables beside a job's data, as they grow with the number of baskets or runs."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.filesystem import Folder
+from tickloom.session import concurrently
 from tickloom.sources.csv_files import READ_OPTIONS, write_csv
 
 REPORTS = "reports"
 
 
 def write_reports(output: str, **reports: DataFrame) -> None:
-    """Write each table to `<output>/reports/<name>`."""
-    for name, report in reports.items():
-        write_csv(report, f"{output}/{REPORTS}/{name}")
+    """Write one or more tables to `<output>/reports/<name>`, side by side."""
+    writes = (partial(write_csv, df, f"{output}/{REPORTS}/{name}") for name, df in reports.items())
+    concurrently(next(iter(reports.values())).sparkSession, *writes)
 
 
 def read_report(spark: SparkSession, output: str, name: str) -> DataFrame:

@@ -219,7 +219,7 @@ def sparse_bars(bars: DataFrame, spans: DataFrame, keys: Sequence[str] = BASKET)
 
 
 def market_wide_bars(bars: DataFrame, bars_per_day: int = BARS_PER_DAY) -> DataFrame:
-    """One set of value bars for all tickers. A minute that several baskets hold counts once."""
+    """One set of value bars for all tickers. Only the first download of a minute counts."""
     fields = (*CANDLE, "volume", "vwap")
     first_download = F.min(F.struct("fetched_at", "basket_id", *fields))
     market = materialize(

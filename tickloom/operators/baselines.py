@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.config import INITIAL_CASH, TRADE_PERIOD, Period
+from tickloom.functions.numeric import or_zero, relative_change
 from tickloom.operators.daily import attach_latest_close, basket_calendar, positive_closes
 from tickloom.operators.observations import date_split
 from tickloom.operators.skew import fan_out_join, lookup_join
+from tickloom.workspace import materialize
 
 
 def buy_and_hold(
@@ -16,17 +18,72 @@ def buy_and_hold(
     initial_cash: float = INITIAL_CASH,
 ) -> DataFrame:
     """Equal-weight and price-weighted curves of the members that trade on a basket's first date."""
-    closes = positive_closes(date_split(daily, period))
-    calendar = basket_calendar(members, closes)
-    first_dates = calendar.groupBy("basket_id").agg(F.min("date").alias("date"))
-    bought = (
-        lookup_join(members, first_dates, ["basket_id"])
-        .join(closes, ["tic", "date"])
-        .select("basket_id", "tic", F.col("close").alias("cost"))
-    )
-    held = attach_latest_close(fan_out_join(bought, calendar, ("basket_id",)), closes)
+    held = _hold(members, members, daily, period)
     return held.groupBy("basket_id", "date").agg(
         F.count("*").cast("int").alias("n_tickers"),
         (initial_cash * F.avg(F.col("price") / F.col("cost"))).alias("equal_weight"),
         (initial_cash * (F.sum("price") / F.sum("cost"))).alias("price_weight"),
     )
+
+
+def hold_weights(
+    weights: DataFrame,
+    members: DataFrame,
+    daily: DataFrame,
+    period: Period = TRADE_PERIOD,
+    initial_cash: float = INITIAL_CASH,
+) -> DataFrame:
+    """The `account_value` of buying each ticker's `weight` on its basket's first date.
+
+    The weight of a ticker that has no price on that date stays in cash. A basket that can buy
+    nothing has no curve.
+    """
+    wanted = weights.where(F.col("weight") > 0).select("basket_id", "tic", "weight")
+    growth = F.sum(F.col("weight") * relative_change("price", "cost"))
+    return _hold(wanted, members, daily, period).groupBy("basket_id", "date").agg(
+        F.count("*").cast("int").alias("n_tickers"),
+        (initial_cash * (1 + growth)).alias("account_value"),
+    )
+
+
+def runs_versus_baskets(values: DataFrame, members: DataFrame, daily: DataFrame) -> DataFrame:
+    """Each run's return beside that of holding its basket in equal parts over the same steps.
+
+    `values` is a `portfolio_value`. Runs that share a basket and their dates share one baseline,
+    which buys the `n_tickers` members that have a price at the first step.
+    """
+    first, last = F.min_by("account_value", "step"), F.max_by("account_value", "step")
+    runs = materialize(
+        values.groupBy("run_id", "basket_id").agg(
+            F.min("date").alias("first_date"),
+            F.max("date").alias("date"),
+            relative_change(last, first).alias("run_return"),
+        )
+    )
+    span = ["basket_id", "first_date", "date"]
+    costs = positive_closes(daily).withColumnsRenamed({"date": "first_date", "close": "cost"})
+    wanted = fan_out_join(members, runs.select(*span).distinct(), ("basket_id",))
+    held = attach_latest_close(lookup_join(wanted, costs, ["tic", "first_date"]), daily)
+    passive = held.groupBy(*span).agg(
+        F.count("*").alias("n_tickers"),
+        F.avg(relative_change("price", "cost")).alias("basket_return"),
+    )
+    return lookup_join(runs, passive, span, "left").select(
+        "run_id",
+        or_zero("n_tickers").alias("n_tickers"),
+        "run_return",
+        "basket_return",
+        (F.col("run_return") - F.col("basket_return")).alias("excess_return"),
+    )
+
+
+def _hold(wanted: DataFrame, members: DataFrame, daily: DataFrame, period: Period) -> DataFrame:
+    """The `wanted` tickers with their `cost` on the basket's first date and `price` on each."""
+    closes = positive_closes(date_split(daily, period))
+    calendar = basket_calendar(members, closes)
+    first_dates = calendar.groupBy("basket_id").agg(F.min("date").alias("date"))
+    orders = lookup_join(wanted, first_dates, ["basket_id"])
+    bought = lookup_join(orders, closes, ["tic", "date"]).select(
+        *wanted.columns, F.col("close").alias("cost")
+    )
+    return attach_latest_close(fan_out_join(bought, calendar, ("basket_id",)), closes)

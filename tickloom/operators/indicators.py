@@ -4,9 +4,12 @@ Rolling windows accept fewer rows at the start of a series, deviations are sampl
 an undefined value is null. No value depends on a later row.
 """
 
+import math
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,14 +23,24 @@ _NAME = re.compile(r"macd|boll_[ul]b|(rsi|cci|dx)_[1-9][0-9]*|close_[1-9][0-9]*_
 _POSITION = "_position"
 _PRICED = "_priced"
 
+# The shortest piece of a long frame, and the most terms that a sum is written out with.
+_PIECE_ROWS = 10
+_MAX_WRITTEN_TERMS = 32
+
 
 @dataclass(frozen=True)
 class Indicator:
-    """A row-level `value` and the named window columns and decayed sums that it reads."""
+    """A row-level `value` and the named columns that it reads.
+
+    `windows` are computed first. Decayed `sums` and the windows in `totals` may build on them, and
+    the row-level `derived` columns on the totals.
+    """
 
     value: Column
     windows: dict[str, Column] = field(default_factory=dict)
     sums: dict[str, Decayed] = field(default_factory=dict)
+    totals: dict[str, Column] = field(default_factory=dict)
+    derived: dict[str, Column] = field(default_factory=dict)
 
     @property
     def decay(self) -> float:
@@ -37,15 +50,14 @@ class Indicator:
 
 def sma(series: Series, length: int) -> Indicator:
     """The mean of the last `length` closes."""
-    name = f"_mean_{length}"
-    return Indicator(F.col(name), {name: F.avg("close").over(series.trailing(length))})
+    return _moving_average(series, "close", F.col("close"), length)
 
 
 def bollinger(series: Series, deviations: float, length: int = 20) -> Indicator:
     """The band that lies `deviations` standard deviations above the moving average."""
     middle, spread = sma(series, length), f"_spread_{length}"
     windows = {**middle.windows, spread: F.stddev_samp("close").over(series.trailing(length))}
-    return Indicator(middle.value + deviations * F.col(spread), windows)
+    return Indicator(middle.value + deviations * F.col(spread), windows, totals=middle.totals)
 
 
 def macd(series: Series, fast: int = 12, slow: int = 26) -> Indicator:
@@ -85,19 +97,16 @@ def dx(series: Series, length: int, noise_floor: float = 0.0) -> Indicator:
 def cci(series: Series, length: int) -> Indicator:
     """Lambert's commodity channel index: how far the typical price is from its moving average."""
     typical = (F.col("high") + F.col("low") + F.col("close")) / 3
-    frame, recent, mean = series.trailing(length), f"_typicals_{length}", f"_typical_{length}"
-    windows = {recent: F.collect_list(typical).over(frame), mean: F.avg(typical).over(frame)}
-
-    def add_distance(total: Column, price: Column) -> Column:
-        return total + F.abs(price - F.col(mean))
-
-    def to_index(total: Column) -> Column:
-        deviation = total / F.size(recent)
-        # A smaller deviation is rounding noise on flat prices.
-        return F.when(deviation > 1e-12 * typical, (typical - F.col(mean)) / (0.015 * deviation))
-
+    mean, recent = _moving_average(series, "typical", typical, length), f"_typicals_{length}"
+    windows, pieces = _in_pieces(series, "_typical_list", F.collect_list(typical), length)
+    totals = {**mean.totals, recent: F.concat(*(F.coalesce(each, F.array()) for each in pieces))}
     # Distances are measured from the current mean, so no window aggregate expresses their sum.
-    return Indicator(F.aggregate(recent, F.lit(0.0), add_distance, to_index), windows)
+    distance = _total_distance(recent, f"_typical_mean_{length}", length)
+    deviation = F.col(f"_deviation_{length}")
+    # A smaller deviation is rounding noise on flat prices.
+    value = F.when(deviation > 1e-12 * typical, (typical - mean.value) / (0.015 * deviation))
+    derived = {f"_deviation_{length}": distance / F.size(recent)}
+    return Indicator(value, {**mean.windows, **windows}, totals=totals, derived=derived)
 
 
 def add_indicators(
@@ -113,10 +122,14 @@ def add_indicators(
     check_indicator_names(names)
     indicators = {name: _build(name, priced, noise_floor) for name in names}
 
-    windows = {_POSITION: priced.position()}
+    windows, totals, derived = {_POSITION: priced.position()}, {}, {}
     for indicator in indicators.values():
         windows |= indicator.windows
-    result = df.withColumn(_PRICED, has_prices()).withColumns(windows)
+        totals |= indicator.totals
+        derived |= indicator.derived
+    result = df.withColumn(_PRICED, has_prices())
+    for columns in (windows, totals, derived):
+        result = result.withColumns(columns)
 
     # Indicators with the same decay share a pass. Each is finished as early as it can be, so that
     # later passes do not carry its inputs along.
@@ -156,6 +169,39 @@ def _build(name: str, series: Series, noise_floor: float) -> Indicator:
             return macd(series)
 
 
+def _in_pieces(
+    series: Series, name: str, aggregate: Column, length: int
+) -> tuple[dict[str, Column], list[Column]]:
+    """Windows over short frames, and the lagged copies of them that cover the last `length` rows.
+
+    Spark aggregates a sliding frame anew for every row, so a few short frames cost far less than
+    a long one. Unlike a difference of running sums, this loses no precision. A piece that lies
+    before the start of the series is null.
+    """
+    longest = max(_PIECE_ROWS, math.isqrt(length))
+    sizes = {lag: min(longest, length - lag) for lag in range(0, length, longest)}
+    windows = {f"{name}_{n}": aggregate.over(series.trailing(n)) for n in set(sizes.values())}
+    earlier = [series.previous(f"{name}_{n}", lag) for lag, n in sizes.items() if lag]
+    return windows, [F.col(f"{name}_{sizes[0]}"), *earlier]
+
+
+def _moving_average(series: Series, name: str, value: Column, length: int) -> Indicator:
+    windows, pieces = _in_pieces(series, f"_{name}_sum", F.sum(value), length)
+    count, mean = F.least(F.col(_POSITION) + 1, F.lit(length)), f"_{name}_mean_{length}"
+    return Indicator(F.col(mean), windows, totals={mean: reduce(add, map(or_zero, pieces)) / count})
+
+
+def _total_distance(values: str, centre: str, length: int) -> Column:
+    """The sum of the absolute distances from `centre` in an array of up to `length` values.
+
+    Spark compiles a sum that is written out, but interprets a higher-order function.
+    """
+    if length > _MAX_WRITTEN_TERMS:
+        return F.aggregate(values, F.lit(0.0), lambda total, x: total + F.abs(x - F.col(centre)))
+    terms = (f"coalesce(abs(get({values}, {place}) - {centre}), 0D)" for place in range(length))
+    return F.expr(" + ".join(terms))
+
+
 def _total_weight(decay: float) -> Column:
     """The sum of the weights so far, which turns a decayed sum into a weighted mean."""
     return (1 - F.pow(F.lit(decay), F.col(_POSITION) + 1)) / (1 - decay)

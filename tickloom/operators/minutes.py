@@ -64,9 +64,14 @@ def filter_session(df: DataFrame, session: TradingSession = NEW_YORK) -> DataFra
     return df.withColumn("timestamp", F.explode(if_in_session))
 
 
+def regular_hours(df: DataFrame, session: TradingSession = NEW_YORK) -> DataFrame:
+    """The rows that fall on a minute of the session, moved from UTC to exchange time."""
+    return filter_session(to_exchange_time(df, session), session)
+
+
 def session_minutes(df: DataFrame, session: TradingSession = NEW_YORK) -> DataFrame:
     """The merged regular-hours rows of `select_requested`, on exchange time.
 
     Merging comes last, so that the optimizer can skip it for readers that ignore repeats.
     """
-    return merge_downloads(filter_session(to_exchange_time(df, session), session))
+    return merge_downloads(regular_hours(df, session))

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.config import TRADING_DAYS_PER_YEAR
@@ -57,17 +57,27 @@ def performance_stats(
 
     `risk_free` is a yearly rate, spread evenly over the periods.
     """
-    if periods_per_year <= 0:
-        raise ValueError("a year must have a positive number of periods")
-    points = curves.withColumns(
+    points = with_returns(curves, series)
+    return points.groupBy(*series.keys).agg(*score_aggregates(periods_per_year, risk_free))
+
+
+def with_returns(curves: DataFrame, series: Series) -> DataFrame:
+    """Add each point's return `ret` since the previous one, and its `drawdown`, as fractions."""
+    return curves.withColumns(
         {"ret": series.step_return("account_value"), "drawdown": series.drawdown("account_value")}
     )
+
+
+def score_aggregates(periods_per_year: float, risk_free: float = 0.0) -> list[Column]:
+    """The columns of `performance_stats`, as aggregates over one curve of `with_returns`."""
+    if periods_per_year <= 0:
+        raise ValueError("a year must have a positive number of periods")
     final_value = F.max_by("account_value", "step")
     total = relative_change(final_value, F.min_by("account_value", "step"))
     compounded = F.pow(1 + total, F.try_divide(F.lit(periods_per_year), F.count("*") - 1))
     excess = F.avg("ret") - risk_free / periods_per_year
     yearly = math.sqrt(periods_per_year)
-    return points.groupBy(*series.keys).agg(
+    return [
         F.count("*").alias("n_steps"),
         final_value.alias("final_value"),
         total.alias("cumulative_return"),
@@ -75,7 +85,7 @@ def performance_stats(
         (yearly * F.stddev_samp("ret")).alias("annual_volatility"),
         (yearly * F.try_divide(excess, F.stddev_samp("ret"))).alias("sharpe"),
         F.min("drawdown").alias("max_drawdown"),
-    )
+    ]
 
 
 def drawdown_episodes(curves: DataFrame, series: Series) -> DataFrame:

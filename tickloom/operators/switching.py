@@ -16,6 +16,7 @@ from tickloom.functions.numeric import or_zero
 from tickloom.functions.series import Series
 from tickloom.operators.candidates import (
     DEFAULT_RULE,
+    ENSEMBLE_STEPS,
     FIRST_STRATEGY,
     SCORE_DECIMALS,
     STRATEGY_NAMES,
@@ -62,13 +63,11 @@ def switch_schedule(
 
 def sweep_rules(steps: DataFrame, rules: Sequence[SwitchRule]) -> DataFrame:
     """Replay every rule on every ensemble, and total the gains of the strategies it followed."""
-    with_gains = steps.withColumn("step_gains", F.map_from_arrays("strategies", gains(1)))
-    followed = F.try_element_at("step_gains", "previous_strategy")
-    outcomes = _replay(with_gains, rules, kept=["step_gains"]).groupBy("ensemble_id", "rule").agg(
+    outcomes = _replay_gains(steps, rules).groupBy("ensemble_id", "rule").agg(
         F.count_if("rebalance").alias("n_rebalances"),
         F.count_if("switched").alias("n_switches"),
         F.max_by("strategy", "step").alias("final_strategy"),
-        or_zero(F.sum(followed)).alias("followed_gain"),
+        or_zero(F.sum("followed")).alias("followed_gain"),
     )
     alphas = F.lit([float(rule.alpha) for rule in rules])
     labels = F.lit([",".join(map(str, rule.windows)) for rule in rules])
@@ -80,6 +79,23 @@ def sweep_rules(steps: DataFrame, rules: Sequence[SwitchRule]) -> DataFrame:
     )
 
 
+def followed_gains(steps: DataFrame, rule: SwitchRule = DEFAULT_RULE) -> DataFrame:
+    """Per step, what following the rule has gained so far, and what the mean candidate has.
+
+    A step earns the gain of the `strategy` that was in force before it. Switching costs nothing.
+    """
+    total = F.aggregate(F.map_values("step_gains"), F.lit(0.0), lambda so_far, gain: so_far + gain)
+    mean = total / F.size("step_gains")
+    gained = _replay_gains(steps, [rule]).select(
+        "ensemble_id",
+        "step",
+        F.col("previous_strategy").alias("strategy"),
+        or_zero(F.sum("followed").over(ENSEMBLE_STEPS.running)).alias("followed_gain"),
+        or_zero(F.sum(mean).over(ENSEMBLE_STEPS.running)).alias("mean_gain"),
+    )
+    return gained.withColumn("advantage", F.col("followed_gain") - F.col("mean_gain"))
+
+
 def selection_counts(schedule: DataFrame, curves: DataFrame) -> DataFrame:
     """How many of its ensemble's rebalances each strategy won, zeros included."""
     key = ["ensemble_id", "strategy"]
@@ -93,6 +109,13 @@ def selection_counts(schedule: DataFrame, curves: DataFrame) -> DataFrame:
     )
 
 
+def _replay_gains(steps: DataFrame, rules: Sequence[SwitchRule]) -> DataFrame:
+    """`_replay` with all strategies' `step_gains`, and the one among them that was `followed`."""
+    with_gains = steps.withColumn("step_gains", F.map_from_arrays("strategies", gains(1)))
+    decisions = _replay(with_gains, rules, kept=["step_gains"])
+    return decisions.withColumn("followed", F.try_element_at("step_gains", "previous_strategy"))
+
+
 def _signals(steps: DataFrame, rules: Sequence[SwitchRule]) -> DataFrame:
     """A row per step and `rule` number, with all that a decision needs but its state."""
     lengths = {rule.momentum for rule in rules}

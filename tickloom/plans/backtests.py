@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.jobs.backtests import read_ledger, report_backtests, set_rejected_aside
-from tickloom.operators import baselines, min_variance, performance, portfolio
+from tickloom.operators import baselines, min_variance, performance, portfolio, risk
 from tickloom.operators.portfolio import RUN_STEPS
 from tickloom.sources.tables import Landing
-from tickloom.workspace import scratch_folder
+from tickloom.workspace import materialize, scratch_folder
 
 
 def screen_trades(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +40,19 @@ def backtest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_backtests(Landing(spark, data_dir), scratch_folder(spark, "backtests"))
 
 
+def backtest_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every run's Sortino, Omega and Calmar ratios, stability, tails and value at risk."""
+    return risk.risk_profile(portfolio_value(spark, data_dir), RUN_STEPS)
+
+
+def backtest_versus_basket(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each run beat simply holding its basket in equal parts over the same days."""
+    landing = Landing(spark, data_dir)
+    ledger = read_ledger(landing)
+    values = portfolio.portfolio_value(*ledger)
+    return baselines.runs_versus_baskets(values, landing.members(), ledger.daily)
+
+
 def benchmark_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every run's excess return, beta and tracking error against the market index."""
     quotes = Landing(spark, data_dir).table("index_quotes")
@@ -70,5 +83,11 @@ def min_variance_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return min_variance.min_variance_weights(landing.members(), landing.daily_bars())
 
 
+def min_variance_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What holding each basket's minimum-variance portfolio earns over the trading period."""
+    landing, weights = Landing(spark, data_dir), materialize(min_variance_weights(spark, data_dir))
+    return baselines.hold_weights(weights, landing.members(), landing.daily_bars())
+
+
 def _stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return performance.performance_stats(portfolio_value(spark, data_dir), RUN_STEPS)

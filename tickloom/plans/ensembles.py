@@ -48,6 +48,11 @@ def selection_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return switching.selection_counts(switch_schedule(spark, data_dir), curves)
 
 
+def switching_advantage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Step by step, what switching has gained beyond following all candidates in equal parts."""
+    return switching.followed_gains(_steps(spark, data_dir))
+
+
 def switch_parameter_sweep(
     spark: SparkSession,
     data_dir: str,

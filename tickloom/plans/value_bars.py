@@ -68,7 +68,7 @@ def bar_indicators(
 
 def market_wide_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value bars whose boundaries are shared by every downloaded ticker."""
-    return _money_as_double(bars.market_wide_bars(Landing(spark, data_dir).session_minutes()))
+    return _money_as_double(bars.market_wide_bars(Landing(spark, data_dir).session_downloads()))
 
 
 def bars_per_day_sweep(

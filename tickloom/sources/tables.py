@@ -15,7 +15,12 @@ from tickloom.filesystem import Folder
 from tickloom.operators.align import synchronize_minutes
 from tickloom.operators.chunks import plan_chunks
 from tickloom.operators.daily import correct_daily_bars
-from tickloom.operators.minutes import merge_downloads, select_requested, session_minutes
+from tickloom.operators.minutes import (
+    merge_downloads,
+    regular_hours,
+    select_requested,
+    session_minutes,
+)
 from tickloom.operators.observations import date_split
 from tickloom.operators.requests import bar_targets, distinct_members
 
@@ -99,6 +104,10 @@ class Landing:
         raw = self.table("minute_bars") if raw is None else raw
         return session_minutes(self._requested(raw, ranges), self.session)
 
+    def session_downloads(self) -> DataFrame:
+        """`session_minutes` for a reader that merges overlapping downloads in its own way."""
+        return regular_hours(self._requested(self.table("minute_bars")), self.session)
+
     def minute_panel(self, reused: bool = False) -> DataFrame:
         """Each basket's minutes on its dense grid, filled over its whole period."""
         return synchronize_minutes(self.session_minutes(), session=self.session, reused=reused)

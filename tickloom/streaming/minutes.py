@@ -1,13 +1,13 @@
 """Streams over the minute feed."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.market_time import minute_of_session, minutes, session_open
 from tickloom.functions.numeric import MONEY, traded_value
 from tickloom.operators.bar_cuts import assign_bar_ids, basket_dollar_volume
 from tickloom.operators.bars import BAR, bar_spans, sparse_bars
-from tickloom.operators.minutes import MINUTE_KEY, filter_session, to_exchange_time
+from tickloom.operators.minutes import MINUTE_KEY, regular_hours
 from tickloom.sources.store import Store, Table, value_span
 from tickloom.sources.tables import Landing
 from tickloom.streaming.base import TableStream
@@ -151,7 +151,7 @@ class ValueBarStream(SessionMinuteStream):
 class FeedGapStream(TableStream):
     """Silences within a ticker's session, which alignment would hide behind repeated prices.
 
-    The state is the set of minutes seen per ticker and session, so it holds 391 numbers at most.
+    The state is one bit for each minute of a ticker's session, which takes seven 64-bit words.
     """
 
     source = "minute_bars"
@@ -177,15 +177,23 @@ class FeedGapStream(TableStream):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         session = self.landing.session
-        minute = minute_of_session("timestamp", session).cast("short")
+        minute = minute_of_session("timestamp", session).cast("int")
+        word, bit = F.shiftright("minute", 6), F.expr("shiftleft(1L, minute % 64)")
+        n_words = (session.n_minutes + 63) // 64
+        words = (F.bit_or(F.when(word == number, bit).otherwise(0)) for number in range(n_words))
         return (
-            filter_session(to_exchange_time(stream, session), session)
+            regular_hours(stream, session)
+            .withColumn("minute", minute)
             .groupBy("basket_id", "symbol", F.to_date("timestamp").alias("date"))
-            .agg(F.sort_array(F.collect_set(minute)).alias("seen"))
+            .agg(F.array(*words).alias("words"))
         )
 
     def update(self, store: Store, batch: DataFrame) -> None:
-        sessions = materialize(batch)
+        def was_seen(minute: Column) -> Column:
+            return F.getbit(F.get("words", F.shiftright(minute, 6)), minute % 64) == 1
+
+        all_minutes = F.sequence(F.lit(0), F.lit(self.landing.session.n_minutes - 1))
+        sessions = materialize(batch).withColumn("seen", F.filter(all_minutes, was_seen))
         neighbours = F.arrays_zip(
             F.col("seen").alias("before"), F.slice("seen", 2, F.size("seen")).alias("after")
         )
