@@ -75,6 +75,11 @@ def test_a_row_without_prices_takes_no_place_in_the_series(spark):
     assert column(result, "close_2_sma", "step") == [2, None, 3, 6]
 
 
+def test_a_row_without_prices_has_no_indicator(spark):
+    unpriced = add_indicators(candles(spark, [2.0, None, 4.0]), SERIES).where("step = 1").first()
+    assert set(unpriced[2:]) == {None}
+
+
 def test_no_indicator_looks_ahead(spark):
     closes = random_walk(90)
     whole = add_indicators(candles(spark, closes), SERIES)

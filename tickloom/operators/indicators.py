@@ -23,24 +23,21 @@ _NAME = re.compile(r"macd|boll_[ul]b|(rsi|cci|dx)_[1-9][0-9]*|close_[1-9][0-9]*_
 _POSITION = "_position"
 _PRICED = "_priced"
 
-# The shortest piece of a long frame, and the most terms that a sum is written out with.
+# Frames are cut into pieces of at least this many rows, which the default indicators all share.
 _PIECE_ROWS = 10
-_MAX_WRITTEN_TERMS = 32
 
 
 @dataclass(frozen=True)
 class Indicator:
     """A row-level `value` and the named columns that it reads.
 
-    `windows` are computed first. Decayed `sums` and the windows in `totals` may build on them, and
-    the row-level `derived` columns on the totals.
+    `windows` are computed first. Decayed `sums` and the windows in `totals` may build on them.
     """
 
     value: Column
     windows: dict[str, Column] = field(default_factory=dict)
     sums: dict[str, Decayed] = field(default_factory=dict)
     totals: dict[str, Column] = field(default_factory=dict)
-    derived: dict[str, Column] = field(default_factory=dict)
 
     @property
     def decay(self) -> float:
@@ -99,14 +96,22 @@ def cci(series: Series, length: int) -> Indicator:
     typical = (F.col("high") + F.col("low") + F.col("close")) / 3
     mean, recent = _moving_average(series, "typical", typical, length), f"_typicals_{length}"
     windows, pieces = _in_pieces(series, "_typical_list", F.collect_list(typical), length)
-    totals = {**mean.totals, recent: F.concat(*(F.coalesce(each, F.array()) for each in pieces))}
+    frame = F.concat(*(F.coalesce(piece, F.array()) for piece in pieces))
+
+    def add_distance(total: Column, price: Column) -> Column:
+        return total + F.abs(price - mean.value)
+
+    def to_index(total: Column) -> Column:
+        deviation = total / F.size(recent)
+        # A smaller deviation is rounding noise on flat prices.
+        return F.when(deviation > 1e-12 * typical, (typical - mean.value) / (0.015 * deviation))
+
     # Distances are measured from the current mean, so no window aggregate expresses their sum.
-    distance = _total_distance(recent, f"_typical_mean_{length}", length)
-    deviation = F.col(f"_deviation_{length}")
-    # A smaller deviation is rounding noise on flat prices.
-    value = F.when(deviation > 1e-12 * typical, (typical - mean.value) / (0.015 * deviation))
-    derived = {f"_deviation_{length}": distance / F.size(recent)}
-    return Indicator(value, {**mean.windows, **windows}, totals=totals, derived=derived)
+    return Indicator(
+        F.aggregate(recent, F.lit(0.0), add_distance, to_index),
+        windows={**mean.windows, **windows},
+        totals={**mean.totals, recent: frame},
+    )
 
 
 def add_indicators(
@@ -122,14 +127,11 @@ def add_indicators(
     check_indicator_names(names)
     indicators = {name: _build(name, priced, noise_floor) for name in names}
 
-    windows, totals, derived = {_POSITION: priced.position()}, {}, {}
+    windows, totals = {_POSITION: priced.position()}, {}
     for indicator in indicators.values():
         windows |= indicator.windows
         totals |= indicator.totals
-        derived |= indicator.derived
-    result = df.withColumn(_PRICED, has_prices())
-    for columns in (windows, totals, derived):
-        result = result.withColumns(columns)
+    result = df.withColumn(_PRICED, has_prices()).withColumns(windows).withColumns(totals)
 
     # Indicators with the same decay share a pass. Each is finished as early as it can be, so that
     # later passes do not carry its inputs along.
@@ -191,17 +193,6 @@ def _moving_average(series: Series, name: str, value: Column, length: int) -> In
     return Indicator(F.col(mean), windows, totals={mean: reduce(add, map(or_zero, pieces)) / count})
 
 
-def _total_distance(values: str, centre: str, length: int) -> Column:
-    """The sum of the absolute distances from `centre` in an array of up to `length` values.
-
-    Spark compiles a sum that is written out, but interprets a higher-order function.
-    """
-    if length > _MAX_WRITTEN_TERMS:
-        return F.aggregate(values, F.lit(0.0), lambda total, x: total + F.abs(x - F.col(centre)))
-    terms = (f"coalesce(abs(get({values}, {place}) - {centre}), 0D)" for place in range(length))
-    return F.expr(" + ".join(terms))
-
-
 def _total_weight(decay: float) -> Column:
     """The sum of the weights so far, which turns a decayed sum into a weighted mean."""
     return (1 - F.pow(F.lit(decay), F.col(_POSITION) + 1)) / (1 - decay)

@@ -180,7 +180,7 @@ def ticker_pnl(screened: DataFrame, calendars: DataFrame, daily: DataFrame) -> D
 
 
 def open_positions(trades: DataFrame, backtests: DataFrame) -> DataFrame:
-    """Per run and ticker, the totals of its distinct trades with finite shares and a valid date."""
+    """Per run and ticker, totals of the distinct trades with finite shares and a valid date."""
     counted = (
         trades.where(finite("shares").isNotNull())
         .distinct()
