@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from tickloom.llm import abuse_grammar as grammar
 from tickloom.llm.words import text_of
@@ -42,9 +43,9 @@ SEED_WORDS = {
 }
 SEED_SYMBOLS = {word: symbol for symbol, words in SEED_WORDS.items() for word in words.split()}
 
-STEM_LENGTHS = (4, 5, 6)
-# A stem must be shared by this many words of toxic documents.
-MIN_STEM_WORDS = 3
+STEM_LENGTHS = range(3, 9)
+# In toxic documents, a stem must go on in this many different ways.
+MIN_STEM_BRANCHES = 3
 # An insult's odds of standing in a toxic document are at least this many times any word's.
 MIN_ODDS_RATIO = 15
 
@@ -53,41 +54,40 @@ _SQL_WORD = r"[\p{L}\p{N}]++(?:'[\p{L}\p{N}]++)*+"
 _HEAD = re.compile(f"[{grammar.INSULT}{grammar.SLIGHT}{grammar.VIOLENCE}]")
 _CLAUSE = re.compile(r"[^.\n]+|\n")
 _IDLE_RUN = re.compile(f"{grammar.WORD}{{{grammar.REACH},}}")
-_MATCHES = "struct<evidence: double, n_clauses: long, worst_clause: string>"
+_MATCHES = pa.struct(
+    {"evidence": "double", "n_tokens": "int64", "n_clauses": "int64", "worst_clause": "string"}
+)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The class of each known word, stems of further insults, and a logistic calibration."""
+    """The class of each known word, stems of further insults, and a logistic calibration.
+
+    A stem marks the longer words that start with it.
+    The `coefficients` are those of 1, log(1 + evidence) and log(1 + evidence per 100 tokens).
+    """
 
     symbols: Mapping[str, str] = field(default_factory=lambda: SEED_SYMBOLS)
     stems: tuple[str, ...] = ()
-    intercept: float = -3.0
-    slope: float = 4.0
+    coefficients: tuple[float, ...] = (-4.0, 2.0, 1.0)
 
     def symbol(self, token: str) -> str:
         """The grammar's symbol for a lower-cased word or a punctuation mark."""
         if token == LINE_END:
             return LINE_END
         return self.symbols.get(token) or (
-            grammar.INSULT if token.startswith(self.stems) else grammar.WORD
+            grammar.INSULT if token[:-1].startswith(self.stems) else grammar.WORD
         )
 
     def matches(self) -> Column:
         """The summed weight, the number and the heaviest of the clauses that match in `text`."""
 
-        @F.arrow_udf(_MATCHES)
+        @F.arrow_udf(from_arrow_type(_MATCHES))
         def match(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             symbol = lru_cache(1 << 17)(self.symbol)
             weigh = lru_cache(1 << 14)(grammar.build_grammar().weigh)
             for texts in batches:
-                found = [list(_weighed_clauses(text.as_py(), symbol, weigh)) for text in texts]
-                columns = [
-                    pa.array([math.fsum(weight for weight, _ in clauses) for clauses in found]),
-                    pa.array(map(len, found), pa.int64()),
-                    pa.array([max(each)[1] if each else None for each in found], pa.string()),
-                ]
-                yield pa.StructArray.from_arrays(columns, ["evidence", "n_clauses", "worst_clause"])
+                yield pa.array([_match(text.as_py(), symbol, weigh) for text in texts], _MATCHES)
 
         return match(text_of())
 
@@ -112,33 +112,41 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000)
     insults, stems = _learn_insults(examples)
     promoted = [word for word in insults if SEED_SYMBOLS.get(word) in (None, grammar.SLIGHT)]
     model = ToxicityModel(SEED_SYMBOLS | dict.fromkeys(promoted, grammar.INSULT), tuple(stems))
-    seen = examples.select(model.matches()["evidence"], "toxic").toArrow()
-    intercept, slope = _calibrate(*(column.to_numpy() for column in seen.columns), model)
-    return replace(model, intercept=intercept, slope=slope)
+    seen = np.column_stack(examples.select(*_features(model.matches()), "toxic").toArrow().columns)
+    return replace(model, coefficients=_calibrate(seen[:, :-1], seen[:, -1], model.coefficients))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel = ToxicityModel()) -> DataFrame:
     """Add `score`, `evidence`, `n_clauses` and `worst_clause`, replacing columns of those names.
 
     `evidence` sums the weights of the `n_clauses` matching clauses in the whole text, and `score` is
-    the probability of a toxic label at that weight. `worst_clause` holds the words of the heaviest,
-    the last in alphabetical order on a tie. Each row stands alone. A null or empty text is scored
-    like any other without a match: no evidence, a null clause and the lowest score.
+    the probability of a toxic label at that weight and length. `worst_clause` holds the words of the
+    heaviest, the last in alphabetical order on a tie. Each row stands alone. A null or empty text is
+    scored like any other without a match: no evidence, a null clause and the lowest score.
     """
     matches = model.matches()
-    logit = model.intercept + model.slope * F.log1p(matches["evidence"])
+    logit = sum(factor * value for factor, value in zip(model.coefficients, _features(matches)))
     details = {name: matches[name] for name in ("evidence", "n_clauses", "worst_clause")}
     return docs.withColumns({"score": 1 / (1 + F.exp(-logit)), **details})
 
 
-def _weighed_clauses(
-    text: str, symbol: Callable[[str], str], weigh: Callable[[str], float]
-) -> Iterator[tuple[float, str]]:
-    """Weight and words of every clause that matches. A quotation ends with its line at the latest."""
+def _features(matches: Column) -> list[Column]:
+    evidence = matches["evidence"]
+    return [F.lit(1.0), F.log1p(evidence), F.log1p(100 * evidence / (matches["n_tokens"] + 1))]
+
+
+def _match(text: str, symbol: Callable[[str], str], weigh: Callable[[str], float]) -> tuple:
     tokens = _TOKEN.findall(text.lower().replace("’", "'"))
     symbols = "".join(map(symbol, tokens))
-    if not _HEAD.search(symbols):
-        return
+    clauses = list(_weighed_clauses(tokens, symbols, weigh)) if _HEAD.search(symbols) else []
+    evidence = math.fsum(weight for weight, _ in clauses)
+    return evidence, len(tokens), len(clauses), max(clauses)[1] if clauses else None
+
+
+def _weighed_clauses(
+    tokens: list[str], symbols: str, weigh: Callable[[str], float]
+) -> Iterator[tuple[float, str]]:
+    """Weight and words of each clause that matches. A quotation ends with its line at the latest."""
     quoted = False
     for clause in _CLAUSE.finditer(symbols):
         # Beyond their reach, further plain words change no state; dropping them helps the cache.
@@ -183,17 +191,19 @@ def _learn_insults(examples: DataFrame) -> tuple[list[str], list[str]]:
     ).first()
     if not (all_toxic and all_clean):
         return [], []
-    prefixes = F.array_distinct(F.array(*(F.substring("term", 1, n) for n in STEM_LENGTHS)))
+    documents = F.min("first").alias("first"), F.max("last").alias("last")
     stems = (
-        words.withColumn("term", F.explode(prefixes))
-        .groupBy("term")
+        words.withColumn("size", F.explode(F.lit(list(STEM_LENGTHS))))
+        .where(F.length("term") > F.col("size"))
+        .groupBy(F.left("term", "size").alias("stem"), F.left("term", F.col("size") + 1))
+        .agg(F.sum(clean).alias("clean_uses"), F.sum(toxic).alias("toxic_uses"), *documents)
+        .groupBy(F.col("stem").alias("term"))
         .agg(
             F.sum(clean).alias("clean_uses"),
-            # A stem has to convince without its most frequent word.
+            # It has to convince without its main branch, or a longer stem would be the real one.
             (F.sum(toxic) - F.max(toxic)).alias("toxic_uses"),
-            F.min("first").alias("first"),
-            F.max("last").alias("last"),
-            (F.count_if(toxic > 0) >= MIN_STEM_WORDS).alias("is_stem"),
+            *documents,
+            (F.count_if(toxic > 0) >= MIN_STEM_BRANCHES).alias("is_stem"),
         )
         .where("is_stem")
     )
@@ -218,15 +228,15 @@ def _learn_insults(examples: DataFrame) -> tuple[list[str], list[str]]:
     )
 
 
-def _calibrate(evidence: np.ndarray, toxic: np.ndarray, prior: ToxicityModel) -> list[float]:
-    """Logistic regression on log(1 + evidence) by damped Newton steps, drawn gently to `prior`."""
-    pull, centre = 0.1, np.array([prior.intercept, prior.slope])
-    features = np.column_stack([np.ones(len(evidence)), np.log1p(evidence)])
-    weights = np.zeros(2)
+def _calibrate(features: np.ndarray, toxic: np.ndarray, prior: tuple) -> tuple[float, ...]:
+    """Logistic regression by damped Newton steps, drawn gently to the `prior` coefficients."""
+    pull, weights = 0.3, np.zeros(len(prior))
     for _ in range(100):
         chance = (1 + np.tanh(features @ weights / 2)) / 2
-        gradient = features.T @ (chance - toxic) + pull * (weights - centre)
-        curvature = (features.T * chance * (1 - chance)) @ features + pull * np.eye(2)
+        gradient = features.T @ (chance - toxic) + pull * (weights - prior)
+        curvature = (features.T * chance * (1 - chance)) @ features + pull * np.eye(len(prior))
         step = np.linalg.solve(curvature, gradient)
         weights -= step / max(1, np.linalg.norm(step))
-    return weights.round(6).tolist()
+    # More evidence must never lower a score.
+    weights[1:] = np.maximum(weights[1:], 0)
+    return tuple(weights.round(6).tolist())
