@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm import arrays
-from tickloom.llm.words import plain_words, small_batches, text_of
+from tickloom.llm.words import Words, plain_words, small_batches, text_of
 
 # N-grams are told apart by this many bits of their hash. Key 0 counts all tokens.
 KEY_BITS = 56
@@ -45,9 +45,10 @@ def cross_entropy_difference(
     the first less the second: the lower, the more like the target.
 
     The models match in everything but their data. Both count every n-gram up to `order`, over one
-    vocabulary: all lower-cased words of the corpus and an end mark. Words get one extra count, and
-    each context `prior` counts from the next lower order. Background counts are scaled to the target's
-    size, so that smoothing bears equally on both. A document's own counts are left out for it.
+    vocabulary: the corpus's lower-cased words, its runs of punctuation, and an end mark. Words get
+    one extra count, and each context `prior` counts from the next lower order. Background counts are
+    scaled to the target's size, so that smoothing bears equally on both. A document's own counts are
+    left out for it; those of its copies are not, so remove duplicates first.
 
     Texts of any length are scored whole; a null or empty one is its end mark alone. Every row is
     counted and scored, also a repeated one or one without an id. Without target documents, all scores
@@ -76,11 +77,15 @@ def cross_entropy_difference(
     )
 
 
+def _words(texts: pa.Array) -> Words:
+    return plain_words(texts, punctuation=True)
+
+
 def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The word hashes of each batch, and its size in a row of its own."""
     schema = pa.schema({"word": pa.int64(), "size": pa.int64()})
     for batch in batches:
-        hashes = [plain_words(part["text"]).hashes() for part in small_batches([batch])]
+        hashes = [_words(part["text"]).hashes() for part in small_batches([batch])]
         words = pa.chunked_array(hashes, pa.uint64()).unique().view(pa.int64())
         yield pa.record_batch([words, pa.nulls(len(words), pa.int64())], schema)
         yield pa.record_batch([[None], [batch.nbytes]], schema)
@@ -92,7 +97,7 @@ class _Block:
     def __init__(self, rows: pa.Table, order: int):
         docs = rows.filter(rows["text"].is_valid())
         target_ids = rows["doc_id"].filter(rows["text"].is_null()).combine_chunks()
-        words = plain_words(docs["text"].combine_chunks())
+        words = _words(docs["text"].combine_chunks())
         tokens = np.insert(words.hashes(), words.offsets[1:], _END_OF_TEXT)
         self.doc_ids, self.sizes = docs["doc_id"], np.diff(words.offsets) + 1
         self.offsets = arrays.offsets_of(self.sizes)

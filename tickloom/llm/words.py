@@ -88,26 +88,17 @@ class Words:
         return pa.LargeStringArray.from_buffers(len(lengths), *map(pa.py_buffer, buffers))
 
 
-def is_space(data: np.ndarray) -> np.ndarray:
-    """Which bytes are ASCII white space."""
-    return (data == ord(" ")) | _between(data, "\t", "\r")
-
-
-def is_ascii_letter(data: np.ndarray) -> np.ndarray:
-    """Which bytes are A to Z in either case."""
-    return _between(data | 0x20, "a", "z")
-
-
 def spaced_words(texts: pa.Array) -> Words:
     """Whatever stands between ASCII white space, with A to Z lower-cased."""
     data, text_offsets = utf8_bytes(pc.ascii_lower(texts))
-    return Words.cut(data, text_offsets, ~is_space(data))
+    return Words.cut(data, text_offsets, ~_is_space(data))
 
 
-def plain_words(texts: pa.Array, digits: bool = True) -> Words:
-    """Lower-cased runs of letters, marks and, if wanted, digits in any script.
+def plain_words(texts: pa.Array, digits: bool = True, punctuation: bool = False) -> Words:
+    """Lower-cased runs of letters, marks and, if wanted, `digits` in any script.
 
-    Chinese and Japanese characters are one word each.
+    Chinese and Japanese characters are one word each. With `punctuation`, so is every run of other
+    characters than these and ASCII white space.
     """
     data, text_offsets = utf8_bytes(pc.utf8_lower(texts))
     inside = _between(data, "a", "z") | (data >= 0x80)
@@ -123,8 +114,14 @@ def plain_words(texts: pa.Array, digits: bool = True) -> Words:
     other = np.array([unicodedata.category(c)[0] not in kinds for c in characters], bool)[codes]
     alone = np.array([unicodedata.name(c, "").startswith(_UNSPACED) for c in characters], bool)
     inside[ranges(leads[other], widths[other])] = False
-    alone = alone[codes]
-    return Words.cut(data, text_offsets, inside, leads[alone], (leads + widths)[alone])
+    breaks = [leads[alone[codes]], (leads + widths)[alone[codes]]]
+    if punctuation:
+        inside, breaks = ~_is_space(data), [*breaks, np.flatnonzero(np.diff(inside)) + 1]
+    return Words.cut(data, text_offsets, inside, *breaks)
+
+
+def _is_space(data: np.ndarray) -> np.ndarray:
+    return (data == ord(" ")) | _between(data, "\t", "\r")
 
 
 def _between(data: np.ndarray, low: str, high: str) -> np.ndarray:
