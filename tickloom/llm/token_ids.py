@@ -62,6 +62,8 @@ class Encoder:
 
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer = tokenizer
+        added = tokenizer.get_added_tokens_decoder().values()
+        self._added_tokens = [token.content.encode().lower() for token in added]
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._forget()
@@ -80,6 +82,9 @@ class Encoder:
         if len(self._hashes) > MAX_REMEMBERED_WORDS:
             self._forget()
         words = spaced_words(texts)
+        if any(token in words.data.tobytes() for token in self._added_tokens):
+            # These are recognised before the tokenizer lower-cases, so their case matters.
+            words = spaced_words(texts, lower=False)
         hashes = words.hashes()
         codes, examples = arrays.factorize(hashes)
         order = np.argsort(hashes[examples])

@@ -88,9 +88,9 @@ class Words:
         return pa.LargeStringArray.from_buffers(len(lengths), *map(pa.py_buffer, buffers))
 
 
-def spaced_words(texts: pa.Array) -> Words:
-    """Whatever stands between ASCII white space, with A to Z lower-cased."""
-    data, text_offsets = utf8_bytes(pc.ascii_lower(texts))
+def spaced_words(texts: pa.Array, lower: bool = True) -> Words:
+    """Whatever stands between ASCII white space, by default with A to Z lower-cased."""
+    data, text_offsets = utf8_bytes(pc.ascii_lower(texts) if lower else texts)
     return Words.cut(data, text_offsets, ~_is_space(data))
 
 
