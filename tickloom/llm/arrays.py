@@ -59,8 +59,8 @@ def ngram_hashes(hashes: np.ndarray, offsets: np.ndarray, order: int) -> Iterato
     """Hashes of the 1-grams, 2-grams and so on that end at each position. Runs are padded."""
     grams = hashes
     yield grams
-    for _ in range(order - 1):
-        grams = mix(previous(grams, offsets, 1) * GOLDEN + hashes)
+    for padding in range(1, order):
+        grams = mix(previous(grams, offsets, padding) * GOLDEN + hashes)
         yield grams
 
 
