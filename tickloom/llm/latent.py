@@ -17,6 +17,8 @@ N_TERMS = 1 << 19
 
 _PART_VALUES = 1 << 13
 _CACHED_ROWS = 32
+# What each further occurrence of a term adds to the square root of its count.
+_ROOT_STEPS = np.diff(np.sqrt(np.arange(PASSAGE_WORDS + 1, dtype=np.float32)))
 
 
 @dataclass(frozen=True)
@@ -101,7 +103,8 @@ class TfIdf:
     """Turns passages into unit TF-IDF vectors, of which it keeps the columns of chosen terms.
 
     The other terms still count towards a vector's length, so cosines with texts that are made of
-    the chosen terms stay what they are.
+    the chosen terms stay what they are. A term's frequency is the square root of its count, so that
+    a much repeated word does not drown its neighbours.
     """
 
     idf: np.ndarray
@@ -118,11 +121,10 @@ class TfIdf:
     def vectors(self, passages: Passages) -> SparseRows:
         terms = passages.terms()
         weights, columns = self.idf.take(terms), self.column_of_term.take(terms)
-        # The k-th repeat of a term adds 2k + 1 to the square of its frequency.
         places = np.arange(PASSAGE_WORDS, dtype=np.int8)
         repeats = places - np.maximum.accumulate((terms != np.roll(terms, 1, 1)) * places, axis=1)
-        lengths = np.sqrt(np.einsum("ij,ij->i", weights * (2 * repeats + 1), weights))
-        return SparseRows(columns, weights * (columns >= 0) / lengths[:, None])
+        weights /= np.sqrt(np.einsum("ij,ij->i", weights, weights))[:, None]
+        return SparseRows(columns, weights * _ROOT_STEPS.take(repeats) * (columns >= 0))
 
 
 def inverse_frequencies(docs: DataFrame) -> tuple[np.ndarray, float]:
@@ -183,8 +185,9 @@ def sum_over_texts(
 
     schema = "part long, values binary"
     partial = docs.select("text").mapInArrow(accumulate, schema)
-    parts = partial.groupBy("part").applyInArrow(merge, schema).toArrow().sort_by("part")
-    return np.frombuffer(b"".join(parts["values"].to_pylist()))[: np.prod(shape)].reshape(shape)
+    parts = sorted(partial.groupBy("part").applyInArrow(merge, schema).collect())
+    totals = np.frombuffer(b"".join(values for _, values in parts))
+    return totals[: np.prod(shape)].reshape(shape) if parts else np.zeros(shape)
 
 
 def _corpus_gram_times(docs: DataFrame, space: TfIdf, probe: np.ndarray) -> np.ndarray:
