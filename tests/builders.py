@@ -82,3 +82,12 @@ def minute_bar(
 def files_in(folder: Path | str) -> dict[Path, int]:
     """Every data file below `folder` with its time of last change."""
     return {file: file.stat().st_mtime_ns for file in Path(folder).rglob("part-*")}
+
+
+def spoil_files_without(folder: Path, **values: object) -> int:
+    """Make the data files that have no row with these values unreadable, and count them."""
+    wanted = [(name, "=", value) for name, value in values.items()]
+    others = [file for file in files_in(folder) if not len(pq.read_table(file, filters=wanted))]
+    for file in others:
+        file.write_bytes(b"made-up damage")
+    return len(others)

@@ -7,8 +7,9 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.awkward_tables import awkward_tables
-from tests.builders import basket, frame, land, minute_bar, tuples
+from tests.builders import basket, frame, land, minute_bar, spoil_files_without, tuples
 from tests.compare import assert_same_rows, run_sql
+from tickloom import workspace
 from tickloom.sources.tables import Landing
 from tickloom.streaming.catalog import STREAMS
 from tickloom.streaming.daily import SmoothedCloseStream
@@ -43,19 +44,17 @@ def crash_after(job, method):
 
 
 @pytest.fixture(scope="module")
-def outcomes(spark, start_all, awkward_dir, tmp_path_factory):
+def outcomes(spark, start_all, tmp_path_factory):
     root = tmp_path_factory.mktemp("streams")
 
     def replay(name):
         kind, tables, data = STREAMS[name], awkward_tables(), root / name / "data"
         rows = tables.pop(kind.source)
-        landing, options = Landing(spark, land(data, **tables)), {}
-        if kind is SwitchDecisionStream:
-            options = {"roster": Landing(spark, awkward_dir).table(kind.source)}
+        landing = Landing(spark, land(data, **tables))
 
         def restarted():
-            job = kind(landing, str(root / name / "store"), files_per_batch=1, **options)
-            job.max_folders = 3
+            job = kind(landing, str(root / name / "store"), files_per_batch=1)
+            job.parts_per_merge = 3
             return job
 
         land(data, **{kind.source: rows[0::3]})
@@ -117,6 +116,40 @@ def test_an_ensemble_that_is_not_on_the_roster_is_decided_too(spark, awkward_dir
     assert_same_rows(decisions.drop("anchors"), run_sql("stream_switch_decisions", awkward_dir))
 
 
+def test_a_strategy_that_reports_late_has_its_ensemble_decided_again(spark, tmp_path):
+    def points(strategies, steps):
+        day = date(2026, 1, 5)
+        return [(1, kind, step, day, 100.0 + kind * step) for kind in strategies for step in steps]
+
+    def restarted():
+        return SwitchDecisionStream(Landing(spark, tmp_path / "data"), str(tmp_path / "store"))
+
+    data = land(tmp_path / "data", candidate_curves=points([0, 1], range(13)))
+    assert tuples(restarted().catch_up(), "step", "strategy") == [(10, 1)]
+    land(tmp_path / "data", candidate_curves=points([2], range(30)) + points([0, 1], range(13, 30)))
+    decisions = restarted().catch_up().drop("anchors")
+    assert tuples(decisions, "step", "strategy") == [(10, 2), (14, 2), (21, 2), (28, 2)]
+    assert_same_rows(decisions, run_sql("stream_switch_decisions", data))
+
+
+def test_a_late_row_opens_only_its_own_minutes_and_leaves_no_scratch(spark, tmp_path, monkeypatch):
+    baskets, days = range(1, 21), ("2026-01-05", "2026-02-05")
+    data = land(
+        tmp_path / "data",
+        baskets=[basket(number) for number in baskets],
+        basket_members=[(number, "A") for number in baskets],
+        minute_bars=[minute_bar("A", f"{day} 10:00", 10.0, b) for b in baskets for day in days],
+    )
+    monkeypatch.setattr(workspace, "shared_root", lambda _: str(tmp_path / "scratch"))
+    job = ValueBarStream(Landing(spark, data), str(tmp_path / "store"), threshold=1500)
+    job.catch_up()
+    stored = tmp_path / "store" / "session_minutes"
+    assert spoil_files_without(stored, basket_id=7, timestamp=datetime(2026, 2, 5, 10)) > 10
+    land(tmp_path / "data", minute_bars=[minute_bar("A", "2026-02-05 10:01", 5.0, 7)])
+    assert tuples(job.catch_up().where("basket_id = 7"), "bar_id", "volume") == [(0, 100), (1, 200)]
+    assert not list((tmp_path / "scratch").iterdir())
+
+
 def test_a_late_minute_moves_later_bars_and_leaves_no_stale_one(spark, tmp_path):
     data = land(tmp_path / "data", baskets=[basket(1)], basket_members=[(1, "A")])
     job = ValueBarStream(Landing(spark, data), str(tmp_path / "store"), threshold=1500)

@@ -1,8 +1,15 @@
 """The few file operations that DataFrames do not offer, on any file system Spark can reach."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
+def literal_pattern(path: str) -> str:
+    """A pattern that matches only this path, whatever characters it holds."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 class Folder:
     """A folder on the cluster's storage, such as HDFS, an object store or a shared mount."""
 
@@ -17,6 +24,14 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
 
+    def location(self) -> str:
+        """The absolute path with the scheme of its file system."""
+        return self._fs.makeQualified(self._path).toString()
+
+    def has_matches(self) -> bool:
+        """Whether the path, read as a pattern, matches anything."""
+        return bool(self._fs.globStatus(self._path))
+
     def create_temporary(self) -> None:
         """Create the folder, which must be new, and have it removed when the application ends."""
         if self._fs.exists(self._path):
@@ -24,6 +39,11 @@ class Folder:
         self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)
 
+    def remove(self) -> None:
+        """Delete the folder with all in it. This is only for folders that the caller made."""
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._fs.open(self._new_path(self._path, name))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tickloom.config import DAILY_FIELDS
 from tickloom.operators.daily import DAILY_KEY, clean_measures
+from tickloom.sources.layout import Layout
 from tickloom.sources.store import Store, Table
 
 DAILY_BARS = Table(
@@ -12,7 +13,7 @@ DAILY_BARS = Table(
     DAILY_KEY,
     """tic string, date date, open double, high double, low double, close double, volume double,
     fetched_at timestamp_ntz, first_fetched_at timestamp_ntz""",
-    sorted_by="date",
+    Layout(bucket="tic", sorted_by="date"),
 )
 
 

@@ -1,10 +1,10 @@
 """Parquet tables that can be updated in part, and whose updates appear all at once.
 
-Files are only ever added. An update writes new rows, and the keys whose older rows it retires, to
-new folders, and then publishes a small manifest that lists the folders in use. A job that stops
-before that leaves the previous state readable. One writer at a time is assumed.
+No file is ever changed. An update writes new rows, and the keys whose older rows it retires, as new
+parts, and then publishes a small manifest that lists the parts in use. A job that stops before that
+leaves the previous state readable. One writer at a time is assumed.
 
-    <root>/<table>/part=<sequence>-<id>/*.parquet
+    <root>/<table>/part=<sequence>-<id>/[period=<n>/][bucket=<n>/]*.parquet
     <root>/_manifests/<version>.json
 """
 
@@ -13,32 +13,27 @@ import uuid
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickloom.errors import DataError
 from tickloom.filesystem import Folder
 from tickloom.operators.skew import lookup_join
+from tickloom.sources.layout import Layout
 
+FORMAT = 2
+# A reader may go on using a state for this many commits.
+KEPT_VERSIONS = 10
 
-class Table(NamedTuple):
-    """A stored table. Rows that are equal in `key`, which is never null, are replaced together.
 
-    Each file is sorted by the key column `sorted_by`, so that a scan for some of its values skips
-    the other row groups and pages.
-    """
+class Table(NamedTuple):
+    """A stored table. Rows that are equal in `key`, which is never null, are replaced together."""
 
     name: str
     key: tuple[str, ...]
     schema: str
-    sorted_by: str | None = None
-
-
-def value_span(df: DataFrame, column: str) -> tuple[Column, Column]:
-    """A column's least and greatest value as constants that a scan can use; null without rows."""
-    least, greatest = df.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
-    data_type = df.schema[column].dataType
-    return F.lit(least).cast(data_type), F.lit(greatest).cast(data_type)
+    layout: Layout = Layout()
 
 
 class Store:
@@ -48,9 +43,11 @@ class Store:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self._manifests = Folder(spark, f"{self.root}/_manifests")
-        self._state = {"version": 0, "sequence": 0, "tables": {}, "notes": {}}
-        if published := [name for name in self._manifests.names() if name.endswith(".json")]:
-            self._state = json.loads(self._manifests.read_text(published[-1]))
+        self._own_parts: set[str] = set()
+        blank = {"format": FORMAT, "version": 0, "sequence": 0, "tables": {}, "notes": {}}
+        self._state = next(self._latest_states(1), blank)
+        if self._state.get("format") != FORMAT:
+            raise DataError(f"the store in {self.root} has an older layout; fill a new one")
 
     @property
     def version(self) -> int:
@@ -63,62 +60,64 @@ class Store:
         return self._state["notes"]
 
     def has(self, table: Table) -> bool:
-        """Whether the table has ever been written."""
+        """Whether any row has been written to the table."""
         return bool(self._parts(table, "rows"))
 
-    def read(self, table: Table) -> DataFrame:
-        """The table as it is now. Later changes do not affect the result."""
-        return self._live_rows(table, self._parts(table, "rows"))
+    def read(self, table: Table, where: Column | None = None) -> DataFrame:
+        """The table as it is now. Later changes do not affect the result.
+
+        `where` may test key and layout columns. It prunes the retired keys as well as the rows.
+        """
+        return self._live_rows(table, "", where)
 
     def lookup(self, table: Table, rows: DataFrame, on: Sequence[str] = ()) -> DataFrame:
         """The stored rows that agree with one of `rows` in the columns `on`, by default the key.
 
-        If the table is sorted by one of those, only the span that `rows` cover is read.
+        Only those folders and spans are read in which the layout can hold such rows.
         """
-        stored, on = self.read(table), list(on or table.key)
         if not self.has(table):
-            return stored
-        if table.sorted_by in on:
-            least, greatest = value_span(rows, table.sorted_by)
-            stored = stored.where(F.col(table.sorted_by).between(least, greatest))
-        elif rows.isEmpty():
-            return stored.limit(0)
+            return self.read(table)
+        on = list(on or table.key)
+        stored = self.read(table, table.layout.within(on).around(rows))
         wanted = rows.select(*on).distinct()
         return lookup_join(stored, wanted, on, "left_semi").select(*stored.columns)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows, and return them as stored."""
-        part = self._write(table, rows.to(StructType.fromDDL(table.schema)))
-        self._parts(table, "rows").append(part)
-        return self._scan(table, [part]).drop("part")
+        part, schema = self._next_part(), StructType.fromDDL(table.schema)
+        self._write(table, "rows", part, rows.to(schema))
+        return self._scan(table, "rows", part).select(*schema.names)
 
     def retire(self, table: Table, keys: DataFrame) -> None:
         """Hide all rows written so far that have one of these keys."""
-        if self.has(table):
-            part = self._write(table, keys.select(*table.key).distinct())
-            self._parts(table, "retired").append(part)
+        self._retire(table, self._next_part(), keys)
 
     def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows in place of all older rows with their keys, and return them as stored."""
+        was_written, before = self.has(table), self._next_part()
         stored = self.append(table, rows)
-        *older, newest = self._parts(table, "rows")
-        if older:
-            self._parts(table, "retired").append(newest)
+        if was_written:
+            self._retire(table, before, stored)
         return stored
 
     def compact(self) -> None:
-        """Rewrite every table that has been updated as one folder, so that reads need no join."""
-        for table, entry in self._tables_with_more_folders_than(1):
-            entry.update(rows=[self._write(table, self.read(table))], retired=[])
-
-    def fold_updates(self, max_folders: int) -> None:
-        """Merge the updates of tables that have grown many folders, leaving their bulk in place."""
-        for table, entry in self._tables_with_more_folders_than(max_folders):
-            bulk, *updates = entry["rows"]
-            rows = self._live_rows(table, updates)
-            keys = self._scan(table, entry["retired"]).select(*table.key).distinct()
-            retired = [self._write(table, keys)] if entry["retired"] else []
-            entry.update(rows=[bulk, self._write(table, rows)], retired=retired)
+        """Rewrite every table that has been updated as one part, so that reads need no join."""
+        for table, sizes in self._part_sizes():
+            if len(sizes) > 1:
+                self._merge_from(table, "")
+
+    def fold_updates(self, min_parts: int) -> None:
+        """Merge each table's newest parts, if `min_parts` or more of them have none that dominates.
+
+        A rewritten row then lands in a part at least twice as large, so that n rows cause about
+        n log n writes however small the batches are.
+        """
+        for table, sizes in self._part_sizes():
+            counts = list(sizes.values())
+            for place, part in enumerate(list(sizes)[: max(len(sizes) - min_parts + 1, 0)]):
+                if 2 * max(counts[place:]) <= sum(counts[place:]):
+                    self._merge_from(table, part)
+                    break
 
     def commit(self) -> None:
         """Publish all changes together. Fails if another writer has committed in the meantime."""
@@ -127,35 +126,90 @@ class Store:
         self._manifests.publish_text(name, draft, json.dumps(state))
         self._state = state
 
-    def _parts(self, table: Table, kind: str) -> list[str]:
-        unwritten = {**table._asdict(), "rows": [], "retired": []}
+    def remove_own_unused_parts(self, kept_versions: int = KEPT_VERSIONS) -> None:
+        """Delete the parts that this object wrote and that no kept version lists any more."""
+        for path in self._own_parts - self._listed_parts(kept_versions):
+            Folder(self.spark, path).remove()
+            self._own_parts.remove(path)
+
+    def unused_parts(self, kept_versions: int = KEPT_VERSIONS) -> list[str]:
+        """The folders, also of earlier runs, that no kept version lists. They may be deleted."""
+        tables = (f"{self.root}/{name}" for name in self._state["tables"])
+        found = {f"{base}/{name}" for base in tables for name in Folder(self.spark, base).names()}
+        unlisted = found - self._listed_parts(kept_versions)
+        return sorted(path for path in unlisted if path.rpartition("/")[2].startswith("part="))
+
+    def _latest_states(self, count: int) -> Iterator[dict]:
+        published = [name for name in self._manifests.names() if name.endswith(".json")]
+        return (json.loads(self._manifests.read_text(name)) for name in published[::-1][:count])
+
+    def _listed_parts(self, kept_versions: int) -> set[str]:
+        return {
+            f"{self.root}/{name}/part={part}"
+            for state in (self._state, *self._latest_states(max(kept_versions, 1)))
+            for name, entry in state["tables"].items()
+            for part in (*entry["rows"], *entry["retired"])
+        }
+
+    def _parts(self, table: Table, kind: str) -> dict[str, int]:
+        """The parts of `rows` or of `retired` keys, with their numbers of rows."""
+        unwritten = {**table._asdict(), "rows": {}, "retired": {}}
         return self._state["tables"].setdefault(table.name, unwritten)[kind]
 
-    def _tables_with_more_folders_than(self, count: int) -> Iterator[tuple[Table, dict]]:
+    def _part_sizes(self) -> Iterator[tuple[Table, dict[str, int]]]:
         for name, entry in self._state["tables"].items():
-            if len({*entry["rows"], *entry["retired"]}) > count:
-                key, sorted_by = tuple(entry["key"]), entry.get("sorted_by")
-                yield Table(name, key, entry["schema"], sorted_by), entry
-
-    def _live_rows(self, table: Table, parts: list[str]) -> DataFrame:
-        rows = self._scan(table, parts)
-        if retiring := self._parts(table, "retired"):
-            keys = self._scan(table, retiring).groupBy(*table.key).agg(F.max("part").alias("since"))
-            is_live = F.col("since").isNull() | (F.col("part") >= F.col("since"))
-            rows = lookup_join(rows, keys, table.key, "left").where(is_live).select(rows.columns)
-        return rows.drop("part")
-
-    def _write(self, table: Table, rows: DataFrame) -> str:
+            table = Table(name, tuple(entry["key"]), entry["schema"], Layout(*entry["layout"]))
+            yield table, dict(sorted((entry["rows"] | entry["retired"]).items()))
+
+    def _next_part(self) -> str:
         self._state["sequence"] += 1
-        part = f"{self._state['sequence']:012d}-{uuid.uuid4().hex[:12]}"
-        if table.sorted_by:
-            rows = rows.sortWithinPartitions(table.sorted_by)
-        rows.write.parquet(f"{self.root}/{table.name}/part={part}")
-        return part
-
-    def _scan(self, table: Table, parts: list[str]) -> DataFrame:
-        schema, base = f"{table.schema}, part string", f"{self.root}/{table.name}"
-        if not parts:
-            return self.spark.createDataFrame([], schema).limit(0)
-        reader = self.spark.read.schema(schema).option("basePath", base)
-        return reader.parquet(*(f"{base}/part={part}" for part in parts))
+        return f"{self._state['sequence']:012d}-{uuid.uuid4().hex[:12]}"
+
+    def _retire(self, table: Table, part: str, keys: DataFrame) -> None:
+        """Record those of `keys` that older parts hold. New keys leave reads nothing to join."""
+        if self.has(table):
+            near = table.layout.around(keys) & (F.col("part") < part)
+            older = self._scan(table, "rows").where(near).select(*table.key).distinct()
+            held = older.join(keys.select(*table.key).distinct(), list(table.key), "left_semi")
+            self._write(table, "retired", part, held)
+
+    def _merge_from(self, table: Table, first: str) -> None:
+        rows, retired = self._live_rows(table, first), self._scan(table, "retired", first)
+        retires_any = any(part >= first for part in self._parts(table, "retired"))
+        for parts in (self._parts(table, "rows"), self._parts(table, "retired")):
+            for part in [part for part in parts if part >= first]:
+                del parts[part]
+        if retires_any:
+            self.retire(table, retired)
+        self.append(table, rows if table.layout.folders() else rows.hint("rebalance"))
+
+    def _live_rows(self, table: Table, first: str, where: Column | None = None) -> DataFrame:
+        where = F.lit(True) if where is None else where
+        rows = self._scan(table, "rows", first).where(where)
+        if self._parts(table, "retired"):
+            retired = self._scan(table, "retired", first).where(where)
+            keys = retired.groupBy(*table.key).agg(F.max("part").alias("since"))
+            is_live = F.col("since").isNull() | (F.col("part") > F.col("since"))
+            rows = lookup_join(rows, keys, table.key, "left").where(is_live)
+        return rows.select(*StructType.fromDDL(table.schema).names)
+
+    def _write(self, table: Table, kind: str, part: str, rows: DataFrame) -> None:
+        path, written = f"{self.root}/{table.name}/part={part}", Observation()
+        if folders := table.layout.folders():
+            # Rebalancing gathers a small folder in one file, and splits a large one among tasks.
+            rows = rows.withColumns(folders).hint("rebalance", *folders)
+        rows = rows.observe(written, F.count("*").alias("n_rows"))
+        if table.layout.sorted_by:
+            rows = rows.sortWithinPartitions(*folders, table.layout.sorted_by)
+        rows.write.partitionBy(*folders).parquet(path)
+        self._own_parts.add(path)
+        if n_rows := written.get["n_rows"]:
+            self._parts(table, kind)[part] = n_rows
+
+    def _scan(self, table: Table, kind: str, first: str = "") -> DataFrame:
+        """The parts of one kind from `first` on, with the columns that name their folders."""
+        folders = "".join(f", {name} bigint" for name in table.layout.folders())
+        schema, base = f"{table.schema}, part string{folders}", f"{self.root}/{table.name}"
+        if paths := [f"{base}/part={part}" for part in self._parts(table, kind) if part >= first]:
+            return self.spark.read.schema(schema).option("basePath", base).parquet(*paths)
+        return self.spark.createDataFrame([], schema).limit(0)

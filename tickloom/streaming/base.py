@@ -8,18 +8,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.sources.store import Store, Table
 from tickloom.sources.tables import Landing
+from tickloom.workspace import scratch_scope
 
 
 class TableStream(ABC):
     """Reads the landed table `source` as a stream and maintains the stored table `result`.
 
-    `folder` is a `Store` that also holds the checkpoint. Pass the same one again to resume.
+    `folder` is a `Store` that also holds the checkpoint. Pass the same one again to resume. All
+    that a job remembers is in that store, as Spark's own state could never forget under unbounded
+    delays.
     """
 
     source: str
     result: Table
-    # Every batch adds folders that all later reads must list, so they are merged now and then.
-    max_folders = 32
+    # Every batch adds parts that all later reads must list, so this many similar ones are merged.
+    parts_per_merge = 8
 
     def __init__(self, landing: Landing, folder: str, files_per_batch: int | None = None):
         self.landing = landing
@@ -30,10 +33,6 @@ class TableStream(ABC):
         """The job and every setting that shapes its result. A folder serves only one of these."""
         return self.result.name
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """Streaming transformations. Of an aggregate, a batch holds the groups that changed."""
-        return stream
-
     @abstractmethod
     def update(self, store: Store, batch: DataFrame) -> None:
         """Stage the changes that one batch causes."""
@@ -43,10 +42,9 @@ class TableStream(ABC):
         store = self.store()
         if (owner := store.notes.get("job", self.describe())) != self.describe():
             raise ValueError(f"{self.folder} belongs to the stream of {owner}")
-        stream = self.prepare(self.landing.stream(self.source, self.files_per_batch))
         return (
-            stream.writeStream.outputMode("update")
-            .foreachBatch(partial(self.commit_batch, store))
+            self.landing.stream(self.source, self.files_per_batch)
+            .writeStream.foreachBatch(partial(self.commit_batch, store))
             .option("checkpointLocation", f"{self.folder}/_checkpoint")
             .trigger(**trigger)
             .start()
@@ -68,10 +66,10 @@ class TableStream(ABC):
     def commit_batch(self, store: Store, batch: DataFrame, batch_id: int) -> None:
         """Apply a batch exactly once, by committing its number along with its changes."""
         if store.notes.get("batch_id") == batch_id:
-            # Committed just before a stop. Spark still has to run it to rebuild its own state.
-            batch.write.format("noop").mode("append").save()
             return
-        self.update(store, batch)
-        store.fold_updates(self.max_folders)
+        with scratch_scope():
+            self.update(store, batch)
+        store.fold_updates(self.parts_per_merge)
         store.notes.update(job=self.describe(), batch_id=batch_id)
         store.commit()
+        store.remove_own_unused_parts()

@@ -8,7 +8,8 @@ from tickloom.functions.numeric import MONEY, traded_value
 from tickloom.operators.bar_cuts import assign_bar_ids, basket_dollar_volume
 from tickloom.operators.bars import BAR, bar_spans, sparse_bars
 from tickloom.operators.minutes import MINUTE_KEY, regular_hours
-from tickloom.sources.store import Store, Table, value_span
+from tickloom.sources.layout import Layout
+from tickloom.sources.store import Store, Table
 from tickloom.sources.tables import Landing
 from tickloom.streaming.base import TableStream
 from tickloom.workspace import materialize
@@ -16,25 +17,35 @@ from tickloom.workspace import materialize
 LIVE_THRESHOLD = 10_000_000
 SHORTEST_GAP = 15
 
+BY_MINUTE = Layout(period="timestamp", bucket="basket_id", sorted_by="timestamp")
+BY_DATE = Layout(period="date", sorted_by="date")
+BY_BASKET = Layout(sorted_by="basket_id")
+
 SESSION_MINUTES = Table(
     "session_minutes",
     MINUTE_KEY,
     """basket_id bigint, timestamp timestamp_ntz, tic string, open double, high double, low double,
     close double, volume double, trade_count bigint, vwap double, fetched_at timestamp_ntz""",
-    sorted_by="timestamp",
+    BY_MINUTE,
 )
 # Where each live bar starts, and what its basket had traded until then.
 BAR_STARTS = Table(
-    "bar_starts", BAR, f"basket_id bigint, bar_id bigint, start_time timestamp_ntz, carried {MONEY}"
+    "bar_starts",
+    BAR,
+    f"basket_id bigint, bar_id bigint, start_time timestamp_ntz, carried {MONEY}",
+    BY_BASKET,
+)
+# One bit for each minute of a ticker's session, set if the minute has a row.
+SEEN_MINUTES = Table(
+    "seen_minutes",
+    ("basket_id", "symbol", "date"),
+    "basket_id bigint, symbol string, date date, words array<bigint>",
+    BY_DATE,
 )
 
 
 class SessionMinuteStream(TableStream):
-    """The clean session minutes. The earliest fetch wins, even if it arrives after a later one.
-
-    The stored table itself remembers what has been seen, as there are far too many minutes for a
-    state store that never forgets.
-    """
+    """The clean session minutes. The earliest fetch wins, even if it arrives after a later one."""
 
     source = "minute_bars"
     result = SESSION_MINUTES
@@ -66,6 +77,7 @@ class BasketValueStream(SessionMinuteStream):
         ("basket_id", "timestamp"),
         """basket_id bigint, timestamp timestamp_ntz, n_tickers bigint, traded_value double,
         top_tic string""",
+        BY_MINUTE._replace(bucket=None),
     )
 
     def update(self, store: Store, batch: DataFrame) -> None:
@@ -93,6 +105,7 @@ class ValueBarStream(SessionMinuteStream):
         """basket_id bigint, bar_id bigint, tic string, start_time timestamp_ntz,
         end_time timestamp_ntz, open double, high double, low double, close double,
         volume double""",
+        BY_BASKET,
     )
 
     def __init__(
@@ -111,15 +124,11 @@ class ValueBarStream(SessionMinuteStream):
         return f"{self.result.name} with threshold {self.threshold}"
 
     def update(self, store: Store, batch: DataFrame) -> None:
-        starts = store.read(BAR_STARTS)
-        restarts = materialize(self._restart_points(self.merge_minutes(store, batch), starts))
-        earliest, _ = value_span(restarts, "restart_time")
-        tail = (
-            store.read(SESSION_MINUTES)
-            .where(F.col("timestamp") >= earliest)
-            .join(restarts, "basket_id")
-            .where(F.col("timestamp") >= F.col("restart_time"))
-        )
+        is_first_batch = not store.has(SESSION_MINUTES)
+        changed = self.merge_minutes(store, batch)
+        starts = store.lookup(BAR_STARTS, changed, ["basket_id"])
+        restarts = materialize(self._restart_points(changed, starts))
+        tail = changed if is_first_batch else materialize(self.minutes_from(store, restarts))
         offsets = restarts.select("basket_id", "carried", F.lit(self.threshold).alias("threshold"))
         bar_ids = materialize(assign_bar_ids(basket_dollar_volume(tail).join(offsets, "basket_id")))
 
@@ -137,6 +146,14 @@ class ValueBarStream(SessionMinuteStream):
             ),
         )
 
+    @staticmethod
+    def minutes_from(store: Store, restarts: DataFrame) -> DataFrame:
+        """The stored minutes of each basket from its `restart_time` on."""
+        onward = BY_MINUTE.onward(restarts.withColumnRenamed("restart_time", "timestamp"))
+        stored = store.read(SESSION_MINUTES, onward)
+        is_after = F.col("timestamp") >= F.col("restart_time")
+        return stored.join(restarts, "basket_id").where(is_after).select(*stored.columns)
+
     @staticmethod
     def _restart_points(changed: DataFrame, starts: DataFrame) -> DataFrame:
         """Per changed basket, the minute to cut from and the value traded before it."""
@@ -149,17 +166,15 @@ class ValueBarStream(SessionMinuteStream):
 
 
 class FeedGapStream(TableStream):
-    """Silences within a ticker's session, which alignment would hide behind repeated prices.
-
-    The state is one bit for each minute of a ticker's session, which takes seven 64-bit words.
-    """
+    """Silences within a ticker's session, which alignment would hide behind repeated prices."""
 
     source = "minute_bars"
     result = Table(
         "feed_gaps",
-        ("basket_id", "symbol", "date"),
+        SEEN_MINUTES.key,
         """basket_id bigint, symbol string, date date, last_seen timestamp_ntz,
         next_seen timestamp_ntz, n_missing bigint""",
+        BY_DATE,
     )
 
     def __init__(
@@ -175,25 +190,31 @@ class FeedGapStream(TableStream):
     def describe(self) -> str:
         return f"{self.result.name} from {self.shortest_gap} minutes"
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
+    def _mark_seen(self, store: Store, batch: DataFrame) -> DataFrame:
+        """Stage the bits of the sessions that the batch has rows in, and return them."""
         session = self.landing.session
-        minute = minute_of_session("timestamp", session).cast("int")
+        numbers = range((session.n_minutes + 63) // 64)
         word, bit = F.shiftright("minute", 6), F.expr("shiftleft(1L, minute % 64)")
-        n_words = (session.n_minutes + 63) // 64
-        words = (F.bit_or(F.when(word == number, bit).otherwise(0)) for number in range(n_words))
-        return (
-            regular_hours(stream, session)
-            .withColumn("minute", minute)
+        words = F.array(*(F.bit_or(F.when(word == n, bit).otherwise(0)) for n in numbers))
+        arrived = materialize(
+            regular_hours(batch, session)
+            .withColumn("minute", minute_of_session("timestamp", session).cast("int"))
             .groupBy("basket_id", "symbol", F.to_date("timestamp").alias("date"))
-            .agg(F.array(*words).alias("words"))
+            .agg(words.alias("words"))
+        )
+        merged = (
+            arrived.unionByName(store.lookup(SEEN_MINUTES, arrived))
+            .groupBy(*SEEN_MINUTES.key)
+            .agg(F.array(*(F.bit_or(F.col("words")[n]) for n in numbers)).alias("words"))
         )
+        return store.upsert(SEEN_MINUTES, merged)
 
     def update(self, store: Store, batch: DataFrame) -> None:
         def was_seen(minute: Column) -> Column:
             return F.getbit(F.get("words", F.shiftright(minute, 6)), minute % 64) == 1
 
         all_minutes = F.sequence(F.lit(0), F.lit(self.landing.session.n_minutes - 1))
-        sessions = materialize(batch).withColumn("seen", F.filter(all_minutes, was_seen))
+        sessions = self._mark_seen(store, batch).withColumn("seen", F.filter(all_minutes, was_seen))
         neighbours = F.arrays_zip(
             F.col("seen").alias("before"), F.slice("seen", 2, F.size("seen")).alias("after")
         )

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.numeric import is_positive
 from tickloom.operators.candidates import (
@@ -14,6 +15,7 @@ from tickloom.operators.candidates import (
 from tickloom.operators.dedupe import keep_latest
 from tickloom.operators.portfolio import open_positions
 from tickloom.operators.switching import switch_schedule
+from tickloom.sources.layout import Layout
 from tickloom.sources.store import Store, Table
 from tickloom.sources.tables import Landing
 from tickloom.streaming.base import TableStream
@@ -25,13 +27,20 @@ POINTS = Table(
     "points",
     ("ensemble_id", "strategy", "step"),
     "ensemble_id bigint, strategy int, step bigint, account_value double",
-    sorted_by="ensemble_id",
+    Layout(period="step", sorted_by="ensemble_id"),
+)
+# The strategies among which each ensemble's stored decisions have chosen.
+LINEUPS = Table(
+    "lineups",
+    STRATEGY_STEPS.keys,
+    "ensemble_id bigint, strategy int",
+    Layout(sorted_by="ensemble_id"),
 )
 TRADES = Table(
     "trades",
     ("trade_id",),
     "trade_id bigint, run_id bigint, date date, tic string, shares double",
-    sorted_by="trade_id",
+    Layout(sorted_by="trade_id"),
 )
 
 
@@ -63,7 +72,8 @@ class SwitchDecisionStream(TableStream):
 
     An ensemble's last decision holds its selection, window and anchors, and the rule goes on from
     there. `roster` lists each ensemble's strategies; by default, those that have landed any row
-    when the stream starts. A strategy that first reports later joins its ensemble then.
+    when the stream starts. If another strategy reports later, its ensemble's decisions were made
+    among too few, so they are withdrawn and made again from step 0.
     """
 
     source = "candidate_curves"
@@ -72,6 +82,7 @@ class SwitchDecisionStream(TableStream):
         ("ensemble_id", "step"),
         """ensemble_id bigint, step bigint, strategy int, switched boolean, switch_window int,
         anchors array<double>""",
+        Layout(sorted_by="ensemble_id"),
     )
 
     def __init__(
@@ -90,24 +101,29 @@ class SwitchDecisionStream(TableStream):
     def describe(self) -> str:
         return f"{self.result.name} under {self.rule}"
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
+    def start(self, **trigger) -> StreamingQuery:
         roster = self.landing.table(self.source) if self.roster is None else self.roster
-        self._listed = materialize(roster.select(*STRATEGY_STEPS.keys).distinct())
-        return stream
+        self._listed = materialize(roster.select(*LINEUPS.key).distinct())
+        return super().start(**trigger)
 
     def update(self, store: Store, batch: DataFrame) -> None:
-        arrived = _append_points(store, batch)
-        points = store.lookup(POINTS, arrived, ["ensemble_id"])
-        decided = store.lookup(self.result, arrived, ["ensemble_id"])
-        last = keep_latest(decided, ["ensemble_id"], "step")
-
+        arrived, ensemble = _append_points(store, batch), ["ensemble_id"]
+        reporting = materialize(arrived.select(*LINEUPS.key).distinct())
+        expected = self._listed.join(reporting, ensemble, "left_semi").union(reporting)
+        known = store.lookup(LINEUPS, reporting, ensemble)
+        joining = store.append(LINEUPS, expected.subtract(known))
+
+        decided = store.lookup(self.result, reporting, ensemble)
+        store.retire(self.result, decided.join(joining, ensemble, "left_semi"))
+        last = keep_latest(decided.join(joining, ensemble, "left_anti"), ensemble, "step")
         first_needed = F.greatest(F.col("step") + 1 - self.rule.lookback, F.lit(0))
-        pending = (
-            ensemble_sizes(self._listed.union(points.select(*STRATEGY_STEPS.keys)))
-            .join(last, "ensemble_id", "left")
-            .select("ensemble_id", "n_strategies", first_needed.alias("first_step"))
-        )
-        recent = points.join(pending, "ensemble_id").where("step >= first_step")
+        states = ensemble_sizes(known.union(joining)).join(last, ensemble, "left")
+        states = materialize(states.withColumn("first_step", first_needed))
+
+        pending, last = states.select(*ensemble, "n_strategies", "first_step"), states.dropna()
+        onward = POINTS.layout.onward(pending.withColumnRenamed("first_step", "step"))
+        points = store.read(POINTS, onward & POINTS.layout.within(ensemble).around(pending))
+        recent = points.join(pending, ensemble).where("step >= first_step")
         schedule = switch_schedule(usable_steps(recent, pending), self.rule, resume=last)
         store.append(self.result, schedule.where("rebalance"))
 
@@ -125,7 +141,7 @@ class PositionStream(TableStream):
         ("run_id", "tic"),
         """run_id bigint, tic string, n_trades bigint, held double, traded_shares double,
         last_date date""",
-        sorted_by="run_id",
+        Layout(sorted_by="run_id"),
     )
 
     def update(self, store: Store, batch: DataFrame) -> None:

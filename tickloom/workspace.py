@@ -2,12 +2,16 @@
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.filesystem import Folder
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
@@ -16,19 +20,31 @@ def shared_root(spark: SparkSession) -> str:
     if root is None:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        root = tempfile.mkdtemp(prefix="tickloom-")
+        root = f"{tempfile.gettempdir()}/tickloom-{uuid.uuid4().hex}"
+        Folder(spark, root).create_temporary()
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new shared folder that lasts as long as the application."""
+    """A new shared folder that lasts as long as its `scratch_scope`, or else the application."""
     path = f"{shared_root(spark)}/tickloom-{purpose}-{uuid.uuid4().hex}"
-    Folder(spark, path).create_temporary()
+    folder = Folder(spark, path)
+    folder.create_temporary()
+    if scope := _scope.get():
+        scope.callback(folder.remove)
     return path
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """On leaving, remove the scratch folders that this thread has made since entering."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
 def save(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write `df` as Parquet to a new folder, and return it as read from there."""
     df.write.partitionBy(*partition_by).parquet(path)
