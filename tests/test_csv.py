@@ -45,6 +45,16 @@ def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
     assert tuples(panel, *panel.columns) == [("A", 1.5, 1, None, 0), ("B", 2.5, 2, 7, 0)]
 
 
+def test_written_files_are_not_inspected_until_another_joins_them(spark, tmp_path, monkeypatch):
+    schema, path = "tic string, close double", str(tmp_path / "out")
+    write_table_csv(frame(spark, schema, [("A", 1.0)]), path, ["tic"])
+    with monkeypatch.context() as patch:
+        patch.delattr("tickloom.sources.csv_files._inspect_files")
+        assert tuples(read_panel_csv(spark, path, schema), "tic", "close") == [("A", 1)]
+    (tmp_path / "out" / "more.csv").write_text("close,tic\n2,B\n")
+    assert tuples(read_panel_csv(spark, path, schema), "tic", "close") == [("A", 1), ("B", 2)]
+
+
 def test_one_large_file_is_split_among_tasks(spark, tmp_path, configure):
     configure("spark.sql.files.maxPartitionBytes", "1k")
     (tmp_path / "panel.csv").write_text("tic,close\n" + '"A,B",1\n' * 1000)

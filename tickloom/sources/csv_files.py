@@ -1,22 +1,27 @@
 """CSV for single-machine tools: ordered on the way out, bound by name on the way in."""
 
 import csv
+import json
 from collections.abc import Sequence
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
 from tickloom.config import SOLE_BASKET
 from tickloom.errors import DataError
+from tickloom.filesystem import Folder
 from tickloom.operators.ordering import with_row_index
+from tickloom.workspace import materialize
 
 ROW_INDEX = "row_index"
 PANEL_ORDER = ("basket_id", "date", "tic")
+# Kept beside written panel files, it spares their reader a pass over the text.
+LAYOUT_NOTE = "_layout.json"
 
 WRITE_OPTIONS = {
     "header": True,
@@ -43,12 +48,34 @@ def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Non
     unnamed.write.options(**WRITE_OPTIONS).partitionBy(*partition_by).csv(path)
 
 
+def write_panel_csv(df: DataFrame, path: str, split_by: str | None = None) -> None:
+    """`write_csv` with a note of the files' layout for `read_panel_csv`.
+
+    With `split_by`, each value of that column gets a folder, whose rows lie in `row_index` order.
+    """
+    texts = (F.col(name) for name, data_type in df.dtypes if data_type == "string")
+    breaks = reduce(or_, (text.contains(end) for text in texts for end in "\r\n"), F.lit(False))
+    written = Observation()
+    rows = df.observe(written, F.count_if(breaks).alias("n_breaks"))
+    if split_by:
+        write_csv(rows.sortWithinPartitions(split_by, ROW_INDEX), path, [split_by])
+        names = Folder(df.sparkSession, path).names()
+        folders = [f"{path}/{name}" for name in names if name.startswith(f"{split_by}=")]
+    else:
+        write_csv(rows, path)
+        folders = [path]
+    header = [name for name in df.columns if name != split_by]
+    for folder in (Folder(df.sparkSession, folder) for folder in folders):
+        note = [header, written.get["n_breaks"] > 0, _data_files(folder)]
+        folder.publish_text(LAYOUT_NOTE, f"{LAYOUT_NOTE}.draft", json.dumps(note))
+
+
 def write_table_csv(df: DataFrame, path: str, order: Sequence[str], index: bool = False) -> None:
     """Write files that, taken in name order, hold the rows in `order`.
 
     With `index`, an unnamed first column numbers the rows from 0 across all files.
     """
-    write_csv(with_row_index(df, order, ROW_INDEX) if index else df.orderBy(*order), path)
+    write_panel_csv(with_row_index(df, order, ROW_INDEX) if index else df.orderBy(*order), path)
 
 
 def read_panel_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -66,6 +93,17 @@ def read_panel_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return rows.fillna(SOLE_BASKET, ["basket_id"]) if "basket_id" in wanted.names else rows
 
 
+def panel_width(columns: Sequence[str]) -> Column:
+    """The number of a panel's columns, not counting its index and `basket_id`."""
+    return F.lit(len(set(columns) - {ROW_INDEX, "basket_id"}))
+
+
+def panel_columns(spark: SparkSession, path: str) -> list[str]:
+    """The names in the headers of a panel's CSV files."""
+    layouts = _files_by_layout(spark, path, PANEL_ORDER[1:])
+    return sorted({name for layout in layouts for name in layout.header})
+
+
 class _Layout(NamedTuple):
     """Spark binds all files of a scan by position, so each header needs a scan of its own.
 
@@ -76,13 +114,29 @@ class _Layout(NamedTuple):
     multi_line: bool
 
 
+def _data_files(folder: Folder) -> list[str]:
+    return [name for name in folder.names() if not name.startswith(("_", "."))]
+
+
 def _files_by_layout(
     spark: SparkSession, path: str, required: Sequence[str]
+) -> dict[_Layout, list[str]]:
+    """Trust a folder's note if it is about exactly the files there, and else inspect them."""
+    folder = Folder(spark, path)
+    if LAYOUT_NOTE in folder.names():
+        header, multi_line, files = json.loads(folder.read_text(LAYOUT_NOTE))
+        if files == _data_files(folder) and set(header).issuperset(required):
+            return {_Layout(tuple(header), multi_line): [path]}
+    return _inspect_files(spark, path, required)
+
+
+def _inspect_files(
+    spark: SparkSession, path: str, required: Sequence[str]
 ) -> dict[_Layout, list[str]]:
     lines, line = spark.read.text(path), F.col("value")
     is_header = reduce(and_, map(line.contains, required), F.col("_metadata.file_block_start") == 0)
     has_open_quote = line.contains('"') & (F.regexp_count(line, F.lit('"')) % 2 == 1)
-    files = (
+    files = materialize(
         lines.where(is_header | has_open_quote)
         .groupBy(F.col("_metadata.file_path"))
         .agg(
@@ -90,15 +144,23 @@ def _files_by_layout(
             F.bool_or(has_open_quote).alias("multi_line"),
         )
     )
-    layouts: dict[_Layout, list[str]] = {}
-    for file, header_line, multi_line in files.dropna().collect():
+    kinds, n_usable = {}, 0
+    distinct = files.dropna().groupBy("header_line", "multi_line").count()
+    for header_line, multi_line, count in distinct.collect():
         first, *rest = next(csv.reader([header_line]))
         if {first, *rest}.issuperset(required):
-            layout = _Layout((first or ROW_INDEX, *rest), multi_line)
-            layouts.setdefault(layout, []).append(unquote(file))
-    if sum(map(len, layouts.values())) < len(lines.inputFiles()):
+            kinds[header_line, multi_line] = _Layout((first or ROW_INDEX, *rest), multi_line)
+            n_usable += count
+    if n_usable < len(lines.inputFiles()):
         raise DataError(f"some files in {path} lack one of the columns {list(required)}")
-    return layouts if len(layouts) > 1 else dict.fromkeys(layouts, [path])
+    if len(set(kinds.values())) < 2:
+        return dict.fromkeys(kinds.values(), [path])
+
+    # Only a folder of mixed layouts has to be taken apart by file.
+    layouts: dict[_Layout, list[str]] = {}
+    for file, header_line, multi_line in files.toLocalIterator():
+        layouts.setdefault(kinds[header_line, multi_line], []).append(unquote(file))
+    return layouts
 
 
 def _scan(spark: SparkSession, files: list[str], layout: _Layout, wanted: StructType) -> DataFrame:
