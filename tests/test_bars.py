@@ -10,10 +10,11 @@ from pytest import approx
 from tests.builders import column, frame, tuples
 from tickloom.config import TradingSession
 from tickloom.functions.numeric import MONEY
-from tickloom.operators.align import synchronize_minutes
+from tickloom.operators.align import minute_runs
 from tickloom.operators.bar_cuts import assign_bar_ids, cut_bars
 from tickloom.operators.bars import CANDLE, MICROSTRUCTURE, bar_dataset, with_time_embeddings
 from tickloom.operators.resetting_bars import resetting_value_bars
+from tickloom.workspace import freeze
 
 OPENING = datetime(2026, 1, 5, 9, 30)
 FOUR_MINUTES = TradingSession(close=time(9, 33))
@@ -33,7 +34,7 @@ def panel(spark):
         (3, "A", 10, 12, 10, 12, 10, 2, 11),
     ]
     rows = [(1, OPENING + timedelta(minutes=minute), *rest) for minute, *rest in candles]
-    return synchronize_minutes(frame(spark, MINUTES, rows), session=FOUR_MINUTES, reused=True)
+    return freeze(minute_runs(frame(spark, MINUTES, rows), session=FOUR_MINUTES))
 
 
 def minute_values(spark, values, threshold):
@@ -45,6 +46,12 @@ def minute_values(spark, values, threshold):
     return frame(spark, schema, rows[::-1])
 
 
+def test_a_total_beyond_64_bits_gives_bars(spark):
+    trades = [(1, OPENING + timedelta(minutes=n), "A", 1, 1, 1, 1, 5e9, 1, 1e9) for n in (0, 1)]
+    minutes = cut_bars(frame(spark, MINUTES, trades), frame(spark, TARGETS, [(1, 4)]), FOUR_MINUTES)
+    assert tuples(minutes, "bar_id", "threshold") == [(n, 10**19 // 4) for n in (2, 4, 4, 4)]
+
+
 def test_the_threshold_divides_the_mean_day(spark, panel):
     minutes = cut_bars(panel, frame(spark, TARGETS, [(1, 2)]), FOUR_MINUTES)
     assert tuples(minutes, "running_value", "threshold", "bar_id") == [

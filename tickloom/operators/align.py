@@ -13,7 +13,7 @@ from tickloom.config import MINUTE_FIELDS, NEW_YORK, PRICE_FIELDS, SIZE_FIELDS,
 from tickloom.functions.market_time import minutes, session_close, session_open
 from tickloom.functions.series import Series
 from tickloom.operators.skew import lookup_join
-from tickloom.workspace import freeze
+from tickloom.workspace import freeze, materialize
 
 BASKET = ("basket_id",)
 
@@ -44,17 +44,47 @@ def with_spans(df: DataFrame, series: Series, session: TradingSession = NEW_YORK
     return df.withColumn("until", F.least(before_next, session_close("timestamp", session)))
 
 
-def align_to_grid(spans: DataFrame, when_idle: Mapping[str, Column]) -> DataFrame:
-    """Repeat each row for every minute of its span. Repeats take the values of `when_idle`.
+def align_to_grid(
+    spans: DataFrame, when_idle: Mapping[str, Column], first: str = "timestamp"
+) -> DataFrame:
+    """Repeat each row for every minute from `first` to `until`. Repeats take `when_idle` values.
 
     That yields the whole grid if every session starts with a row at its opening.
     """
-    cells = spans.withColumn("_minute", F.explode(F.sequence("timestamp", "until", minutes(1))))
+    cells = spans.withColumn("_minute", F.explode(F.sequence(first, "until", minutes(1))))
     is_repeat = F.col("_minute") > F.col("timestamp")
     values = {c: F.when(is_repeat, idle).otherwise(F.col(c)) for c, idle in when_idle.items()}
     return cells.withColumns({**values, "timestamp": F.col("_minute")}).drop("until", "_minute")
 
 
+def fill_prices(bars: DataFrame, keys: Sequence[str] = BASKET) -> DataFrame:
+    """Fill every ticker's missing prices within its group."""
+    return fill_gaps(bars, _ticker_minutes(keys), PRICE_FIELDS)
+
+
+def minute_runs(
+    bars: DataFrame, keys: Sequence[str] = BASKET, session: TradingSession = NEW_YORK
+) -> DataFrame:
+    """The aligned panel in short: each row also stands for the idle minutes up to its `until`.
+
+    Fills cross nights but never groups, so `keys` sets their scope: a basket, or one chunk of it.
+    `bars` is read twice, the second time for its keys alone, so pass rows that are materialized.
+    """
+    observed = bars.select(*keys, "timestamp", "tic", *MINUTE_FIELDS, F.lit(True).alias("observed"))
+    sparse = observed.unionByName(_missing_openings(bars, keys, session), allowMissingColumns=True)
+    runs = with_spans(fill_prices(sparse, keys), _ticker_minutes(keys), session)
+    return runs.fillna(0, list(SIZE_FIELDS))
+
+
+def expand_runs(runs: DataFrame, first: str = "timestamp") -> DataFrame:
+    """The cells of `minute_runs`, from each run's minute `first` on.
+
+    An idle minute repeats the previous candle with no volume and `observed` false.
+    """
+    when_idle = {**dict.fromkeys(SIZE_FIELDS, F.lit(0)), "observed": F.lit(False)}
+    return align_to_grid(runs, {c: when_idle[c] for c in runs.columns if c in when_idle}, first)
+
+
 def synchronize_minutes(
     bars: DataFrame,
     keys: Sequence[str] = BASKET,
@@ -63,22 +93,19 @@ def synchronize_minutes(
 ) -> DataFrame:
     """Give every ticker of a group a cell for every minute of the group's sessions.
 
-    An idle minute repeats the previous candle with no volume and `observed` false. Fills cross
-    nights but never groups, so `keys` sets their scope: a basket, or one chunk of it. For a panel
-    that is `reused`, the filled rows are checkpointed while they are still sparse.
+    For a panel that is `reused`, the filled rows are checkpointed while they are still sparse.
     """
-    observed = bars.select(*keys, "timestamp", "tic", *MINUTE_FIELDS, F.lit(True).alias("observed"))
-    sparse = observed.unionByName(_missing_openings(bars, keys, session), allowMissingColumns=True)
-    series = Series((*keys, "tic"), "timestamp")
-    spans = with_spans(fill_gaps(sparse, series, PRICE_FIELDS), series, session)
-    spans = spans.fillna(0, list(SIZE_FIELDS))
-    when_idle = {**dict.fromkeys(SIZE_FIELDS, F.lit(0)), "observed": F.lit(False)}
-    return align_to_grid(freeze(spans) if reused else spans, when_idle)
+    runs = minute_runs(materialize(bars), keys, session)
+    return expand_runs(freeze(runs) if reused else runs)
+
+
+def _ticker_minutes(keys: Sequence[str]) -> Series:
+    return Series((*keys, "tic"), "timestamp")
 
 
 def _missing_openings(bars: DataFrame, keys: Sequence[str], session: TradingSession) -> DataFrame:
     """An empty row wherever a ticker has none at the opening of one of its group's sessions."""
-    # Both aggregates below read all of these columns, so they share one scan and one shuffle.
+    # Both aggregates below read all of these columns, so they share one shuffle.
     first_rows = bars.groupBy(*keys, "tic", F.to_date("timestamp")).agg(
         F.min("timestamp").alias("first")
     )

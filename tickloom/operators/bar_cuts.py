@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.config import BARS_PER_DAY, NEW_YORK, TradingSession
-from tickloom.functions.market_time import minute_of_session
-from tickloom.functions.numeric import or_zero, traded_value
+from tickloom.functions.market_time import minute_of_session, session_open
+from tickloom.functions.numeric import MONEY, or_zero, traded_value
 from tickloom.functions.series import Series
 from tickloom.operators.align import BASKET, align_to_grid, with_spans
 
@@ -21,13 +21,21 @@ def basket_dollar_volume(panel: DataFrame, keys: Sequence[str] = BASKET) -> Data
     return panel.groupBy(*keys, "timestamp").agg(F.sum(traded_value()).alias("traded_value"))
 
 
-def active_minute_values(panel: DataFrame, session: TradingSession = NEW_YORK) -> DataFrame:
-    """`basket_dollar_volume` of an aligned panel, for openings and minutes with volume only.
+def active_minute_values(filled: DataFrame, session: TradingSession = NEW_YORK) -> DataFrame:
+    """`basket_dollar_volume` for the minutes that have a row, and for the opening of their days.
 
-    Idle cells add nothing and need not be shuffled. The openings keep every session visible.
+    Idle cells add nothing, so `filled` needs its prices filled, but may be sparse.
     """
-    is_active = (F.col("volume") > 0) | (minute_of_session("timestamp", session) == 0)
-    return basket_dollar_volume(panel.where(is_active))
+    opening = F.struct(session_open("timestamp", session), F.lit(0))
+    own = F.struct("timestamp", "traded_value")
+    pair = f"struct<timestamp: timestamp_ntz, traded_value: {MONEY}>"
+    return (
+        basket_dollar_volume(filled)
+        .repartition(*BASKET)
+        .select(*BASKET, F.inline(F.array(opening.cast(pair), own.cast(pair))))
+        .groupBy(*BASKET, "timestamp")
+        .agg(F.sum("traded_value").alias("traded_value"))
+    )
 
 
 def bar_threshold(values: DataFrame, targets: DataFrame) -> DataFrame:
@@ -59,7 +67,7 @@ def assign_bar_ids(values: DataFrame, keys: Sequence[str] = BASKET) -> DataFrame
 
 
 def cut_bars(panel: DataFrame, targets: DataFrame, session: TradingSession = NEW_YORK) -> DataFrame:
-    """`bar_threshold` and `assign_bar_ids` for every grid minute of an aligned panel.
+    """`bar_threshold` and `assign_bar_ids` for every grid minute of a filled, maybe sparse panel.
 
     The totals are windows here, which share one shuffle and sort with the running sum. A basket
     with several `targets` rows is cut once for each.
@@ -125,11 +133,10 @@ def sweep_bars_per_day(
     )
 
 
-# Both divisors below are whole numbers, so dropping the fraction first changes no quotient.
 def _threshold() -> Column:
-    return F.expr("cast(total_value AS bigint) div (n_days * bars_per_day)")
+    return F.expr("total_value div (n_days * bars_per_day)")
 
 
 def _with_bar_id(values: DataFrame) -> DataFrame:
-    bar_id = F.expr("cast(running_value AS bigint) div nullif(threshold, 0)")
+    bar_id = F.expr("running_value div nullif(threshold, 0)")
     return values.where(F.col("threshold") >= 1).withColumn("bar_id", bar_id)

@@ -9,7 +9,7 @@ from tickloom.config import BARS_PER_DAY, INDICATORS, NEW_YORK, SIZE_FIELDS, Tra
 from tickloom.functions.market_time import cyclic, epoch_seconds, iso_text
 from tickloom.functions.numeric import or_zero, relative_change, traded_value
 from tickloom.functions.series import Series
-from tickloom.operators.align import BASKET, fill_gaps
+from tickloom.operators.align import BASKET, expand_runs, fill_gaps
 from tickloom.operators.bar_cuts import cut_bars, cut_market_bars
 from tickloom.operators.indicators import add_indicators
 from tickloom.operators.skew import fan_out_join
@@ -99,6 +99,21 @@ def attach_bar_ids(cells: DataFrame, spans: DataFrame, keys: Sequence[str] = BAS
     )
 
 
+def bar_cells(runs: DataFrame, spans: DataFrame) -> DataFrame:
+    """`attach_bar_ids` for the cells of `minute_runs`.
+
+    Runs are cut at the bars' boundaries while they are sparse, so no idle cell meets the join.
+    """
+    first, last = F.greatest("timestamp", "start_time"), F.least("until", "end_time")
+    pieces = (
+        runs.withColumn("hour", F.explode(F.sequence(_hour(), _hour("until"))))
+        .join(spans, [*BASKET, "hour"])
+        .where(first <= last)
+        .withColumns({"_first": first, "until": last})
+    )
+    return expand_runs(pieces.select(*runs.columns, "bar_id", "_first"), "_first").drop("_first")
+
+
 def bar_ohlcv(cells: DataFrame) -> DataFrame:
     """Per bar and ticker: times, candle, sizes, `vwap` and `avg_tick_size`.
 
@@ -171,18 +186,18 @@ def with_time_embeddings(times: DataFrame, minute_period: int = MINUTE_PERIOD) -
 
 
 def bar_dataset(
-    panel: DataFrame,
+    runs: DataFrame,
     targets: DataFrame,
     indicators: Sequence[str] = INDICATORS,
     session: TradingSession = NEW_YORK,
 ) -> DataFrame:
-    """From an aligned panel to the training table: one row per basket, bar and ticker.
+    """From `minute_runs` to the training table: one row per basket, bar and ticker.
 
     A ticker may be absent for whole sessions. It still gets a row in every bar, without volume,
     and like all other gaps its prices and features are filled from its neighbouring bars.
     """
-    spans = materialize(bar_spans(cut_bars(panel, targets, session)))
-    ticker_bars = materialize(bar_ohlcv(attach_bar_ids(panel, spans)).drop(*TIMES))
+    spans = materialize(bar_spans(cut_bars(runs, targets, session)))
+    ticker_bars = materialize(bar_ohlcv(bar_cells(runs, spans)).drop(*TIMES))
     shared = with_time_embeddings(bar_times(spans)).join(bar_microstructure(ticker_bars), list(BAR))
     tickers = ticker_bars.select("basket_id", "tic").distinct()
     dense = (
@@ -231,5 +246,5 @@ def market_wide_bars(bars: DataFrame, bars_per_day: int = BARS_PER_DAY) -> DataF
     return sparse_bars(market, spans, keys=())
 
 
-def _hour() -> Column:
-    return F.floor(epoch_seconds("timestamp") / 3600)
+def _hour(time: str = "timestamp") -> Column:
+    return F.floor(epoch_seconds(time) / 3600)

@@ -10,7 +10,7 @@ from tickloom.config import NEW_YORK, PRICE_FIELDS, TradingSession
 from tickloom.functions.market_time import moment
 from tickloom.functions.numeric import or_zero
 from tickloom.operators.audits import null_audit
-from tickloom.operators.minutes import select_requested, session_minutes
+from tickloom.operators.minutes import merge_downloads, regular_hours, select_requested
 from tickloom.operators.requests import month_chunks, universe_keys
 from tickloom.workspace import materialize
 
@@ -26,10 +26,10 @@ def plan_chunks(baskets: DataFrame, basket_members: DataFrame) -> DataFrame:
 def chunk_minutes(
     raw: DataFrame, members: DataFrame, chunks: DataFrame, session: TradingSession = NEW_YORK
 ) -> DataFrame:
-    """The session minutes that fall into `chunks`, each with the key of its chunk."""
+    """The session minutes whose local date falls into `chunks`, each with the key of its chunk."""
     requests = materialize(members.join(chunks, "basket_id"))
-    requested = select_requested(raw, requests, requests.count(), "chunk_start", "chunk_end")
-    return session_minutes(requested, session)
+    local, bounds = regular_hours(raw, session), ("chunk_start", "chunk_end")
+    return merge_downloads(select_requested(local, requests, requests.count(), *bounds))
 
 
 def summarize_chunks(

@@ -23,10 +23,10 @@ def select_requested(
 ) -> DataFrame:
     """The landed rows that a request asks for, with impossible measures set to null.
 
-    `requests` has `basket_id`, `tic` and UTC date ranges that do not overlap for one ticker. Its
-    columns are added to the rows. It is broadcast if `max_requests`, a bound on its rows, allows.
-    Otherwise the downloads are merged first, so that no ticker brings more rows to the shuffle
-    join than the calendar has minutes.
+    `requests` has `basket_id`, `tic` and date ranges, on the clock of `raw`, that do not overlap
+    for one ticker. Its columns are added to the rows. It is broadcast if `max_requests`, a bound on
+    its rows, allows. Otherwise the downloads are merged first, so that no ticker brings more rows
+    to the shuffle join than the calendar has minutes.
     """
     cleaned = raw.select(
         "basket_id",

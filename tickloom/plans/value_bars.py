@@ -8,11 +8,12 @@ from pyspark.sql.types import DecimalType
 
 from tickloom.config import INDICATORS, SIZE_FIELDS
 from tickloom.operators import bar_cuts, bar_studies, bars, resetting_bars
+from tickloom.operators.align import fill_prices, minute_runs
 from tickloom.operators.bars import BAR, CANDLE, EMBEDDINGS, TICKER_BAR, TICKER_BARS, TIMES
 from tickloom.operators.indicators import add_indicators
 from tickloom.operators.minutes import MINUTE_KEY
 from tickloom.sources.tables import Landing
-from tickloom.workspace import materialize
+from tickloom.workspace import freeze, materialize
 
 # From one bar a day to one every five minutes.
 SWEPT_BARS_PER_DAY = (1, 5, 10, 30, 78)
@@ -21,7 +22,7 @@ SWEPT_BARS_PER_DAY = (1, 5, 10, 30, 78)
 def bar_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The traded value per bar that gives each basket the number of bars a day it asks for."""
     landing = Landing(spark, data_dir)
-    values = bar_cuts.active_minute_values(landing.minute_panel())
+    values = bar_cuts.active_minute_values(_filled(landing))
     return _money_as_double(bar_cuts.bar_threshold(values, landing.bar_targets()))
 
 
@@ -76,7 +77,7 @@ def bars_per_day_sweep(
 ) -> DataFrame:
     """How many bars, and how long, each basket would get at several frequencies."""
     landing = Landing(spark, data_dir)
-    return bar_cuts.sweep_bars_per_day(landing.minute_panel(), landing.table("baskets"), candidates)
+    return bar_cuts.sweep_bars_per_day(_filled(landing), landing.table("baskets"), candidates)
 
 
 def resetting_value_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,14 +90,18 @@ def value_versus_clock_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return bar_studies.value_versus_clock_returns(_cells(Landing(spark, data_dir)))
 
 
+def _filled(landing: Landing) -> DataFrame:
+    return fill_prices(landing.session_minutes())
+
+
 def _bar_ids(landing: Landing) -> DataFrame:
-    return bar_cuts.cut_bars(landing.minute_panel(), landing.bar_targets())
+    return bar_cuts.cut_bars(_filled(landing), landing.bar_targets())
 
 
 def _cells(landing: Landing) -> DataFrame:
-    panel = landing.minute_panel(reused=True)
-    spans = bars.bar_spans(bar_cuts.cut_bars(panel, landing.bar_targets()))
-    return bars.attach_bar_ids(panel, materialize(spans))
+    runs = freeze(minute_runs(materialize(landing.session_minutes())))
+    spans = bars.bar_spans(bar_cuts.cut_bars(runs, landing.bar_targets()))
+    return bars.bar_cells(runs, materialize(spans))
 
 
 def _ticker_bars(landing: Landing) -> DataFrame:

@@ -1,8 +1,8 @@
 """The landed tables: one Parquet file or folder each, named `<table>.parquet`."""
 
-import re
 from collections.abc import Sequence
 from datetime import date
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from tickloom.config import DOW_30, NEW_YORK, SOLE_BASKET, Period, TradingSession
 from tickloom.errors import DataError
-from tickloom.filesystem import Folder
+from tickloom.filesystem import Folder, literal_pattern
 from tickloom.operators.align import synchronize_minutes
 from tickloom.operators.chunks import plan_chunks
 from tickloom.operators.daily import correct_daily_bars
@@ -49,6 +49,7 @@ SCHEMAS = {
         ensemble_id bigint, strategy int, step bigint, date date, account_value double""",
     "agent_actions": "ensemble_id bigint, strategy int, step bigint, tic string, action double",
     "ensemble_holdings": "ensemble_id bigint, step bigint, tic string, held double",
+    "ensemble_trades": "ensemble_id bigint, step bigint, tic string, shares double",
     "run_files": "path string, content string, modified_at timestamp_ntz",
 }
 
@@ -75,7 +76,7 @@ class Landing:
         else:
             reader = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
         # No file is too old to count, and a pattern lets the table be a single file as well.
-        folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.folder)
+        folder = literal_pattern(self.folder)
         return reader.option("maxFileAge", "36500d").parquet(f"{folder}/{{{name}.parquet}}")
 
     def members(self) -> DataFrame:
@@ -127,8 +128,11 @@ class Landing:
         if ranges is None:
             ranges = self.table("baskets").select("basket_id", "start_date", "end_date")
         requests = self.members().join(ranges, "basket_id")
-        n_listed = self.table("basket_members").count()
-        return select_requested(raw, requests, n_listed).drop("start_date", "end_date")
+        return select_requested(raw, requests, self._n_listed).drop("start_date", "end_date")
+
+    @cached_property
+    def _n_listed(self) -> int:
+        return self.table("basket_members").count()
 
 
 class Request(NamedTuple):
