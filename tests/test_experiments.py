@@ -21,6 +21,10 @@ FILES = {
     "flat/old/results.csv": CURVE,
     "flat/export.csv": CURVE,
     "p/exp/base/results/ppo/progress.csv": LOG,
+    "r[1]/base/results/results.csv": CURVE,
+    "r[1]/_old/results/results.csv": CURVE,
+    "r[1]/_old/results/_ppo/progress.csv": LOG,
+    "r[1]/a/.b/blank/results/results.csv": "",
 }
 
 
@@ -52,6 +56,20 @@ def test_a_comparison_reports_skipped_files_and_barren_roots(spark, scan, tmp_pa
     assert tuples(summary, "label", "max_drawdown_pct") == [("one", "0.0"), ("two", "-50.0")]
 
 
+def test_no_folder_name_hides_a_file_and_empty_files_are_seen(scan):
+    files = scan("r[1]")
+    assert column(run_labels(result_files(files)), "label") == ["_old", "base", "blank"]
+    assert column(files.where("path LIKE '%/_old/%/progress.csv'"), "content") == [LOG]
+
+
+@pytest.mark.parametrize("job", [compare_runs, compare_training])
+def test_every_barren_root_is_reported(spark, scan, tmp_path, caplog, job):
+    output, barren = str(tmp_path / "out"), [f"nowhere/{number:02d}" for number in range(30)]
+    job(scan("p"), output, roots=barren)
+    assert column(read_report(spark, output, "barren_roots"), "root") == barren
+    assert "30 roots" in caplog.text
+
+
 def test_missing_points_take_no_place_in_the_smoothing(scan, tmp_path):
     curves = compare_training(scan("p"), str(tmp_path / "out"), smoothing=2)
     assert tuples(curves, "timesteps", "smoothed") == [(2, 2), (4, 3), (5, 6.5)]

@@ -115,10 +115,20 @@ def test_a_strict_audit_names_a_member_without_rows(landed):
     landing = landed(minute_bar("A", "2026-01-05 09:40"))
     audit = null_audit(landing.session_minutes(), strict=True).where("field = 'close'")
     assert tuples(audit, "n_cells", "n_missing", "n_backfilled", "n_null") == [(391, 390, 10, 0)]
-    with pytest.raises(DataError, match="'tic': 'B', 'field': 'close'"):
+    with pytest.raises(DataError, match="close in 1 tickers, from 'B'"):
         null_audit(landing.session_minutes(), landing.members(), strict=True)
 
 
+def test_a_strict_audit_carries_every_gap(spark, landed):
+    minutes = landed(minute_bar("A", "2026-01-05 09:40")).session_minutes()
+    members = frame(spark, "basket_id bigint, tic string", [(1, tic) for tic in "ABCDEFG"])
+    with pytest.raises(DataError, match="^30 gaps") as refusal:
+        null_audit(minutes, members, strict=True)
+    assert tuples(refusal.value.gaps, "tic", "field") == [
+        (tic, field) for tic in "BCDEFG" for field in ("close", "high", "low", "open", "vwap")
+    ]
+
+
 def test_an_ad_hoc_request_draws_on_every_download(spark, tmp_path):
     bars = [
         minute_bar("A", "2026-01-05 10:00", basket_id=1),

@@ -1,5 +1,15 @@
 """Failures that are caused by the data rather than by the call."""
 
+from pyspark.sql import DataFrame
+
 
 class DataError(ValueError):
     """The input cannot give the requested result."""
+
+
+class NullsRemain(DataError):
+    """Filling leaves nulls. `gaps` is the table of all tickers and fields that have some."""
+
+    def __init__(self, message: str, gaps: DataFrame):
+        super().__init__(message)
+        self.gaps = gaps

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.jobs.reports import write_reports
+from tickloom.jobs.reports import REPORTS, write_reports
 from tickloom.operators import run_results, training_logs
 from tickloom.operators.performance import run_summary, with_curve_metrics
 from tickloom.operators.run_results import FILE_STEPS, explicit_labels, require_files, with_root
@@ -19,7 +19,6 @@ from tickloom.workspace import save
 logger = logging.getLogger(__name__)
 
 SUMMARY_COLUMNS = ("path", "label", "n_points", "final_return_pct", "max_drawdown_pct")
-_NAMED_IN_WARNING = 20
 
 
 def find_results(files: DataFrame, output: str) -> DataFrame:
@@ -36,7 +35,7 @@ def compare_runs(
 
     `roots` are the places that were searched, so that empty ones can be pointed out too.
     """
-    _warn_of_barren_roots(files, run_results.result_files(files), roots, "result file")
+    _report_barren_roots(files, run_results.result_files(files), roots, "result file", output)
     results = find_results(files, output)
     named = run_results.run_labels(results) if labels is None else explicit_labels(results, labels)
     points = with_curve_metrics(run_results.parse_results(results), FILE_STEPS)
@@ -59,7 +58,7 @@ def compare_training(
 ) -> DataFrame:
     """Write labelled, smoothed series of `metrics` to `<output>/training_curves`."""
     logs = training_logs.log_files(files)
-    _warn_of_barren_roots(files, logs, roots, "training log")
+    _report_barren_roots(files, logs, roots, "training log", output)
     training_logs.require_metrics(require_files(logs, "training log"), metrics)
     points = training_logs.smooth_metrics(training_logs.parse_logs(logs, metrics), smoothing)
     if labels is None:
@@ -70,12 +69,16 @@ def compare_training(
     return save(curves, f"{output}/training_curves")
 
 
-def _warn_of_barren_roots(
-    files: DataFrame, found: DataFrame, roots: Sequence[str], what: str
+def _report_barren_roots(
+    files: DataFrame, found: DataFrame, roots: Sequence[str], what: str, output: str
 ) -> None:
+    """If some roots hold none of the files `found`, list them all in a report and warn of it."""
     folders = [root.rstrip("/") for root in roots if not root.endswith(".csv")]
     given = files.sparkSession.range(1).select(F.explode(F.lit(folders).cast("array<string>")))
     searched = with_root(files).select("root").union(given).distinct()
     barren = searched.join(found.select("root").distinct(), "root", "left_anti")
-    if examples := barren.orderBy("root").take(_NAMED_IN_WARNING):
-        logger.warning("no %s under some roots, such as %s", what, [row.root for row in examples])
+    count, first = barren.agg(F.count("*"), F.min("root")).first()
+    if count:
+        write_reports(output, barren_roots=barren)
+        report = f"{output}/{REPORTS}/barren_roots"
+        logger.warning("no %s under %d roots, such as %s; see %s", what, count, first, report)

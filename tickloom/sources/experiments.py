@@ -1,38 +1,27 @@
 """Experiment files as a table of `root`, `path` and `content`, from folders or a landed table."""
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Iterator, Sequence
+from functools import partial, reduce
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.filesystem import Folder, literal_pattern
 from tickloom.operators.run_results import with_root
+from tickloom.session import concurrently
 
-_SCHEMA = "root string, path string, content string"
+_FILE_NAMES = "{results,progress}.csv"
 
 
 def scan_experiment_folders(spark: SparkSession, roots: Sequence[str]) -> DataFrame:
     """The result and log files under each root, which may also name one CSV file.
 
-    Paths are absolute. A root that does not exist has no files.
+    Paths are absolute, and folders are searched whatever their name. A root that does not exist has
+    no files.
     """
-    scans = [spark.createDataFrame([], _SCHEMA).limit(0)]
-    location = F.regexp_replace("_metadata.file_path", r"\Afile:/+", "/")
-    path = F.url_decode(F.replace(location, F.lit("+"), F.lit("%2B")))
-    for root in _outermost(roots):
-        is_file = root.endswith(".csv")
-        names = "*.csv" if is_file else "{results,progress}.csv"
-        try:
-            texts = spark.read.text(
-                root, wholetext=True, recursiveFileLookup=True, pathGlobFilter=names
-            )
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-        else:
-            scans.append(texts.select(path if is_file else F.lit(root), path, "value"))
-    return reduce(DataFrame.union, scans)
+    scans = concurrently(spark, *(partial(_scan_root, spark, root) for root in _outermost(roots)))
+    return reduce(DataFrame.union, scans, _no_files(spark))
 
 
 def under_roots(files: DataFrame, roots: Sequence[str] | None) -> DataFrame:
@@ -46,6 +35,38 @@ def under_roots(files: DataFrame, roots: Sequence[str] | None) -> DataFrame:
     return files.withColumn("root", F.get(matches, 0)).where(F.col("root").isNotNull())
 
 
+def _no_files(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame([], "root string, path string, content string").limit(0)
+
+
+def _scan_root(spark: SparkSession, root: str) -> DataFrame:
+    is_file = root.endswith(".csv")
+    candidates = [literal_pattern(root)] if is_file else _patterns_by_depth(spark, root)
+    if not (patterns := [each for each in candidates if Folder(spark, each).has_matches()]):
+        return _no_files(spark)
+    texts = spark.read.text(patterns, wholetext=True)
+    # An empty file gives no row, so it is only known from the listing.
+    listed = spark.createDataFrame(pa.table({"file": pa.array(texts.inputFiles(), pa.string())}))
+    return (
+        listed.select(_plain_path("file"))
+        .join(texts.select(_plain_path("_metadata.file_path"), "value"), "path", "left")
+        .select(F.col("path") if is_file else F.lit(root), "path", F.ifnull("value", F.lit("")))
+    )
+
+
+def _patterns_by_depth(spark: SparkSession, root: str) -> Iterator[str]:
+    """Spark's recursive listing skips folders that start with `_` or `.`, but patterns do not."""
+    level = literal_pattern(root)
+    while Folder(spark, f"{level}/*").has_matches():
+        yield f"{level}/{_FILE_NAMES}"
+        level += "/*"
+
+
+def _plain_path(uri: str) -> Column:
+    location = F.regexp_replace(uri, r"\Afile:/+", "/")
+    return F.url_decode(F.replace(location, F.lit("+"), F.lit("%2B"))).alias("path")
+
+
 def _outermost(roots: Sequence[str]) -> list[str]:
     """Drop roots that lie inside another one, so that no file is found twice."""
     names = {root.rstrip("/") for root in roots}
