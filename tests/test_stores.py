@@ -1,15 +1,29 @@
 """Stores: atomic updates, and the jobs that resume, refresh and append."""
 
-from datetime import date, datetime
+import math
+from datetime import date, datetime, time
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import basket, column, files_in, frame, land, minute_bar, tuples
+from tests.builders import (
+    basket,
+    column,
+    files_in,
+    frame,
+    land,
+    minute_bar,
+    spoil_files_without,
+    tuples,
+)
 from tests.compare import assert_same_rows, run_sql
+from tickloom.config import TradingSession
 from tickloom.jobs.bar_append import append_bars, append_sessions, read_bars
 from tickloom.jobs.daily_upsert import upsert_daily_bars
 from tickloom.jobs.minute_ingest import MinuteIngest
+from tickloom.jobs.reports import read_report
+from tickloom.sources.layout import Layout
 from tickloom.sources.store import Store, Table
 from tickloom.sources.tables import Landing
 
@@ -69,21 +83,73 @@ def test_compaction_keeps_the_rows_and_the_files_of_older_readers(spark, tmp_pat
     assert_same_rows(after, before)
 
 
-def test_folding_keeps_the_rows_and_the_first_folder(spark, tmp_path, prices):
+def test_folding_merges_similar_parts_and_leaves_a_larger_one(spark, tmp_path, prices):
     store = Store(spark, tmp_path)
-    bulk = store.append(PRICES, prices(("A", 1.0), ("B", 2.0), ("C", 3.0)))
+    bulk = store.append(PRICES, prices(("A", 1.0), ("B", 2.0), *[("C", 3.0)] * 20))
     store.upsert(PRICES, prices(("A", 4.0), ("D", 5.0), ("E", 6.0)))
     store.retire(PRICES, prices(("B", None), ("E", None)))
     store.upsert(PRICES, prices(("D", 7.0)))
-    store.fold_updates(max_folders=3)
+    store.fold_updates(min_parts=3)
     files = store.read(PRICES).inputFiles()
     assert len({file.rsplit("/", 1)[0] for file in files}) == 3
     assert set(bulk.inputFiles()) <= set(files)
-    assert column(store.read(PRICES), "close") == [3, 4, 7]
+    assert column(store.read(PRICES), "close") == [3] * 20 + [4, 7]
+
+
+def test_new_keys_retire_nothing(spark, tmp_path, prices):
+    store = Store(spark, tmp_path)
+    files = [store.upsert(PRICES, prices((tic, 1.0))).inputFiles() for tic in "AB"]
+    assert sorted(store.read(PRICES).inputFiles()) == sorted(files[0] + files[1])
+
+
+def test_many_small_batches_cause_n_log_n_writes(spark, tmp_path, prices):
+    def rows_on_disk():
+        return sum(pq.read_metadata(file).num_rows for file in files_in(tmp_path))
+
+    store, n_batches = Store(spark, tmp_path), 32
+    for batch in range(n_batches):
+        store.append(PRICES, prices(*[(str(batch), 1.0)] * 100).coalesce(1))
+        store.fold_updates(min_parts=4)
+        store.commit()
+        assert len(store.read(PRICES).inputFiles()) <= 4 + math.log2(n_batches)
+    assert rows_on_disk() <= 100 * n_batches * math.log2(n_batches)
+
+    stranger = Store(spark, tmp_path)
+    stranger.remove_own_unused_parts(kept_versions=1)
+    assert len(stranger.unused_parts(kept_versions=1)) > len(stranger.unused_parts()) > 0
+    store.remove_own_unused_parts(kept_versions=1)
+    assert rows_on_disk() == stranger.read(PRICES).count() == 100 * n_batches
+
+
+def test_a_request_for_one_basket_opens_only_its_own_files(spark, tmp_path):
+    baskets, months = range(1, 21), ("2026-01", "2026-02", "2026-03")
+    folder = land(
+        tmp_path / "data",
+        baskets=[basket(number) for number in baskets],
+        basket_members=[(number, "A") for number in baskets],
+        minute_bars=[minute_bar("A", f"{m}-05 10:00", 1.0, b) for b in baskets for m in months],
+    )
+    landing, store = Landing(spark, folder), tmp_path / "store"
+    MinuteIngest(landing, store).run()
+    n_spoiled = spoil_files_without(store / "cells", basket_id=7, chunk_start=date(2026, 2, 1))
+    plan = landing.chunks().where("basket_id = 7 AND chunk_start = '2026-02-01'")
+    assert column(MinuteIngest(landing, store, plan).panel(), "close") == [1] * 391
+    assert n_spoiled == len(files_in(store / "cells")) - 1 > 10
+
+
+def test_a_session_across_midnight_in_utc_is_chunked_by_its_local_date(spark, tmp_path):
+    sydney = TradingSession("Australia/Sydney", time(10), time(16))
+    before_and_after = [minute_bar("A", f"2026-01-31 {clock}") for clock in ("18:30", "19:30")]
+    folder = land(
+        tmp_path, baskets=[basket(1)], basket_members=[(1, "A")], minute_bars=before_and_after
+    )
+    ingest = MinuteIngest(Landing(spark, folder, sydney), tmp_path / "store")
+    stored = ingest.run(rows_per_commit=0.1).log.where("n_rows > 0")
+    assert tuples(stored, "chunk_start", "n_rows", "volume") == [(date(2026, 2, 1), 361, 200)]
 
 
 def test_a_lookup_reads_only_the_span_that_it_is_asked_for(spark, tmp_path, prices, capsys):
-    store, table = Store(spark, tmp_path), PRICES._replace(sorted_by="tic")
+    store, table = Store(spark, tmp_path), PRICES._replace(layout=Layout(sorted_by="tic"))
     stored = store.append(table, prices(*zip("DBEAC", [4.0, 2.0, 5.0, 1.0, 3.0])).coalesce(1))
     assert [row.tic for row in stored.collect()] == list("ABCDE")
     found = store.lookup(table, prices(("B", None), ("D", None), ("D", 0.0)))
@@ -191,15 +257,37 @@ def test_appended_sessions_repeat_the_last_stored_prices(spark, landing, tmp_pat
         [minute_bar("B", "2026-02-02 15:00", 7.0, high=9.0, low=6.0)],
         [minute_bar("A", "2026-03-02 11:00", vwap=None), minute_bar("A", "2026-03-09 09:30")],
     ]
-    for night in nights:
+    for night, last_observed in zip(nights, ["2026-02-02 15:00", "2026-03-09 09:30"]):
         land(tmp_path / "data", minute_bars=night)
-        append_sessions(landing, by_session)
-        append_bars(whole, landing.minute_panel(reused=True), landing.bar_targets())
-    append_sessions(landing, by_session)
+        append_sessions(landing, by_session, str(tmp_path / last_observed[:10]))
+        panel = landing.minute_panel(reused=True).where(F.col("timestamp") <= last_observed)
+        append_bars(whole, panel, landing.bar_targets())
+    append_sessions(landing, by_session, str(tmp_path / "again"))
     assert_same_rows(read_bars(by_session), read_bars(whole))
     assert column(read_bars(by_session).where("tic = 'B'"), "high", "bar_id")[-1] == 9
 
 
+def test_every_landed_minute_is_in_a_bar_or_reported_as_late(spark, landing, tmp_path):
+    def arrival(local_time, volume, day):
+        return minute_bar("A", local_time, volume=volume, fetched_at=datetime(2026, 4, day))
+
+    loads = [
+        [],
+        [arrival("2026-02-02 14:00", 1000.0, 1), arrival("2026-02-03 10:00", 10.0, 2)],
+        [arrival("2026-01-05 11:00", 7.0, 3), arrival("2026-01-05 10:00", 999.0, 3)],
+        [],
+    ]
+    for number, load in enumerate(loads):
+        land(tmp_path / "data", minute_bars=load)
+        store, output = Store(spark, tmp_path / "store"), str(tmp_path / str(number))
+        append_sessions(landing, store, output)
+    late = read_report(spark, output, "late_minutes")
+    assert tuples(late, "timestamp", "volume") == [("2026-01-05 11:00:00", "7.0")]
+    assert sum(column(read_bars(store), "volume")) == 1210
+    assert sum(column(read_bars(store), "duration")) == 2 * 391 + 31
+    assert sum(column(landing.session_minutes(), "volume")) == 1210 + 7
+
+
 def test_daily_loads_may_come_in_any_order_and_twice(spark, awkward_dir, tmp_path):
     raw = Landing(spark, awkward_dir).table("daily_bars")
     recent, old = raw.where("fetched_at >= '2026-03-01'"), raw.where("fetched_at < '2026-03-01'")

@@ -3,8 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.market_time import moment
 from tickloom.functions.numeric import MONEY
-from tickloom.operators.align import synchronize_minutes
+from tickloom.jobs.reports import write_reports
+from tickloom.operators.align import expand_runs, minute_runs
 from tickloom.operators.bar_cuts import assign_bar_ids, bar_threshold, basket_dollar_volume
 from tickloom.operators.bars import (
     BAR,
@@ -16,9 +18,12 @@ from tickloom.operators.bars import (
     bar_times,
     candle_aggregates,
 )
+from tickloom.operators.minutes import MINUTE_KEY
+from tickloom.operators.skew import lookup_join
+from tickloom.sources.layout import Layout
 from tickloom.sources.store import Store, Table
 from tickloom.sources.tables import Landing
-from tickloom.workspace import materialize
+from tickloom.workspace import freeze, materialize
 
 BARS = Table(
     "bars",
@@ -42,19 +47,55 @@ LAST_PRICES = Table(
     close double, vwap double""",
 )
 
+# The minutes that are in a bar or among the late ones, which tells a late row from a refetched one.
+COUNTED_MINUTES = Table(
+    "counted_minutes",
+    MINUTE_KEY,
+    "basket_id bigint, timestamp timestamp_ntz, tic string",
+    Layout(period="timestamp", sorted_by="timestamp"),
+)
+LATE_MINUTES = Table(
+    "late_minutes",
+    MINUTE_KEY,
+    f"{COUNTED_MINUTES.schema}, volume double, vwap double, fetched_at timestamp_ntz",
+)
+
 
-def append_sessions(landing: Landing, store: Store) -> None:
-    """Align and append the landed sessions that come after each basket's last stored one.
+def append_sessions(landing: Landing, store: Store, output: str) -> None:
+    """Align and append what has landed since the last run, going by `fetched_at`.
 
-    Older minutes are dropped as they are read; the stored last prices stand in for them.
+    A basket's bars end at its last observed minute, so the rest of that session can still follow.
+    A minute that lands behind that point would move closed bars. It goes to the report
+    `late_minutes` instead, which holds those of all runs, so every minute is in a bar or in there.
     """
-    resumed = landing.table("baskets").join(store.read(PROGRESS), "basket_id", "left")
-    start = F.greatest("start_date", F.to_date("last_minute")).alias("start_date")
-    ranges = resumed.select("basket_id", start, "end_date", "last_minute")
-    fresh = landing.session_minutes(ranges=ranges).where(_is_new())
+    raw = landing.table("minute_bars")
+    if since := store.notes.get("fetched_until"):
+        raw = raw.where(F.col("fetched_at") >= moment(since))
+    landed = materialize(landing.session_minutes(raw))
+    latest = landed.agg(F.max("fetched_at").cast("string")).first()[0]
+    store.notes["fetched_until"] = latest or since
+
+    uncounted = landed.join(store.lookup(COUNTED_MINUTES, landed), list(MINUTE_KEY), "left_anti")
+    uncounted = uncounted.join(store.read(PROGRESS), "basket_id", "left")
+    if since:
+        uncounted = uncounted.where(F.col("last_minute").isNotNull())
+        uncounted = uncounted.unionByName(_whole_history_of_newcomers(landing, store), True)
+    uncounted = materialize(uncounted)
+    store.append(LATE_MINUTES, uncounted.where(~_is_new()))
+
+    fresh = uncounted.where(_is_new())
+    ends = fresh.groupBy("basket_id").agg(F.max("timestamp").alias("last_observed"))
     seeded = fresh.unionByName(store.read(LAST_PRICES), allowMissingColumns=True)
-    panel = synchronize_minutes(seeded, session=landing.session, reused=True)
-    append_bars(store, panel, landing.bar_targets())
+    runs = minute_runs(seeded, session=landing.session)
+    observed = (
+        lookup_join(runs, ends, ["basket_id"])
+        .where(F.col("timestamp") <= F.col("last_observed"))
+        .withColumn("until", F.least("until", "last_observed"))
+    )
+    _stage_bars(store, expand_runs(freeze(observed.select(*runs.columns))), landing.bar_targets())
+    store.append(COUNTED_MINUTES, uncounted.join(store.read(PROGRESS), "basket_id", "left_semi"))
+    store.commit()
+    write_reports(output, late_minutes=store.read(LATE_MINUTES))
 
 
 def append_bars(store: Store, panel: DataFrame, targets: DataFrame | None = None) -> None:
@@ -63,6 +104,23 @@ def append_bars(store: Store, panel: DataFrame, targets: DataFrame | None = None
     The open bar may grow and new bars follow; closed bars are not written again. A basket that is
     new to the store needs a row in `targets`, and has its threshold frozen on these cells.
     """
+    _stage_bars(store, panel, targets)
+    store.commit()
+
+
+def read_bars(store: Store) -> DataFrame:
+    """The stored bars with their basket's threshold."""
+    thresholds = store.read(PROGRESS).select("basket_id", "threshold")
+    return store.read(BARS).drop("vol_price").join(thresholds, "basket_id")
+
+
+def _whole_history_of_newcomers(landing: Landing, store: Store) -> DataFrame:
+    """All minutes of the baskets without bars, which are new or had traded too little so far."""
+    waiting = landing.table("baskets").join(store.read(PROGRESS), "basket_id", "left_anti")
+    return landing.session_minutes(ranges=waiting.select("basket_id", "start_date", "end_date"))
+
+
+def _stage_bars(store: Store, panel: DataFrame, targets: DataFrame | None) -> None:
     progress = store.read(PROGRESS)
     values = basket_dollar_volume(panel)
     states = progress.withColumnRenamed("running_value", "carried").drop("bar_id")
@@ -91,13 +149,6 @@ def append_bars(store: Store, panel: DataFrame, targets: DataFrame | None = None
     )
     ends = advanced.select("basket_id", F.col("last_minute").alias("timestamp"))
     store.upsert(LAST_PRICES, panel.join(ends, ends.columns, "left_semi"))
-    store.commit()
-
-
-def read_bars(store: Store) -> DataFrame:
-    """The stored bars with their basket's threshold."""
-    thresholds = store.read(PROGRESS).select("basket_id", "threshold")
-    return store.read(BARS).drop("vol_price").join(thresholds, "basket_id")
 
 
 def _is_new() -> Column:
