@@ -76,9 +76,37 @@ BAR_FEATURES = (
 )
 
 # The members of the Dow Jones Industrial Average, which an ad hoc request asks for by default.
-DOW_30 = tuple(
-    """AAPL AMGN AMZN AXP BA CAT CRM CSCO CVX DIS GS HD HON IBM JNJ JPM KO MCD MMM MRK MSFT NKE NVDA
-    PG SHW TRV UNH V VZ WMT""".split()
+DOW_30 = (
+    "AAPL",
+    "AMGN",
+    "AMZN",
+    "AXP",
+    "BA",
+    "CAT",
+    "CRM",
+    "CSCO",
+    "CVX",
+    "DIS",
+    "GS",
+    "HD",
+    "HON",
+    "IBM",
+    "JNJ",
+    "JPM",
+    "KO",
+    "MCD",
+    "MMM",
+    "MRK",
+    "MSFT",
+    "NKE",
+    "NVDA",
+    "PG",
+    "SHW",
+    "TRV",
+    "UNH",
+    "V",
+    "VZ",
+    "WMT",
 )
 # The `basket_id` of an ad hoc request, and of panel files that have no such column.
 SOLE_BASKET = 0
