@@ -27,7 +27,8 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
     for rows in repeatable.values():
         rows += random.choices(rows, k=len(rows) // 10)
         random.shuffle(rows)
-    return {**repeatable, "baskets": _baskets(), "backtests": _backtests(), "run_files": _files()}
+    fixed = {"baskets": _baskets(), "backtests": _backtests(), "run_files": _files()}
+    return {**repeatable, **fixed, "ensemble_trades": _fills(random)}
 
 
 def _spoiled(random: Random, value: float, rate: float = 0.06) -> float | None:
@@ -182,6 +183,16 @@ def _ensembles(random: Random) -> dict[str, list[tuple]]:
     return {"candidate_curves": curves, "agent_actions": actions, "ensemble_holdings": holdings}
 
 
+def _fills(random: Random) -> list[tuple]:
+    rows = [
+        (ensemble, step, tic, _spoiled(random, random.choice([50.0, -50.0, 1e5, 5e-5]), 0.2))
+        for ensemble in (1, 2, 4, 7, 99)
+        for step in random.sample(range(-2, 62), 12)
+        for tic in random.sample([*TICKERS, "UNKNOWN"], 3)
+    ]
+    return rows + random.choices(rows, k=20)
+
+
 def _files() -> list[tuple]:
     curve = "date,account_value\n2026-01-02,100\n2026-01-05,90\n2026-01-06,100\n2026-01-07,95\n"
     log = "time/total_timesteps,train/loss,train/reward_mean\n10,,1\n20,0.5,2\n10,0.25,4\n30,1,8"

@@ -5,7 +5,7 @@ from functools import partial
 import pandas as pd
 import pytest
 
-from tests.builders import column
+from tests.builders import column, tuples
 from tickloom.cli import main
 from tickloom.jobs.reports import read_report
 
@@ -15,6 +15,7 @@ ROUTINES = {
         "ingest --data DATA --store TMP/store --output TMP/a",
         "refresh --data DATA --store TMP/store --output TMP/b --since 2026-05-01",
         "compact --store TMP/store",
+        "unused-parts --store TMP/store",
         "store/_manifests/000000000003.json",
     ),
     "daily_agents": (
@@ -24,9 +25,15 @@ ROUTINES = {
         "--variants TMP/b/price_variants",
         "c/observations/variant=ema/split=train",
     ),
-    "bar_table": ("append-bars --data DATA --store TMP", "bars"),
+    "bar_table": ("append-bars --data DATA --store TMP --output TMP/a", "a/reports/late_minutes"),
     "daily_table": ("upsert-daily --data DATA --store TMP --since 2026-01-01", "daily_bars"),
     "backtests": ("backtest-report --data DATA --output TMP --risk-free 0.04", "equity_curves"),
+    "accounts": ("switched-accounts --data DATA --output TMP", "ensembles/1/results/results.csv"),
+    "positions": ("reconcile-positions --data DATA --output TMP", "reports/position_breaks"),
+    "decisions": (
+        "stream decisions --data DATA --store TMP --roster DATA/candidate_curves.parquet",
+        "decisions",
+    ),
     "training": ("training-curves --landed DATA --output TMP --smooth 1", "training_curves"),
 }
 
@@ -93,7 +100,20 @@ def test_a_daily_panel_for_given_tickers(spark, run, tmp_path):
     request = "--request 2026-01-05 2026-01-09 --tickers AAA FLAT UNKNOWN"
     assert run(f"daily-dataset --data DATA {request} --output TMP") == 0
     sizes = read_report(spark, tmp_path, "panel_sizes")
-    assert (column(sizes, "n_rows"), column(sizes, "n_tickers")) == (["8"], ["2"])
+    assert tuples(sizes, "n_rows", "n_columns", "n_tickers") == [("8", "18", "2")]
+
+
+def test_the_comparison_reads_what_the_backtest_report_wrote(spark, run, tmp_path):
+    assert run("backtest-report --data DATA --output TMP/a") == 0
+    assert run("compare-runs --roots TMP/a --output TMP/b") == 0
+    assert run("publish-backtests --data DATA --into TMP/a --output TMP/c") == 0
+    scores = read_report(spark, tmp_path / "a", "performance").toPandas().set_index("run_id")
+    expected = scores[["n_steps", "cumulative_return", "max_drawdown"]].astype(float)
+    for output in "bc":
+        summary = read_report(spark, tmp_path / output, "run_summary").toPandas()
+        summary = summary.set_index(summary.path.str.split("/").str[-4]).sort_index()
+        found = summary[["n_points", "final_return_pct", "max_drawdown_pct"]].astype(float)
+        assert found.to_numpy() == pytest.approx(expected.sort_index().to_numpy() * [1, 100, 100])
 
 
 def test_switching_settings_reach_the_orders(spark, run, tmp_path):
@@ -128,6 +148,7 @@ def test_commands_print_what_they_found(run, capsys, command):
         ("bar-dataset --data DATA --store TMP --output TMP --indicators obv", "unknown indicator"),
         ("daily-observations --panel TMP --variants TMP/typo --output TMP", "no price variants"),
         ("stream feed_gaps --data TMP --store TMP", "no table minute_bars"),
+        ("stream positions --data DATA --store TMP --roster DATA", "takes a roster"),
         ("compact --store TMP", "no store"),
     ],
 )

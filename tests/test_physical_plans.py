@@ -3,6 +3,7 @@
 import re
 from types import SimpleNamespace
 
+import pyarrow.compute as pc
 import pytest
 
 from tests.compare import assert_same_rows, run_sql
@@ -10,6 +11,7 @@ from tickloom.config import Period
 from tickloom.operators.minutes import MAX_BROADCAST_REQUESTS, select_requested
 from tickloom.plans import daily
 from tickloom.plans.catalog import named_queries
+from tickloom.sources.csv_files import read_panel_csv
 from tickloom.sources.tables import Landing
 from tickloom.workspace import materialize, shared_root
 
@@ -65,6 +67,28 @@ def test_cutting_bars_reads_no_candles(large_scale_plan):
     assert not any("close" in schema for schema in schemas)
 
 
+def test_minutes_are_scanned_once_and_no_dense_cell_is_shuffled(large_scale_plan):
+    assert large_scale_plan("assign_bar_ids").count("minute_bars.parquet") == 1
+    assert "minute_bars.parquet" not in large_scale_plan("synchronize_minutes")
+    steps = re.findall(r"(\w+) \(\d+\)$", large_scale_plan("bar_ohlcv"), re.MULTILINE)
+    after_expansion = [step for step in steps[: steps.index("Generate")] if step != "Project"]
+    assert after_expansion[-3:] == ["HashAggregate", "Exchange", "HashAggregate"]
+
+
+def test_turbulence_works_from_one_calendar_and_one_table_of_returns(large_scale_plan):
+    plan = large_scale_plan("daily_turbulence")
+    assert "daily_bars.parquet" not in plan and plan.count("hashpartitioning") <= 14
+
+
+def test_observations_come_from_whole_variant_panels(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(daily, "scratch_folder", lambda *_: str(tmp_path))
+    daily.prepare_daily_observations(spark, awkward_dir)
+    schema = "basket_id bigint, date date, tic string, close double"
+    written = read_panel_csv(spark, f"{tmp_path}/price_variants/variant=ema", schema)
+    expected = run_sql("price_variant_features", awkward_dir).filter(pc.field("variant") == "ema")
+    assert_same_rows(written, expected.select(written.columns))
+
+
 def test_indicators_add_no_shuffle_to_the_aligned_panel(large_scale_plan):
     aligned, with_indicators = map(large_scale_plan, ["synchronize_minutes", "minute_indicators"])
     assert with_indicators.count("hashpartitioning") == aligned.count("hashpartitioning")

@@ -19,6 +19,7 @@ from tickloom.jobs import (
     bar_dataset,
     daily_dataset,
     daily_upsert,
+    dataset_checks,
     ensembles,
     experiments,
     minute_ingest,
@@ -33,6 +34,7 @@ from tickloom.sources.experiments import scan_experiment_folders, under_roots
 from tickloom.sources.store import Store
 from tickloom.sources.tables import AdHocLanding, Landing, Request
 from tickloom.streaming.catalog import STREAMS
+from tickloom.streaming.strategies import SwitchDecisionStream
 from tickloom.workspace import save
 
 Job = Callable[[SparkSession, Namespace], object]
@@ -45,6 +47,8 @@ OPTIONS = {
     "--output": {"required": True, "help": "new folder for the results"},
     "--store": {"required": True, "help": "folder that is kept from run to run"},
     "--panel": {"required": True, "help": "CSV file or folder of a written dataset"},
+    "--bars": {"required": True, "help": "CSV file or folder of a written bar dataset"},
+    "--into": {"help": "folder whose result files are added or replaced; by default --output"},
     "--variants": {"required": True, "help": "folder of written price variants"},
     "--no-cache": {"action": "store_true", "help": "write every chunk anew"},
     "--since": {"required": True, "type": datetime.fromisoformat, "help": "UTC time of last run"},
@@ -85,6 +89,7 @@ OPTIONS = {
     "--smooth": {"type": int, "default": training_logs.SMOOTHING, "help": "points in the mean"},
     "--every": {"help": "keep running, with a batch at this interval, such as '1 minute'"},
     "--files-per-batch": {"type": int, "help": "the most files to take in one batch"},
+    "--roster": {"help": "for decisions: Parquet table of each ensemble_id and strategy to await"},
 }
 _REQUESTS = "--data --request --tickers --bars-per-day --chunk-months"
 _COMMANDS: dict[str, tuple[Job, list[str]]] = {}
@@ -126,10 +131,10 @@ def _bar_dataset(spark: SparkSession, args: Namespace) -> None:
     )
 
 
-@command("append-bars", f"{_REQUESTS} --store")
+@command("append-bars", f"{_REQUESTS} --store --output")
 def _append_bars(spark: SparkSession, args: Namespace) -> None:
-    """Add new sessions to a bar table. A basket's first run freezes its threshold."""
-    bar_append.append_sessions(_landing(spark, args), Store(spark, args.store))
+    """Add new minutes to a bar table, and report late ones. A first run freezes the threshold."""
+    bar_append.append_sessions(_landing(spark, args), Store(spark, args.store), args.output)
 
 
 @command("bar-observations", "--panel --output --train --trade --features")
@@ -172,6 +177,15 @@ def _daily_observations(spark: SparkSession, args: Namespace) -> None:
     )
 
 
+@command("check-datasets", "--data --bars --panel --variants --output --train --trade")
+def _check_datasets(spark: SparkSession, args: Namespace) -> None:
+    """Tell which written datasets can be trained and traded on."""
+    periods = Period(*args.train), Period(*args.trade)
+    dataset_checks.check_training_datasets(
+        Landing(spark, args.data), args.bars, args.panel, args.variants, args.output, *periods
+    )
+
+
 @command("backtest-report", "--data --output --periods-per-year --risk-free")
 def _backtest_report(spark: SparkSession, args: Namespace) -> None:
     """Write and score the equity curve of every backtest."""
@@ -179,6 +193,12 @@ def _backtest_report(spark: SparkSession, args: Namespace) -> None:
     backtests.report_backtests(landing, args.output, args.periods_per_year, args.risk_free)
 
 
+@command("publish-backtests", "--data --output --into")
+def _publish_backtests(spark: SparkSession, args: Namespace) -> None:
+    """Write every backtest's result file, and compare the written files."""
+    backtests.publish_backtests(Landing(spark, args.data), args.into or args.output, args.output)
+
+
 @command("switching-orders", "--data --output --alpha --windows --share-limit")
 def _switching_orders(spark: SparkSession, args: Namespace) -> None:
     """Write the orders that the switching rule sends for every ensemble."""
@@ -186,6 +206,19 @@ def _switching_orders(spark: SparkSession, args: Namespace) -> None:
     ensembles.write_switching_orders(Landing(spark, args.data), args.output, rule, args.share_limit)
 
 
+@command("switched-accounts", "--data --output --alpha --windows")
+def _switched_accounts(spark: SparkSession, args: Namespace) -> None:
+    """Value and score every ensemble's own account from its fills."""
+    rule = SwitchRule(args.alpha, tuple(args.windows))
+    ensembles.value_switched_accounts(Landing(spark, args.data), args.output, rule)
+
+
+@command("reconcile-positions", "--data --output")
+def _reconcile_positions(spark: SparkSession, args: Namespace) -> None:
+    """Find the steps at which an ensemble's holdings and fills drift apart."""
+    ensembles.reconcile_positions(Landing(spark, args.data), args.output)
+
+
 @command("compare-runs", "--roots --landed --output --labels")
 def _compare_runs(spark: SparkSession, args: Namespace) -> None:
     """Write the return and drawdown curves of all result files."""
@@ -203,7 +236,11 @@ def _training_curves(spark: SparkSession, args: Namespace) -> None:
 @command("stream", "table --data --store --every --files-per-batch")
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Bring a live table up to date with the files that have landed."""
-    job = STREAMS[args.table](Landing(spark, args.data), args.store, args.files_per_batch)
+    kind = STREAMS[args.table]
+    if args.roster and kind is not SwitchDecisionStream:
+        raise ValueError("only the stream of decisions takes a roster")
+    options = {"roster": spark.read.parquet(args.roster)} if args.roster else {}
+    job = kind(Landing(spark, args.data), args.store, args.files_per_batch, **options)
     if args.every:
         job.start(processingTime=args.every).awaitTermination()
     else:
@@ -213,11 +250,23 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 @command("compact", "--store")
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Fold the updates of a store's tables together. No other job may be writing to it."""
+    store = _existing_store(spark, args)
+    store.compact()
+    store.commit()
+
+
+@command("unused-parts", "--store")
+def _unused_parts(spark: SparkSession, args: Namespace) -> None:
+    """List a store's folders that no recent commit uses. No other job may be writing to it."""
+    for path in _existing_store(spark, args).unused_parts():
+        print(path)
+
+
+def _existing_store(spark: SparkSession, args: Namespace) -> Store:
     store = Store(spark, args.store)
     if not store.version:
         raise ValueError(f"there is no store in {args.store}")
-    store.compact()
-    store.commit()
+    return store
 
 
 def _landing(spark: SparkSession, args: Namespace) -> Landing:

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.config import TRADING_DAYS_PER_YEAR
+from tickloom.functions.text import segment
+from tickloom.jobs.experiments import compare_runs
 from tickloom.jobs.reports import write_reports
 from tickloom.operators.performance import performance_stats
 from tickloom.operators.portfolio import (
@@ -18,9 +20,15 @@ from tickloom.operators.portfolio import (
 from tickloom.operators.risk import risk_profile
 from tickloom.session import concurrently
 from tickloom.sources.csv_files import write_csv, write_table_csv
+from tickloom.sources.experiments import scan_experiment_folders
+from tickloom.sources.result_files import write_result_files
 from tickloom.sources.tables import Landing
 from tickloom.workspace import materialize
 
+EXPERIMENTS = "experiments"
+# An experiment whose name is not a safe folder name goes by the second.
+FOLDER_NAME, UNNAMED = r"\A[A-Za-z0-9_-]{1,255}\z", "unnamed"
+
 
 class Ledger(NamedTuple):
     """What the portfolio operators work from, in the order of their arguments."""
@@ -51,7 +59,10 @@ def report_backtests(
     periods_per_year: float = TRADING_DAYS_PER_YEAR,
     risk_free: float = 0.0,
 ) -> DataFrame:
-    """Write all equity curves to `<output>/equity_curves`, and report and return their scores."""
+    """Write all equity curves to `<output>/equity_curves`, and report and return their scores.
+
+    Each curve also becomes a result file under `<output>/experiments`, ready for `compare_runs`.
+    """
     ledger = read_ledger(landing)
     ledger = ledger._replace(screened=set_rejected_aside(ledger.screened, output))
     curves = materialize(portfolio_value(*ledger).select("run_id", "step", "date", "account_value"))
@@ -62,5 +73,29 @@ def report_backtests(
         landing.spark,
         lambda: write_table_csv(curves.drop("step"), f"{output}/equity_curves", ["run_id", "date"]),
         lambda: write_reports(output, performance=report, risk=risks),
+        lambda: _publish(landing, curves, output),
     )
     return report
+
+
+def publish_backtests(landing: Landing, folder: str, output: str) -> DataFrame:
+    """Write `<folder>/experiments/<run>/<name>/results/results.csv` for every run with a step.
+
+    Publishing again replaces those files. They are then found and compared like any others, into
+    the new folder `output`, and returned as they were read, with each run's id and name.
+    """
+    _publish(landing, portfolio_value(*read_ledger(landing)), folder)
+    found = scan_experiment_folders(landing.spark, [f"{folder}/{EXPERIMENTS}"])
+    files = materialize(found.withColumn("path", F.substring_index("path", "/", -5)))
+    curves = compare_runs(files, output)
+    return (
+        curves.withColumn("run_id", segment("path", 2).try_cast("long"))
+        .join(landing.table("backtests"), "run_id")
+        .select("run_id", "step", "exp_name", *curves.drop("step").columns)
+    )
+
+
+def _publish(landing: Landing, curves: DataFrame, folder: str) -> None:
+    name = F.when(F.col("exp_name").rlike(FOLDER_NAME), F.col("exp_name")).otherwise(UNNAMED)
+    named = curves.join(landing.table("backtests").select("run_id", "exp_name"), "run_id")
+    write_result_files(named, f"{folder}/{EXPERIMENTS}", F.concat_ws("/", "run_id", name))

@@ -1,13 +1,25 @@
-"""The ensemble job: from the candidates' curves and proposals to the orders that are sent."""
+"""The ensemble jobs: the orders that are sent, and the account that follows them."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickloom.config import SHARE_LIMIT
 from tickloom.jobs.reports import write_reports
-from tickloom.operators.candidates import DEFAULT_RULE, SwitchRule, usable_steps
+from tickloom.operators import ensemble_accounts
+from tickloom.operators.candidates import (
+    DEFAULT_RULE,
+    STRATEGY_STEPS,
+    SwitchRule,
+    strategy_curves,
+    usable_steps,
+)
 from tickloom.operators.orders import route_actions
+from tickloom.operators.performance import performance_stats
+from tickloom.operators.portfolio import ACCEPTED
 from tickloom.operators.switching import selection_counts, switch_schedule
 from tickloom.session import concurrently
+from tickloom.sources.csv_files import write_csv
+from tickloom.sources.result_files import write_result_files
 from tickloom.sources.tables import Landing
 from tickloom.workspace import materialize, save
 
@@ -26,3 +38,43 @@ def write_switching_orders(
         lambda: write_reports(output, selections=selection_counts(schedule, curves)),
     )
     return written
+
+
+def value_switched_accounts(
+    landing: Landing, output: str, rule: SwitchRule = DEFAULT_RULE
+) -> DataFrame:
+    """Value every ensemble's own account from its fills, beside the strategy that it followed.
+
+    Each curve becomes a result file under `<output>/ensembles`, and the fills that cannot be booked
+    go to `<output>/rejected_fills`. The report scores each account beside its candidates.
+    """
+    candidates, daily = landing.table("candidate_curves"), landing.daily_bars()
+    steps = materialize(ensemble_accounts.dated_steps(usable_steps(candidates), candidates))
+    fills = ensemble_accounts.screen_fills(landing.table("ensemble_trades"), steps, daily)
+    fills = materialize(fills)
+    accounts = ensemble_accounts.account_curves(fills, steps, daily)
+    curves = materialize(
+        accounts.join(switch_schedule(steps, rule), ["ensemble_id", "step"]).select(
+            *accounts.columns[:3], "strategy", *accounts.columns[3:]
+        )
+    )
+
+    rejected = fills.where(F.col("status") != ACCEPTED).withColumnRenamed("status", "reason")
+    own = curves.select("ensemble_id", "step", "account_value")
+    scores = performance_stats(strategy_curves(steps).unionByName(own, True), STRATEGY_STEPS)
+    account = F.when(F.col("strategy").isNull(), "switched").otherwise("candidate")
+    concurrently(
+        landing.spark,
+        lambda: write_result_files(curves, f"{output}/ensembles", F.col("ensemble_id")),
+        lambda: write_csv(rejected.drop("cash_flow"), f"{output}/rejected_fills"),
+        lambda: write_reports(output, performance=scores.select(account.alias("account"), "*")),
+    )
+    return curves
+
+
+def reconcile_positions(landing: Landing, output: str) -> DataFrame:
+    """Check every ensemble's holdings against its fills, and report the breaks."""
+    fills, holdings = landing.table("ensemble_trades"), landing.table("ensemble_holdings")
+    checked = save(ensemble_accounts.reconcile_positions(fills, holdings), f"{output}/positions")
+    write_reports(output, position_breaks=checked.where(F.col("status") == "break"))
+    return checked

@@ -2,7 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.jobs.backtests import read_ledger, report_backtests, set_rejected_aside
+from tickloom.jobs.backtests import (
+    publish_backtests,
+    read_ledger,
+    report_backtests,
+    set_rejected_aside,
+)
 from tickloom.operators import baselines, min_variance, performance, portfolio, risk
 from tickloom.operators.portfolio import RUN_STEPS
 from tickloom.sources.tables import Landing
@@ -40,6 +45,12 @@ def backtest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_backtests(Landing(spark, data_dir), scratch_folder(spark, "backtests"))
 
 
+def publish_backtest_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every run's curve as the comparison reads it back from its own result file."""
+    folder = scratch_folder(spark, "published")
+    return publish_backtests(Landing(spark, data_dir), folder, f"{folder}/comparison")
+
+
 def backtest_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every run's Sortino, Omega and Calmar ratios, stability, tails and value at risk."""
     return risk.risk_profile(portfolio_value(spark, data_dir), RUN_STEPS)

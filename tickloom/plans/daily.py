@@ -4,15 +4,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.config import DAILY_FIELDS, TRAIN_PERIOD, Period
-from tickloom.jobs import daily_dataset, observations
+from tickloom.config import DAILY_FIELDS, Period
+from tickloom.jobs import bar_dataset, daily_dataset, dataset_checks, observations
 from tickloom.models import forecasts
-from tickloom.operators.daily import TICKER_DAYS, member_rows
+from tickloom.operators.daily import TICKER_DAYS, listed_rows, member_rows
 from tickloom.operators.indicators import add_indicators, has_prices
 from tickloom.operators.ordering import head_tail
 from tickloom.operators.reshape import pivot_panel, unpivot_panel
 from tickloom.operators.smoothing import smooth_closes
 from tickloom.operators.turbulence import turbulence
+from tickloom.session import concurrently
 from tickloom.sources.csv_files import ROW_INDEX, read_panel_csv, write_table_csv
 from tickloom.sources.tables import Landing
 from tickloom.workspace import materialize, scratch_folder
@@ -56,7 +57,9 @@ def daily_dx(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_turbulence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each day's joint returns of a basket are, given its previous year."""
     landing = Landing(spark, data_dir)
-    return turbulence(landing.members(), landing.daily_bars())
+    members = landing.members()
+    closes = listed_rows(members, landing.daily_bars()).select("tic", "date", "close")
+    return turbulence(members, materialize(closes))
 
 
 def unlagged_smoothed_closes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,12 +107,25 @@ def build_price_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 def prepare_daily_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training vectors on real and smoothed prices, and trading vectors on real ones."""
     folder = scratch_folder(spark, "daily-observations")
-    _write_panels(spark, data_dir, folder, TRAIN_PERIOD)
+    _write_panels(spark, data_dir, folder)
     panel = f"{folder}/{daily_dataset.DATASET}"
     variants = f"{folder}/{daily_dataset.VARIANT_DATASETS}"
     return observations.prepare_daily_observations(spark, panel, variants, folder)
 
 
+def check_training_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which of each basket's written datasets can be trained and traded on, or why not."""
+    landing, folder = Landing(spark, data_dir), scratch_folder(spark, "dataset-checks")
+    concurrently(
+        spark,
+        lambda: bar_dataset.build_bar_dataset(landing, f"{folder}/store", folder),
+        lambda: _write_panels(spark, data_dir, folder),
+    )
+    names = bar_dataset.DATASET, daily_dataset.DATASET, daily_dataset.VARIANT_DATASETS
+    datasets = (f"{folder}/{name}" for name in names)
+    return dataset_checks.check_training_datasets(landing, *datasets, folder)
+
+
 def next_day_direction_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated probability that each ticker closes higher on its next day."""
     daily = read_daily_bars(spark, data_dir)
@@ -121,9 +137,7 @@ def _indicators(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
     return add_indicators(priced, TICKER_DAYS, names).select("date", "tic", *names)
 
 
-def _write_panels(
-    spark: SparkSession, data_dir: str, folder: str, variant_period: Period | None = None
-) -> DataFrame:
+def _write_panels(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
     daily_dataset.build_daily_dataset(Landing(spark, data_dir), folder)
     panel = f"{folder}/{daily_dataset.DATASET}"
-    return daily_dataset.build_price_variants(spark, panel, folder, period=variant_period)
+    return daily_dataset.build_price_variants(spark, panel, folder)

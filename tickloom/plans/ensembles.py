@@ -4,7 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.jobs.ensembles import write_switching_orders
+from tickloom.jobs.ensembles import (
+    reconcile_positions,
+    value_switched_accounts,
+    write_switching_orders,
+)
 from tickloom.models import forecasts
 from tickloom.operators import candidates, orders, switching
 from tickloom.operators.candidates import SwitchRule
@@ -80,6 +84,16 @@ def switching_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_switching_orders(Landing(spark, data_dir), scratch_folder(spark, "orders"))
 
 
+def switched_equity_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each ensemble's own account is worth by its recorded fills, beside its candidates."""
+    return value_switched_accounts(Landing(spark, data_dir), scratch_folder(spark, "accounts"))
+
+
+def reconcile_ensemble_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ensemble's recorded holdings against its fills, and where they drift apart."""
+    return reconcile_positions(Landing(spark, data_dir), scratch_folder(spark, "positions"))
+
+
 def action_surrogate_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each recorded action beside what a linear model of its kind of agent would have done."""
     landing = Landing(spark, data_dir)
