@@ -50,6 +50,15 @@ PAGES = {
         f"<footer>{LONG}</footer>",
         ["Storm", "One.", "Two."],
     ),
+    "without markup, the article is where the title and most text are": (
+        f"{LINKS}<div><h1>Storm</h1><p>{LONG}<div>Buy now</div><div><p>{LONG}</div><p>{KEYWORDS}"
+        f"</div><div><b>Sam</b><p>{LONG}</div>",
+        ["Storm", LONG, LONG, KEYWORDS],
+    ),
+    "highlighted code keeps its comments": (
+        "<main><pre>x = 1 <span class=comment># one</span></pre>",
+        ["x = 1 # one"],
+    ),
     "layout classes do not hide the article": (
         f"<body class=sidebar><div class=has-sidebar><article><p>{KEYWORDS}</article></div>",
         [KEYWORDS],

@@ -13,7 +13,7 @@ BLOCK_TAGS = frozenset(
     " ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Elements whose content a reader does not see as text of the page.
 UNSEEN_TAGS = frozenset(
     "audio button canvas iframe noframes noscript object script select style svg template textarea"
@@ -25,13 +25,15 @@ BOILERPLATE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu navigation search".split()
 )
 BOILERPLATE_NAMES = frozenset(
-    "ad ads advert advertisement adverts aside banner breadcrumb breadcrumbs comment comments consent"
-    " cookie cookies copyright disclaimer foot footer gdpr header masthead menu modal nav navbar"
-    " navigation newsletter notice pager pagination popup promo related replies reply share sharing"
-    " side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+    "ad ads advert advertisement adverts aside banner breadcrumb breadcrumbs comment comments"
+    " consent cookie cookies copyright disclaimer foot footer gdpr header masthead menu modal nav"
+    " navbar navigation newsletter notice pager pagination popup promo related replies reply share"
+    " sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 ARTICLE_NAMES = frozenset("article entry post story".split())
 MAIN_NAMES = frozenset("content main".split())
+# The container of the blocks that stand in no other.
+WHOLE_PAGE = 0
 
 # A start tag ends these open elements, unless another block element lies in between.
 _ENDS_OPEN = {
@@ -94,8 +96,8 @@ class _Segmenter(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.blocks = []
-        self._open = [_Element("", Zone.UNMARKED, False, 0, "", False)]
-        self._n_open, self._n_containers = Counter(), 0
+        self._open = [_Element("", Zone.UNMARKED, False, WHOLE_PAGE, "", False)]
+        self._n_open, self._n_containers = Counter(), WHOLE_PAGE
         self._parts, self._linked_parts, self._owner = [], [], None
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -143,7 +145,9 @@ class _Segmenter(HTMLParser):
 
     def _describe(self, tag: str, attrs: dict[str, str]) -> _Element:
         parent, is_block = self._open[-1], tag in BLOCK_TAGS
-        names = _names(attrs) if attrs and tag not in ("html", "body") else set()
+        # Classes of the whole page or of highlighted code say nothing about a part of the page.
+        is_named = attrs and tag not in ("html", "body") and parent.block_tag != "pre"
+        names = _names(attrs) if is_named else set()
         # An article's own header gives its title, but not the byline and the like around it.
         is_title_area = parent.zone >= Zone.MAIN and (tag == "header" or "header" in names)
         zone = parent.zone if is_title_area else _zone(tag, attrs, names, parent.zone)
@@ -153,7 +157,7 @@ class _Segmenter(HTMLParser):
             zone = Zone.UNSEEN if zone <= Zone.BOILERPLATE else parent.zone
 
         container = parent.container
-        if zone != parent.zone or tag in ("body", "div", "section", "td"):
+        if zone != parent.zone or tag in ("div", "td"):
             container = self._n_containers = self._n_containers + 1
         in_link = parent.in_link or (tag == "a" and "href" in attrs)
         block_tag = tag if is_block else parent.block_tag

@@ -5,15 +5,16 @@ what the markup calls its part of the page. The second lets the blocks that stay
 from their nearest decided neighbours.
 """
 
+from collections import Counter
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import Enum, auto
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.html_blocks import HEADINGS, Block, Zone, split_blocks
+from tickloom.llm.html_blocks import HEADINGS, WHOLE_PAGE, Block, Zone, split_blocks
 from tickloom.llm.words import text_of
 
 # The commonest function words of English, German, French and Spanish.
@@ -35,6 +36,10 @@ class Label(Enum):
     SHORT = auto()
 
 
+# The container of a decided block, or None for an edge, and its label.
+Neighbour = tuple[int | None, Label]
+
+
 @dataclass(frozen=True)
 class BlockRules:
     """Thresholds of the first pass. Lengths are in characters, and densities are shares.
@@ -50,6 +55,7 @@ class BlockRules:
     high_stop_density: float = 0.2
     max_link_density: float = 0.3
     max_article_link_density: float = 0.6
+    min_article_share: float = 0.75
 
     def classify(self, block: Block) -> Label:
         """Judge a block without its neighbours."""
@@ -85,7 +91,7 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The main text of one page."""
-    judged = [(block, rules.classify(block)) for block in split_blocks(html)]
+    judged = [(block, rules.classify(block)) for block in _announce(split_blocks(html), rules)]
     best = max((block.zone for block, label in judged if label != Label.BAD), default=Zone.UNMARKED)
     if best == Zone.UNMARKED:
         edge = Label.BAD
@@ -100,7 +106,28 @@ def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     return "\n\n".join(pair[0].text for pair, *sides in in_context if _stays(*pair, *sides))
 
 
-Neighbour = tuple[int | None, Label]
+def _announce(blocks: list[Block], rules: BlockRules) -> list[Block]:
+    """If no markup names the article, the container with the most text may stand for it.
+
+    It does if it holds or follows the page's title, or has most of the page's text to itself.
+    """
+    lengths = Counter()
+    for block in blocks:
+        if block.zone >= Zone.UNMARKED and block.link_density <= rules.max_link_density:
+            if block.zone == Zone.ARTICLE:
+                return blocks
+            lengths[block.container] += len(block.text) * (block.tag not in HEADINGS)
+    fullest = max(+lengths, key=lengths.get, default=WHOLE_PAGE)
+    if fullest == WHOLE_PAGE:
+        return blocks
+
+    own = [place for place, block in enumerate(blocks) if block.container == fullest]
+    titles = [place for place in (max(own[0] - 1, 0), *own) if blocks[place].tag == "h1"]
+    if not titles and lengths[fullest] < rules.min_article_share * lengths.total():
+        return blocks
+    nested = (at for at in range(own[0], own[-1]) if rules.classify(blocks[at]) == Label.GOOD)
+    parts = {*own, *titles, *nested}
+    return [replace(b, zone=Zone.ARTICLE) if at in parts else b for at, b in enumerate(blocks)]
 
 
 def _belongs(block: Block, best: Zone) -> bool:
