@@ -33,7 +33,7 @@ SEED_WORDS = {
         " worthless"
     ),
     grammar.BOOSTER: "absolute bloody complete damn fucking so total utter utterly",
-    grammar.VIOLENCE: "beat burn choke die hang hurt kill murder punch shoot stab strangle",
+    grammar.VIOLENCE: "beat burn choke hang hurt kill murder punch shoot stab strangle",
     grammar.INTENT: "deserve going gonna hope i'll shall should we'll will",
     grammar.TARGET: "you you'll you're your yourself yourselves",
     grammar.NEGATION: "ain't aren't didn't don't isn't never no nobody not wasn't won't wouldn't",
@@ -63,8 +63,8 @@ _MATCHES = pa.struct(
 class ToxicityModel:
     """The class of each known word, stems of further insults, and a logistic calibration.
 
-    A stem marks the longer words that start with it.
-    The `coefficients` are those of 1, log(1 + evidence) and log(1 + evidence per 100 tokens).
+    A stem marks the longer words that start with it. The `coefficients` are those of 1,
+    log(1 + evidence) and log(1 + evidence per 100 tokens).
     """
 
     symbols: Mapping[str, str] = field(default_factory=lambda: SEED_SYMBOLS)
@@ -146,7 +146,7 @@ def _match(text: str, symbol: Callable[[str], str], weigh: Callable[[str], float
 def _weighed_clauses(
     tokens: list[str], symbols: str, weigh: Callable[[str], float]
 ) -> Iterator[tuple[float, str]]:
-    """Weight and words of each clause that matches. A quotation ends with its line at the latest."""
+    """Weight and words of each clause that matches. No quotation outlasts its line."""
     quoted = False
     for clause in _CLAUSE.finditer(symbols):
         # Beyond their reach, further plain words change no state; dropping them helps the cache.
