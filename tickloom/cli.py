@@ -233,7 +233,7 @@ def _training_curves(spark: SparkSession, args: Namespace) -> None:
     )
 
 
-@command("stream", "table --data --store --every --files-per-batch")
+@command("stream", "table --data --store --every --files-per-batch --roster")
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Bring a live table up to date with the files that have landed."""
     kind = STREAMS[args.table]
