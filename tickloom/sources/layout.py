@@ -1,12 +1,14 @@
 """How a stored table is divided into folders, and which of them a lookup has to open."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from functools import reduce
-from operator import and_, or_
+from itertools import groupby
+from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 N_BUCKETS = 8
 STEPS_PER_PERIOD = 256
@@ -41,39 +43,41 @@ class Layout(NamedTuple):
 
     def around(self, rows: DataFrame) -> Column:
         """A scan filter for the folders of `rows`, and their span of `sorted_by` in each period."""
-        return self._filter(rows, onward=False)
-
-    def onward(self, rows: DataFrame) -> Column:
-        """A scan filter for the buckets of `rows`, from their periods and `sorted_by` values on."""
-        return self._filter(rows, onward=True)
-
-    def _filter(self, rows: DataFrame, onward: bool) -> Column:
-        folders, value = self.folders(), F.col(self.sorted_by) if self.sorted_by else F.lit(0)
-        ends = [end(value).cast("string") for end in (F.min, F.max)]
-        # One row per folder, of which there are no more than periods times buckets.
-        spans = sorted(rows.groupBy(*folders.values()).agg(*ends).dropna().collect())
-        if not spans:
+        extents = self._extents(rows)
+        if not extents:
             return F.lit(False)
-
-        # Folders and values get conditions of their own, as Spark prunes by neither in a mixed one.
-        places = [dict(zip(folders, span)) for span in spans]
-        if onward:
-            places = {place.get("bucket"): place for place in reversed(places)}.values()
-            tests = {"period": ">=", "bucket": "="}
-            terms = (" AND ".join(f"{k} {tests[k]} {v}" for k, v in p.items()) for p in places)
-            in_folders = F.expr(" OR ".join(terms) or "true")
-        else:
-            names = ["/".join(map(str, place.values())) for place in places]
-            in_folders = F.concat_ws("/", *(F.col(k).cast("string") for k in folders)).isin(names)
+        names = list(self.folders())
+        wanted = ["/".join(str(extent[name]) for name in names) for extent in extents]
+        in_folders = F.concat_ws("/", *names).isin(wanted)
         if not self.sorted_by:
             return in_folders
+        periods = groupby(extents, lambda extent: self.period and extent.period)
+        spans = (F.col(self.sorted_by).between(*self._ends(rows, same)) for _, same in periods)
+        # Folders and values get separate conditions, as Spark prunes by neither in a mixed one.
+        return in_folders & reduce(or_, spans)
+
+    def onward(self, rows: DataFrame) -> Column:
+        """A scan filter for each bucket of `rows` from its first period on."""
+        starts = {self.bucket and extent.bucket: extent for extent in self._extents(rows)[::-1]}
+        wanted = F.lit(False)
+        for bucket, start in starts.items():
+            in_bucket = F.col("bucket") == bucket if self.bucket else F.lit(True)
+            wanted |= in_bucket & (F.col("period") >= start.period)
+        if starts and self.sorted_by == self.period:
+            wanted &= F.col(self.period) >= self._ends(rows, starts.values())[0]
+        return wanted
+
+    def _extents(self, rows: DataFrame) -> list[Row]:
+        """The least and greatest sort value, as text, in each of the few folders of `rows`."""
+        value = F.col(self.sorted_by) if self.sorted_by else F.lit(0)
+        folders = (column.alias(name) for name, column in self.folders().items())
+        extents = rows.groupBy(*folders).agg(
+            F.min(value).cast("string").alias("least"), F.max(value).cast("string").alias("most")
+        )
+        return sorted(extents.dropna().collect())
 
-        by_period: dict[int | None, list] = {}
-        for *place, least, greatest in spans:
-            by_period.setdefault(place[0] if self.period else None, []).extend([least, greatest])
-        data_type = f"array<{rows.schema[self.sorted_by].dataType.simpleString()}>"
-        in_spans = []
-        for ends in (F.lit(sorted(set(texts))).cast(data_type) for texts in by_period.values()):
-            limits = [value >= F.array_min(ends), value <= F.array_max(ends)]
-            in_spans.append(limits[0] if onward else reduce(and_, limits))
-        return in_folders & reduce(or_, in_spans)
+    def _ends(self, rows: DataFrame, extents: Iterable[Row]) -> tuple[Column, Column]:
+        """The span of some extents, as constants that a scan can use."""
+        texts = [text for extent in extents for text in (extent.least, extent.most)]
+        values = F.lit(texts).cast(ArrayType(rows.schema[self.sorted_by].dataType))
+        return F.array_min(values), F.array_max(values)

@@ -43,7 +43,8 @@ class Store:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self._manifests = Folder(spark, f"{self.root}/_manifests")
-        self._own_parts: set[str] = set()
+        # The folders that this object has written, each with the last version that listed it.
+        self._own_parts: dict[str, int] = {}
         blank = {"format": FORMAT, "version": 0, "sequence": 0, "tables": {}, "notes": {}}
         self._state = next(self._latest_states(1), blank)
         if self._state.get("format") != FORMAT:
@@ -125,28 +126,31 @@ class Store:
         name, draft = f"{state['version']:012d}.json", f"{uuid.uuid4().hex}.draft"
         self._manifests.publish_text(name, draft, json.dumps(state))
         self._state = state
+        for path in self._own_parts.keys() & self._listed_parts(state):
+            self._own_parts[path] = self.version
 
     def remove_own_unused_parts(self, kept_versions: int = KEPT_VERSIONS) -> None:
         """Delete the parts that this object wrote and that no kept version lists any more."""
-        for path in self._own_parts - self._listed_parts(kept_versions):
-            Folder(self.spark, path).remove()
-            self._own_parts.remove(path)
+        for path in self._own_parts.keys() - self._listed_parts(self._state):
+            if self._own_parts[path] <= self.version - kept_versions:
+                Folder(self.spark, path).remove()
+                del self._own_parts[path]
 
     def unused_parts(self, kept_versions: int = KEPT_VERSIONS) -> list[str]:
         """The folders, also of earlier runs, that no kept version lists. They may be deleted."""
         tables = (f"{self.root}/{name}" for name in self._state["tables"])
         found = {f"{base}/{name}" for base in tables for name in Folder(self.spark, base).names()}
-        unlisted = found - self._listed_parts(kept_versions)
+        unlisted = found - self._listed_parts(self._state, *self._latest_states(kept_versions))
         return sorted(path for path in unlisted if path.rpartition("/")[2].startswith("part="))
 
     def _latest_states(self, count: int) -> Iterator[dict]:
         published = [name for name in self._manifests.names() if name.endswith(".json")]
         return (json.loads(self._manifests.read_text(name)) for name in published[::-1][:count])
 
-    def _listed_parts(self, kept_versions: int) -> set[str]:
+    def _listed_parts(self, *states: dict) -> set[str]:
         return {
             f"{self.root}/{name}/part={part}"
-            for state in (self._state, *self._latest_states(max(kept_versions, 1)))
+            for state in states
             for name, entry in state["tables"].items()
             for part in (*entry["rows"], *entry["retired"])
         }
@@ -202,7 +206,7 @@ class Store:
         if table.layout.sorted_by:
             rows = rows.sortWithinPartitions(*folders, table.layout.sorted_by)
         rows.write.partitionBy(*folders).parquet(path)
-        self._own_parts.add(path)
+        self._own_parts[path] = self.version
         if n_rows := written.get["n_rows"]:
             self._parts(table, kind)[part] = n_rows
 
