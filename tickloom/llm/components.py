@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tickloom.operators.skew import lookup_join
 from tickloom.workspace import materialize
 
 
@@ -22,7 +23,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         least = links.groupBy("node").agg(F.min("root").alias("least"))
         rehung = F.col("root") != F.col("least")
-        hung = links.join(least, "node").select(
+        hung = lookup_join(links, least, ["node"]).select(
             F.when(rehung, F.col("root")).otherwise(F.col("node")).alias("child"),
             F.col("least").alias("node"),
             rehung.alias("rehung"),
@@ -30,7 +31,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         progress = Observation()
         moved = F.count_if(F.col("rehung") | F.col("least").isNotNull())
         links = materialize(
-            hung.join(least, "node", "left")
+            lookup_join(hung, least, ["node"], "left")
             .observe(progress, moved.alias("moved"))
             .select(F.col("child").alias("node"), F.coalesce("least", "node").alias("root"))
         )

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tickloom.llm import arrays
 from tickloom.llm.components import connected_components, with_root
 from tickloom.llm.words import small_batches, spaced_words, text_of
+from tickloom.operators.skew import lookup_join
 from tickloom.workspace import materialize
 
 # A pair right at the threshold shares no band with at most this probability.
@@ -192,13 +193,12 @@ def _neighbourhoods(originals: DataFrame, docs: DataFrame, block_shingles: int)
         .agg(F.min("doc_id").alias("leader"), F.count("*").alias("size"))
         .where(F.col("size") > 1)
     )
-    members = materialize(
-        entries.join(buckets, "bucket").select("leader", "doc_id", "n_shingles").distinct()
-    )
+    members = lookup_join(entries, buckets, ["bucket"]).select("leader", "doc_id", "n_shingles")
+    members = materialize(members.distinct())
     sizes = members.groupBy("leader").agg(F.ceil(_weight() / block_shingles).alias("n_blocks"))
     # A document has at most one leader for each band.
     homes = (
-        members.join(sizes, "leader")
+        lookup_join(members, sizes, ["leader"])
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("leader", "n_blocks")).alias("homes"))
     )
