@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.regression import LinearRegressionModel
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 from pytest import approx
 
@@ -15,6 +16,7 @@ from tests.compare import assert_same_rows, run_sql
 from tickloom.config import MINUTE_FIELDS
 from tickloom.jobs.reports import read_report
 from tickloom.models import forecasts, regimes
+from tickloom.models.linear import predict_probability
 from tickloom.operators.audits import download_profile
 from tickloom.plans import bar_datasets, minutes
 from tickloom.sources.tables import SCHEMAS, Landing
@@ -120,6 +122,13 @@ def test_direction_model(spark, request, tmp_path, tables):
     assert LogisticRegressionModel.load(f"{tmp_path}/models/direction").numClasses == 2
 
 
+def test_a_model_scores_in_a_session_that_has_observed_metrics(spark, tmp_path):
+    rows = spark.range(4).select("id", F.lit("train").alias("split"), F.expr("id > 1 AS went_up"))
+    rows.observe(Observation(), F.count("*")).collect()
+    scored = predict_probability(rows, [F.col("id") / 4], "went_up", str(tmp_path / "model"))
+    assert all(0 < row.probability < 1 for row in scored.collect())
+
+
 def test_later_prices_do_not_reach_the_direction_model(spark, awkward_dir, tmp_path):
     daily = Landing(spark, awkward_dir).daily_bars()
     altered = daily.withColumn("close", F.expr("if(date >= '2026-05-01', 1000 - close, close)"))

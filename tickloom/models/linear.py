@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -72,8 +72,9 @@ def predict_probability(
     # Near even odds, the logistic loss curves a quarter as much as the squared one.
     penalty = PRIOR_ROWS / n_rows / 4
     estimator = LogisticRegression(regParam=penalty, standardization=False, family="binomial")
-    model = estimator.fit(training)
-    model.save(path)
+    estimator.fit(training).save(path)
+    # A freshly fitted model holds its session, which Spark cannot always send to a task.
+    model = LogisticRegressionModel.read().session(rows.sparkSession).load(path)
     probability = vector_to_array(F.col("probability"))[1]
     return model.transform(labelled).select(*rows.columns, probability.alias("probability"))
 
