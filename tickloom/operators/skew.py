@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 # a thousandth of the rows and is joined in one piece.
 MAX_SLICED_KEYS = 1000
 MAX_SLICES = 4096
+SLICE = "_slice"
 
 _ANY_NUMBER_OF_PARTITIONS = 1 << 24
 
@@ -35,6 +36,14 @@ def fan_out_join(
     fans out, so large keys of `many` are cut into slices here, each with a copy of its `shared`
     rows. The result is that of a plain join.
     """
+    sliced, copied = slice_large_keys(many, shared, on, slice_rows)
+    return sliced.join(copied, [*on, SLICE]).drop(SLICE)
+
+
+def slice_large_keys(
+    many: DataFrame, shared: DataFrame, on: Sequence[str], slice_rows: int
+) -> tuple[DataFrame, DataFrame]:
+    """Add a `SLICE` to each row of `many`, and copy `shared` rows to all slices of their key."""
     large_keys = (
         many.groupBy(*on)
         .agg(F.ceil(F.count("*") / slice_rows).alias("_slices"))
@@ -44,9 +53,9 @@ def fan_out_join(
     )
     slices = F.least(F.coalesce("_slices", F.lit(1)), F.lit(MAX_SLICES))
     sliced = many.join(F.broadcast(large_keys), list(on), "left").select(
-        *many.columns, F.pmod(F.xxhash64(*many.columns), slices).alias("_slice")
+        *many.columns, F.pmod(F.xxhash64(*many.columns), slices).alias(SLICE)
     )
     copied = shared.join(F.broadcast(large_keys), list(on), "left").select(
-        *shared.columns, F.explode(F.sequence(F.lit(0), slices - 1)).alias("_slice")
+        *shared.columns, F.explode(F.sequence(F.lit(0), slices - 1)).alias(SLICE)
     )
-    return sliced.join(copied, [*on, "_slice"]).drop("_slice")
+    return sliced, copied
