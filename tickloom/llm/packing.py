@@ -17,6 +17,8 @@ from pyspark.sql.types import StructType
 
 from tickloom.llm.token_ids import token_pieces
 
+_BATCH_ROWS = 512
+
 
 def pack_documents(
     docs: DataFrame,
@@ -45,7 +47,7 @@ def pack_documents(
     schema = StructType([*pieces.schema]).add("sequence_id", "long").add("offset", "long")
     return (
         pieces.withColumn("shard", F.pmod(F.xxhash64("doc_id", "piece", "ids"), F.lit(n_shards)))
-        .repartition("shard")
+        .repartitionById(n_shards, F.col("shard").cast("int"))
         .sortWithinPartitions("shard", F.desc("length"), "doc_id", "piece", "ids")
         .mapInArrow(lambda batches: _place(batches, capacity), schema)
     )
@@ -93,9 +95,15 @@ class SumOfSquares:
         self._reaching[gap] = 1 + 2 * count
 
 
+def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pieces are long rows, so they go back to Spark in small batches."""
+    for batch in batches:
+        yield from (batch.slice(row, _BATCH_ROWS) for row in range(0, len(batch), _BATCH_ROWS))
+
+
 def _place(batches: Iterator[pa.RecordBatch], capacity: int) -> Iterator[pa.RecordBatch]:
     current = packer = None
-    for batch in batches:
+    for batch in _split(batches):
         shards, places = batch["shard"].to_numpy(), np.empty((2, len(batch)), np.int64)
         for row, (shard, length) in enumerate(zip(shards, batch["length"].to_pylist())):
             if shard != current:
