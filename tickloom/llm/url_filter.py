@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.prefix_sweep import with_active_prefixes
 from tickloom.llm.urls import ascii_lower, host_of, path_of
+from tickloom.operators.skew import lookup_join
 from tickloom.workspace import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -59,7 +60,7 @@ def filter_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Dat
     decided = in_paths.groupBy("host", "path").agg(
         winner["rule"].alias("rule"), winner["verdict"].alias("verdict")
     )
-    judged = located.join(materialize(decided.dropna()), ["host", "path"], "left")
+    judged = lookup_join(located, decided.dropna(), ["host", "path"], "left")
     verdict = F.ifnull("verdict", F.lit(default))
     return judged.select(*located.columns, "rule", verdict.alias("verdict"))
 
