@@ -195,8 +195,13 @@ class _ItemIndex:
         need = self._criteria
         words, weights = self._words[targets], self._weights[targets]
         context = passages.words(rows, CONTEXT_WORDS, CONTEXT_WORDS)
-        shared = common_subsequence(words, words != 0, context)
-        weighted = common_subsequence(words, weights, context) / weights.sum(axis=1)
+        # Words that are missing in any order bound the overlap, which spares most alignments.
+        present = (words[:, :, None] == context[:, None, :]).any(axis=2)
+        bound = (weights * present).sum(axis=1) / weights.sum(axis=1)
+        near = np.flatnonzero(bound.round(4) >= min(need.min_overlap, need.min_answered_overlap))
+        rows, targets, words, weights = rows[near], targets[near], words[near], weights[near]
+        shared = common_subsequence(words, words != 0, context[near])
+        weighted = common_subsequence(words, weights, context[near]) / weights.sum(axis=1)
         overlap = np.minimum(shared / np.count_nonzero(words, axis=1), weighted).round(4)
 
         leaked = (overlap >= need.min_overlap) & (shared >= need.min_words)
