@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.urls import canonical_url
 from tickloom.llm.warc import header_value, parse_records
+from tickloom.operators.skew import SLICE, slice_large_keys
 from tickloom.workspace import materialize
 
 # The headers that a 304 may update. The rest describe the connection or the stored bytes.
@@ -25,6 +26,8 @@ PERMITTED_HEADERS = (
     "vary",
 )
 RESOLVED, MISMATCH, UNVERIFIED, NO_RESPONSE = "resolved", "mismatch", "unverified", "no_response"
+# A much revisited payload is copied to a further task for every so many revisits.
+REVISITS_PER_COPY = 256
 
 
 def resolve_revisits(
@@ -62,11 +65,12 @@ def resolve_revisits(
             "headers",
             validators.alias("validators"),
             is_revisit.alias("is_revisit"),
-            F.when(is_full, F.col("fingerprint")).alias("fingerprint"),
+            is_full.alias("is_full"),
+            "fingerprint",
         )
     )
 
-    revisits = captures.where("is_revisit").drop("is_revisit", "fingerprint").distinct()
+    revisits = captures.where("is_revisit").distinct()
     matched = revisits.join(_latest_earlier(captures), ["canonical_url", "date"], "left")
     agrees = _agree(F.col("validators"), F.col("response.validators"))
     outcome = (
@@ -75,22 +79,19 @@ def resolve_revisits(
         .when(~agrees, MISMATCH)
         .otherwise(UNVERIFIED)
     )
-    stored = parsed.select("fingerprint", "payload").dropDuplicates(["fingerprint"])
     headers = _merge(F.col("response.headers"), F.col("headers"), permitted_headers)
-    return (
-        matched.withColumn("fingerprint", F.when(agrees, F.col("response.fingerprint")))
-        .join(stored, "fingerprint", "left")
-        .select(
-            "record_id",
-            "url",
-            "canonical_url",
-            "date",
-            F.col("response.record_id").alias("response_id"),
-            F.col("response.date").alias("response_date"),
-            outcome.alias("outcome"),
-            F.when(agrees, headers).alias("headers"),
-            "payload",
-        )
+    # An unresolved revisit keeps its own key, as a null one would send them all to one task.
+    source = F.when(agrees, F.col("response.fingerprint")).otherwise(F.col("fingerprint"))
+    return _with_payloads(matched.withColumn("fingerprint", source), parsed).select(
+        "record_id",
+        "url",
+        "canonical_url",
+        "date",
+        F.col("response.record_id").alias("response_id"),
+        F.col("response.date").alias("response_date"),
+        outcome.alias("outcome"),
+        F.when(agrees, headers).alias("headers"),
+        F.when(agrees, F.col("payload")).alias("payload"),
     )
 
 
@@ -100,7 +101,7 @@ def _latest_earlier(captures: DataFrame) -> DataFrame:
     Captures of one instant collapse first. A window then holds one hour of one URL, and another one
     row for each of its hours, so that even a URL with a third of all records spans many tasks.
     """
-    is_full = F.col("fingerprint").isNotNull()
+    is_full = F.col("is_full")
     response = F.struct("date", "record_id", "fingerprint", "validators", "headers")
     instants = materialize(
         captures.dropna(subset=["canonical_url", "date"])
@@ -124,6 +125,13 @@ def _latest_earlier(captures: DataFrame) -> DataFrame:
     )
 
 
+def _with_payloads(revisits: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Join on `fingerprint`. One shuffle both drops repeated payloads and meets the revisits."""
+    stored, key = parsed.select("fingerprint", "payload"), ["fingerprint", SLICE]
+    sliced, copied = slice_large_keys(revisits, stored, ["fingerprint"], REVISITS_PER_COPY)
+    return sliced.join(copied.dropDuplicates(key), key, "left")
+
+
 def _agree(new: Column, old: Column) -> Column:
     """Null without a validator in common. A weak ETag in the revisit asks for weak comparison."""
     opaque = F.concat(F.lit("W/"), F.regexp_replace(old["etag"], "^W/", ""))
