@@ -104,7 +104,7 @@ def _insult(state: str, symbol: str) -> Iterator[Arc]:
 
 
 def _threat(state: int | str, symbol: str) -> Iterator[Arc]:
-    """Marks one violent verb on paths without an insult. Until then, counts an intention's reach."""
+    """Marks one violent verb on paths without an insult. Until then, tracks intentions."""
     if state == "matched":
         if symbol != ABUSE:
             yield symbol, 1.0, state

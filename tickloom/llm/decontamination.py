@@ -58,9 +58,9 @@ def find_contamination(
 ) -> DataFrame:
     """Tell for every row of `docs` whether it is `contaminated`, and by how many items.
 
-    `benchmark` has `item_id`, `text` and optionally `answer`; without one, the answer is what follows
-    "Answer:" or else the closing words. `item_id`, `overlap` and `answer_found` describe the closest
-    item, the lowest id on a tie, and are null, 0 and false for a clean document.
+    `benchmark` has `item_id`, `text` and optionally `answer`; without one, the answer is what
+    follows "Answer:" or else the closing words. `item_id`, `overlap` and `answer_found` describe
+    the closest item, the lowest id on a tie, and are null, 0 and false for a clean document.
 
     Case and punctuation are ignored, and texts of any length are searched whole. Null and empty
     texts, rows without an id and items under `min_words` match nothing, so an empty benchmark

@@ -46,7 +46,7 @@ class Search:
 
 
 class Duplicates(NamedTuple):
-    """The verdict on every vector, and the `beam`, `n_audited` and `recall` of every shard query."""
+    """The verdict on every vector, and the `beam`, `n_audited` and `recall` of each search."""
 
     vectors: DataFrame
     audits: DataFrame
@@ -56,10 +56,10 @@ def embedding_duplicates(embeddings: DataFrame, search: Search = Search()) -> Du
     """Link each `embedding` with the similar ones of its `label`, and group what is linked.
 
     Gives `vec_id`, `n_links` (other vectors linked directly), `component_id` (the least `vec_id` of
-    the group) and `kept` (whether it is that one). Equal vectors are always linked. A vector that is
-    null, empty or zero, has a null or non-finite component, or lacks a label links with nothing; so
-    do vectors of different lengths. Without an id, `component_id` and `kept` are null. A repeated
-    row counts, and is returned, once. Other columns are ignored.
+    the group) and `kept` (whether it is that one). Equal vectors are always linked. A vector that
+    is null, empty or zero, has a null or non-finite component, or lacks a label links with nothing;
+    so do vectors of different lengths. Without an id, `component_id` and `kept` are null. A
+    repeated row counts, and is returned, once. Other columns are ignored.
     """
     vector = F.col("embedding").cast("array<double>")
     finite = F.forall(vector, lambda value: F.abs(value) < float("inf"))
@@ -193,7 +193,7 @@ def _in_blocks(rows: np.ndarray) -> list[np.ndarray]:
 
 
 def _compare(rows: pa.Table, search: Search) -> pa.Table:
-    """Let one shard query itself, or two each other, and confirm all pairs of the clumps that met."""
+    """Let one shard query itself, or two each other, and confirm all pairs of clumps that met."""
     rows = rows.sort_by([("shard", "ascending"), ("node", "ascending")])
     cut = pc.sum(pc.equal(rows["shard"], rows["low"])).as_py()
     low = _Shard(rows[:cut], 0, search)

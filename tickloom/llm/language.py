@@ -139,9 +139,10 @@ def identify_languages(
 ) -> DataFrame:
     """Add `lang_pred`, `score` and `spans` to every row, replacing columns of those names.
 
-    `spans` gives each stretch of one language by the code points `start` to `end`, the end excluded.
-    `lang_pred` is the language that is expected to hold the most letters, the first in alphabetical
-    order on a tie, and `score` is that share. Texts are read whole, and each row stands alone.
+    `spans` gives each stretch of one language by the code points `start` to `end`, the end
+    excluded. `lang_pred` is the language that is expected to hold the most letters, the first in
+    alphabetical order on a tie, and `score` is that share. Texts are read whole, and each row
+    stands alone.
 
     A text that is null or has no letter is `und` with score 0, as is everything under a model that
     had no examples. Words in a script that no language uses add nothing to the score.

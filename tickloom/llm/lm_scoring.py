@@ -41,19 +41,19 @@ def cross_entropy_difference(
 ) -> DataFrame:
     """Tell how much more each document resembles those whose `doc_id` is in `target` than all.
 
-    Returns `doc_id`, `n_tokens`, `target_loss` and `background_loss` in bits per token, and `score`,
-    the first less the second: the lower, the more like the target.
+    Returns `doc_id`, `n_tokens`, `target_loss` and `background_loss` in bits per token, and
+    `score`, the first less the second: the lower, the more like the target.
 
     The models match in everything but their data. Both count every n-gram up to `order`, over one
     vocabulary: the corpus's lower-cased words, its runs of punctuation, and an end mark. Words get
-    one extra count, and each context `prior` counts from the next lower order. Background counts are
-    scaled to the target's size, so that smoothing bears equally on both. A document's own counts are
-    left out for it; those of its copies are not, so remove duplicates first.
+    one extra count, and each context `prior` counts from the next lower order. Background counts
+    are scaled to the target's size, so that smoothing bears equally on both. A document's own
+    counts are left out for it; those of its copies are not, so remove duplicates first.
 
     Texts of any length are scored whole; a null or empty one is its end mark alone. Every row is
-    counted and scored, also a repeated one or one without an id. Without target documents, all scores
-    are 0. Other columns are ignored. Let `block_bytes`, the text per task, grow with the square root
-    of the corpus, so that the rows between blocks and shards stay well filled.
+    counted and scored, also a repeated one or one without an id. Without target documents, all
+    scores are 0. Other columns are ignored. Let `block_bytes`, the text per task, grow with the
+    square root of the corpus, so that the rows between blocks and shards stay well filled.
     """
     if order < 1 or prior <= 0:
         raise ValueError("order and prior must be positive")
@@ -92,7 +92,7 @@ def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 class _Block:
-    """The documents of a block. `codes[k]` places each token's (k + 1)-gram in the sorted `keys`."""
+    """A block's documents. `codes[k]` places each token's (k + 1)-gram in the sorted `keys`."""
 
     def __init__(self, rows: pa.Table, order: int):
         docs = rows.filter(rows["text"].is_valid())

@@ -2,8 +2,8 @@
 
 With N(g) the number of open sequences that have g tokens free, each piece goes where the sum of all
 N(g) squared becomes smallest. That keeps a supply of every gap, so most sequences end exactly full.
-The published rule expects an endless stream and opens sequences ahead of need. A shard ends, so here
-a new one is opened only for a piece that fits no open one.
+The published rule expects an endless stream and opens sequences ahead of need. A shard ends, so
+here a new one is opened only for a piece that fits no open one.
 """
 
 from collections import defaultdict
@@ -31,8 +31,8 @@ def pack_documents(
 
     Returns the columns of `token_pieces`, with `sequence_id` and the piece's `offset` there. Only a
     document longer than a sequence is cut. Pieces are dealt by a hash into shards that stand for
-    about `shard_bytes` of text. Each shard streams through the rule, longest piece first and ties by
-    id, so the result does not depend on how the input is partitioned.
+    about `shard_bytes` of text. Each shard streams through the rule, longest piece first and ties
+    by id, so the result does not depend on how the input is partitioned.
 
     A null or empty text is `end_id` alone. Every row is packed, also a repeated one or one without
     an id. Columns other than `doc_id` and `text` are ignored, and no rows give no rows.
@@ -41,7 +41,7 @@ def pack_documents(
         raise ValueError("a sequence must hold at least one token")
     text_bytes = docs.agg(F.sum(F.zeroifnull(F.octet_length("text")) + 1)).first()[0] or 0
     n_shards = text_bytes // shard_bytes + 1
-    # A task remembers the words that it has encoded, so few long tasks do less than many short ones.
+    # A task remembers the words that it has encoded, so few long tasks beat many short ones.
     n_tasks = max(n_shards // 4, docs.sparkSession.sparkContext.defaultParallelism)
     pieces = token_pieces(docs.coalesce(n_tasks), tokenizer_path, capacity, end_id)
     schema = StructType([*pieces.schema]).add("sequence_id", "long").add("offset", "long")
@@ -54,7 +54,7 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
-    """Join packed pieces into one row per sequence: its `ids`, `length`, `doc_ids` and `offsets`."""
+    """Join packed pieces into one row per sequence: `ids`, `length`, `doc_ids` and `offsets`."""
     ordered = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
     return pieces.groupBy("sequence_id").agg(
         F.aggregate(ordered["ids"], F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),

@@ -52,7 +52,7 @@ def with_active_prefixes(probes: DataFrame, prefixes: DataFrame) -> DataFrame:
 
 
 def _cuts(positions: DataFrame) -> list[str]:
-    """Positions that divide the rows into one range per shuffle partition, from a bounded sample."""
+    """Positions that cut the rows into one range per shuffle partition, from a bounded sample."""
     n_ranges = int(positions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sample = positions.orderBy(F.xxhash64("position")).head(n_ranges * _SAMPLES_PER_RANGE)
     return sorted(row.position for row in sample)[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE]

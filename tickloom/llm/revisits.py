@@ -1,7 +1,7 @@
 """Give "not modified" revisit records the content that they stand for.
 
-A crawler that is answered with 304 stores no payload. The content is that of the latest earlier full
-response for the same URL, provided that their validators agree (RFC 9111, section 4.3.4).
+A crawler that is answered with 304 stores no payload. The content is that of the latest earlier
+full response for the same URL, provided that their validators agree (RFC 9111, section 4.3.4).
 """
 
 from collections.abc import Sequence
@@ -35,14 +35,15 @@ def resolve_revisits(
 ) -> DataFrame:
     """Resolve every not-modified revisit among raw WARC records, given in the column `record`.
 
-    Returns its `record_id`, `url`, `canonical_url` and `date`, the `response_id` and `response_date`
-    of the latest strictly earlier full response, an `outcome`, `headers` and `payload`. A response is
-    full if it has status 200 and is not truncated; of simultaneous ones, the greatest id wins.
+    Returns its `record_id`, `url`, `canonical_url` and `date`, the `response_id` and
+    `response_date` of the latest strictly earlier full response, an `outcome`, `headers` and
+    `payload`. A response is full if it has status 200 and is not truncated; of simultaneous ones,
+    the greatest id wins.
 
     The strongest validator that both have decides: payload digest, ETag, then Last-Modified. If it
     agrees, the outcome is `resolved`, and the revisit gets the response's payload and headers, the
-    permitted ones replaced by its own. Else the outcome is `mismatch`, `unverified` (no validator in
-    common) or `no_response` (also without a URL or date), and both are null.
+    permitted ones replaced by its own. Else the outcome is `mismatch`, `unverified` (no validator
+    in common) or `no_response` (also without a URL or date), and both are null.
 
     Repeated records count once. Null and malformed ones, and other columns, are ignored. Payloads
     of any size stay whole, and take part only in the last join.

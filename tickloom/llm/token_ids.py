@@ -23,8 +23,8 @@ _PROBES = ["One  WORD,\tthen\r\nanother: it's 42 e\u0301 «ß» 字 . ?", " a\x0
 def token_pieces(docs: DataFrame, tokenizer_path: str, max_length: int, end_id: int) -> DataFrame:
     """Encode every text, append `end_id`, and cut the ids after every `max_length` of them.
 
-    Returns `doc_id`, `piece`, `start`, `length`, and `ids` as little-endian unsigned 32-bit integers.
-    The tokenizer file is read here and sent to the tasks, so executors need no copy.
+    Returns `doc_id`, `piece`, `start`, `length`, and `ids` as little-endian unsigned 32-bit
+    integers. The tokenizer file is read here and sent to the tasks, so executors need no copy.
     """
     definition = docs.sparkSession.sparkContext.broadcast(
         Tokenizer.from_file(tokenizer_path).to_str()
@@ -56,8 +56,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, max_length: int, end_id:
 class Encoder:
     """Encodes whole texts without special tokens.
 
-    If the tokenizer ignores case and spacing, a text's ids are those of its words. Each word is then
-    encoded once and remembered, which is many times faster.
+    If the tokenizer ignores case and spacing, a text's ids are those of its words. Each word is
+    then encoded once and remembered, which is many times faster.
     """
 
     def __init__(self, tokenizer: Tokenizer):
@@ -99,7 +99,7 @@ class Encoder:
         return self._ids[arrays.ranges(starts, counts)], arrays.offsets_of(counts)[words.offsets]
 
     def _forget(self) -> None:
-        """Keep only the empty word. `_spans` holds start and count in `_ids` for each sorted hash."""
+        """Keep only the empty word. `_spans` holds start and count in `_ids` for each hash."""
         self._hashes, self._spans = np.zeros(1, np.uint64), np.zeros((1, 2), np.uint32)
         self._ids = np.zeros(0, np.uint32)
 

@@ -119,10 +119,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000)
 def score_toxicity(docs: DataFrame, model: ToxicityModel = ToxicityModel()) -> DataFrame:
     """Add `score`, `evidence`, `n_clauses` and `worst_clause`, replacing columns of those names.
 
-    `evidence` sums the weights of the `n_clauses` matching clauses in the whole text, and `score` is
-    the probability of a toxic label at that weight and length. `worst_clause` holds the words of the
-    heaviest, the last in alphabetical order on a tie. Each row stands alone. A null or empty text is
-    scored like any other without a match: no evidence, a null clause and the lowest score.
+    `evidence` sums the weights of the `n_clauses` matching clauses in the whole text, and `score`
+    is the probability of a toxic label at that weight and length. `worst_clause` holds the words of
+    the heaviest, the last in alphabetical order on a tie. Each row stands alone. A null or empty
+    text is scored like any other without a match: no evidence, a null clause and the lowest score.
     """
     matches = model.matches()
     logit = sum(factor * value for factor, value in zip(model.coefficients, _features(matches)))

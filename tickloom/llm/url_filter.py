@@ -28,8 +28,9 @@ def filter_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Dat
     """Add the `host` and `path` of each `url`, the `rule` that decides it, and the `verdict`.
 
     `rules` has `host`, `path` and `verdict`. A rule fits its host and all subdomains if the path
-    starts with its own. The longest rule, counting host and path, wins, then the one with the longer
-    host. Of equal rules, a block wins. Without a rule, `rule` is null and the verdict is `default`.
+    starts with its own. The longest rule, counting host and path, wins, then the one with the
+    longer host. Of equal rules, a block wins. Without a rule, `rule` is null and the verdict is
+    `default`.
 
     A URL that is null or lacks `://` has an empty host and path and fits no rule. A rule without a
     host or verdict is ignored, and one without a path fits every path. All rows are kept, repeated

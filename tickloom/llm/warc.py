@@ -19,8 +19,8 @@ _BATCH_BYTES = 8 << 20
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """The `file` and the raw `record` of every record in plain or gzipped archives under `path`.
 
-    A task holds one compressed file, and unpacks it as a stream. Where a file is damaged or cut off,
-    its good records are followed by one row whose `record` is null.
+    A task holds one compressed file, and unpacks it as a stream. Where a file is damaged or cut
+    off, its good records are followed by one row whose `record` is null.
     """
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -39,8 +39,8 @@ def parse_records(records: DataFrame) -> DataFrame:
 
     Returns `record_id`, `record_type`, `url`, `date` (UTC), `profile`, `payload_digest`, `etag` and
     `truncated` from the archive's fields, and `status`, `headers` (names and values, in order) and
-    `payload` from the HTTP response. What a record lacks or has malformed is null. Copies of a record
-    share their `fingerprint`.
+    `payload` from the HTTP response. What a record lacks or has malformed is null. Copies of a
+    record share their `fingerprint`.
     """
 
     def field(name: str) -> Column:
