@@ -55,6 +55,41 @@ PAGES = {
         f"</div><div><b>Sam</b><p>{LONG}</div>",
         ["Storm", LONG, LONG, KEYWORDS],
     ),
+    "bare divs are the paragraphs of their container": (
+        f"{LINKS}<div><div>Storm</div><div>{LONG}</div><div>{KEYWORDS}</div><div>End.</div></div>"
+        f"<div>Imprint</div>",
+        ["Storm", LONG, KEYWORDS, "End."],
+    ),
+    "the parts of a page's frame are no paragraphs": (
+        f"<div>{LINKS}<div>Offer!</div><div>{LONG}</div><div>© Site</div></div>",
+        [LONG],
+    ),
+    "a heading opens the readers' comments": (
+        f"<article><h1>Storm</h1><p>{MEDIUM}<h2>2 Comments</h2><p>{LONG}<p>{LONG}"
+        f"<h2>Leave a reply</h2><p>Be kind.</article>",
+        ["Storm", MEDIUM],
+    ),
+    "comments do not become the article by being longer": (
+        f"<div><p>{MEDIUM}</div><div><h3>Kommentare (3)</h3><p>{LONG}<p>{LONG}<p>{LONG}</div>",
+        [MEDIUM],
+    ),
+    "a section about comments is part of its article": (
+        f"<article><p>{LONG}<h2>Comments</h2><p>{MEDIUM}<h2>Strings</h2><p>{LONG}</article>",
+        [LONG, "Comments", MEDIUM, "Strings", LONG],
+    ),
+    "comments before the article do not end the page": (
+        f"<div><h3>Comments</h3><p>{MEDIUM}</div><article><p>{LONG}</article>",
+        [LONG],
+    ),
+    "a form and a layout around the whole page do not hide the article": (
+        f"<form><nav>{MEDIUM}</nav><div class=sidebar-layout><div><h1>Storm</h1><p>{LONG}</div>"
+        f"<div class=sidebar>{MEDIUM}</div></div></form>",
+        ["Storm", LONG],
+    ),
+    "a masthead is no article for want of another": (
+        f"<div class=masthead><h1>Site</h1><p>{MEDIUM}</div>{LINKS}",
+        [],
+    ),
     "highlighted code keeps its comments": (
         "<main><pre>x = 1 <span class=comment># one</span></pre>",
         ["x = 1 # one"],

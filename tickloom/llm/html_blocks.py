@@ -2,9 +2,11 @@
 
 import re
 from collections import Counter
+from collections.abc import Set
 from dataclasses import dataclass
 from enum import IntEnum
 from html.parser import HTMLParser
+from itertools import accumulate
 from typing import NamedTuple
 
 BLOCK_TAGS = frozenset(
@@ -34,6 +36,8 @@ ARTICLE_NAMES = frozenset("article entry post story".split())
 MAIN_NAMES = frozenset("content main".split())
 # The container of the blocks that stand in no other.
 WHOLE_PAGE = 0
+# An element with less unlinked text than this is never taken for a wrapper of the article.
+MIN_WRAPPED_LENGTH = 200
 
 # A start tag ends these open elements, unless another block element lies in between.
 _ENDS_OPEN = {
@@ -62,43 +66,75 @@ class Zone(IntEnum):
 
 @dataclass(frozen=True)
 class Block:
-    """Text between block boundaries. Blocks that stand side by side share their `container`."""
+    """Text between block boundaries.
+
+    Blocks that stand side by side share their `container`, which in turn stands in `outer`.
+    """
 
     text: str
     link_density: float
     zone: Zone
     container: int
+    outer: int
     tag: str
 
 
 def split_blocks(html: str) -> list[Block]:
-    """The visible blocks in page order, with references decoded and white space made single."""
-    parser = _Segmenter()
+    """The visible blocks in page order, with references decoded and white space made single.
+
+    Some sites wrap a whole page in a form, or in a class like `sidebar-layout`. Such a page is read
+    a second time, without taking those elements for boilerplate.
+    """
     # Browsers read a marked section as a comment, and end an open comment with the page.
     html = html.replace("<![", "<! [").removeprefix("\ufeff")
-    parser.feed(html + "-->" * (html.rfind("<!--") > html.rfind("-->")))
-    parser.close()
-    return parser.blocks
+    html += "-->" * (html.rfind("<!--") > html.rfind("-->"))
+    page = _Segmenter().read(html)
+    if wrappers := page.wrappers():
+        page = _Segmenter(wrappers).read(html)
+    return page.blocks
 
 
 class _Element(NamedTuple):
-    tag: str
-    zone: Zone
-    in_link: bool
-    container: int
-    block_tag: str
-    in_title_area: bool
+    number: int = 0
+    tag: str = ""
+    zone: Zone = Zone.UNMARKED
+    in_link: bool = False
+    container: int = WHOLE_PAGE
+    outer: int = WHOLE_PAGE
+    block_tag: str = ""
+    in_title_area: bool = False
 
 
 class _Segmenter(HTMLParser):
     CDATA_CONTENT_ELEMENTS = ("script", "style", "textarea")
 
-    def __init__(self) -> None:
+    def __init__(self, wrappers: Set[int] = frozenset()) -> None:
         super().__init__()
         self.blocks = []
-        self._open = [_Element("", Zone.UNMARKED, False, WHOLE_PAGE, "", False)]
-        self._n_open, self._n_containers = Counter(), WHOLE_PAGE
+        self._open, self._n_open, self._n_elements = [_Element()], Counter(), 0
         self._parts, self._linked_parts, self._owner = [], [], None
+        # By element number, the first and end block of the forms and those with boilerplate names.
+        self._suspects: dict[int, list[int]] = {}
+        self._wrappers = wrappers
+
+    def read(self, html: str) -> "_Segmenter":
+        self.feed(html)
+        self.close()
+        return self
+
+    def wrappers(self) -> set[int]:
+        """The suspects with a title and most of the text, if the page shows no other article."""
+        shown = (block for block in self.blocks if block.zone >= Zone.UNMARKED)
+        if any(block.zone >= Zone.MAIN or block.tag == "h1" for block in shown):
+            return set()
+        length = [0, *accumulate(len(b.text) * (1 - b.link_density) for b in self.blocks)]
+        titles = [0, *accumulate(int(block.tag == "h1") for block in self.blocks)]
+        enough = max(length[-1] / 2, MIN_WRAPPED_LENGTH)
+        return {
+            number
+            for number, (first, end) in self._suspects.items()
+            if titles[end] > titles[first] and length[end] - length[first] >= enough
+        }
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCK_TAGS and self._open[-1].zone != Zone.UNSEEN:
@@ -119,6 +155,8 @@ class _Segmenter(HTMLParser):
             self._n_open[element.tag] -= 1
             if element.tag in BLOCK_TAGS and element.zone != Zone.UNSEEN:
                 self._end_block()
+            if element.number in self._suspects:
+                self._suspects[element.number][1] = len(self.blocks)
             if element.tag == tag:
                 break
 
@@ -140,30 +178,36 @@ class _Segmenter(HTMLParser):
         if text := " ".join("".join(self._parts).split()):
             linked, owner = len(" ".join(" ".join(self._linked_parts).split())), self._owner
             density = min(linked / len(text), 1)
-            self.blocks.append(Block(text, density, owner.zone, owner.container, owner.block_tag))
+            self.blocks.append(
+                Block(text, density, owner.zone, owner.container, owner.outer, owner.block_tag)
+            )
         self._parts, self._linked_parts, self._owner = [], [], None
 
     def _describe(self, tag: str, attrs: dict[str, str]) -> _Element:
         parent, is_block = self._open[-1], tag in BLOCK_TAGS
         # Classes of the whole page or of highlighted code say nothing about a part of the page.
         is_named = attrs and tag not in ("html", "body") and parent.block_tag != "pre"
-        names = _names(attrs) if is_named else set()
+        kind, names = tag, _names(attrs) if is_named else set()
+        number = self._n_elements = self._n_elements + 1
+        if number in self._wrappers:
+            kind, names = "div" if tag == "form" else tag, names - BOILERPLATE_NAMES
+        elif tag == "form" or names & BOILERPLATE_NAMES:
+            self._suspects[number] = [len(self.blocks), -1]
         # An article's own header gives its title, but not the byline and the like around it.
         is_title_area = parent.zone >= Zone.MAIN and (tag == "header" or "header" in names)
-        zone = parent.zone if is_title_area else _zone(tag, attrs, names, parent.zone)
+        zone = parent.zone if is_title_area else _zone(kind, attrs, names, parent.zone)
         if parent.in_title_area and tag in ("address", "p", "time", "ul"):
             zone = min(zone, Zone.BOILERPLATE)
         if not is_block and zone != parent.zone:
             zone = Zone.UNSEEN if zone <= Zone.BOILERPLATE else parent.zone
 
-        container = parent.container
+        container, outer = parent.container, parent.outer
         if zone != parent.zone or tag in ("div", "td"):
-            container = self._n_containers = self._n_containers + 1
+            container, outer = number, container
         in_link = parent.in_link or (tag == "a" and "href" in attrs)
         block_tag = tag if is_block else parent.block_tag
-        return _Element(
-            tag, zone, in_link, container, block_tag, parent.in_title_area or is_title_area
-        )
+        in_title_area = parent.in_title_area or is_title_area
+        return _Element(number, tag, zone, in_link, container, outer, block_tag, in_title_area)
 
 
 def _names(attrs: dict[str, str]) -> set[str]:

@@ -5,6 +5,7 @@ what the markup calls its part of the page. The second lets the blocks that stay
 from their nearest decided neighbours.
 """
 
+import re
 from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
@@ -25,6 +26,12 @@ STOP_WORDS = frozenset(
     " au avec ce dans de du elle en est et il la le les ne par pas pour que qui sur un une"
     " al como con del el las lo los más no para por se su una y".split()
 )
+# Headings, in the same languages, under which readers have their say.
+COMMENTS_HEADING = re.compile(
+    r"(\d+ )?(reader |user )?(comments?|kommentare?|commentaires?|comentarios?)( ?\(\d+\))?:?"
+    r"|\d+ (reply|replies|responses?)|(add|leave|post) a (comment|reply)",
+    re.IGNORECASE,
+)
 
 
 class Label(Enum):
@@ -57,13 +64,17 @@ class BlockRules:
     max_article_link_density: float = 0.6
     min_article_share: float = 0.75
 
+    def is_furniture(self, block: Block) -> bool:
+        """Whether markup, links or a copyright sign rule a block out, however it is worded."""
+        if block.zone >= Zone.MAIN:
+            return block.link_density > self.max_article_link_density
+        is_linked = block.link_density > self.max_link_density
+        return block.zone == Zone.BOILERPLATE or is_linked or "©" in block.text
+
     def classify(self, block: Block) -> Label:
         """Judge a block without its neighbours."""
         announced = block.zone >= Zone.MAIN
-        most_links = self.max_article_link_density if announced else self.max_link_density
-        if block.zone == Zone.BOILERPLATE or block.link_density > most_links:
-            return Label.BAD
-        if not announced and "©" in block.text:
+        if self.is_furniture(block):
             return Label.BAD
         if len(block.text) < self.short_length:
             return Label.SHORT
@@ -91,7 +102,8 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The main text of one page."""
-    judged = [(block, rules.classify(block)) for block in _announce(split_blocks(html), rules)]
+    blocks = _gather_paragraphs(_before_comments(split_blocks(html), rules), rules)
+    judged = [(block, rules.classify(block)) for block in _announce(blocks, rules)]
     best = max((block.zone for block, label in judged if label != Label.BAD), default=Zone.UNMARKED)
     if best == Zone.UNMARKED:
         edge = Label.BAD
@@ -106,6 +118,57 @@ def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     return "\n\n".join(pair[0].text for pair, *sides in in_context if _stays(*pair, *sides))
 
 
+def _before_comments(blocks: list[Block], rules: BlockRules) -> list[Block]:
+    """End the page at a heading that opens the readers' comments.
+
+    It must come after the title and some prose, and no further section of its rank may follow it.
+    """
+    ends, later_sections = [], set()
+    for place, block in reversed([*enumerate(blocks)]):
+        if block.tag not in HEADINGS or block.zone == Zone.BOILERPLATE:
+            continue
+        if block.tag == "h1":
+            break
+        if not COMMENTS_HEADING.fullmatch(block.text):
+            later_sections.add((block.container, block.tag))
+        elif (block.container, block.tag) not in later_sections:
+            ends.append(place)
+    if not ends:
+        return blocks
+    best, prose = max(block.zone for block in blocks), (Label.GOOD, Label.NEAR_GOOD)
+    body = (at for at, b in enumerate(blocks) if b.zone == best and rules.classify(b) in prose)
+    start = next(body, 0)
+    return blocks[: min((end for end in ends if end > start), default=None)]
+
+
+def _gather_paragraphs(blocks: list[Block], rules: BlockRules) -> list[Block]:
+    """Move `div`s of a single block into the container whose paragraphs they are.
+
+    They must outweigh its other text. A container that begins or ends with furniture is the frame
+    of the page, whose parts stay apart.
+    """
+    sizes = Counter(block.container for block in blocks)
+    bare = [block.tag == "div" and sizes[block.container] == 1 for block in blocks]
+    surplus, first, last = Counter(), {}, {}
+    for block, is_bare in zip(blocks, bare):
+        if is_bare:
+            surplus[block.outer] += len(block.text) * (not rules.is_furniture(block))
+        elif block.tag not in HEADINGS:
+            surplus[block.container] -= len(block.text)
+        for container in (block.container, block.outer):
+            first.setdefault(container, block)
+            last[container] = block
+    homes = {
+        container
+        for container in (+surplus).keys() - {WHOLE_PAGE}
+        if not (rules.is_furniture(first[container]) or rules.is_furniture(last[container]))
+    }
+    return [
+        replace(block, container=block.outer) if is_bare and block.outer in homes else block
+        for block, is_bare in zip(blocks, bare)
+    ]
+
+
 def _announce(blocks: list[Block], rules: BlockRules) -> list[Block]:
     """If no markup names the article, the container with the most text may stand for it.
 
