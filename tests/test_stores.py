@@ -288,6 +288,23 @@ def test_every_landed_minute_is_in_a_bar_or_reported_as_late(spark, landing, tmp
     assert sum(column(landing.session_minutes(), "volume")) == 1210 + 7
 
 
+def test_backdated_rows_and_newly_listed_tickers_are_not_lost(spark, landing, tmp_path):
+    def old_row(symbol, local_time, volume):
+        return minute_bar(symbol, local_time, volume=volume, fetched_at=datetime(2026, 3, 1))
+
+    unlisted = [old_row("NEW", "2026-01-05 12:00", 3.0), old_row("NEW", "2026-02-04 10:00", 40.0)]
+    backdated = [old_row("A", "2026-01-05 11:00", 7.0), old_row("A", "2026-02-03 10:00", 10.0)]
+    loads = [{"minute_bars": rows} for rows in (unlisted, backdated)]
+    for number, load in enumerate([*loads, {"basket_members": [(1, "NEW")]}]):
+        land(tmp_path / "data", **load)
+        store, output = Store(spark, tmp_path / "store"), str(tmp_path / str(number))
+        append_sessions(landing, store, output)
+    late = read_report(spark, output, "late_minutes")
+    assert tuples(late, "tic", "volume") == [("A", "7.0"), ("NEW", "3.0")]
+    assert sum(column(read_bars(store), "volume")) == 250
+    assert sum(column(landing.session_minutes(), "volume")) == 250 + 7 + 3
+
+
 def test_daily_loads_may_come_in_any_order_and_twice(spark, awkward_dir, tmp_path):
     raw = Landing(spark, awkward_dir).table("daily_bars")
     recent, old = raw.where("fetched_at >= '2026-03-01'"), raw.where("fetched_at < '2026-03-01'")

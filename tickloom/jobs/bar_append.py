@@ -59,28 +59,33 @@ LATE_MINUTES = Table(
     MINUTE_KEY,
     f"{COUNTED_MINUTES.schema}, volume double, vwap double, fetched_at timestamp_ntz",
 )
+# The requests whose past has been read, so that only their newer downloads are of interest.
+SERVED_REQUESTS = Table(
+    "served_requests",
+    ("basket_id",),
+    "basket_id bigint, tic string, start_date date, end_date date",
+)
 
 
 def append_sessions(landing: Landing, store: Store, output: str) -> None:
-    """Align and append what has landed since the last run, going by `fetched_at`.
+    """Align and append what has landed since the last run.
 
     A basket's bars end at its last observed minute, so the rest of that session can still follow.
     A minute that lands behind that point would move closed bars. It goes to the report
     `late_minutes` instead, which holds those of all runs, so every minute is in a bar or in there.
+    That includes rows that land with an old `fetched_at`, and the past of a newly listed ticker.
     """
     raw = landing.table("minute_bars")
-    if since := store.notes.get("fetched_until"):
-        raw = raw.where(F.col("fetched_at") >= moment(since))
-    landed = materialize(landing.session_minutes(raw))
-    latest = landed.agg(F.max("fetched_at").cast("string")).first()[0]
-    store.notes["fetched_until"] = latest or since
+    ranges = landing.table("baskets").select("basket_id", "start_date", "end_date")
+    requests, served = landing.members().join(ranges, "basket_id"), store.read(SERVED_REQUESTS)
+    differences = requests.subtract(served).union(served.subtract(requests))
+    changed = materialize(differences.select("basket_id").distinct())
+    landed = materialize(_unread_minutes(landing, raw, ranges, changed, store.notes))
+    if latest := landed.agg(F.max("fetched_at").cast("string")).first()[0]:
+        store.notes.update(fetched_until=latest, n_earlier_rows=_count_before(raw, latest))
 
     uncounted = landed.join(store.lookup(COUNTED_MINUTES, landed), list(MINUTE_KEY), "left_anti")
-    uncounted = uncounted.join(store.read(PROGRESS), "basket_id", "left")
-    if since:
-        uncounted = uncounted.where(F.col("last_minute").isNotNull())
-        uncounted = uncounted.unionByName(_whole_history_of_newcomers(landing, store), True)
-    uncounted = materialize(uncounted)
+    uncounted = materialize(uncounted.join(store.read(PROGRESS), "basket_id", "left"))
     store.append(LATE_MINUTES, uncounted.where(~_is_new()))
 
     fresh = uncounted.where(_is_new())
@@ -93,7 +98,11 @@ def append_sessions(landing: Landing, store: Store, output: str) -> None:
         .withColumn("until", F.least("until", "last_observed"))
     )
     _stage_bars(store, expand_runs(freeze(observed.select(*runs.columns))), landing.bar_targets())
-    store.append(COUNTED_MINUTES, uncounted.join(store.read(PROGRESS), "basket_id", "left_semi"))
+    # A basket that has traded too little for a threshold is read whole again next time.
+    started = store.read(PROGRESS).select("basket_id")
+    store.append(COUNTED_MINUTES, uncounted.join(started, "basket_id", "left_semi"))
+    store.retire(SERVED_REQUESTS, changed)
+    store.append(SERVED_REQUESTS, requests.join(changed.intersect(started), "basket_id"))
     store.commit()
     write_reports(output, late_minutes=store.read(LATE_MINUTES))
 
@@ -114,10 +123,24 @@ def read_bars(store: Store) -> DataFrame:
     return store.read(BARS).drop("vol_price").join(thresholds, "basket_id")
 
 
-def _whole_history_of_newcomers(landing: Landing, store: Store) -> DataFrame:
-    """All minutes of the baskets without bars, which are new or had traded too little so far."""
-    waiting = landing.table("baskets").join(store.read(PROGRESS), "basket_id", "left_anti")
-    return landing.session_minutes(ranges=waiting.select("basket_id", "start_date", "end_date"))
+def _unread_minutes(
+    landing: Landing, raw: DataFrame, ranges: DataFrame, changed: DataFrame, notes: dict
+) -> DataFrame:
+    """The minutes fetched since the last run, and all minutes of the `changed` baskets.
+
+    If the rows fetched before that run are not as many as they were then, all minutes are read.
+    """
+    since = notes.get("fetched_until")
+    if since is None or _count_before(raw, since) != notes.get("n_earlier_rows"):
+        return landing.session_minutes(raw, ranges)
+    recent = raw.where(F.col("fetched_at") >= moment(since))
+    continued = landing.session_minutes(recent, ranges.join(changed, "basket_id", "left_anti"))
+    return continued.unionByName(landing.session_minutes(raw, ranges.join(changed, "basket_id")))
+
+
+def _count_before(raw: DataFrame, time: str) -> int:
+    """As a difference, this takes the old files' rows from their footers."""
+    return raw.count() - raw.where(F.col("fetched_at") >= moment(time)).count()
 
 
 def _stage_bars(store: Store, panel: DataFrame, targets: DataFrame | None) -> None:
