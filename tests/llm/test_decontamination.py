@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from difflib import SequenceMatcher
 from functools import cache
 from random import Random
 
@@ -14,6 +15,7 @@ from tests.llm.corpus import by_key, documents, edited, numbered, prose
 from tickloom.llm import latent, queries
 from tickloom.llm.decontamination import (
     LeakCriteria,
+    common_run,
     common_subsequence,
     drop_contaminated,
     find_contamination,
@@ -35,6 +37,12 @@ def test_common_subsequences_equal_the_recursive_definition():
     assert list(common_subsequence(left, left, right)) == expected
 
 
+def test_common_runs_are_the_longest_matching_blocks_without_padding():
+    left, right = np.split(np.random.default_rng(7).integers(0, 4, (50, 30)), [10], axis=1)
+    matchers = (SequenceMatcher(None, *pair) for pair in zip(np.where(left, left, -1), right))
+    assert list(common_run(left, right)) == [each.find_longest_match().size for each in matchers]
+
+
 def test_the_randomised_basis_holds_nearly_as_much_as_the_exact_one(spark):
     random = Random(8)
     texts, items = ([prose(random, size) for _ in range(n)] for size, n in ((70, 90), (20, 30)))
@@ -68,6 +76,8 @@ def test_copies_and_paraphrases_are_caught_and_look_alikes_are_not(spark):
         "lightly edited": (edited(random, item, 3), 1),
         "reworded, with the answer": (f"{reworded} so it is forty two", 2),
         "part of a long item": (" ".join(long_item.split()[150:210]), 3),
+        "thirteen words in a row": (" ".join(long_item.split()[300:313]), 3),
+        "twelve words in a row": (" ".join(long_item.split()[300:312]), None),
         "reworded, without the answer": (f"{reworded} so it is forty three", None),
         "the answer alone": ("forty two", None),
         "the same words backwards": (" ".join(item.split()[::-1]), None),

@@ -2,7 +2,7 @@
 
 Passages of documents and items are projected into a latent space of their TF-IDF vectors. Pairs
 with a high cosine there are candidates. A candidate is a leak if the two share a long subsequence
-of words, or a shorter one and the item's answer.
+of words, or a shorter one that is unbroken or comes with the item's answer.
 
 Documents are only scanned, never shuffled. The benchmark meets them in blocks of bounded size.
 """
@@ -38,14 +38,16 @@ class LeakCriteria:
 
     Its overlap with a document is the share of its words in their longest common subsequence, or
     that share by IDF weight if it is lower. A leak needs `min_overlap` and `min_words`, or
-    `min_answered_overlap` and `min_answered_words` together with the answer. Retrieval works in
-    `rank` dimensions and asks for `min_cosine`, less for items that fill only part of a passage.
+    `min_answered_overlap` and `min_answered_words` together with the answer, or `min_quoted_words`
+    in a row. Retrieval works in `rank` dimensions and asks for `min_cosine`, less for items that
+    fill only part of a passage.
     """
 
     min_overlap: float = 0.7
     min_words: int = 8
     min_answered_overlap: float = 0.5
     min_answered_words: int = 12
+    min_quoted_words: int = 13
     min_cosine: float = 0.3
     rank: int = 128
 
@@ -102,6 +104,21 @@ def common_subsequence(left: np.ndarray, weights: np.ndarray, right: np.ndarray)
     return best[:, -1]
 
 
+def common_run(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Row by row, the most consecutive words of `left` that `right` has unbroken. 0 is no word."""
+    runs = np.zeros((len(right), right.shape[1] + 1), np.int32)
+    longest = np.zeros(len(right), np.int32)
+    for word in left.T[:, :, None]:
+        runs[:, 1:] = (runs[:, :-1] + 1) * ((right == word) & (word != 0))
+        np.maximum(longest, runs.max(axis=1), out=longest)
+    return longest
+
+
+def _longest_streak(flags: np.ndarray) -> np.ndarray:
+    places = np.arange(1, flags.shape[1] + 1)
+    return (places - np.maximum.accumulate(~flags * places, axis=1)).max(axis=1)
+
+
 def _leaks(
     docs: DataFrame, benchmark: DataFrame, criteria: LeakCriteria, block_chars: int
 ) -> DataFrame:
@@ -198,13 +215,16 @@ class _ItemIndex:
         # Words that are missing in any order bound the overlap, which spares most alignments.
         present = (words[:, :, None] == context[:, None, :]).any(axis=2)
         bound = (weights * present).sum(axis=1) / weights.sum(axis=1)
-        near = np.flatnonzero(bound.round(4) >= min(need.min_overlap, need.min_answered_overlap))
+        may_overlap = bound.round(4) >= min(need.min_overlap, need.min_answered_overlap)
+        may_quote = _longest_streak(present & (words != 0)) >= need.min_quoted_words
+        near = np.flatnonzero(may_overlap | may_quote)
         rows, targets, words, weights = rows[near], targets[near], words[near], weights[near]
         shared = common_subsequence(words, words != 0, context[near])
         weighted = common_subsequence(words, weights, context[near]) / weights.sum(axis=1)
         overlap = np.minimum(shared / np.count_nonzero(words, axis=1), weighted).round(4)
 
         leaked = (overlap >= need.min_overlap) & (shared >= need.min_words)
+        leaked |= common_run(words, context[near]) >= need.min_quoted_words
         reworded = (overlap >= need.min_answered_overlap) & (shared >= need.min_answered_words)
         answered = np.zeros(len(rows), bool)
         for pair in np.flatnonzero(leaked | reworded):
