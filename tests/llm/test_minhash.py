@@ -8,8 +8,9 @@ from random import Random
 import pyarrow as pa
 import pytest
 
-from tests.builders import column, tuples
+from tests.builders import column, frame, tuples
 from tests.llm.corpus import documents, edited, least_reachable, numbered, prose
+from tickloom.llm.crowds import within_reach
 from tickloom.llm.minhash import MinHash, drop_near_duplicates, near_duplicates
 
 
@@ -51,6 +52,31 @@ def test_groups_are_those_of_all_pairs(spark, scattered, scheme, block_shingles)
     assert tuples(groups, *groups.columns) == compare_all_pairs(texts, scheme)
 
 
+def test_the_few_links_in_a_crowd_around_a_template_are_found(spark, scattered):
+    random = Random(4)
+    template = prose(random, 104)
+    texts = [f"{template} {prose(random, size)}" for size in [20] * 120 + [11, 14, 14, 15]]
+    groups = near_duplicates(documents(spark, texts), block_shingles=9000)
+    expected = compare_all_pairs(texts, MinHash())
+    assert [root for *_, root, _ in expected[-4:]] == [120, 120, 120, 123]
+    assert tuples(groups, *groups.columns) == expected
+
+
+def test_a_crowd_keeps_only_those_that_might_reach_another_component(spark):
+    template = range(100)
+    tails = [range(100, 111), range(200, 214), range(300, 315), range(400, 450), range(400, 451)]
+    components = [0, 1, 2, 3, 3]
+    sets = dict(enumerate([*template, *tail] for tail in tails))
+    seats = [(0, doc, len(own)) for doc, own in sets.items()]
+    entries = [(doc, components[doc], shingle) for doc, own in sets.items() for shingle in own]
+    hopeful = within_reach(
+        frame(spark, "leader bigint, doc_id bigint, n_shingles bigint", seats),
+        frame(spark, "doc_id bigint, component_id bigint, shingle bigint", entries),
+        Fraction(4, 5),
+    )
+    assert column(hopeful, "doc_id") == [0, 1]
+
+
 def test_the_threshold_itself_links_and_one_shingle_less_does_not(spark):
     lengths = {"a": 100, "b": 100, "A": 85, "B": 84}
     texts = [" ".join(f"{letter}{n}" for n in range(size + 2)) for letter, size in lengths.items()]

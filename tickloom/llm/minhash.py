@@ -7,7 +7,8 @@
 4. Neighbourhoods are cut into blocks of bounded size. A task estimates its candidates' similarity
    by counting bits, confirms the likely ones on their full sets, and emits only a spanning forest.
 5. Where a neighbourhood has several blocks, the members still outside its main component meet
-   every block. No candidate is lost, and a huge group of close copies stays linear.
+   every block. No candidate is lost, and a huge group of close copies stays linear. If those
+   members are a crowd, an exact bound first clears the ones that cannot link with anything more.
 """
 
 import math
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tickloom.llm import arrays
 from tickloom.llm.components import connected_components, with_root
+from tickloom.llm.crowds import within_reach
 from tickloom.llm.words import small_batches, spaced_words, text_of
 from tickloom.operators.skew import lookup_join
 from tickloom.workspace import materialize
@@ -32,8 +34,11 @@ BAND_MISS_RATE = 1e-5
 ESTIMATE_MARGIN = 5
 # What a document adds to a block beside its shingles; it bounds the documents in a block.
 DOCUMENT_WEIGHT = 1000
+# From this many blocks of unconnected members on, counting shingles is cheaper than pairing blocks.
+CROWD_BLOCKS = 4
 
 _SKETCH = "doc_id long, n_shingles long, digest binary, bands array<long>, signature array<long>"
+_SHINGLES = "doc_id long, component_id long, shingle long"
 
 
 @dataclass(frozen=True)
@@ -54,6 +59,11 @@ class MinHash:
         if not 0 < self.threshold <= 1:
             raise ValueError("the threshold must be above 0 and at most 1")
 
+    @property
+    def exact_threshold(self) -> Fraction:
+        """The threshold as a ratio of integers, so that a pair right at it is linked."""
+        return Fraction(self.threshold).limit_denominator()
+
     @property
     def band_rows(self) -> int:
         """The most minima per band that still find pairs at the threshold."""
@@ -132,12 +142,16 @@ def near_duplicates(
         .agg(F.min("doc_id").alias("doc_id"), *shared)
     )
 
-    members = _neighbourhoods(originals, docs, block_shingles)
+    candidates = _candidates(originals, docs, block_shingles)
+    members = candidates.select("*", F.inline("homes")).drop("homes")
     components = connected_components(_link(_own_blocks(members), scheme))
-    divided = members.where(F.col("n_blocks") > 1)
-    if not divided.isEmpty():
-        divided = with_root(divided, components, "doc_id", "component_id")
-        more_links = _link(_stray_tiles(divided, block_shingles), scheme)
+    # A seat stands for a member of a divided neighbourhood, without its sketch and text.
+    seats = members.where(F.col("n_blocks") > 1).select("leader", "doc_id", "n_shingles")
+    if not seats.isEmpty():
+        seats = materialize(with_root(seats, components, "doc_id", "component_id"))
+        seats = _open_seats(seats, candidates, scheme, block_shingles)
+        members = seats.join(candidates.select("doc_id", "bands", "signature", "text"), "doc_id")
+        more_links = _link(_stray_tiles(members), scheme)
         components = connected_components(more_links.unionByName(components))
 
     roots = with_root(originals.select("digest", "doc_id"), components, "doc_id", "component_id")
@@ -185,8 +199,8 @@ def _every_block(count: str) -> Column:
     return F.sequence(F.lit(0), F.col(count) - 1)
 
 
-def _neighbourhoods(originals: DataFrame, docs: DataFrame, block_shingles: int) -> DataFrame:
-    """The sketch and text of every candidate, once for each `leader` of a bucket that it is in."""
+def _candidates(originals: DataFrame, docs: DataFrame, block_shingles: int) -> DataFrame:
+    """Every candidate's sketch and text, and the `leader` and `n_blocks` of each of its `homes`."""
     entries = originals.select("doc_id", "n_shingles", F.explode("bands").alias("bucket"))
     buckets = (
         entries.groupBy("bucket")
@@ -203,8 +217,7 @@ def _neighbourhoods(originals: DataFrame, docs: DataFrame, block_shingles: int)
         .agg(F.collect_list(F.struct("leader", "n_blocks")).alias("homes"))
     )
     candidates = homes.join(originals.drop("digest"), "doc_id").join(docs, "doc_id")
-    candidates = materialize(candidates.dropDuplicates(["doc_id"]))
-    return candidates.select("*", F.inline("homes")).drop("homes")
+    return materialize(candidates.dropDuplicates(["doc_id"]))
 
 
 def _own_blocks(members: DataFrame) -> DataFrame:
@@ -217,20 +230,49 @@ def _own_blocks(members: DataFrame) -> DataFrame:
     )
 
 
-def _stray_tiles(members: DataFrame, block_shingles: int) -> DataFrame:
-    """Pair blocks of the members outside a neighbourhood's main component with all its blocks."""
+def _open_seats(
+    seats: DataFrame, candidates: DataFrame, scheme: MinHash, block_shingles: int
+) -> DataFrame:
+    """The seats that may yet join two components, with the columns of `_unsettled`."""
+    unsettled = _unsettled(seats, block_shingles)
+    crowds = unsettled.where(F.col("n_probe_blocks") >= CROWD_BLOCKS)
+    if not crowds.isEmpty():
+        crowded = seats.join(crowds, "leader", "left_semi")
+        texts = crowded.select("doc_id", "component_id").distinct().join(candidates, "doc_id")
+        shingles = texts.select("doc_id", "component_id", "text").mapInArrow(
+            lambda batches: _list_shingles(batches, scheme), _SHINGLES
+        )
+        hopeful = within_reach(crowded, shingles, scheme.exact_threshold)
+        seats = materialize(seats.join(crowds, "leader", "left_anti").unionByName(hopeful))
+        unsettled = _unsettled(seats, block_shingles)
+    return seats.join(unsettled, "leader")
+
+
+def _list_shingles(batches: Iterator[pa.RecordBatch], scheme: MinHash) -> Iterator[pa.RecordBatch]:
+    for batch in small_batches(batches):
+        shingles, offsets = scheme.shingle_sets(batch["text"])
+        owners = batch.drop_columns("text").take(arrays.owners(offsets))
+        yield owners.append_column("shingle", pa.array(shingles.view(np.int64)))
+
+
+def _unsettled(seats: DataFrame, block_shingles: int) -> DataFrame:
+    """Neighbourhoods of several components: the `main` one, and blocks for all and for the rest."""
     stray_weight = F.sum("weight") - F.max("weight")
-    unsettled = (
-        members.groupBy("leader", "component_id")
+    return materialize(
+        seats.groupBy("leader", "component_id")
         .agg(_weight().alias("weight"))
         .groupBy("leader")
         .agg(
             F.max(F.struct("weight", "component_id"))["component_id"].alias("main"),
+            F.ceil(F.sum("weight") / block_shingles).alias("n_blocks"),
             F.ceil(stray_weight / block_shingles).alias("n_probe_blocks"),
         )
         .where(F.col("n_probe_blocks") > 0)
     )
-    members = members.join(materialize(unsettled), "leader")
+
+
+def _stray_tiles(members: DataFrame) -> DataFrame:
+    """Pair blocks of the members outside a neighbourhood's main component with all its blocks."""
     targets = members.withColumn("probe_block", F.explode(_every_block("n_probe_blocks")))
     targets = targets.withColumns({"block": _block_among("n_blocks"), "is_probe": F.lit(False)})
     probes = (
@@ -285,7 +327,7 @@ class _ShingleSets:
         self._codes, distinct = arrays.factorize(shingles)
         self._starts, self._sizes = offsets[:-1], np.diff(offsets)
         self._marks = np.zeros(len(distinct), np.int32)
-        self._threshold = Fraction(scheme.threshold).limit_denominator()
+        self._threshold = scheme.exact_threshold
 
     def similar(self, row: int, others: np.ndarray) -> np.ndarray:
         """Those of `others` that reach the threshold with `row`, in integer arithmetic."""
