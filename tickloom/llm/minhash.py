@@ -303,7 +303,9 @@ def _spanning_links(tile: pa.Table, scheme: MinHash) -> pa.Table:
     roots, least_estimate = before.copy(), scheme.least_estimate
 
     for row in np.flatnonzero(tile["is_probe"].to_numpy()):
-        others = np.flatnonzero(roots[:row] != roots[row])
+        others = sets.within_reach(row, np.flatnonzero(roots[:row] != roots[row]))
+        if not len(others):
+            continue
         others = others[(bands[others] == bands[row]).any(axis=1)]
         estimates = scheme.estimate(signatures[row], signatures[others])
         waiting = others[np.argsort(-estimates)[: np.count_nonzero(estimates >= least_estimate)]]
@@ -327,8 +329,14 @@ class _ShingleSets:
         self._codes, distinct = arrays.factorize(shingles)
         self._starts, self._sizes = offsets[:-1], np.diff(offsets)
         self._marks = np.zeros(len(distinct), np.int32)
+        is_common = np.bincount(self._codes)[self._codes] > 1
+        self._n_common = arrays.run_sums(is_common.astype(np.int32), offsets).astype(np.int64)
         self._threshold = scheme.exact_threshold
 
+    def within_reach(self, row: int, others: np.ndarray) -> np.ndarray:
+        """Those of `others` that would reach the threshold if only unique shingles differed."""
+        return self._reaching(row, others, np.minimum(self._n_common[others], self._n_common[row]))
+
     def similar(self, row: int, others: np.ndarray) -> np.ndarray:
         """Those of `others` that reach the threshold with `row`, in integer arithmetic."""
         own, sizes = self._codes[self._starts[row] :][: self._sizes[row]], self._sizes[others]
@@ -336,5 +344,8 @@ class _ShingleSets:
         marked = self._marks[self._codes[arrays.ranges(self._starts[others], sizes)]]
         self._marks[own] = 0
         shared = arrays.run_sums(marked, arrays.offsets_of(sizes)).astype(np.int64)
-        union = sizes + len(own) - shared
+        return self._reaching(row, others, shared)
+
+    def _reaching(self, row: int, others: np.ndarray, shared: np.ndarray) -> np.ndarray:
+        union = self._sizes[others] + self._sizes[row] - shared
         return others[shared * self._threshold.denominator >= union * self._threshold.numerator]
