@@ -51,6 +51,7 @@ OPTIONS = {
     "--into": {"help": "folder whose result files are added or replaced; by default --output"},
     "--variants": {"required": True, "help": "folder of written price variants"},
     "--no-cache": {"action": "store_true", "help": "write every chunk anew"},
+    "--gzip": {"action": "store_true", "help": "compress the dataset's CSV files"},
     "--since": {"required": True, "type": datetime.fromisoformat, "help": "UTC time of last run"},
     "--request": {
         **_PERIOD,
@@ -154,17 +155,18 @@ def _upsert_daily(spark: SparkSession, args: Namespace) -> None:
     daily_upsert.upsert_daily_bars(Store(spark, args.store), load)
 
 
-@command("daily-dataset", "--data --request --tickers --output --period")
+@command("daily-dataset", "--data --request --tickers --output --period --gzip")
 def _daily_dataset(spark: SparkSession, args: Namespace) -> None:
     """Build the daily panel with indicators, the volatility index and turbulence."""
-    daily_dataset.build_daily_dataset(_landing(spark, args), args.output, _period(args))
+    daily_dataset.build_daily_dataset(_landing(spark, args), args.output, _period(args), args.gzip)
 
 
-@command("price-variants", "--panel --output --window --beta --no-lag --period")
+@command("price-variants", "--panel --output --window --beta --no-lag --period --gzip")
 def _price_variants(spark: SparkSession, args: Namespace) -> None:
     """Write the four smoothed copies of a daily panel."""
+    settings = args.window, args.beta, not args.no_lag
     daily_dataset.build_price_variants(
-        spark, args.panel, args.output, args.window, args.beta, not args.no_lag, _period(args)
+        spark, args.panel, args.output, *settings, _period(args), args.gzip
     )
 
 
