@@ -5,7 +5,7 @@ from datetime import date
 import pandas as pd
 import pytest
 
-from tests.builders import FETCHED, basket, land, minute_bar
+from tests.builders import FETCHED, basket, land, minute_bar, tuples
 from tickloom import workspace
 from tickloom.plans import daily
 
@@ -41,3 +41,11 @@ def test_variants_are_compressed_and_leave_no_working_tables(spark, landed, scra
     assert (list(written.iloc[:, 0]), list(written.close)) == ([0, 1], [10, 11])
     assert not list(scratch.glob("tickloom-table-*"))
     assert variants.count() == 8
+
+
+def test_checking_datasets_keeps_no_minutes_on_disk(spark, landed, scratch):
+    sizes = dict(tuples(daily.check_training_datasets(spark, landed), "dataset", "n_rows"))
+    assert sizes.pop("bars") == len(read_compressed(scratch, "bar_dataset")) > 0
+    assert sizes == {"real": 3, "min": 2, "max": 2, "mean": 2, "ema": 2}
+    tables = map(pd.read_parquet, scratch.rglob("part-*.parquet"))
+    assert not any("timestamp" in table for table in tables)

@@ -124,11 +124,12 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
     minute_ingest.refresh_minutes(_landing(spark, args), args.store, args.output, str(args.since))
 
 
-@command("bar-dataset", f"{_REQUESTS} --store --output --no-cache --indicators")
+@command("bar-dataset", f"{_REQUESTS} --store --output --no-cache --indicators --gzip")
 def _bar_dataset(spark: SparkSession, args: Namespace) -> None:
     """Build the dataset of value bars from landed minutes."""
+    landing = _landing(spark, args)
     bar_dataset.build_bar_dataset(
-        _landing(spark, args), args.store, args.output, not args.no_cache, args.indicators
+        landing, args.store, args.output, not args.no_cache, args.indicators, args.gzip
     )
 
 
