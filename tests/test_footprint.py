@@ -1,12 +1,14 @@
 """How much the dataset jobs write, shuffle and leave behind. All prices are made up."""
 
+import re
 from datetime import date
 
 import pandas as pd
 import pytest
 
-from tests.builders import FETCHED, basket, land, minute_bar, tuples
+from tests.builders import FETCHED, basket, frame, land, minute_bar, tuples
 from tickloom import workspace
+from tickloom.operators.observations import state_vectors
 from tickloom.plans import daily
 
 
@@ -30,6 +32,19 @@ def scratch(spark, tmp_path, monkeypatch):
     return tmp_path / "scratch"
 
 
+@pytest.fixture
+def steps_with(configure, capsys):
+    """How many steps of one kind take in a column when nothing is small enough to broadcast."""
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+
+    def count(df, kind, column):
+        df.explain("formatted")
+        inputs = re.findall(rf"\) {kind}\nInput.*", capsys.readouterr().out)
+        return sum(bool(re.search(rf"\b({column})#", line)) for line in inputs)
+
+    return count
+
+
 def read_compressed(scratch, dataset):
     assert not list(scratch.glob(f"*/{dataset}/part-*.csv"))
     return pd.concat(map(pd.read_csv, sorted(scratch.glob(f"*/{dataset}/part-*.csv.gz"))))
@@ -49,3 +64,13 @@ def test_checking_datasets_keeps_no_minutes_on_disk(spark, landed, scratch):
     assert sizes == {"real": 3, "min": 2, "max": 2, "mean": 2, "ema": 2}
     tables = map(pd.read_parquet, scratch.rglob("part-*.parquet"))
     assert not any("timestamp" in table for table in tables)
+
+
+def test_observed_values_are_shuffled_once(spark, steps_with):
+    rows = [(1, "a", "A", 1.0, 2.0), (1, "a", "B", 3.0, 4.0), (1, "b", "B", 5.0, 6.0)]
+    panel = frame(spark, "basket_id int, date string, tic string, close double, macd double", rows)
+    states = state_vectors(panel, ["basket_id"], ["macd"], cash=9.0)
+    assert steps_with(states, "Exchange", "buf") == 2
+    assert steps_with(states, "Exchange", "entries|close") == 0
+    expected = [(0, [9, 1, 3, 0, 0, 2, 4]), (1, [9, None, 5, 0, 0, None, 6])]
+    assert tuples(states, "step", "state") == expected
