@@ -9,7 +9,7 @@ import pytest
 from tests.builders import FETCHED, basket, frame, land, minute_bar, tuples
 from tickloom import workspace
 from tickloom.operators.observations import state_vectors
-from tickloom.plans import daily
+from tickloom.plans import daily, minutes
 
 
 @pytest.fixture
@@ -74,3 +74,13 @@ def test_observed_values_are_shuffled_once(spark, steps_with):
     assert steps_with(states, "Exchange", "entries|close") == 0
     expected = [(0, [9, 1, 3, 0, 0, 2, 4]), (1, [9, None, 5, 0, 0, None, 6])]
     assert tuples(states, "step", "state") == expected
+
+
+def test_minute_tasks_are_sized_by_their_cells(spark, landed, monkeypatch):
+    monkeypatch.setattr("tickloom.operators.skew.ROWS_PER_TASK", 23, raising=False)
+    cells = minutes.minute_indicators(spark, landed)
+    assert cells.rdd.getNumPartitions() >= 3 * 391 / 23
+
+
+def test_minute_indicators_sort_their_cells_for_one_decayed_pass(spark, landed, steps_with):
+    assert steps_with(minutes.minute_indicators(spark, landed), "Sort", "_block") == 1

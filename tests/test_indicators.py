@@ -104,3 +104,14 @@ def test_lagged_variants_ignore_their_own_close(spark, last_close):
 def test_impossible_smoothing_is_refused(spark, settings):
     with pytest.raises(ValueError):
         smooth_closes(candles(spark, [1.0]), SERIES, **settings)
+
+
+def test_a_shared_pass_changes_no_value_above_the_noise_floor(spark):
+    walk, names = list(random_walk(4_000)), ["macd", "rsi_30", "dx_30", "rsi_500"]
+    rows = candles(spark, walk + walk[-1:] * 8_000 + walk)
+    shared, apart = (
+        add_indicators(rows, SERIES, names, floor).orderBy("step").toPandas()[names]
+        for floor in (1e-9, 0.0)
+    )
+    assert shared[12_000:].notna().all(axis=None)
+    assert_allclose(shared, apart.where(shared.notna()), atol=1e-9)

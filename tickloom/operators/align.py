@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tickloom.config import MINUTE_FIELDS, NEW_YORK, PRICE_FIELDS, SIZE_FIELDS, TradingSession
 from tickloom.functions.market_time import minutes, session_close, session_open
 from tickloom.functions.series import Series
-from tickloom.operators.skew import lookup_join
+from tickloom.operators.skew import lookup_join, spread
 from tickloom.workspace import freeze, materialize
 
 BASKET = ("basket_id",)
@@ -63,15 +63,21 @@ def fill_prices(bars: DataFrame, keys: Sequence[str] = BASKET) -> DataFrame:
 
 
 def minute_runs(
-    bars: DataFrame, keys: Sequence[str] = BASKET, session: TradingSession = NEW_YORK
+    bars: DataFrame,
+    keys: Sequence[str] = BASKET,
+    session: TradingSession = NEW_YORK,
+    n_cells: int | None = None,
 ) -> DataFrame:
     """The aligned panel in short: each row also stands for the idle minutes up to its `until`.
 
     Fills cross nights but never groups, so `keys` sets their scope: a basket, or one chunk of it.
     `bars` is read twice, the second time for its keys alone, so pass rows that are materialized.
+    With `n_cells`, the size of the expanded panel, tasks are sized for that instead of the runs.
     """
     observed = bars.select(*keys, "timestamp", "tic", *MINUTE_FIELDS, F.lit(True).alias("observed"))
     sparse = observed.unionByName(_missing_openings(bars, keys, session), allowMissingColumns=True)
+    if n_cells:
+        sparse = spread(sparse, [*keys, "tic"], n_cells)
     runs = with_spans(fill_prices(sparse, keys), _ticker_minutes(keys), session)
     return runs.fillna(0, list(SIZE_FIELDS))
 
@@ -95,10 +101,18 @@ def synchronize_minutes(
 
     For a panel that is `reused`, the filled rows are checkpointed while they are still sparse.
     """
-    runs = minute_runs(materialize(bars), keys, session)
+    bars = materialize(bars)
+    runs = minute_runs(bars, keys, session, _count_cells(bars, keys, session))
     return expand_runs(freeze(runs) if reused else runs)
 
 
+def _count_cells(bars: DataFrame, keys: Sequence[str], session: TradingSession) -> int:
+    days = bars.select(*keys, "tic", F.to_date("timestamp").alias("date")).distinct()
+    sessions = (F.count_distinct("tic") * F.count_distinct("date")).alias("sessions")
+    total = days.groupBy(*keys).agg(sessions).agg(F.sum("sessions")).first()[0]
+    return (total or 0) * session.n_minutes
+
+
 def _ticker_minutes(keys: Sequence[str]) -> Series:
     return Series((*keys, "tic"), "timestamp")
 

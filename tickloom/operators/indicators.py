@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tickloom.config import INDICATORS
 from tickloom.functions.numeric import any_null, or_zero
 from tickloom.functions.series import Series
-from tickloom.operators.smoothing import Decayed, with_decayed_sums
+from tickloom.operators.smoothing import Decayed, block_length, with_decayed_sums
 
 _NAME = re.compile(r"macd|boll_[ul]b|(rsi|cci|dx)_[1-9][0-9]*|close_[1-9][0-9]*_sma")
 _POSITION = "_position"
@@ -25,19 +25,25 @@ _PRICED = "_priced"
 
 # Frames are cut into pieces of at least this many rows, which the default indicators all share.
 _PIECE_ROWS = 10
+# The code for a sum of more terms than this grows too long for the JVM to compile.
+_MAX_TERMS = 32
+# A weight this far below the noise floor changes no digit of a movement that is above the floor.
+_NEGLIGIBLE = 1e-40
 
 
 @dataclass(frozen=True)
 class Indicator:
     """A row-level `value` and the named columns that it reads.
 
-    `windows` are computed first. Decayed `sums` and the windows in `totals` may build on them.
+    `windows` are computed first. Decayed `sums` and the windows in `totals` may build on them,
+    and the `derived` columns on both kinds of window.
     """
 
     value: Column
     windows: dict[str, Column] = field(default_factory=dict)
     sums: dict[str, Decayed] = field(default_factory=dict)
     totals: dict[str, Column] = field(default_factory=dict)
+    derived: dict[str, Column] = field(default_factory=dict)
 
     @property
     def decay(self) -> float:
@@ -94,23 +100,14 @@ def dx(series: Series, length: int, noise_floor: float = 0.0) -> Indicator:
 def cci(series: Series, length: int) -> Indicator:
     """Lambert's commodity channel index: how far the typical price is from its moving average."""
     typical = (F.col("high") + F.col("low") + F.col("close")) / 3
-    mean, recent = _moving_average(series, "typical", typical, length), f"_typicals_{length}"
-    windows, pieces = _in_pieces(series, "_typical_list", F.collect_list(typical), length)
-    frame = F.concat(*(F.coalesce(piece, F.array()) for piece in pieces))
-
-    def add_distance(total: Column, price: Column) -> Column:
-        return total + F.abs(price - mean.value)
-
-    def to_index(total: Column) -> Column:
-        deviation = total / F.size(recent)
-        # A smaller deviation is rounding noise on flat prices.
-        return F.when(deviation > 1e-12 * typical, (typical - mean.value) / (0.015 * deviation))
-
-    # Distances are measured from the current mean, so no window aggregate expresses their sum.
+    mean, name = _moving_average(series, "typical", typical, length), f"_deviation_{length}"
+    distance = _distance_from(series, typical, mean.value, length)
+    # A smaller deviation is rounding noise on flat prices.
     return Indicator(
-        F.aggregate(recent, F.lit(0.0), add_distance, to_index),
-        windows={**mean.windows, **windows},
-        totals={**mean.totals, recent: frame},
+        F.when(F.col(name) > 1e-12 * typical, (typical - mean.value) / (0.015 * F.col(name))),
+        windows={**mean.windows, **distance.windows},
+        totals={**mean.totals, **distance.totals},
+        derived={name: distance.value / _frame_rows(length)},
     )
 
 
@@ -127,16 +124,18 @@ def add_indicators(
     check_indicator_names(names)
     indicators = {name: _build(name, priced, noise_floor) for name in names}
 
-    windows, totals = {_POSITION: priced.position()}, {}
+    windows, totals, derived = {_POSITION: priced.position()}, {}, {}
     for indicator in indicators.values():
         windows |= indicator.windows
         totals |= indicator.totals
+        derived |= indicator.derived
     result = df.withColumn(_PRICED, has_prices()).withColumns(windows).withColumns(totals)
+    result = result.withColumns(derived)
 
     # Indicators with the same decay share a pass. Each is finished as early as it can be, so that
     # later passes do not carry its inputs along.
-    for decay in sorted({indicator.decay for indicator in indicators.values()}):
-        group = {name: each for name, each in indicators.items() if each.decay == decay}
+    for decays in _passes({indicator.decay for indicator in indicators.values()}, noise_floor):
+        group = {name: each for name, each in indicators.items() if each.decay in decays}
         if sums := {name: term for each in group.values() for name, term in each.sums.items()}:
             result = with_decayed_sums(result, priced.keys, _POSITION, sums)
         values = {name: F.when(F.col(_PRICED), each.value) for name, each in group.items()}
@@ -155,6 +154,21 @@ def check_indicator_names(names: Sequence[str]) -> None:
         raise ValueError(f"unknown indicators {unknown}; names must match {_NAME.pattern}")
 
 
+def _passes(decays: set[float], noise_floor: float) -> list[list[float]]:
+    """Group decays, fastest first. Each group costs a sort and two windows.
+
+    A slower decay joins a faster one if what the shorter blocks forget is lost in the noise anyway.
+    """
+    passes: list[list[float]] = []
+    for decay in sorted(decays):
+        fastest = passes[-1][0] if passes else 0
+        if fastest and decay ** block_length(fastest) < _NEGLIGIBLE * noise_floor:
+            passes[-1].append(decay)
+        else:
+            passes.append([decay])
+    return passes
+
+
 def _build(name: str, series: Series, noise_floor: float) -> Indicator:
     match name.split("_"):
         case ["boll", band]:
@@ -189,8 +203,37 @@ def _in_pieces(
 
 def _moving_average(series: Series, name: str, value: Column, length: int) -> Indicator:
     windows, pieces = _in_pieces(series, f"_{name}_sum", F.sum(value), length)
-    count, mean = F.least(F.col(_POSITION) + 1, F.lit(length)), f"_{name}_mean_{length}"
-    return Indicator(F.col(mean), windows, totals={mean: reduce(add, map(or_zero, pieces)) / count})
+    count, mean = _frame_rows(length), f"_{name}_mean_{length}"
+    total = reduce(add, map(or_zero, pieces))
+    return Indicator(F.col(mean), windows, totals={mean: or_zero(total / count)})
+
+
+def _frame_rows(length: int) -> Column:
+    return F.least(F.col(_POSITION) + 1, F.lit(length))
+
+
+def _distance_from(series: Series, typical: Column, mean: Column, length: int) -> Indicator:
+    """The summed distances of the last `length` typical prices from the current row's `mean`.
+
+    No window aggregate expresses that. A short frame is written out term by term, which Spark
+    compiles, and a long one is folded as an array, which it interprets.
+    """
+    if length <= _MAX_TERMS:
+        # Null checks would triple the code. So before the start of the series the row's own price
+        # stands in, and its distance is taken off again.
+        own = F.col("_typical")
+        lags = {
+            f"_typical_{lag}": F.call_function("lag", own, F.lit(lag), own).over(series.ordered)
+            for lag in range(1, length)
+        }
+        terms = [F.abs(price - mean) for price in (own, *map(F.col, lags))]
+        distance = reduce(add, terms) - (length - _frame_rows(length)) * terms[0]
+        return Indicator(distance, {"_typical": or_zero(typical)}, totals=lags)
+    windows, pieces = _in_pieces(series, "_typical_list", F.collect_list(typical), length)
+    recent = f"_typicals_{length}"
+    frame = F.concat(*(F.coalesce(piece, F.array()) for piece in pieces))
+    distance = F.aggregate(recent, F.lit(0.0), lambda total, price: total + F.abs(price - mean))
+    return Indicator(distance, windows, totals={recent: frame})
 
 
 def _total_weight(decay: float) -> Column:

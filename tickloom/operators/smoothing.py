@@ -26,6 +26,11 @@ class Decayed(NamedTuple):
     decay: float
 
 
+def block_length(decay: float) -> int:
+    """The rows in a block of `with_decayed_sums` whose fastest decay is `decay`."""
+    return int(math.log(_SMALLEST_WEIGHT, decay))
+
+
 def with_decayed_sums(
     df: DataFrame, keys: tuple[str, ...], position: str, sums: Mapping[str, Decayed]
 ) -> DataFrame:
@@ -34,7 +39,7 @@ def with_decayed_sums(
     The recursion `s = decay * s + x` equals `decay ** t` times a running sum of `x / decay ** t`,
     which a window can compute but which overflows on long series. So the exponent restarts in
     blocks, and each block adds the decayed total of the one before. Blocks are so long that
-    anything older has a weight below `_SMALLEST_WEIGHT`.
+    anything older has a weight below `_SMALLEST_WEIGHT` under the fastest decay.
     """
     decays = sorted({term.decay for term in sums.values()})
     if not 0 <= decays[0] <= decays[-1] < 1:
@@ -42,7 +47,7 @@ def with_decayed_sums(
     if decays[-1] == 0:
         return df.withColumns({name: term.value for name, term in sums.items()})
 
-    length = int(math.log(_SMALLEST_WEIGHT, decays[0]))
+    length = block_length(decays[0])
     offset = F.col(position) % length
     weights = {decay: f"_weight_{number}" for number, decay in enumerate(decays)}
     block = Series((*keys, "_block"), position)
