@@ -1,15 +1,19 @@
 """How much the dataset jobs write, shuffle and leave behind. All prices are made up."""
 
 import re
-from datetime import date
+from datetime import date, datetime
 
 import pandas as pd
 import pytest
 
 from tests.builders import FETCHED, basket, frame, land, minute_bar, tuples
+from tests.compare import assert_same_rows
 from tickloom import workspace
+from tickloom.operators.align import minute_runs, with_openings
+from tickloom.operators.chunks import CHUNK, chunk_minutes, in_chunks
 from tickloom.operators.observations import state_vectors
 from tickloom.plans import daily, minutes
+from tickloom.sources.tables import Landing
 
 
 @pytest.fixture
@@ -84,3 +88,28 @@ def test_minute_tasks_are_sized_by_their_cells(spark, landed, monkeypatch):
 
 def test_minute_indicators_sort_their_cells_for_one_decayed_pass(spark, landed, steps_with):
     assert steps_with(minutes.minute_indicators(spark, landed), "Sort", "_block") == 1
+
+
+@pytest.mark.parametrize(("max_rows", "n_shuffles"), [(100, 1), (5, 2)])
+def test_minutes_are_shuffled_once_unless_a_ticker_is_large(
+    spark, tmp_path, monkeypatch, steps_with, max_rows, n_shuffles
+):
+    monkeypatch.setattr("tickloom.operators.chunks.MAX_UNMERGED_ROWS", max_rows)
+    rows = [
+        *[minute_bar("A", "2026-01-05 10:00", 1.0, close=None)] * 2,
+        minute_bar("A", "2026-01-05 10:00", 9.0, fetched_at=datetime(2026, 5, 1)),
+        minute_bar("A", "2026-01-05 11:00", 2.0),
+        minute_bar("A", "2026-01-05 11:30", 8.0, fetched_at=None),
+        minute_bar("A", "2026-01-05 12:00", 3.0, close=None, volume=None),
+        minute_bar("B", "2026-01-06 09:30", 4.0),
+        minute_bar("B", "2026-01-06 16:00", 5.0),
+        minute_bar("A", "2026-01-07 09:31", 6.0),
+        minute_bar("A", "2026-02-02 12:00", 7.0, vwap=None),
+    ]
+    tables = {"baskets": [basket(1)], "basket_members": [(1, "A"), (1, "B")], "minute_bars": rows}
+    landing = Landing(spark, land(tmp_path, **tables))
+    raw, chunks = landing.table("minute_bars"), landing.chunks()
+    observed = in_chunks(landing.chunk_runs(raw, chunks), chunks)
+    assert steps_with(observed, "Exchange", "timestamp") == n_shuffles
+    expected = minute_runs(chunk_minutes(raw, landing.members(), chunks), CHUNK)
+    assert_same_rows(with_openings(workspace.materialize(observed), CHUNK), expected)
