@@ -113,3 +113,9 @@ def test_minutes_are_shuffled_once_unless_a_ticker_is_large(
     assert steps_with(observed, "Exchange", "timestamp") == n_shuffles
     expected = minute_runs(chunk_minutes(raw, landing.members(), chunks), CHUNK)
     assert_same_rows(with_openings(workspace.materialize(observed), CHUNK), expected)
+
+
+def test_the_daily_panel_is_compressed_with_its_order_and_index(spark, landed, scratch):
+    daily.build_daily_dataset(spark, landed)
+    written = read_compressed(scratch, "daily_dataset")
+    assert (list(written["Unnamed: 0"]), list(written.close)) == ([0, 1, 2], [10, 12, 20])
