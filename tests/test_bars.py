@@ -114,3 +114,11 @@ def test_the_intraday_cycle_drifts_by_a_minute_a_day(spark):
         approx((0, math.sin(math.tau / 390), 1)),
         approx((1, math.sin(2 * math.tau / 390), math.cos(math.tau / 5))),
     ]
+
+
+def test_bar_ids_use_integers_and_stay_exact_beyond_their_range(spark, capsys):
+    values = ["8999999999999999999.9999", "0.0001", "999999999999999999.9999", "0.0001"]
+    minutes = assign_bar_ids(minute_values(spark, values, threshold=10**18))
+    assert column(minutes, "bar_id", "timestamp") == [8, 9, 9, 10]
+    minutes.explain()
+    assert "as bigint) div" in capsys.readouterr().out
