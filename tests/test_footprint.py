@@ -12,7 +12,7 @@ from tickloom import workspace
 from tickloom.operators.align import minute_runs, with_openings
 from tickloom.operators.chunks import CHUNK, chunk_minutes, in_chunks
 from tickloom.operators.observations import state_vectors
-from tickloom.plans import daily, minutes
+from tickloom.plans import bar_datasets, daily, minutes
 from tickloom.sources.tables import Landing
 
 
@@ -119,3 +119,10 @@ def test_the_daily_panel_is_compressed_with_its_order_and_index(spark, landed, s
     daily.build_daily_dataset(spark, landed)
     written = read_compressed(scratch, "daily_dataset")
     assert (list(written["Unnamed: 0"]), list(written.close)) == ([0, 1, 2], [10, 12, 20])
+
+
+def test_bar_observations_leave_only_their_datasets(spark, landed, scratch):
+    vectors = bar_datasets.prepare_bar_observations(spark, landed)
+    closes = [state[1] for _, state in tuples(vectors, "step", "state")]
+    assert closes == list(read_compressed(scratch, "bar_dataset").close)
+    assert {file.parent.name for file in scratch.rglob("part-*.parquet")} == {"split=train"}

@@ -103,11 +103,12 @@ def bar_cells(runs: DataFrame, spans: DataFrame) -> DataFrame:
     """`attach_bar_ids` for the cells of `minute_runs`.
 
     Runs are cut at the bars' boundaries while they are sparse, so no idle cell meets the join.
+    The spans are far fewer, so they are hashed and the runs need no sort.
     """
     first, last = F.greatest("timestamp", "start_time"), F.least("until", "end_time")
     pieces = (
         runs.withColumn("hour", F.explode(F.sequence(_hour(), _hour("until"))))
-        .join(spans, [*BASKET, "hour"])
+        .join(spans.hint("shuffle_hash"), [*BASKET, "hour"])
         .where(first <= last)
         .withColumns({"_first": first, "until": last})
     )

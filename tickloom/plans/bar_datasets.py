@@ -9,7 +9,7 @@ from tickloom.operators import bar_studies
 from tickloom.operators.audits import dataset_profile
 from tickloom.operators.observations import with_split
 from tickloom.sources.tables import Landing
-from tickloom.workspace import materialize, scratch_folder
+from tickloom.workspace import materialize, release_unused, scratch_folder, scratch_scope
 
 # Price levels and the clock shift between periods by nature, so they are not watched for drift.
 DRIFT_FEATURES = (
@@ -27,8 +27,8 @@ DRIFT_FEATURES = (
 
 def build_bar_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every basket's equal-value bars with indicators, microstructure and time features."""
-    folder = scratch_folder(spark, "bar-dataset")
-    return bar_dataset.build_bar_dataset(Landing(spark, data_dir), f"{folder}/store", folder)
+    landing, folder = Landing(spark, data_dir), scratch_folder(spark, "bar-dataset")
+    return bar_dataset.build_bar_dataset(landing, f"{folder}/store", folder, gzip=True)
 
 
 def bar_dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,8 +39,10 @@ def bar_dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepare_bar_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written bar dataset as observation vectors for training and for trading."""
-    folder = scratch_folder(spark, "bar-observations")
-    bar_dataset.build_bar_dataset(Landing(spark, data_dir), f"{folder}/store", folder)
+    landing, folder = Landing(spark, data_dir), scratch_folder(spark, "bar-observations")
+    with scratch_scope():
+        bar_dataset.build_bar_dataset(landing, scratch_folder(spark, "chunks"), folder, gzip=True)
+    release_unused(spark)
     return observations.prepare_bar_observations(spark, f"{folder}/{bar_dataset.DATASET}", folder)
 
 
